@@ -1,0 +1,61 @@
+"""The few file operations that DataFrames do not offer, on any storage Spark can reach."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on a Hadoop-compatible file system. Names are relative to it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path.rstrip("/")
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._location = self._hadoop_path(self.path)
+        self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def create_temporary(self) -> None:
+        """Create the folder, which must be new, and remove it when the application ends."""
+        if self._files.exists(self._location):
+            raise FileExistsError(self.path)
+        self._files.mkdirs(self._location)
+        self._files.deleteOnExit(self._location)
+
+    def names(self, pattern: str) -> list[str]:
+        """The names that match a glob pattern, in alphabetical order."""
+        return [self._relative(found, pattern) for found in self._glob(pattern)]
+
+    def last_name(self, pattern: str) -> str | None:
+        """The last name in alphabetical order that matches a glob pattern."""
+        found = self._glob(pattern)
+        return self._relative(found[len(found) - 1], pattern) if found else None
+
+    def read_text(self, name: str) -> str:
+        stream = self._files.open(self._child(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Create a file that appears whole or not at all. Fails if the name is taken."""
+        draft = self._child(f"{name}.{uuid.uuid4().hex}.draft")
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        target = self._child(name)
+        if self._files.exists(target) or not self._files.rename(draft, target):
+            raise FileExistsError(f"{self.path}/{name}")
+
+    def _child(self, name: str):
+        return self._hadoop_path(f"{self.path}/{name}")
+
+    def _glob(self, pattern: str):
+        return self._files.globStatus(self._child(pattern)) or []
+
+    @staticmethod
+    def _relative(status, pattern: str) -> str:
+        depth = pattern.count("/") + 1
+        return "/".join(status.getPath().toString().split("/")[-depth:])

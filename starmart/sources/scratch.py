@@ -1,0 +1,43 @@
+"""Working folders under ``spark.checkpoint.dir``, the storage that all executors share."""
+
+import tempfile
+import threading
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from starmart.sources.folders import Folder
+
+CHECKPOINT_DIR = "spark.checkpoint.dir"
+
+_choosing_root = threading.Lock()
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Create a folder of its own for one piece of work. It lasts until the application ends."""
+    folder = Folder(spark, f"{_shared_root(spark)}/{purpose}-{uuid.uuid4().hex}")
+    folder.create_temporary()
+    return folder.path
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and read them back from shared storage.
+
+    This cuts the lineage, fixes values that could differ if computed again, survives the loss of
+    executors, and tells later joins the true size of the rows.
+    """
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark, 'step')}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _shared_root(spark: SparkSession) -> str:
+    with _choosing_root:
+        root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
+        if root:
+            return root.rstrip("/")
+        if spark.sparkContext.master.partition("[")[0] != "local":
+            raise ValueError(f"Set {CHECKPOINT_DIR} to a folder that all executors can reach")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="starmart-"))
+        return spark.sparkContext.getCheckpointDir()

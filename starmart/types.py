@@ -1,0 +1,67 @@
+"""Column types and table declarations."""
+
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
+from typing import Any, Self
+
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DateType,
+    DecimalType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
+
+BIGINT = LongType()
+INT = IntegerType()
+TEXT = StringType()
+FLAG = BooleanType()
+DAY = DateType()
+TIME = TimestampNTZType()
+AMOUNT = DecimalType(19, 4)
+TOTAL = DecimalType(38, 4)
+RATIO = DoubleType()
+
+
+def schema(**columns: DataType) -> StructType:
+    """A flat schema of nullable columns, in the order given."""
+    return StructType([StructField(name, kind) for name, kind in columns.items()])
+
+
+@dataclass(frozen=True)
+class Table:
+    """A table's name, columns and layout.
+
+    ``defaults`` fill missing and null values on every write. ``max_lengths`` and ``required``
+    are the widths and mandatory columns that strict loads enforce.
+    """
+
+    name: str
+    schema: StructType
+    partition_by: tuple[str, ...] = ()
+    defaults: Mapping[str, Any] = field(default_factory=dict)
+    max_lengths: Mapping[str, int] = field(default_factory=dict)
+    required: tuple[str, ...] = ()
+
+    @property
+    def columns(self) -> list[str]:
+        return self.schema.fieldNames()
+
+    @property
+    def id_column(self) -> str:
+        """The column that identifies a row in reports about the table: the first one."""
+        return self.columns[0]
+
+    def only(self, *columns: str) -> Self:
+        """The same table cut down to some of its columns."""
+        return replace(self, schema=StructType([f for f in self.schema if f.name in columns]))
+
+    def with_columns(self, **columns: DataType) -> Self:
+        """The same table with more columns. Readers of the original do not see them."""
+        return replace(self, schema=StructType([*self.schema, *schema(**columns)]))
