@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starmart.types import TOTAL
+from starmart.tables import TOTAL
 
 
 def or_zero(amount: Column | str) -> Column:

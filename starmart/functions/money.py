@@ -10,7 +10,7 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starmart.types import TOTAL
+from starmart.tables import TOTAL
 
 TICK = Decimal("0.0001")
 

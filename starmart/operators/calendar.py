@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_key, week_of_year
-from starmart.types import DAY, INT, TEXT, TIME, Table, schema
+from starmart.tables import DAY, INT, TEXT, TIME, Table, schema
 
 DIM_DATE = Table(
     "dim_date",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType, StructType
 
 from starmart.functions.dates import BEGINNING, moment
-from starmart.types import DAY, TIME
+from starmart.tables import DAY, TIME
 
 
 def newest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:

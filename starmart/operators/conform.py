@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import moment
-from starmart.types import Table
+from starmart.tables import Table
 
 INT_RANGE = (-(2**31), 2**31 - 1)
 
@@ -22,8 +22,11 @@ def apply_defaults(rows: DataFrame, defaults: Mapping[str, Any]) -> DataFrame:
 
 def conform(rows: DataFrame, table: Table) -> DataFrame:
     """The table's columns in its order and types, with its defaults. An overflow fails the job."""
-    casts = (f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in table.schema)
-    return apply_defaults(rows, table.defaults).selectExpr(*casts)
+    rows = apply_defaults(rows, table.defaults)
+    wanted = [(field.name, field.dataType.simpleString()) for field in table.schema]
+    if rows.dtypes == wanted:
+        return rows
+    return rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in wanted))
 
 
 def enforce_limits(rows: DataFrame, table: Table) -> DataFrame:

@@ -14,16 +14,6 @@ from starmart.session import side_by_side
 from starmart.sources.scratch import materialize
 
 
-@dataclass(frozen=True)
-class Reference:
-    """A column of the table ``name`` that points at the single column of ``targets``."""
-
-    name: str
-    rows: DataFrame
-    column: str
-    targets: DataFrame
-
-
 @dataclass(frozen=True)
 class Constraints:
     """A unique key, mandatory columns, and for each foreign key a one-column frame of targets."""
@@ -68,29 +58,26 @@ def key_violations(rows: DataFrame, key: str, required: Sequence[str]) -> DataFr
     return suspects.select("row_id", F.inline(F.array_compact(F.array(*findings))), "row_count")
 
 
-def dangling_references(references: Sequence[Reference]) -> DataFrame:
-    """Each non-null id that a reference's target lacks, with the number of rows pointing at it.
+def dangling_references(rows: DataFrame, references: Mapping[str, DataFrame]) -> DataFrame:
+    """Each non-null id that its column's targets lack, with the number of rows pointing at it.
 
-    All references are checked in one shuffle, in which every task sends an id only once. An id
-    dangles if it was used and no target row vouched for it.
+    All columns are checked in one scan and one shuffle, in which a task sends each id only once,
+    however hot it is. An id dangles if it was used and no target row vouched for it.
     """
-
-    def mentions(reference: Reference, rows: DataFrame, column: str, is_target: bool) -> DataFrame:
-        return rows.where(F.col(column).isNotNull()).select(
-            F.lit(reference.name).alias("source_table"),
-            F.lit(reference.column).alias("column_name"),
-            F.col(column).alias("missing_id"),
-            F.lit(is_target).alias("is_target"),
-        )
-
-    uses = [mentions(r, r.rows, r.column, False) for r in references]
-    targets = [mentions(r, r.targets, r.targets.columns[0], True) for r in references]
+    columns = list(references)
+    ids = F.array(*(F.col(column).cast("bigint") for column in columns))
+    uses = rows.select(F.posexplode(ids).alias("place", "missing_id"), F.lit(False).alias("exists"))
+    targets = (
+        known.toDF("id").selectExpr(f"{place} AS place", "id AS missing_id", "true AS exists")
+        for place, known in enumerate(references.values())
+    )
     return (
-        union_all(uses + targets)
-        .groupBy("source_table", "column_name", "missing_id")
-        .agg(F.count("*").alias("row_count"), F.bool_or("is_target").alias("exists"))
+        union_all([uses, *targets])
+        .dropna(subset="missing_id")
+        .groupBy("place", "missing_id")
+        .agg(F.count("*").alias("row_count"), F.bool_or("exists").alias("exists"))
         .where(~F.col("exists"))
-        .drop("exists")
+        .select(F.lit(columns)[F.col("place")].alias("column_name"), "missing_id", "row_count")
     )
 
 
@@ -132,12 +119,12 @@ def _count_key_violations(
 
 def _count_dangling_rows(batch: DataFrame, constraints: Constraints) -> int:
     """Looks at distinct ids first, so that a clean batch is never joined row by row."""
-    references = [Reference("", batch, *item) for item in constraints.references.items()]
-    if not references:
+    if not constraints.references:
         return 0
-    missing = materialize(dangling_references(references))
-    if missing.isEmpty():
+    missing = dangling_references(batch, constraints.references)
+    if not missing.count():
         return 0
+    missing = materialize(missing)
     marked = batch.withColumn("_dangles", F.lit(False))
     for column in constraints.references:
         ids = missing.where(F.col("column_name") == column).select(

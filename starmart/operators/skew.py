@@ -16,6 +16,8 @@ DEFAULTS = {ONE_TASK_BYTES: str(16 * 2**20), SAMPLE_FRACTION: "0.005"}
 # Keys beyond this many each hold under 1/256 of the rows and are left to adaptive execution.
 MOST_HOT_KEYS = 256
 LEAST_SAMPLED_ROWS = 20
+# Inputs are measured with all their columns, of which a lookup carries only a few.
+UNUSED_COLUMNS_ALLOWANCE = 4
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -29,13 +31,14 @@ def input_bytes(rows: DataFrame) -> int:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the inputs of rows that do not multiply them are within Spark's broadcast limit.
+    """Whether rows that do not multiply their inputs are small enough to send to every executor.
 
-    Spark's own estimate of a join is the product of its sides, which makes even a small
-    flattened dimension look too large, and shuffles the facts before the mistake is seen.
+    Spark's own estimate of a join is the product of its sides, which makes even a small flattened
+    dimension look too large, and shuffles the facts before the mistake is seen. This adds up the
+    inputs instead. The limit follows ``spark.sql.autoBroadcastJoinThreshold``.
     """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return input_bytes(rows) <= limit
+    return input_bytes(rows) <= UNUSED_COLUMNS_ALLOWANCE * limit
 
 
 def hot_values(rows: DataFrame, column: str) -> list:

@@ -29,19 +29,61 @@ def order_headers(star: Star) -> DataFrame:
 
 
 def rollup(star: Star) -> DataFrame:
-    """Additive sales per country and category by month, quarter, year and over all time."""
-    period = ("year", "quarter", "month")
-    levels = [["country", "category", *period[:depth]] for depth in range(len(period) + 1)]
-    sums = star.entries().groupingSets(levels, *period, "country", "category").agg(
-        whole_total("line_count").alias("line_count"),
-        F.count("*").alias("order_count"),
-        F.count_distinct("customer_key").alias("customer_count"),
-        whole_total("quantity").alias("quantity"),
-        total("gross").alias("gross_sales"),
-        total("net").alias("net_sales"),
+    """Additive sales per country and category by month, quarter, year and over all time.
+
+    Customers do not add up over months, but each has exactly one *first* month in a quarter, in a
+    year and ever. Counting those makes every level a plain sum of the monthly rows.
+    """
+    period, market = ("year", "quarter", "month"), ("country", "category")
+    sums = [F.sum(c).alias(c) for c in ("line_count", "order_count", "quantity", "gross", "net")]
+    entries = star.entries().withColumn("order_count", F.lit(1))
+    customer_months = entries.groupBy("customer_key", *market, *period).agg(*sums)
+
+    timeline = Window.partitionBy("customer_key", "category").orderBy(*period)
+    opens = {
+        "month": F.lit(True),
+        "quarter": ~F.lag(F.struct(*period[:2])).over(timeline).eqNullSafe(F.struct(*period[:2])),
+        "year": ~F.lag("year").over(timeline).eqNullSafe(F.col("year")),
+        "all": F.lag("year").over(timeline).isNull(),
+    }
+    months = (
+        customer_months.withColumns({f"new_in_{level}": first for level, first in opens.items()})
+        .groupBy(*market, *period)
+        .agg(*sums, *(F.count_if(f"new_in_{level}").alias(f"new_in_{level}") for level in opens))
+    )
+    levels = [[*market, *period[:depth]] for depth in range(len(period) + 1)]
+    customers = [part for level in opens for part in (F.lit(level), F.sum(f"new_in_{level}"))]
+    level = first_route({part: F.col(part).isNotNull() for part in reversed(period)}, "all")
+    return (
+        months.groupingSets(levels, *period, *market)
+        .agg(*sums, F.create_map(*customers).alias("customers"))
+        .select(
+            level.alias("level"),
+            *period,
+            *market,
+            "line_count",
+            "order_count",
+            F.col("customers")[level].alias("customer_count"),
+            F.coalesce("quantity", F.lit(0)).alias("quantity"),
+            or_zero("gross").alias("gross_sales"),
+            or_zero("net").alias("net_sales"),
+        )
+    )
+
+
+def daily_sales(star: Star) -> DataFrame:
+    """Every day of the calendar with its attributes and what was ordered on it, 0 if nothing."""
+    days = (
+        per_order(star.facts)
+        .groupBy(F.col("order_date_key").alias("date_key"))
+        .agg(
+            F.count("*").alias("order_count"),
+            F.sum("quantity").alias("quantity"),
+            F.sum("net").alias("net_sales"),
+        )
     )
-    finest = {part: F.col(part).isNotNull() for part in reversed(period)}
-    return sums.select(first_route(finest, "all").alias("level"), "*")
+    filled = star.calendar.join(days, "date_key", "left").fillna({"order_count": 0, "quantity": 0})
+    return filled.withColumn("net_sales", or_zero("net_sales"))
 
 
 def year_over_year(star: Star) -> DataFrame:
@@ -63,7 +105,7 @@ def year_over_year(star: Star) -> DataFrame:
     )
 
 
-def top_products(star: Star, count: int) -> DataFrame:
+def top_products(star: Star, count: int = 10) -> DataFrame:
     """The best-selling products of each year and country, with their share of its sales."""
     facts = star.with_product(star.with_customer(star.facts, "country"), "product_id")
     facts = star.with_day(facts, "order_date_key", year="year")

@@ -14,7 +14,7 @@ from starmart.operators.joins import lookup
 from starmart.operators.updates import first_route
 from starmart.session import side_by_side
 from starmart.sources.store import TableStore, Transaction
-from starmart.types import BIGINT, Table
+from starmart.tables import BIGINT, Table
 
 
 @dataclass(frozen=True)

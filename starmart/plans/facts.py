@@ -1,5 +1,6 @@
 """Turning order lines into facts and rejects."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
@@ -38,6 +39,7 @@ HEADER_COLUMNS = (
     "freight",
     "total_due",
 )
+RAW_VALUES = ("customer_id", "product_id", "order_date", "ship_date")
 FACT_NAMES = {"tax_amt": "tax", "total_due": "total_amount", "unit_price_discount": "discount"}
 
 
@@ -122,30 +124,37 @@ def is_fact() -> Column:
     return reduce(and_, (F.col(key).isNotNull() for key in LOOKUPS.values()), F.col("in_window"))
 
 
-def as_rejects(resolved: DataFrame, time: datetime) -> DataFrame:
-    """The resolved lines that were due for loading but failed a lookup."""
-    failed = resolved.where(F.col("in_window") & F.col("error_description").isNotNull())
-    return failed.withColumn("error_timestamp", moment(time))
-
-
 def append_facts(
-    change: Transaction, headers: DataFrame, lines: DataFrame, window: LoadWindow
+    change: Transaction,
+    headers: DataFrame,
+    lines: DataFrame,
+    window: LoadWindow,
+    log: Callable[[FactBatch], object] = lambda batch: None,
 ) -> FactBatch:
     """Add the lines of orders dated in the window to the facts, or else to the rejects.
 
     The lines are joined and written once. The keys are then checked on the written files, against
-    each other and the earlier facts; a violation raises, so nothing gets committed.
+    each other and the earlier facts; a violation raises, so nothing gets committed. ``log`` is
+    given the batch while the checks run.
     """
     keys = KeyTables.of(change)
     earlier = change.read(FACT_SALES)
-    resolved = resolve_lines(headers, lines, keys, window)
-    raw_values = [c for c in resolved.columns if c not in FACT_SALES.columns and c != "in_window"]
-    lean = resolved.withColumns({c: F.when(~is_fact(), F.col(c)) for c in raw_values})
-    facts, others = change.append_where(FACT_SALES, lean, is_fact())
-    rejects, _ = side_by_side(
+    resolved, accepted = resolve_lines(headers, lines, keys, window), is_fact()
+    # Only rejects need their raw values, and as nulls they take no room beside the facts.
+    lean = resolved.withColumns({name: F.when(~accepted, F.col(name)) for name in RAW_VALUES})
+    facts, others = change.append_where(FACT_SALES, lean, accepted)
+
+    in_window = F.col("in_window")
+    batch = FactBatch(
+        facts=facts,
+        rejects=others.where(in_window).withColumn("error_timestamp", moment(window.until)),
+        without_header=others.where(in_window.isNull()),
+        outside_window=others.where(~in_window),
+    )
+    side_by_side(
         change.spark,
-        lambda: change.append(REJECTS, as_rejects(others, window.until)),
         lambda: require_valid(facts, earlier, keys.fact_constraints()),
+        lambda: change.append(REJECTS, batch.rejects),
+        lambda: log(batch),
     )
-    in_window = F.col("in_window")
-    return FactBatch(facts, rejects, others.where(in_window.isNull()), others.where(~in_window))
+    return batch

@@ -15,6 +15,7 @@ from starmart.plans.products import DEFAULT_LANGUAGE, flatten_products, merge_pr
 from starmart.plans.staging import CUSTOMER_FEEDS, ORDER_FEEDS, PRODUCT_FEEDS, Feed, stage
 from starmart.plans.warehouse import STAR_TABLES, ensure_calendar, read_watermark, store_watermark
 from starmart.session import side_by_side
+from starmart.sources.scratch import scratch_scope
 from starmart.sources.source import Source, SourceAsOf
 from starmart.sources.store import TableStore, Transaction
 
@@ -62,6 +63,7 @@ def run_schedule(
             run_load(as_of, store, initial=first, language=language, job_time=job_time)
 
 
+@scratch_scope()
 def write_load(
     change: Transaction,
     source: Source,
@@ -88,6 +90,10 @@ def write_load(
     def load_products() -> None:
         merge_products(change, flatten_products(*staged(PRODUCT_FEEDS), language), job_time, strict)
 
+    def log(batch: FactBatch) -> None:
+        entry = _log_entry(change, batch, earlier_customers, window)
+        change.append(RUN_LOG, entry.withColumn("is_initial", F.lit(initial)))
+
     (headers, lines), *_ = side_by_side(
         source.spark,
         lambda: staged(ORDER_FEEDS),
@@ -95,9 +101,7 @@ def write_load(
         load_products,
         lambda: ensure_calendar(change),
     )
-    batch = append_facts(change, headers, lines, window)
-    entry = _log_entry(change, batch, earlier_customers, window)
-    change.append(RUN_LOG, entry.withColumn("is_initial", F.lit(initial)))
+    append_facts(change, headers, lines, window, log)
 
 
 def _log_entry(

@@ -22,7 +22,7 @@ from starmart.plans.orders import distinct_orders
 from starmart.sources import order_tables as src
 from starmart.sources.source import Source
 from starmart.sources.store import TableStore
-from starmart.types import Table
+from starmart.tables import Table
 
 
 def copy_table(source: Source, store: TableStore, table: Table) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql.types import DecimalType
 
 from starmart.functions.dates import BEGINNING
 from starmart.operators.dimensions import Dimension
-from starmart.types import AMOUNT, BIGINT, FLAG, INT, RATIO, TEXT, TIME, TOTAL, Table, schema
+from starmart.tables import AMOUNT, BIGINT, FLAG, INT, RATIO, TEXT, TIME, TOTAL, Table, schema
 
 CALENDAR_RANGE = (date(2000, 1, 1), date(2030, 12, 31))
 

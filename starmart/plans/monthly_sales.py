@@ -21,7 +21,7 @@ from starmart.plans.star import Star
 from starmart.sources import order_tables as src
 from starmart.sources.source import Source
 from starmart.sources.store import TableStore
-from starmart.types import TOTAL
+from starmart.tables import TOTAL
 
 REPORT_KEY = ("year", "month", "country", "category")
 RATIO_TOLERANCE = 1e-9

@@ -3,7 +3,7 @@
 The source may deliver a header or a line many times, but copies are equal in every column.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import lookup
@@ -55,7 +55,12 @@ def order_lines(
     if hot_values(lines, "order_id"):
         return joined(joined(distinct_lines(lines), products, "product_id"), orders, "order_id")
 
-    # Product columns are the same on all copies; as keys, texts among them need no sort.
-    identity = ["order_id", "line_id", *([] if products is None else products.columns)]
-    rows = joined(lines, products, "product_id").repartition("order_id").dropDuplicates(identity)
+    # Copies are neighbours once sorted, and the join with the orders needs that sort anyway.
+    before = F.lag("line_id").over(Window.partitionBy("order_id").orderBy("line_id"))
+    rows = (
+        joined(lines, products, "product_id")
+        .withColumn("_is_copy", before.eqNullSafe(F.col("line_id")))
+        .where(~F.col("_is_copy"))
+        .drop("_is_copy")
+    )
     return rows if orders is None else rows.join(orders, "order_id", how)

@@ -12,7 +12,7 @@ from starmart.operators.windows import with_group_totals
 from starmart.plans.orders import distinct_lines, distinct_orders, order_lines
 from starmart.sources import order_tables as src
 from starmart.sources.source import Source
-from starmart.types import AMOUNT, TOTAL
+from starmart.tables import AMOUNT, TOTAL
 
 # Each header amount that is spread, and the name of a line's share of it.
 SHARES = {"tax_amt": "tax_share", "freight": "freight_share"}

@@ -12,7 +12,7 @@ from starmart.functions.money import line_amount
 from starmart.functions.text import full_name, has_label
 from starmart.operators.calendar import date_dimension, lookup_date_keys
 from starmart.operators.conform import find_misfits
-from starmart.operators.constraints import Reference, dangling_references, key_violations
+from starmart.operators.constraints import dangling_references, key_violations
 from starmart.operators.dimensions import highest
 from starmart.operators.joins import link_candidates, lookup, union_all
 from starmart.operators.updates import first_route
@@ -23,25 +23,21 @@ from starmart.plans.orders import distinct_lines, distinct_orders, effective_shi
 from starmart.plans.products import DEFAULT_LANGUAGE
 from starmart.sources import order_tables as src
 from starmart.sources.source import Source
-from starmart.types import TOTAL, Table
+from starmart.tables import TOTAL, Table
 
 REQUIRED_COLUMNS = (
     (src.ORDER_HEADER, ("customer_id",)),
     (src.ORDER_LINE, ("order_id", "product_id")),
     (src.PRODUCT, ("sell_start_date",)),
 )
-# Referring table, its column, and the table whose id that column holds.
+# For each referring table, its columns and the tables whose ids they hold.
 FOREIGN_KEYS = (
-    (src.ORDER_LINE, "order_id", src.ORDER_HEADER),
-    (src.ORDER_LINE, "product_id", src.PRODUCT),
-    (src.ORDER_HEADER, "customer_id", src.CUSTOMER),
-    (src.CUSTOMER_ADDRESS, "customer_id", src.CUSTOMER),
-    (src.CUSTOMER_ADDRESS, "address_id", src.ADDRESS),
-    (src.PRODUCT, "category_id", src.CATEGORY),
-    (src.PRODUCT, "model_id", src.MODEL),
-    (src.CATEGORY, "parent_category_id", src.CATEGORY),
-    (src.MODEL_DESCRIPTION, "model_id", src.MODEL),
-    (src.MODEL_DESCRIPTION, "description_id", src.DESCRIPTION),
+    (src.ORDER_LINE, {"order_id": src.ORDER_HEADER, "product_id": src.PRODUCT}),
+    (src.ORDER_HEADER, {"customer_id": src.CUSTOMER}),
+    (src.CUSTOMER_ADDRESS, {"customer_id": src.CUSTOMER, "address_id": src.ADDRESS}),
+    (src.PRODUCT, {"category_id": src.CATEGORY, "model_id": src.MODEL}),
+    (src.CATEGORY, {"parent_category_id": src.CATEGORY}),
+    (src.MODEL_DESCRIPTION, {"model_id": src.MODEL, "description_id": src.DESCRIPTION}),
 )
 
 
@@ -72,12 +68,12 @@ def broken_keys(source: Source) -> DataFrame:
 
 def broken_references(source: Source) -> DataFrame:
     """Every id that one source table refers to and the other lacks."""
-    return dangling_references(
-        [
-            Reference(table.name, source.read(table), column, source.read(to).select(to.id_column))
-            for table, column, to in FOREIGN_KEYS
-        ]
-    )
+
+    def dangling(table: Table, targets: dict[str, Table]) -> DataFrame:
+        ids = {column: source.read(to).select(to.id_column) for column, to in targets.items()}
+        return _labelled(table, dangling_references(source.read(table), ids))
+
+    return union_all(dangling(table, targets) for table, targets in FOREIGN_KEYS)
 
 
 def ambiguous_lookups(source: Source, language: str = DEFAULT_LANGUAGE) -> DataFrame:

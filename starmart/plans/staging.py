@@ -17,7 +17,7 @@ from starmart.session import side_by_side
 from starmart.sources import order_tables as src
 from starmart.sources.source import Source
 from starmart.sources.store import Transaction
-from starmart.types import Table, schema
+from starmart.tables import Table, schema
 
 
 @dataclass(frozen=True, eq=False)

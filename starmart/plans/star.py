@@ -17,10 +17,12 @@ from starmart.plans.model import CALENDAR_RANGE, DIM_CUSTOMER, DIM_PRODUCT, FACT
 from starmart.plans.products import with_categories
 from starmart.sources.source import Source
 from starmart.sources.store import Snapshot
-from starmart.types import TOTAL
+from starmart.tables import TOTAL
 
 HEADER_AMOUNTS = ("sub_total", "tax", "freight", "total_amount")
 DATE_KEYS = ("order_date_key", "ship_date_key")
+# The share of the lines that a preview joins to their orders to see which customers are hot.
+LINES_JOINED_FOR_SAMPLE = 0.05
 
 
 def line_sums() -> list[Column]:
@@ -45,15 +47,15 @@ def per_order(facts: DataFrame, *finer: str) -> DataFrame:
 class Star:
     """The four tables, and the joins from facts, or rows grouped from them, to the dimensions.
 
-    ``key_samples`` may name, per surrogate key, a frame in which hot keys are cheaper to find
-    than in the facts.
+    ``key_samples`` may name, per surrogate key and grain, a frame in which hot keys are cheaper to
+    find than in the facts.
     """
 
     facts: DataFrame
     customers: DataFrame
     products: DataFrame
     calendar: DataFrame
-    key_samples: dict[str, DataFrame] = field(default_factory=dict)
+    key_samples: dict[tuple[str, str], DataFrame] = field(default_factory=dict)
 
     @classmethod
     def stored(cls, tables: Snapshot) -> Self:
@@ -83,14 +85,17 @@ class Star:
             products.select("product_id", "product_key"),
             date_dimension(source.spark, *CALENDAR_RANGE),
         )
+        buyers = headers.selectExpr("order_id", "customer_id AS customer_key")
+        some_lines = lines.select("order_id").sample(LINES_JOINED_FOR_SAMPLE, seed=1)
         return cls(
             resolve_lines(headers, lines, keys, window).where(is_fact()).select(FACT_SALES.columns),
             flatten_customers(customers, links, addresses),
             with_categories(products, staging.CATEGORY.extract(source)),
             keys.calendar,
             key_samples={
-                "customer_key": headers.selectExpr("customer_id AS customer_key"),
-                "product_key": lines.selectExpr("product_id AS product_key"),
+                ("customer_key", "order_id"): buyers,
+                ("customer_key", "line_id"): some_lines.join(buyers.distinct(), "order_id"),
+                ("product_key", "line_id"): lines.selectExpr("product_id AS product_key"),
             },
         )
 
@@ -142,11 +147,7 @@ class Star:
     def _joined(
         self, rows: DataFrame, dimension: DataFrame, key: str, columns: tuple[Column | str, ...]
     ) -> DataFrame:
-        return lookup(
-            rows,
-            dimension.select(key, *columns),
-            key,
-            "inner",
-            spread_by="line_id" if "line_id" in rows.columns else "order_id",
-            sample_from=self.key_samples.get(key, self.facts),
-        )
+        grain = "line_id" if "line_id" in rows.columns else "order_id"
+        sample_from = self.key_samples.get((key, grain), self.facts)
+        attributes = dimension.select(key, *columns)
+        return lookup(rows, attributes, key, "inner", spread_by=grain, sample_from=sample_from)

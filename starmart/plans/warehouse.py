@@ -19,9 +19,10 @@ from starmart.plans.model import (
     FACT_SALES,
     MONTHLY_SUMMARY,
     REJECTS,
+    RUN_LOG,
 )
 from starmart.sources.store import Snapshot, TableStore, Transaction
-from starmart.types import TIME, TOTAL
+from starmart.tables import TIME, TOTAL
 
 STAR_TABLES = (FACT_SALES, DIM_CUSTOMER, DIM_PRODUCT, MONTHLY_SUMMARY)
 
@@ -53,6 +54,21 @@ def ensure_calendar(change: Transaction) -> None:
         write_calendar(change)
 
 
+def create(store: TableStore, days: tuple[date, date] = CALENDAR_RANGE) -> None:
+    """Set up an empty warehouse, or widen the calendar of an existing one to cover ``days``."""
+    with store.transaction() as change:
+        known = change.read(DIM_DATE).agg(F.min("full_date"), F.max("full_date")).first()
+        ends = [*days, *filter(None, known)]
+        write_calendar(change, (min(ends), max(ends)))
+
+
+def register_views(tables: Snapshot) -> None:
+    """Make every table of the warehouse available to ``spark.sql`` under its name."""
+    staged = (feed.table for feed in staging.ALL_FEEDS)
+    for table in (*STAR_TABLES, DIM_DATE, REJECTS, RUN_LOG, *staged):
+        tables.read(table).createOrReplaceTempView(table.name)
+
+
 def reset(store: TableStore, scope: ResetScope) -> None:
     """Empty a part of the warehouse. Rejects and the run log survive every reset.
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import BEGINNING, moment
 from starmart.operators.joins import union_all
-from starmart.plans import staging, warehouse
+from starmart.plans import staging, verification, warehouse
 from starmart.plans.facts import append_facts
 from starmart.plans.load import run_load, write_load
 from starmart.plans.model import REJECTS, RUN_LOG
@@ -230,6 +230,24 @@ SELECT (SELECT count(*) FROM facts) AS facts,
 FROM dim_product"""
 
 
+def check_warehouse_integrity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every key and version rule of the star, checked on all rows stored by two loads."""
+    store = loaded_store(ParquetSource(spark, folder))
+    return verification.integrity(Star.stored(store.snapshot()))
+
+
+CHECK_WAREHOUSE_INTEGRITY_SQL = f"""{AFTER_TWO_LOADS}
+SELECT table_name, unnest(rules) AS rule, rows_checked, 0::BIGINT AS violations
+FROM (SELECT 'dim_customer', ['unique_key', 'unique_id'], count(*) FROM dim_customer
+      UNION ALL
+      SELECT 'dim_product', ['unique_key', 'unbroken_versions'], count(*) FROM dim_product
+      UNION ALL SELECT 'dim_date', ['unique_key'], count(*) FROM calendar
+      UNION ALL
+      SELECT 'fact_sales', ['unique_key', 'known_customer_key', 'known_product_key',
+                            'known_order_date_key', 'known_ship_date_key'], count(*) FROM facts)
+    AS checks(table_name, rules, rows_checked)"""
+
+
 def _after_fact_load(spark: SparkSession, folder: str) -> Snapshot:
     source = ParquetSource(spark, folder)
     store = store_with_dimensions(source)

@@ -16,7 +16,7 @@ from starmart.sources import order_tables as src
 from starmart.sources.scratch import materialize
 from starmart.sources.source import ParquetSource, Source
 from starmart.sources.store import TableStore
-from starmart.types import Table
+from starmart.tables import Table
 
 PRICE_RISE = Decimal("1.10")
 REPRICED_AT = datetime(2023, 3, 1)

@@ -13,7 +13,7 @@ from starmart.plans.custom_star import DimensionFeed, load_star
 from starmart.plans.star import Star
 from starmart.queries.scenario import new_store
 from starmart.sources.source import ParquetSource, Source
-from starmart.types import BIGINT, INT, TEXT, TIME, Table, schema
+from starmart.tables import BIGINT, INT, TEXT, TIME, Table, schema
 
 CALENDAR_RANGE = (date(1995, 1, 1), date(2002, 12, 31))
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans import analysis, monthly_sales
+from starmart.plans import analysis, monthly_sales, verification
 from starmart.plans.load import run_schedule
 from starmart.plans.model import MONTHLY_SUMMARY
 from starmart.plans.star import Star
@@ -28,6 +28,11 @@ source_lines AS (
     WHERE customer_id IN (SELECT customer_id FROM {customers}))"""
 
 
+_TODAYS_LINES = f"""
+todays_products AS (
+    FROM product_states QUALIFY age_rank = max(age_rank) OVER (PARTITION BY product_id)),
+{_source_lines("customer_states", "todays_products")}"""
+
 _DISAGREEMENTS = " + ".join(
     [
         f"(a.{name} IS DISTINCT FROM b.{name})::INT"
@@ -92,10 +97,7 @@ def verify_incremental_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     return monthly_sales.verdict_by_year(monthly_sales.compare(*reports))
 
 
-VERIFY_INCREMENTAL_WAREHOUSE_SQL = f"""{AFTER_TWO_LOADS},
-todays_products AS (
-    FROM product_states QUALIFY age_rank = max(age_rank) OVER (PARTITION BY product_id)),
-{_source_lines("customer_states", "todays_products")}, {_COMPARISON}
+VERIFY_INCREMENTAL_WAREHOUSE_SQL = f"""{AFTER_TWO_LOADS}, {_TODAYS_LINES}, {_COMPARISON}
 SELECT year, count(*) FILTER (status <> 'star_only') AS source_rows,
        count(*) FILTER (status <> 'source_only') AS star_rows,
        count(*) FILTER (status = 'equal') AS equal_rows,
@@ -106,6 +108,29 @@ SELECT year, count(*) FILTER (status <> 'star_only') AS source_rows,
 FROM comparison GROUP BY year"""
 
 
+def explain_report_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines behind the acceptance check's mismatches, each with its cause."""
+    source = ParquetSource(spark, folder)
+    star = Star.stored(loaded_store(source).snapshot())
+    return verification.difference_causes(EditedSource(source), star)
+
+
+EXPLAIN_REPORT_DIFFERENCES_SQL = f"""{AFTER_TWO_LOADS}, {_TODAYS_LINES},
+counted AS (
+    SELECT line_id, order_id, category, quantity, ship_date, count(*) AS times,
+           min(country) AS country
+    FROM source_lines GROUP BY ALL)
+SELECT line_id, order_id,
+       CASE WHEN f.line_id IS NULL THEN 'not_loaded' WHEN s.line_id IS NULL THEN 'no_office'
+            WHEN times > 1 THEN 'several_offices'
+            WHEN s.country IS DISTINCT FROM f.country THEN 'other_country'
+            WHEN s.category IS DISTINCT FROM f.category THEN 'other_category'
+            WHEN s.ship_date IS NULL THEN 'missing_ship_date'
+            WHEN s.quantity <> f.quantity THEN 'fractional_quantity' END AS cause
+FROM counted s FULL JOIN facts f USING (line_id, order_id)
+WHERE cause IS NOT NULL"""
+
+
 def refresh_monthly_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The stored monthly report, refreshed after each of two loads for the months it touched."""
     source, store = ParquetSource(spark, folder), new_store(spark)
@@ -151,6 +176,23 @@ FROM (SELECT *, quarter(order_day)::INT AS quarter FROM facts)
 GROUP BY country, category, ROLLUP (year, quarter, month)"""
 
 
+def daily_sales_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """Every day of the calendar with its attributes and its sales, so that gaps stand out."""
+    return analysis.daily_sales(previewed_star(spark, folder))
+
+
+DAILY_SALES_CALENDAR_SQL = f"""{AFTER_ONE_LOAD}
+SELECT strftime(midnight, '%Y%m%d')::INT AS date_key, midnight::DATE AS full_date,
+       dayofweek(midnight)::INT + 1 AS day_of_week, dayname(midnight) AS day_name,
+       day(midnight)::INT AS day_of_month, dayofyear(midnight)::INT AS day_of_year,
+       {week_of("midnight")} AS week_of_year, monthname(midnight) AS month_name,
+       month(midnight)::INT AS month, quarter(midnight)::INT AS quarter,
+       year(midnight)::INT AS year, (month(midnight)::INT + 5) // 6 AS semester,
+       count(DISTINCT order_id) AS order_count, coalesce(sum(quantity), 0)::BIGINT AS quantity,
+       coalesce(sum(line_total), 0) AS net_sales
+FROM calendar LEFT JOIN facts ON order_date = midnight GROUP BY midnight"""
+
+
 def year_over_year_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly sales with year-to-date totals and growth on the same month a year earlier."""
     return analysis.year_over_year(previewed_star(spark, folder))

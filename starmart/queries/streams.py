@@ -41,6 +41,14 @@ def stream_customer_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return store.read(dimensions.LIVE_CUSTOMERS).drop("edit_id", "bucket")
 
 
+# Without customer_key, which depends on the batch in which a new customer first arrives.
+NEWEST_CUSTOMER_VALUES = f"""{SOURCE_VIEWS}
+SELECT customer_id, company_name, name, title, phone, email_address AS email, office_address, city,
+       state, country, modified_date
+FROM customer_states LEFT JOIN offices USING (customer_id)
+QUALIFY age_rank = max(age_rank) OVER (PARTITION BY customer_id)"""
+
+
 def stream_price_history(spark: SparkSession, folder: str) -> DataFrame:
     """Versions of product prices and costs from a stream of edits, repaired for late ones."""
     source, store = ParquetSource(spark, folder), new_store(spark)

@@ -14,13 +14,6 @@ class Folder:
         self._location = self._hadoop_path(self.path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def create_temporary(self) -> None:
-        """Create the folder, which must be new, and remove it when the application ends."""
-        if self._files.exists(self._location):
-            raise FileExistsError(self.path)
-        self._files.mkdirs(self._location)
-        self._files.deleteOnExit(self._location)
-
     def names(self, pattern: str) -> list[str]:
         """The names that match a glob pattern, in alphabetical order."""
         return [self._relative(found, pattern) for found in self._glob(pattern)]
@@ -59,3 +52,16 @@ class Folder:
     def _relative(status, pattern: str) -> str:
         depth = pattern.count("/") + 1
         return "/".join(status.getPath().toString().split("/")[-depth:])
+
+
+class TemporaryFolder(Folder):
+    """A newly made folder with a random name, removed at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}")
+        self._files.mkdirs(self._location)
+        self._files.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._files.delete(self._location, True)
+        self._files.cancelDeleteOnExit(self._location)

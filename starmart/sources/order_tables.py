@@ -2,7 +2,7 @@
 
 from pyspark.sql.types import DecimalType
 
-from starmart.types import AMOUNT, BIGINT, FLAG, INT, TEXT, TIME, Table, schema
+from starmart.tables import AMOUNT, BIGINT, FLAG, INT, TEXT, TIME, Table, schema
 
 CUSTOMER_TEXTS = (
     "title",

@@ -2,24 +2,43 @@
 
 import tempfile
 import threading
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.sources.folders import Folder
+from starmart.sources.folders import TemporaryFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _choosing_root = threading.Lock()
+_made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_scope")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Create a folder of its own for one piece of work. It lasts until the application ends."""
-    folder = Folder(spark, f"{_shared_root(spark)}/{purpose}-{uuid.uuid4().hex}")
-    folder.create_temporary()
+    """Create a new folder that lasts until its ``scratch_scope``, or else the application, ends."""
+    folder = TemporaryFolder(spark, _shared_root(spark), purpose)
+    _made_in_scope.get([]).append(folder)
     return folder.path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends.
+
+    Jobs that run again and again in one application use this so as not to fill the storage.
+    """
+    made: list[TemporaryFolder] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.remove()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and read them back from shared storage.
 
@@ -36,7 +55,7 @@ def _shared_root(spark: SparkSession) -> str:
     with _choosing_root:
         root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
         if root:
-            return root.rstrip("/")
+            return root
         if spark.sparkContext.master.partition("[")[0] != "local":
             raise ValueError(f"Set {CHECKPOINT_DIR} to a folder that all executors can reach")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="starmart-"))

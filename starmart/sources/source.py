@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import LoadWindow, moment
 from starmart.operators.changes import newest_per_key
 from starmart.sources.order_tables import EDIT_FEEDS, EDIT_ORDER
-from starmart.types import Table
+from starmart.tables import Table
 
 
 class Source(ABC):

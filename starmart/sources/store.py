@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from starmart.operators.conform import conform
 from starmart.sources.folders import Folder
-from starmart.types import Table
+from starmart.tables import Table
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -38,6 +38,7 @@ class Snapshot:
         self.version: int = record.get("version", 0)
         self.properties: dict[str, str] = record.get("properties", {})
         self._folders: dict[str, list[str]] = record.get("tables", {})
+        self._scans: dict[tuple[str, ...], DataFrame] = {}
 
     def folders(self, table: Table) -> list[str]:
         return self._folders.get(table.name, [])
@@ -52,12 +53,20 @@ class Snapshot:
         return self._scan(table, sorted(now - before)) if before <= now else None
 
     def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
-        base = f"{self.store.root.path}/{table.name}"
-        reader = self.spark.read.schema(table.schema)
-        if not folders:
-            return reader.parquet().limit(0)
-        paths = [f"{base}/{folder}" for folder in folders]
-        return reader.option("basePath", base).parquet(*paths).select(*table.columns)
+        """Written folders never change, so their files are listed only once per snapshot."""
+        identity = (table.name, table.schema.simpleString(), *folders)
+        if identity not in self._scans:
+            base = f"{self.store.root.path}/{table.name}"
+            paths = [f"{base}/{folder}" for folder in folders]
+            reader = self.spark.read.schema(table.schema)
+            if not paths:
+                rows = reader.parquet().limit(0)
+            elif table.partition_by:
+                rows = reader.option("basePath", base).parquet(*paths).select(table.columns)
+            else:
+                rows = reader.parquet(*paths)
+            self._scans[identity] = rows
+        return self._scans[identity]
 
 
 class Transaction(Snapshot):

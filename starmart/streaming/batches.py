@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starmart.sources.scratch import scratch_scope
 from starmart.sources.store import TableStore, Transaction
-from starmart.types import INT, Table
+from starmart.tables import INT, Table
 
 # Neighbouring ids share a bucket, so a batch of recent ids touches only a few of the buckets.
 BUCKETS = 256
@@ -28,7 +29,7 @@ def start_stream(
     """
 
     def commit_batch(batch: DataFrame, _: int) -> None:
-        with store.transaction() as change:
+        with scratch_scope(), store.transaction() as change:
             apply_batch(change, batch)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}

@@ -17,7 +17,7 @@ from starmart.sources import order_tables as src
 from starmart.sources.source import Source
 from starmart.sources.store import TableStore, Transaction
 from starmart.streaming.batches import bucketed, rewrite_buckets, start_stream
-from starmart.types import AMOUNT, BIGINT, TIME, Table, schema
+from starmart.tables import AMOUNT, BIGINT, TIME, Table, schema
 
 # The customer dimension with the rank of each row's edit, against which later arrivals compete.
 LIVE_CUSTOMERS = bucketed(

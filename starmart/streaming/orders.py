@@ -20,7 +20,7 @@ from starmart.sources.scratch import materialize
 from starmart.sources.source import Source
 from starmart.sources.store import TableStore, Transaction
 from starmart.streaming.batches import bucketed, rewrite_buckets, start_stream
-from starmart.types import AMOUNT, BIGINT, INT, TEXT, TOTAL, Table, schema
+from starmart.tables import AMOUNT, BIGINT, INT, TEXT, TOTAL, Table, schema
 
 _LINE_AMOUNT = schema(line_id=BIGINT, order_id=BIGINT, line_total=AMOUNT)
 
