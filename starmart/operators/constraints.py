@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from starmart.functions.aggregates import whole_total
 from starmart.operators.joins import lookup, stored_near, union_all
+from starmart.scratch import materialize
 from starmart.session import side_by_side
-from starmart.sources.scratch import materialize
 
 
 @dataclass(frozen=True)

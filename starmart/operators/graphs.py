@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.joins import lookup
 from starmart.operators.updates import first_route
-from starmart.sources.scratch import materialize
+from starmart.scratch import materialize
 
 ROOTED, BROKEN, LOOP = "rooted", "broken", "loop"
 

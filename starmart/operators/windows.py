@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.joins import lookup
 from starmart.operators.skew import hot_values, is_among
-from starmart.sources.scratch import materialize
+from starmart.scratch import materialize
 
 # ``monotonically_increasing_id`` keeps the partition above this many bits of row number.
 ROW_BITS = 33

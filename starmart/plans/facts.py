@@ -2,7 +2,6 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import datetime
 from functools import reduce
 from operator import and_
 from typing import Self
@@ -140,8 +139,11 @@ def append_facts(
     keys = KeyTables.of(change)
     earlier = change.read(FACT_SALES)
     resolved, accepted = resolve_lines(headers, lines, keys, window), is_fact()
-    # Only rejects need their raw values, and as nulls they take no room beside the facts.
-    lean = resolved.withColumns({name: F.when(~accepted, F.col(name)) for name in RAW_VALUES})
+    # Facts do not need the raw values, and the other lines do not need a file per booking year.
+    lean = resolved.withColumns(
+        {name: F.when(~accepted, F.col(name)) for name in RAW_VALUES}
+        | {"batch_year": F.when(accepted, F.col("batch_year"))}
+    )
     facts, others = change.append_where(FACT_SALES, lean, accepted)
 
     in_window = F.col("in_window")

@@ -9,8 +9,8 @@ from starmart.functions.dates import days_between
 from starmart.operators.joins import lookup
 from starmart.plans.orders import dated_orders, order_lines
 from starmart.plans.products import product_categories
+from starmart.scratch import materialize
 from starmart.sources import order_tables as src
-from starmart.sources.scratch import materialize
 from starmart.sources.source import Source
 
 PLAUSIBLE_SHIPPING_DAYS = (0, 180)

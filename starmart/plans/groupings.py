@@ -8,8 +8,8 @@ from starmart.operators.graphs import ROOTED, ancestor_paths, connected_componen
 from starmart.operators.joins import lookup
 from starmart.operators.windows import with_group_totals
 from starmart.plans.orders import distinct_lines, distinct_orders
+from starmart.scratch import materialize
 from starmart.sources import order_tables as src
-from starmart.sources.scratch import materialize
 from starmart.sources.source import Source
 
 PATH_SEPARATOR = " > "

@@ -14,8 +14,8 @@ from starmart.plans.model import DIM_CUSTOMER, DIM_PRODUCT, RUN_LOG
 from starmart.plans.products import DEFAULT_LANGUAGE, flatten_products, merge_products
 from starmart.plans.staging import CUSTOMER_FEEDS, ORDER_FEEDS, PRODUCT_FEEDS, Feed, stage
 from starmart.plans.warehouse import STAR_TABLES, ensure_calendar, read_watermark, store_watermark
+from starmart.scratch import scratch_scope
 from starmart.session import side_by_side
-from starmart.sources.scratch import scratch_scope
 from starmart.sources.source import Source, SourceAsOf
 from starmart.sources.store import TableStore, Transaction
 

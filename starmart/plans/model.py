@@ -154,3 +154,6 @@ MONTHLY_SUMMARY = Table(
     ),
     partition_by=("year", "month"),
 )
+
+# The country under which the stored report counts each customer.
+SUMMARIZED_COUNTRIES = Table("summarized_countries", schema(customer_key=BIGINT, country=TEXT))

@@ -4,6 +4,8 @@ Both first reduce lines to *entries*: the part of one order that falls in one ca
 in two categories is thus counted in both, each time with its whole total, tax and freight.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,13 +16,14 @@ from starmart.operators.joins import lookup
 from starmart.operators.reconcile import DIFFERENT, EQUAL, reconcile
 from starmart.plans.customers import known_offices
 from starmart.plans.facts import FACT_NAMES, HEADER_COLUMNS
-from starmart.plans.model import FACT_SALES, MONTHLY_SUMMARY
+from starmart.plans.model import FACT_SALES, MONTHLY_SUMMARY, SUMMARIZED_COUNTRIES
 from starmart.plans.orders import distinct_orders, order_lines
 from starmart.plans.products import product_categories
 from starmart.plans.star import Star
+from starmart.session import side_by_side
 from starmart.sources import order_tables as src
 from starmart.sources.source import Source
-from starmart.sources.store import TableStore
+from starmart.sources.store import Snapshot, TableStore
 from starmart.tables import TOTAL
 
 REPORT_KEY = ("year", "month", "country", "category")
@@ -58,14 +61,10 @@ def from_source(source: Source) -> DataFrame:
     )
     headers = source.read(src.ORDER_HEADER)
     orders = distinct_orders(headers, *HEADER_COLUMNS).withColumnsRenamed(FACT_NAMES)
-    entries = lookup(
-        line_sums.join(orders, "order_id"),
-        offices,
-        "customer_id",
-        "inner",
-        spread_by="order_id",
-        sample_from=headers,
-    ).withColumns(
+    located = lookup(
+        orders, offices, "customer_id", "inner", spread_by="order_id", sample_from=headers
+    )
+    entries = line_sums.join(located, "order_id").withColumns(
         {
             "year": F.year("order_date"),
             "month": F.month("order_date"),
@@ -101,27 +100,48 @@ def verdict_by_year(comparison: DataFrame) -> DataFrame:
 
 
 def refresh_summary(store: TableStore, full: bool = False) -> None:
-    """Recompute the stored report for the order months that got facts since its last refresh.
+    """Bring the stored report up to date by recomputing only the order months that changed.
 
-    Everything is recomputed if facts were replaced rather than added, or on request: other months
-    do not learn by themselves that a customer has moved to another country.
+    Those are the months with facts that are new, or whose customer has moved to another country,
+    since the last refresh. Everything is recomputed if facts were replaced, or on request.
     """
     with store.transaction() as change:
         star = Star.stored(change)
-        summarized = store.snapshot(int(change.properties.get("summarized_version", 0)))
-        added = change.appended_since(FACT_SALES, summarized)
-        if full or added is None or not change.folders(MONTHLY_SUMMARY):
-            change.overwrite(MONTHLY_SUMMARY, _by_month(_star_report(star)))
-        else:
-            days = added.select("order_date_key").distinct()
-            dated = star.with_day(days, "order_date_key", year="year", month="month")
-            # At most one row per month of the calendar.
-            if months := dated.select("year", "month").distinct().collect():
-                touched = _star_report(star.narrowed_to(_ordered_in(star.facts, months)))
-                change.replace_partitions(MONTHLY_SUMMARY, _by_month(touched), months)
+        months = None if full else _stale_months(change, star)
+
+        def write_report() -> None:
+            if months is None:
+                change.overwrite(MONTHLY_SUMMARY, _by_month(_star_report(star)))
+            elif months:
+                report = _star_report(star.narrowed_to(_ordered_in(star.facts, months)))
+                change.replace_partitions(MONTHLY_SUMMARY, _by_month(report), months)
+
+        remember_countries = partial(change.overwrite, SUMMARIZED_COUNTRIES, star.customers)
+        side_by_side(store.spark, write_report, remember_countries)
         change.properties["summarized_version"] = str(change.version)
 
 
+def _stale_months(tables: Snapshot, star: Star) -> list[tuple[int, int]] | None:
+    """The years and months to recompute, at most those of the calendar; None for all of them."""
+    if not tables.folders(MONTHLY_SUMMARY):
+        return None
+    summarized = tables.store.snapshot(int(tables.properties["summarized_version"]))
+    stale = tables.appended_since(FACT_SALES, summarized)
+    if stale is None:
+        return None
+    moved = (
+        tables.read(SUMMARIZED_COUNTRIES)
+        .withColumnRenamed("country", "old_country")
+        .join(star.customers, "customer_key")
+        .where(~F.col("country").eqNullSafe(F.col("old_country")))
+    )
+    if moved.count():
+        theirs = lookup(star.facts, moved, "customer_key", "left_semi", spread_by="line_id")
+        stale = stale.unionByName(theirs)
+    dated = star.with_day(stale, "order_date_key", year="year", month="month")
+    return dated.select("year", "month").distinct().collect()
+
+
 def _ordered_in(facts: DataFrame, months: list[tuple[int, int]]) -> DataFrame:
     periods = [year * 100 + month for year, month in months]
     day = F.col("order_date_key")

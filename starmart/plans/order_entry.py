@@ -13,8 +13,8 @@ from starmart.operators.updates import expand_rows
 from starmart.operators.windows import deal_round_robin, number_rows, top_rows
 from starmart.plans.customers import with_known_office
 from starmart.plans.orders import distinct_lines, distinct_orders
+from starmart.scratch import materialize
 from starmart.sources import order_tables as src
-from starmart.sources.scratch import materialize
 from starmart.sources.source import Source
 
 ORDER_NUMBER_PREFIX = "SO"

@@ -80,8 +80,9 @@ def merge_products(
 def descriptions_by_language(source: Source) -> DataFrame:
     """For every product and every language in use, the text a load would pick, gaps included."""
     links = source.read(src.MODEL_DESCRIPTION).withColumn("language", label("culture"))
+    links = links.dropna(subset="language")
     texts = lookup(
-        link_candidates(links.dropna(subset="language"), ["model_id", "language"], "description_id"),
+        link_candidates(links, ["model_id", "language"], "description_id"),
         source.read(src.DESCRIPTION),
         "description_id",
         spread_by="model_id",

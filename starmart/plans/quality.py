@@ -79,12 +79,8 @@ def broken_references(source: Source) -> DataFrame:
 def ambiguous_lookups(source: Source, language: str = DEFAULT_LANGUAGE) -> DataFrame:
     """Customers without exactly one office and products without exactly one description."""
     lines = source.read(src.ORDER_LINE)
-    lines_by_order = order_lines(lines).groupBy("order_id").count()
-    lines_by_customer = (
-        lines_by_order.join(distinct_orders(source.read(src.ORDER_HEADER), "customer_id"), "order_id")
-        .groupBy("customer_id")
-        .agg(F.sum("count").alias("count"))
-    )
+    buyers = distinct_orders(source.read(src.ORDER_HEADER), "customer_id")
+    lines_by_customer = order_lines(lines, orders=buyers).groupBy("customer_id").count()
     lines_by_product = distinct_lines(lines).groupBy("product_id").count()
 
     offices = office_links(source.read(src.CUSTOMER_ADDRESS))

@@ -12,8 +12,8 @@ from starmart.plans.facts import FactBatch, KeyTables, append_facts, is_fact, re
 from starmart.plans.model import FACT_SALES, REJECTS
 from starmart.plans.orders import distinct_lines
 from starmart.plans.warehouse import read_watermark
+from starmart.scratch import materialize
 from starmart.sources import order_tables as src
-from starmart.sources.scratch import materialize
 from starmart.sources.source import Source
 from starmart.sources.store import Snapshot, TableStore
 
@@ -68,7 +68,8 @@ def reload_year(source: Source, store: TableStore, batch_year: int) -> None:
     """Replace one booking year of the facts by what the source holds for it now.
 
     This is how later edits and deletions of loaded orders reach the star. The files of the other
-    years are not rewritten. The reloaded facts point at the open product versions.
+    years are not rewritten. The reloaded facts point at the open product versions. If an order was
+    rebooked into this year, reload its old year first; until then its lines count as duplicates.
     """
     with store.transaction() as change:
         keys = KeyTables.of(change)

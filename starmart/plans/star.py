@@ -1,5 +1,6 @@
 """The star that reports read: a fact table, two business dimensions and the calendar."""
 
+from collections.abc import Collection
 from dataclasses import dataclass, field, replace
 from typing import Self
 
@@ -8,12 +9,19 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import LoadWindow, moment
 from starmart.operators.calendar import DIM_DATE, calendar_role, date_dimension
-from starmart.operators.dimensions import open_versions
+from starmart.operators.dimensions import Dimension, open_versions
 from starmart.operators.joins import lookup
 from starmart.plans import staging
 from starmart.plans.customers import flatten_customers
 from starmart.plans.facts import KeyTables, is_fact, resolve_lines
-from starmart.plans.model import CALENDAR_RANGE, DIM_CUSTOMER, DIM_PRODUCT, FACT_SALES
+from starmart.plans.model import (
+    CALENDAR_RANGE,
+    CUSTOMERS,
+    DIM_CUSTOMER,
+    DIM_PRODUCT,
+    FACT_SALES,
+    PRODUCTS,
+)
 from starmart.plans.products import with_categories
 from starmart.sources.source import Source
 from starmart.sources.store import Snapshot
@@ -21,8 +29,6 @@ from starmart.tables import TOTAL
 
 HEADER_AMOUNTS = ("sub_total", "tax", "freight", "total_amount")
 DATE_KEYS = ("order_date_key", "ship_date_key")
-# The share of the lines that a preview joins to their orders to see which customers are hot.
-LINES_JOINED_FOR_SAMPLE = 0.05
 
 
 def line_sums() -> list[Column]:
@@ -40,22 +46,24 @@ def line_sums() -> list[Column]:
 def per_order(facts: DataFrame, *finer: str) -> DataFrame:
     """Reduce facts to orders, or to their parts by ``finer``, keeping one copy of header values."""
     shared = ("customer_key", *DATE_KEYS, "batch_year", "batch_month", *HEADER_AMOUNTS, "loaded_at")
-    return facts.groupBy("order_id", *finer).agg(*(F.max(c).alias(c) for c in shared), *line_sums())
+    carried = [column for column in ("customer_id", "country") if column in facts.columns]
+    orders = facts.groupBy("order_id", *carried, *finer)
+    return orders.agg(*(F.max(column).alias(column) for column in shared), *line_sums())
 
 
 @dataclass(frozen=True)
 class Star:
     """The four tables, and the joins from facts, or rows grouped from them, to the dimensions.
 
-    ``key_samples`` may name, per surrogate key and grain, a frame in which hot keys are cheaper to
-    find than in the facts.
+    ``key_samples`` may name, per surrogate key, a frame in which hot keys are cheaper to find than
+    in the facts.
     """
 
     facts: DataFrame
     customers: DataFrame
     products: DataFrame
     calendar: DataFrame
-    key_samples: dict[tuple[str, str], DataFrame] = field(default_factory=dict)
+    key_samples: dict[str, DataFrame] = field(default_factory=dict)
 
     @classmethod
     def stored(cls, tables: Snapshot) -> Self:
@@ -63,39 +71,46 @@ class Star:
         return cls(*map(tables.read, (FACT_SALES, DIM_CUSTOMER, DIM_PRODUCT, DIM_DATE)))
 
     @classmethod
-    def preview(cls, source: Source, window: LoadWindow) -> Self:
+    def preview(cls, source: Source, window: LoadWindow, carry: Collection[str] = ()) -> Self:
         """The star that an initial load would build, as a plan that writes nothing.
 
         With one version per member and no earlier keys to respect, source ids serve as keys.
-        Products lack their model and description, which no report reads.
+        Products lack their model and description, which no report reads. ``carry`` may name
+        ``country`` and ``category``: the facts then pick them up while their keys are looked up,
+        which spares a report the second join to that dimension.
         """
         customers, links, addresses = staging.extract(source, staging.CUSTOMER_FEEDS, window.after)
-        headers, lines = staging.extract(source, staging.ORDER_FEEDS, window.after)
-        products = staging.PRODUCT.extract(source, window.after)
         customers = customers.withColumn("customer_key", F.col("customer_id"))
-        products = products.withColumns(
+        dim_customer = flatten_customers(customers, links, addresses)
+        products = staging.PRODUCT.extract(source, window.after).withColumns(
             {
                 "product_key": F.col("product_id"),
                 "effective_start": moment(window.until),
                 "effective_end": F.lit(None).cast("timestamp_ntz"),
             }
         )
+        dim_product = with_categories(products, staging.CATEGORY.extract(source))
+
+        def key_table(keys: Dimension, bare: DataFrame, flat: DataFrame, extra: str) -> DataFrame:
+            columns = (keys.business_key, keys.surrogate_key)
+            return flat.select(*columns, extra) if extra in carry else bare.select(*columns)
+
+        calendar = date_dimension(source.spark, *CALENDAR_RANGE)
         keys = KeyTables(
-            customers.select("customer_id", "customer_key"),
-            products.select("product_id", "product_key"),
-            date_dimension(source.spark, *CALENDAR_RANGE),
+            key_table(CUSTOMERS, customers, dim_customer, "country"),
+            key_table(PRODUCTS, products, dim_product, "category"),
+            calendar,
         )
-        buyers = headers.selectExpr("order_id", "customer_id AS customer_key")
-        some_lines = lines.select("order_id").sample(LINES_JOINED_FOR_SAMPLE, seed=1)
+        headers, lines = staging.extract(source, staging.ORDER_FEEDS, window.after)
+        facts = resolve_lines(headers, lines, keys, window).where(is_fact())
         return cls(
-            resolve_lines(headers, lines, keys, window).where(is_fact()).select(FACT_SALES.columns),
-            flatten_customers(customers, links, addresses),
-            with_categories(products, staging.CATEGORY.extract(source)),
-            keys.calendar,
+            facts.select(*FACT_SALES.columns, "customer_id", "product_id", *carry),
+            dim_customer,
+            dim_product,
+            calendar,
             key_samples={
-                ("customer_key", "order_id"): buyers,
-                ("customer_key", "line_id"): some_lines.join(buyers.distinct(), "order_id"),
-                ("product_key", "line_id"): lines.selectExpr("product_id AS product_key"),
+                "customer_key": headers.selectExpr("customer_id AS customer_key"),
+                "product_key": lines.selectExpr("product_id AS product_key"),
             },
         )
 
@@ -147,7 +162,15 @@ class Star:
     def _joined(
         self, rows: DataFrame, dimension: DataFrame, key: str, columns: tuple[Column | str, ...]
     ) -> DataFrame:
-        grain = "line_id" if "line_id" in rows.columns else "order_id"
-        sample_from = self.key_samples.get((key, grain), self.facts)
-        attributes = dimension.select(key, *columns)
-        return lookup(rows, attributes, key, "inner", spread_by=grain, sample_from=sample_from)
+        carried = rows.columns
+        missing = [c for c in columns if not (isinstance(c, str) and c in carried)]
+        if not missing:
+            return rows
+        return lookup(
+            rows,
+            dimension.select(key, *missing),
+            key,
+            "inner",
+            spread_by="line_id" if "line_id" in carried else "order_id",
+            sample_from=self.key_samples.get(key, self.facts),
+        )

@@ -39,6 +39,7 @@ def integrity(star: Star) -> DataFrame:
     Loads check only what they add. This checks everything, for example after a restore. Versions
     are unbroken if each ends when the next starts and only the last is open.
     """
+    # A load adds at most one version of a product, so these partitions stay small.
     versions = Window.partitionBy("product_id").orderBy("effective_start", "product_key")
     products = star.products.withColumn("next_start", F.lead("effective_start").over(versions))
     breaks = F.count_if(~F.col("effective_end").eqNullSafe(F.col("next_start")))

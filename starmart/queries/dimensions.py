@@ -86,7 +86,8 @@ SELECT e.product_id, e.edit_id,
          WHEN e.sale_end <> p.sale_end THEN 'overwrite' ELSE 'unchanged' END AS action,
     CASE WHEN p.product_id IS NULL THEN 'insert'
          WHEN (e.name, e.price, e.cost, e.color, e.size, e.category, e.sub_category)
-              IS DISTINCT FROM (p.name, p.price, p.cost, p.color, p.size, p.category, p.sub_category)
+              IS DISTINCT FROM
+              (p.name, p.price, p.cost, p.color, p.size, p.category, p.sub_category)
               THEN 'new_version'
          WHEN e.sell_end_date IS DISTINCT FROM p.sell_end_date THEN 'overwrite'
          ELSE 'unchanged' END AS strict_action
@@ -128,7 +129,8 @@ SELECT product_id, (row_number() OVER timeline)::INT AS version, modified_date A
        lead(modified_date) OVER timeline AS effective_end,
        product_name, price, cost, color, size, sub_category, category
 FROM (FROM dated_states
-      QUALIFY tracked IS DISTINCT FROM lag(tracked) OVER (PARTITION BY product_id ORDER BY age_rank))
+      QUALIFY tracked IS DISTINCT FROM
+              lag(tracked) OVER (PARTITION BY product_id ORDER BY age_rank))
 WINDOW timeline AS (PARTITION BY product_id ORDER BY modified_date)"""
 
 

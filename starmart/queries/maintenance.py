@@ -12,8 +12,8 @@ from starmart.plans import maintenance
 from starmart.plans.orders import distinct_orders, order_lines
 from starmart.queries.scenario import FIRST_RUN, new_store
 from starmart.queries.shared_sql import SOURCE_VIEWS
+from starmart.scratch import materialize
 from starmart.sources import order_tables as src
-from starmart.sources.scratch import materialize
 from starmart.sources.source import ParquetSource, Source
 from starmart.sources.store import TableStore
 from starmart.tables import Table
@@ -113,7 +113,7 @@ def append_checked_batches(spark: SparkSession, folder: str) -> DataFrame:
         violations = maintenance.append_checked(store, src.ORDER_LINE, batch, constraints)
         return store.read(src.ORDER_LINE).select(
             F.lit(number).alias("attempt"),
-            *(F.lit(count).cast("bigint").alias(name) for name, count in asdict(violations).items()),
+            *(F.lit(n).cast("bigint").alias(name) for name, n in asdict(violations).items()),
             F.lit(not violations).alias("accepted"),
             F.count("*").alias("rows_stored"),
         )

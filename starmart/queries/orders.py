@@ -103,7 +103,8 @@ FROM headers"""
 
 def number_new_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Consecutive new ids for the lines stamped since the first load, after the highest in use."""
-    return order_entry.renumbered_lines(ParquetSource(spark, folder).read(src.ORDER_LINE), FIRST_RUN)
+    lines = ParquetSource(spark, folder).read(src.ORDER_LINE)
+    return order_entry.renumbered_lines(lines, FIRST_RUN)
 
 
 NUMBER_NEW_ORDER_LINES_SQL = f"""{SOURCE_VIEWS}

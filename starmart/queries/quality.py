@@ -144,7 +144,8 @@ def account_for_order_lines(spark: SparkSession, folder: str) -> DataFrame:
 ACCOUNT_FOR_ORDER_LINES_SQL = f"""{AFTER_TWO_LOADS}
 SELECT line_id, l.order_id, s.run,
        CASE WHEN s.run IS NULL THEN 'not_staged' WHEN NOT s.has_header THEN 'no_header'
-            WHEN NOT s.paired THEN 'header_not_staged' WHEN s.order_date IS NULL THEN 'no_order_date'
+            WHEN NOT s.paired THEN 'header_not_staged'
+            WHEN s.order_date IS NULL THEN 'no_order_date'
             WHEN s.order_date <= s.last_job_time THEN 'back_dated'
             WHEN s.order_date > s.job_time THEN 'future_dated'
             WHEN error_description IS NULL THEN 'loaded' ELSE 'rejected' END AS fate

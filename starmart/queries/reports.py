@@ -161,7 +161,7 @@ FROM facts GROUP BY ALL"""
 
 def sales_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Additive sales per country and category at month, quarter, year and all-time level."""
-    return analysis.rollup(previewed_star(spark, folder))
+    return analysis.rollup(previewed_star(spark, folder, "country", "category"))
 
 
 SALES_ROLLUP_SQL = f"""{AFTER_ONE_LOAD}
@@ -195,7 +195,7 @@ FROM calendar LEFT JOIN facts ON order_date = midnight GROUP BY midnight"""
 
 def year_over_year_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly sales with year-to-date totals and growth on the same month a year earlier."""
-    return analysis.year_over_year(previewed_star(spark, folder))
+    return analysis.year_over_year(previewed_star(spark, folder, "country", "category"))
 
 
 YEAR_OVER_YEAR_SALES_SQL = f"""{AFTER_ONE_LOAD},
@@ -214,7 +214,7 @@ LEFT JOIN months p ON p.year = m.year - 1 AND p.month = m.month
 
 def top_products_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best-selling products of each country and year, with their share of its sales."""
-    return analysis.top_products(previewed_star(spark, folder), count=10)
+    return analysis.top_products(previewed_star(spark, folder, "country"), count=10)
 
 
 TOP_PRODUCTS_BY_COUNTRY_SQL = f"""{AFTER_ONE_LOAD}
@@ -264,7 +264,7 @@ FULL JOIN (SELECT year(ship_day)::INT AS year, {week_of("ship_day")} AS week,
 
 def daily_open_orders(spark: SparkSession, folder: str) -> DataFrame:
     """A daily snapshot of the orders placed but not yet shipped, per country."""
-    return analysis.open_orders(previewed_star(spark, folder))
+    return analysis.open_orders(previewed_star(spark, folder, "country"))
 
 
 DAILY_OPEN_ORDERS_SQL = f"""{AFTER_ONE_LOAD}

@@ -12,8 +12,8 @@ from starmart.plans.products import flatten_products, merge_products
 from starmart.plans.staging import CUSTOMER_FEEDS, PRODUCT_FEEDS, extract
 from starmart.plans.star import Star
 from starmart.plans.warehouse import ensure_calendar
+from starmart.scratch import scratch_folder
 from starmart.session import side_by_side
-from starmart.sources.scratch import scratch_folder
 from starmart.sources.source import ParquetSource, Source
 from starmart.sources.store import TableStore
 
@@ -54,6 +54,6 @@ def store_with_dimensions(source: Source) -> TableStore:
     return store
 
 
-def previewed_star(spark: SparkSession, folder: str) -> Star:
-    """The star of one load over all history, computed on the fly."""
-    return Star.preview(ParquetSource(spark, folder), ALL_HISTORY)
+def previewed_star(spark: SparkSession, folder: str, *carry: str) -> Star:
+    """The star of one load over all history, computed on the fly (see ``Star.preview``)."""
+    return Star.preview(ParquetSource(spark, folder), ALL_HISTORY, carry)

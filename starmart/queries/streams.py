@@ -61,8 +61,8 @@ SELECT product_id, modified_date AS effective_start,
        lead(modified_date) OVER (PARTITION BY product_id ORDER BY age_rank) AS effective_end,
        price, cost
 FROM (SELECT *, [coalesce(price, 0), coalesce(cost, 0)] AS amounts FROM dated_states
-      QUALIFY amounts IS DISTINCT FROM lag(amounts) OVER (PARTITION BY product_id ORDER BY age_rank))
-"""
+      QUALIFY amounts IS DISTINCT FROM
+              lag(amounts) OVER (PARTITION BY product_id ORDER BY age_rank))"""
 
 
 def stream_match_orders(spark: SparkSession, folder: str) -> DataFrame:

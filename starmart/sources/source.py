@@ -42,11 +42,12 @@ class ParquetSource(Source):
         path = f"{self.folder}/{table.name}.parquet"
         return self.spark.read.schema(table.schema).parquet(path)
 
-    def stream(self, table: Table, **options: str | int) -> DataFrame:
-        """The table as a stream of its files. Options such as ``maxBytesPerTrigger`` pass on."""
+    def stream(self, table: Table, batch_bytes: int = 2**38) -> DataFrame:
+        """The table as a stream of its files. A backlog is taken ``batch_bytes`` at a time."""
+        reader = self.spark.readStream.schema(table.schema)
         # A stream accepts a single file only when it is named by a pattern.
         pattern = f"{self.folder}/{{{table.name}.parquet}}"
-        return self.spark.readStream.schema(table.schema).options(**options).parquet(pattern)
+        return reader.option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
 
 
 class EditedSource(Source):

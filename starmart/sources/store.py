@@ -18,8 +18,8 @@ from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from starmart.folders import Folder
 from starmart.operators.conform import conform
-from starmart.sources.folders import Folder
 from starmart.tables import Table
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"

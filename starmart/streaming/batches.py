@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart.sources.scratch import scratch_scope
+from starmart.scratch import scratch_scope
 from starmart.sources.store import TableStore, Transaction
 from starmart.tables import INT, Table
 
@@ -53,7 +53,7 @@ def rewrite_buckets(
     touched: DataFrame,
     merge: Callable[[DataFrame], DataFrame],
 ) -> None:
-    """Pass the buckets that hold the keys of ``touched`` through ``merge``; leave the rest alone."""
+    """Pass only the buckets that hold the keys of ``touched`` through ``merge``."""
     buckets = touched.select(_bucket(key)).distinct().collect()
     if buckets:
         stored = change.read(table).where(F.col("bucket").isin([row[0] for row in buckets]))

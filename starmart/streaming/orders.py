@@ -15,8 +15,8 @@ from starmart.plans.facts import append_facts
 from starmart.plans.model import FACT_SALES, REJECTS
 from starmart.plans.orders import dated_orders, order_lines
 from starmart.plans.products import product_categories
+from starmart.scratch import materialize
 from starmart.sources import order_tables as src
-from starmart.sources.scratch import materialize
 from starmart.sources.source import Source
 from starmart.sources.store import TableStore, Transaction
 from starmart.streaming.batches import bucketed, rewrite_buckets, start_stream

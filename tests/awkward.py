@@ -33,7 +33,7 @@ ODD_TIMES = [
     datetime(9999, 12, 1),
     *(run + step * INSTANT for run in YEARLY_RUNS[::2] for step in (-1, 0, 1)),
 ]
-TEXTS = [None, "", " ", "Ann", "ann", "Ann ", " Ann", "\tAnn", "A, \"B\"", "é", "𝄞" * 26]
+TEXTS = [None, "", " ", "Ann", "ann", "Ann ", " Ann", "\tAnn", 'A, "B"', "é", "𝄞" * 26]
 LONG_TEXTS = [*TEXTS, "x" * 50, "x" * 51, "𝄞" * 401]
 AMOUNTS = [None, 0, "0.0001", "-0.0001", "0.4999", 1, "19.9950", "-7.5", "987654321012.3456"]
 QUANTITIES = [None, 0, 1, 2, -3, "0.9999", "-1.5", 16, "16.9999", 17, 2**31 - 1, 2**31, -(2**31)]
@@ -82,8 +82,13 @@ def fill(shop: Shop, seed: int) -> Shop:
         texts["country_region"] = pick([None, "", "Norland", "NORLAND", "Norland "])
         shop.add(src.ADDRESS, address_id=address_id, **texts, modified_date=time())
     for _ in range(110):
-        link = {"customer_id": reference(customers, False), "address_id": reference(addresses, False)}
-        add_copies(src.CUSTOMER_ADDRESS, **link, address_type=pick(OFFICE_TYPES), modified_date=time())
+        add_copies(
+            src.CUSTOMER_ADDRESS,
+            customer_id=reference(customers, False),
+            address_id=reference(addresses, False),
+            address_type=pick(OFFICE_TYPES),
+            modified_date=time(),
+        )
 
     def customer_values() -> dict:
         return {column: pick(LONG_TEXTS) for column in src.CUSTOMER_TEXTS}

@@ -19,6 +19,7 @@ def spark(tmp_path_factory):
             # A zone with summer time, so that any dependence on time zones shows.
             "spark.driver.extraJavaOptions": "-Duser.timezone=America/Sao_Paulo",
             "spark.sql.shuffle.partitions": "8",
+            "spark.stage.maxConsecutiveAttempts": "100",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         }

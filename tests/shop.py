@@ -62,8 +62,8 @@ class Shop:
         self.rows[table.name] = [r for r in self.rows[table.name] if r[table.id_column] != row_id]
 
     def customer(self, customer_id: int, **values) -> None:
-        usual = {"first_name": "Ann", "last_name": "Lee", "phone": "555-0100", "modified_date": IN_1}
-        self.add(src.CUSTOMER, customer_id=customer_id, **usual | values)
+        person = {"first_name": "Ann", "last_name": "Lee", "phone": "555-0100"}
+        self.add(src.CUSTOMER, customer_id=customer_id, **person | {"modified_date": IN_1} | values)
 
     def office(self, customer_id: int, address_id: int, country: str) -> None:
         self.add(src.ADDRESS, address_id=address_id, country_region=country)

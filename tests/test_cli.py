@@ -45,7 +45,8 @@ def test_a_warehouse_from_creation_to_reset(shop, store, capsys):
 
     run("create", *warehouse)
     assert "404" in run("check", "references", *source)
-    assert "facts_added" in run("load", "--initial", "--job-time", "2021-01-01", *source, *warehouse)
+    log = run("load", "--initial", "--job-time", "2021-01-01", *source, *warehouse)
+    assert "facts_added" in log
     assert "2022-01-01" in run("catch-up", "2021-01-01", "2022-01-01", *source, *warehouse)
     assert "not_loaded" in run("reconcile", "--explain", *source, *warehouse)
     run("backfill", *source, *warehouse)

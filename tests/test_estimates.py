@@ -132,7 +132,8 @@ def test_the_forecast_beats_last_years_mean_month(spark, data_dir):
         assert actual == orders.get((category, 2026, month), 0)
         assert forecast >= 0
         error += abs(actual - forecast)
-        yardstick_error += abs(actual - sum(orders.get((category, 2025, m), 0) for m in months) / 12)
+        mean_month = sum(orders.get((category, 2025, m), 0) for m in months) / 12
+        yardstick_error += abs(actual - mean_month)
     assert error < 0.5 * yardstick_error
 
 

@@ -17,7 +17,8 @@ def random_amounts(digits: tuple[int, int, int]) -> list[tuple[Decimal, ...]]:
     rng = random.Random(0)
 
     def amount(most_digits: int) -> Decimal:
-        return rng.choice([-1, 1]) * rng.randrange(1, 10 ** rng.randint(1, most_digits)) * money.TICK
+        ticks = rng.randrange(1, 10 ** rng.randint(1, most_digits))
+        return rng.choice([-1, 1]) * ticks * money.TICK
 
     return [tuple(map(amount, digits)) for _ in range(3000)]
 

@@ -99,14 +99,14 @@ def test_sell_end_date_reaches_all_versions_only_when_it_changes_alone(shop, sto
     ]
 
 
-@pytest.mark.parametrize(("language", "expected"), [("en", "lowest"), ("FR", "autre"), ("de", None)])
-def test_descriptions_come_in_the_load_language_without_fallback(shop, language, expected):
+@pytest.mark.parametrize(("language", "text"), [("en", "lowest"), ("FR", "autre"), ("de", None)])
+def test_descriptions_come_in_the_load_language_without_fallback(shop, language, text):
     shop.edit(src.PRODUCT, 1, model_id=5)
     for number, culture, words in [(2, "en", "second"), (1, "EN  ", "lowest"), (3, "fr", "autre")]:
         shop.add(src.DESCRIPTION, description_id=number, description=words)
         shop.add(src.MODEL_DESCRIPTION, model_id=5, description_id=number, culture=culture)
     flat = flatten_products(*staging.extract(shop.source(), staging.PRODUCT_FEEDS), language)
-    assert rows_of(flat, "description") == [(expected,)]
+    assert rows_of(flat, "description") == [(text,)]
 
 
 def test_a_line_is_rejected_once_for_its_first_failure(shop, store):

@@ -12,7 +12,7 @@ from starmart.operators import conform, graphs, history, joins, skew, updates, w
 from starmart.operators.constraints import Constraints, Violations, count_violations
 from starmart.operators.dimensions import Dimension, merge_versions
 from starmart.operators.reconcile import reconcile
-from starmart.sources.scratch import materialize
+from starmart.scratch import materialize
 from starmart.tables import INT, TEXT, TIME, Table, schema
 from tests.compare import rows_of
 

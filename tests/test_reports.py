@@ -135,7 +135,7 @@ def test_integrity_counts_the_rows_of_a_damaged_star(shop):
     ]
 
 
-def test_the_stored_report_follows_backfills_and_reloads(shop, store):
+def test_the_stored_report_follows_backfills_moves_and_reloads(shop, store):
     def refreshed_files():
         monthly_sales.refresh_summary(store)
         stored = store.read(MONTHLY_SUMMARY)
@@ -144,16 +144,24 @@ def test_the_stored_report_follows_backfills_and_reloads(shop, store):
         return set(stored.inputFiles())
 
     shop.sale(1)
-    shop.sale(2, IN_1.replace(month=7))
+    shop.customer(2)
+    shop.sale(2, IN_1.replace(month=7), customer_id=2)
     shop.sale(3, modified_date=None)
     run_load(shop.source(), store, job_time=RUN_1)
     first = refreshed_files()
     assert refreshed_files() == first
 
     repairs.backfill(shop.source(), store)
-    (untouched,) = refreshed_files() & first
+    backfilled = refreshed_files()
+    (untouched,) = backfilled & first
     assert "month=7" in untouched
 
+    shop.office(2, address_id=20, country="Sudland")
+    shop.edit(src.CUSTOMER, 2, modified_date=IN_2)
+    run_load(shop.source(), store, job_time=RUN_2)
+    (untouched,) = refreshed_files() & backfilled
+    assert "month=6" in untouched
+
     shop.remove(src.ORDER_LINE, 2)
     repairs.reload_year(shop.source(), store, IN_1.year)
     assert len(refreshed_files()) == 1

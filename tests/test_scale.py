@@ -1,6 +1,7 @@
 """Properties of the plans that matter on large data."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor, wait
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,10 +10,11 @@ from starmart.operators.joins import lookup
 from starmart.operators.windows import number_within_group, with_group_totals, with_neighbour
 from starmart.plans import monthly_sales, staging
 from starmart.plans.orders import order_lines
-from starmart.queries import dimensions, estimates, orders, quality, reports
+from starmart.queries import dimensions, estimates, loads, orders, quality, reports
 from starmart.queries.scenario import FIRST_RUN, previewed_star
-from starmart.sources.scratch import materialize
+from starmart.scratch import materialize
 from starmart.sources.source import ParquetSource
+from tests.compare import assert_same, run_sql
 
 ROWS = 60_000
 PARTITIONS = 16
@@ -111,3 +113,16 @@ def test_extraction_pushes_the_watermark_and_the_columns_to_the_scan(spark, data
     plan = plan_of(staging.ORDER_HEADER.extract(source, FIRST_RUN))
     assert "GreaterThan(modified_date" in plan
     assert "order_comment" not in plan
+
+
+def test_a_load_survives_the_loss_of_its_shuffle_files(large_spark, data_dir):
+    """All shuffle output is forgotten again and again, as it is when an executor is lost."""
+    folder = f"{data_dir}/sf0.001"
+    outputs = large_spark._jsc.sc().env().mapOutputTracker()
+    with ThreadPoolExecutor(2) as pool:
+        facts = pool.submit(lambda: loads.incremental_load(large_spark, folder).toArrow())
+        products = pool.submit(lambda: dimensions.load_dim_product(large_spark, folder).toArrow())
+        while wait([facts, products], timeout=2).not_done:
+            outputs.removeOutputsOnHost(large_spark.conf.get("spark.driver.host"))
+    assert_same(facts.result(), run_sql(folder, loads.INCREMENTAL_LOAD_SQL))
+    assert_same(products.result(), run_sql(folder, dimensions.LOAD_DIM_PRODUCT_SQL))

@@ -6,8 +6,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.scratch import CHECKPOINT_DIR, scratch_folder, scratch_scope
 from starmart.session import side_by_side
-from starmart.sources.scratch import CHECKPOINT_DIR, scratch_folder, scratch_scope
 from starmart.sources.store import ConcurrentWriteError, TableStore
 from starmart.tables import BIGINT, INT, Table, schema
 from tests.compare import rows_of
