@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.aggregates import whole_total
-from starmart.operators.joins import lookup, stored_near, union_all
+from starmart.operators.joins import lookup, narrow_to_batch, union_all
 from starmart.scratch import materialize
 from starmart.session import side_by_side
 
@@ -103,7 +103,7 @@ def _count_key_violations(
     key = list(constraints.key)
     has_null = reduce(or_, (F.col(c).isNull() for c in constraints.required), F.lit(False))
     offered = batch.select(*key, has_null.alias("has_null"))
-    taken = stored_near(stored.select(*key), batch, key[-1])
+    taken = narrow_to_batch(stored.select(*key), batch, key[-1])
     keys = (
         union_all([offered, taken])
         .groupBy(*key)

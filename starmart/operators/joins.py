@@ -53,7 +53,7 @@ def link_candidates(links: DataFrame, owner: list[str], target: str) -> DataFram
     )
 
 
-def stored_near(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+def narrow_to_batch(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """Narrow a large table to a superset of the rows whose key occurs in a batch.
 
     The batch's key range lets the scan skip files, and a small batch also filters the rest before
@@ -70,7 +70,7 @@ def stored_near(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
 
 def not_yet_stored(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """One copy of each row of the batch whose key the stored table lacks."""
-    known = stored_near(stored.select(key), batch, key)
+    known = narrow_to_batch(stored.select(key), batch, key)
     return batch.dropDuplicates([key]).join(known, key, "left_anti")
 
 

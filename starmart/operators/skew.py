@@ -50,12 +50,14 @@ def hot_values(rows: DataFrame, column: str) -> list:
     if input_bytes(rows) <= int(_setting(spark, ONE_TASK_BYTES)):
         return []
     sample = rows.select(column).sample(float(_setting(spark, SAMPLE_FRACTION)), seed=0)
-    counts = sample.rollup(column).agg(F.count("*").alias("n"), F.grouping(column).alias("is_sum"))
-    top = counts.orderBy(F.desc("is_sum"), F.desc("n")).take(MOST_HOT_KEYS + 1)
+    is_total = F.grouping("value").alias("is_total")
+    counts = sample.toDF("value").rollup("value").agg(F.count("*").alias("n"), is_total)
+    top = counts.orderBy(F.desc("is_total"), F.desc("n")).take(MOST_HOT_KEYS + 1)
     if not top:
         return []
-    threshold = max(top[0].n / (2 * shuffle_partitions(spark)), LEAST_SAMPLED_ROWS)
-    return [row[column] for row in top[1:] if row.n >= threshold]
+    sampled, *values = top
+    threshold = max(sampled.n / (2 * shuffle_partitions(spark)), LEAST_SAMPLED_ROWS)
+    return [row.value for row in values if row.n >= threshold]
 
 
 def is_among(column: str, values: Sequence) -> Column:

@@ -13,7 +13,7 @@ from starmart.functions.dates import LoadWindow, moment
 from starmart.operators.calendar import DIM_DATE, lookup_date_keys
 from starmart.operators.constraints import Constraints, require_valid
 from starmart.operators.dimensions import open_versions
-from starmart.operators.joins import lookup
+from starmart.operators.joins import lookup, union_all
 from starmart.operators.updates import first_route
 from starmart.plans.model import DIM_CUSTOMER, DIM_PRODUCT, FACT_SALES, REJECTS
 from starmart.plans.orders import distinct_orders, effective_ship_date, order_lines
@@ -123,6 +123,11 @@ def is_fact() -> Column:
     return reduce(and_, (F.col(key).isNotNull() for key in LOOKUPS.values()), F.col("in_window"))
 
 
+def settled_line_ids(tables: Snapshot) -> DataFrame:
+    """The ids of the lines that have become a fact or a reject."""
+    return union_all(tables.read(table).select("line_id") for table in (FACT_SALES, REJECTS))
+
+
 def append_facts(
     change: Transaction,
     headers: DataFrame,

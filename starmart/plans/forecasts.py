@@ -36,28 +36,29 @@ def predict_shipping_days(source: Source, first_unseen_year: int) -> DataFrame:
     )
     orders = dated_orders(headers, "actual_days", *SHIPPING_FEATURES)
     trains = (F.col("year") < first_unseen_year) & F.col("actual_days").isNotNull()
-    # The fit needs only how often each combination occurs, so the orders are read just once.
-    counts = orders.where(trains).groupBy(*SHIPPING_FEATURES, "actual_days").count()
-    cells = materialize(counts).withColumns({"everyone": F.lit(0), "predicted_days": F.lit(0.0)})
-    scored = orders.where(~trains).withColumns({"everyone": F.lit(0), "predicted_days": F.lit(0.0)})
-
-    for feature in ("everyone", *SHIPPING_FEATURES):
-        is_baseline = feature == "everyone"
-        effects = materialize(_effects(cells, feature, 0 if is_baseline else EFFECT_PRIOR_ORDERS))
-        how = "inner" if is_baseline else "left"
-        cells = _add_effect(lookup(cells, effects, feature, how, spread_by="actual_days"))
-        scored = _add_effect(lookup(scored, effects, feature, how, spread_by="order_id"))
+    # The fit needs only how often each combination occurs, so it reads the orders just once.
+    cells = materialize(orders.where(trains).groupBy(*SHIPPING_FEATURES, "actual_days").count())
+    (median,) = cells.agg(F.percentile("actual_days", 0.5, F.col("count"))).first()
+    baseline = F.lit(median).cast("double")
+    cells = cells.withColumn("predicted_days", baseline)
+    scored = orders.where(~trains & baseline.isNotNull()).withColumn("predicted_days", baseline)
+
+    for feature in SHIPPING_FEATURES:
+        effects = materialize(_effects(cells, feature))
+        cells = _add_effect(lookup(cells, effects, feature, spread_by="actual_days"))
+        scored = _add_effect(lookup(scored, effects, feature, spread_by="order_id"))
 
     least, most = map(F.lit, PLAUSIBLE_SHIPPING_DAYS)
     predicted = F.least(F.greatest("predicted_days", least), most)
     return scored.select("order_id", "actual_days", predicted.alias("predicted_days"))
 
 
-def _effects(cells: DataFrame, feature: str, prior_orders: int) -> DataFrame:
-    residual = F.col("actual_days") - F.col("predicted_days")
-    trust = F.sum("count") / (F.sum("count") + prior_orders)
-    median = F.percentile(F.round(residual, 1), 0.5, F.col("count"))
-    return cells.groupBy(feature).agg((median * trust).alias("effect"))
+def _effects(cells: DataFrame, feature: str) -> DataFrame:
+    # Rounding bounds the distinct values that the exact median holds in memory.
+    residual = F.round(F.col("actual_days") - F.col("predicted_days"), 1)
+    trust = F.sum("count") / (F.sum("count") + EFFECT_PRIOR_ORDERS)
+    effect = F.percentile(residual, 0.5, F.col("count")) * trust
+    return cells.groupBy(feature).agg(effect.alias("effect"))
 
 
 def _add_effect(rows: DataFrame) -> DataFrame:

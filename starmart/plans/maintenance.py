@@ -20,7 +20,7 @@ from starmart.operators.updates import first_route, update_where
 from starmart.plans.customers import office_links
 from starmart.plans.orders import distinct_orders
 from starmart.sources import order_tables as src
-from starmart.sources.source import Source
+from starmart.sources.source import Source, stamped_after
 from starmart.sources.store import TableStore
 from starmart.tables import Table
 
@@ -97,7 +97,7 @@ def touch_moved_customers(
     source: Source, store: TableStore, watermark: datetime, changed_at: datetime
 ) -> DataFrame:
     """Stamp customers whose office link or address changed after the watermark without them."""
-    changed = (F.col("modified_date") > moment(watermark)).eqNullSafe(True)
+    changed = stamped_after(watermark).eqNullSafe(True)
     links = office_links(source.read(src.CUSTOMER_ADDRESS))
     # The least struct has the lowest address and, among its links, a changed one if there is any.
     office = F.min(F.struct("address_id", (~changed).alias("link_unchanged"))).alias("office")

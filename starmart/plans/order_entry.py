@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import BEGINNING, days_between, moment, month_end, time_text
+from starmart.functions.dates import BEGINNING, days_between, month_end, time_text
 from starmart.operators.calendar import date_attributes
 from starmart.operators.conform import apply_defaults
 from starmart.operators.dimensions import highest
@@ -15,7 +15,7 @@ from starmart.plans.customers import with_known_office
 from starmart.plans.orders import distinct_lines, distinct_orders
 from starmart.scratch import materialize
 from starmart.sources import order_tables as src
-from starmart.sources.source import Source
+from starmart.sources.source import Source, stamped_after
 
 ORDER_NUMBER_PREFIX = "SO"
 SHOWN_DATE_PARTS = ("date_key", "quarter", "day_of_week", "day_name", "month_name", "week_of_year")
@@ -59,7 +59,7 @@ def date_parts(headers: DataFrame, lead_days: int) -> DataFrame:
 
 def renumbered_lines(lines: DataFrame, watermark: datetime) -> DataFrame:
     """New ids for the lines stamped after the watermark, following on from all other lines."""
-    is_new = F.col("modified_date") > moment(watermark)
+    is_new = stamped_after(watermark)
     last_id = highest(lines.where(~is_new | F.col("modified_date").isNull()), "line_id")
     batch = lines.where(is_new).select("line_id", "order_id").distinct()
     numbered = number_rows(batch, ["order_id", "line_id"], "new_line_id")

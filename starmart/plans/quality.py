@@ -22,7 +22,7 @@ from starmart.plans.model import CALENDAR_RANGE, DIM_CUSTOMER
 from starmart.plans.orders import distinct_lines, distinct_orders, effective_ship_date, order_lines
 from starmart.plans.products import DEFAULT_LANGUAGE
 from starmart.sources import order_tables as src
-from starmart.sources.source import Source
+from starmart.sources.source import Source, stamped_after
 from starmart.tables import TOTAL, Table
 
 REQUIRED_COLUMNS = (
@@ -159,7 +159,7 @@ def line_fates(source: Source, job_times: Sequence[datetime]) -> DataFrame:
         return sum((F.col(time) > moment(bound)).cast("int") for bound in (BEGINNING, *job_times))
 
     def first_runs(table: Table, name: str) -> DataFrame:
-        stamped = source.states(table).where(F.col("modified_date") > moment(BEGINNING))
+        stamped = source.states(table).where(stamped_after(BEGINNING))
         return stamped.groupBy(table.id_column).agg(F.min(run_of("modified_date")).alias(name))
 
     headers = source.read(src.ORDER_HEADER).withColumn("header_run", run_of("modified_date"))

@@ -7,10 +7,16 @@ from starmart.functions.aggregates import total
 from starmart.functions.dates import BEGINNING, LoadWindow
 from starmart.operators.changes import newest_per_key
 from starmart.operators.constraints import require_valid
-from starmart.operators.joins import not_yet_stored, union_all
-from starmart.plans.facts import FactBatch, KeyTables, append_facts, is_fact, resolve_lines
+from starmart.operators.joins import narrow_to_batch, not_yet_stored, union_all
+from starmart.plans.facts import (
+    FactBatch,
+    KeyTables,
+    append_facts,
+    is_fact,
+    resolve_lines,
+    settled_line_ids,
+)
 from starmart.plans.model import FACT_SALES, REJECTS
-from starmart.plans.orders import distinct_lines
 from starmart.plans.warehouse import read_watermark
 from starmart.scratch import materialize
 from starmart.sources import order_tables as src
@@ -25,10 +31,12 @@ def backfill(source: Source, store: TableStore) -> FactBatch:
     fall in the same window. Back-dated, future-dated and separately edited orders slip through.
     """
     with store.transaction() as change:
-        settled = union_all(change.read(table).select("line_id") for table in (FACT_SALES, REJECTS))
-        lines = distinct_lines(source.read(src.ORDER_LINE))
-        missed = materialize(lines.join(settled, "line_id", "left_anti"))
-        return append_facts(change, source.read(src.ORDER_HEADER), missed, _loaded_so_far(change))
+        lines, settled = source.read(src.ORDER_LINE), settled_line_ids(change)
+        # Only ids are compared over all history. Whole rows are fetched for the missed few.
+        missed_ids = materialize(not_yet_stored(lines.select("line_id"), settled, "line_id"))
+        missed = materialize(lines.join(missed_ids, "line_id", "left_semi"))
+        headers = narrow_to_batch(source.read(src.ORDER_HEADER), missed, "order_id")
+        return append_facts(change, headers, missed, _loaded_so_far(change))
 
 
 def replay_rejects(source: Source, store: TableStore) -> DataFrame:
@@ -75,7 +83,8 @@ def reload_year(source: Source, store: TableStore, batch_year: int) -> None:
         keys = KeyTables.of(change)
         other_years = change.read(FACT_SALES).where(~F.col("batch_year").eqNullSafe(batch_year))
         headers = source.read(src.ORDER_HEADER).where(F.col("batch_year") == batch_year)
-        resolved = resolve_lines(headers, source.read(src.ORDER_LINE), keys, _loaded_so_far(change))
+        lines = narrow_to_batch(source.read(src.ORDER_LINE), headers, "order_id")
+        resolved = resolve_lines(headers, lines, keys, _loaded_so_far(change))
         facts = change.replace_partitions(FACT_SALES, resolved.where(is_fact()), [(batch_year,)])
         require_valid(facts, other_years, keys.fact_constraints())
 

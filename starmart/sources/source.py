@@ -1,17 +1,24 @@
 """Where jobs get their source tables from."""
 
+import os
 from abc import ABC, abstractmethod
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import LoadWindow, moment
 from starmart.operators.changes import newest_per_key
+from starmart.operators.conform import conform
 from starmart.sources.order_tables import EDIT_FEEDS, EDIT_ORDER
 from starmart.tables import Table
 
 
+def stamped_after(time: datetime) -> Column:
+    """Whether the source last wrote a row strictly after a time; null if the row has no stamp."""
+    return F.col("modified_date") > moment(time)
+
+
 class Source(ABC):
     """A system that supplies tables with their declared schemas."""
 
@@ -23,7 +30,7 @@ class Source(ABC):
 
     def changed_since(self, table: Table, watermark: datetime) -> DataFrame:
         """The rows stamped strictly after the watermark. A null stamp never qualifies."""
-        return self.read(table).where(F.col("modified_date") > moment(watermark))
+        return self.read(table).where(stamped_after(watermark))
 
     def states(self, table: Table) -> DataFrame:
         """Every known state of each customer or product: the table's own rows and all edits."""
@@ -32,15 +39,25 @@ class Source(ABC):
 
 
 class ParquetSource(Source):
-    """Tables kept as ``<folder>/<name>.parquet``, each a single file or a folder of files."""
+    """Tables kept as ``<folder>/<name>.parquet``, each a single file or a folder of files.
+
+    Spark cannot skip Parquet data by a time without a zone. If a table's folder is partitioned by
+    the day of the stamp, as ``<day_column>=2024-03-09``, incremental reads skip the earlier days.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, day_column: str = "modified_day"):
         self.spark = spark
-        self.folder = folder.rstrip("/")
+        self.folder = os.fspath(folder).rstrip("/")
+        self.day_column = day_column
 
     def read(self, table: Table) -> DataFrame:
-        path = f"{self.folder}/{table.name}.parquet"
-        return self.spark.read.schema(table.schema).parquet(path)
+        return conform(self._files(table), table)
+
+    def changed_since(self, table: Table, watermark: datetime) -> DataFrame:
+        rows = self._files(table).where(stamped_after(watermark))
+        if self.day_column in rows.columns:
+            rows = rows.where(F.col(self.day_column) >= moment(watermark).cast("date"))
+        return conform(rows, table)
 
     def stream(self, table: Table, batch_bytes: int = 2**38) -> DataFrame:
         """The table as a stream of its files. A backlog is taken ``batch_bytes`` at a time."""
@@ -49,6 +66,9 @@ class ParquetSource(Source):
         pattern = f"{self.folder}/{{{table.name}.parquet}}"
         return reader.option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
 
+    def _files(self, table: Table) -> DataFrame:
+        return self.spark.read.schema(table.schema).parquet(f"{self.folder}/{table.name}.parquet")
+
 
 class EditedSource(Source):
     """Another source with all its edits applied: each customer and product at its newest row."""

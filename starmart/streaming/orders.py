@@ -7,17 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.functions.aggregates import total, whole_total
-from starmart.functions.dates import LoadWindow, moment
-from starmart.operators.joins import not_yet_stored, stored_near, union_all
+from starmart.functions.dates import LoadWindow
+from starmart.operators.joins import narrow_to_batch, not_yet_stored, union_all
 from starmart.operators.updates import first_route
 from starmart.plans import staging
-from starmart.plans.facts import append_facts
-from starmart.plans.model import FACT_SALES, REJECTS
+from starmart.plans.facts import append_facts, settled_line_ids
 from starmart.plans.orders import dated_orders, order_lines
 from starmart.plans.products import product_categories
 from starmart.scratch import materialize
 from starmart.sources import order_tables as src
-from starmart.sources.source import Source
+from starmart.sources.source import Source, stamped_after
 from starmart.sources.store import TableStore, Transaction
 from starmart.streaming.batches import bucketed, rewrite_buckets, start_stream
 from starmart.tables import AMOUNT, BIGINT, INT, TEXT, TOTAL, Table, schema
@@ -64,7 +63,7 @@ def stage_lines(
     def apply_batch(change: Transaction, batch: DataFrame) -> None:
         _append_unseen(change, table, batch)
 
-    changed = lines.where(F.col("modified_date") > moment(watermark))
+    changed = lines.where(stamped_after(watermark))
     return start_stream(changed, store, "stage_lines", apply_batch, every)
 
 
@@ -77,16 +76,17 @@ def load_facts(
 ) -> StreamingQuery:
     """Turn each new line into one fact or one reject, by the rules of the batch load.
 
-    Every micro-batch sees the source's headers and the stored dimensions as they are then.
+    Every micro-batch sees the source's headers and the stored dimensions as they are then. A line
+    that arrives before its header is skipped, as in a batch load, until a backfill takes it.
     """
 
     def apply_batch(change: Transaction, batch: DataFrame) -> None:
-        settled = union_all(change.read(table).select("line_id") for table in (FACT_SALES, REJECTS))
-        unseen = batch.join(stored_near(settled, batch, "line_id"), "line_id", "left_anti")
+        settled = narrow_to_batch(settled_line_ids(change), batch, "line_id")
+        unseen = batch.join(settled, "line_id", "left_anti")
         headers = staging.ORDER_HEADER.extract(source, window.after)
-        append_facts(change, stored_near(headers, batch, "order_id"), unseen, window)
+        append_facts(change, narrow_to_batch(headers, batch, "order_id"), unseen, window)
 
-    changed = lines.where(F.col("modified_date") > moment(window.after))
+    changed = lines.where(stamped_after(window.after))
     return start_stream(changed, store, "load_facts", apply_batch, every)
 
 
@@ -129,8 +129,8 @@ def sum_monthly_sales(
 
     def apply_batch(change: Transaction, batch: DataFrame) -> None:
         new_lines = _append_unseen(change, COUNTED_LINES, batch)
-        headers = stored_near(source.read(src.ORDER_HEADER), new_lines, "order_id")
-        counted = stored_near(change.read(COUNTED_ENTRIES), new_lines, "order_id")
+        headers = narrow_to_batch(source.read(src.ORDER_HEADER), new_lines, "order_id")
+        counted = narrow_to_batch(change.read(COUNTED_ENTRIES), new_lines, "order_id")
         entry = F.struct(*COUNTED_ENTRIES.columns)
         entries = materialize(
             order_lines(new_lines, products=product_categories(source))

@@ -126,3 +126,14 @@ def test_a_load_survives_the_loss_of_its_shuffle_files(large_spark, data_dir):
             outputs.removeOutputsOnHost(large_spark.conf.get("spark.driver.host"))
     assert_same(facts.result(), run_sql(folder, loads.INCREMENTAL_LOAD_SQL))
     assert_same(products.result(), run_sql(folder, dimensions.LOAD_DIM_PRODUCT_SQL))
+
+
+def test_a_source_partitioned_by_day_is_read_from_the_watermarks_day_on(spark, data_dir, tmp_path):
+    flat, table = ParquetSource(spark, f"{data_dir}/sf0.001"), staging.PRODUCT.origin
+    by_day = flat.read(table).withColumn("modified_day", F.col("modified_date").cast("date"))
+    by_day.write.partitionBy("modified_day").parquet(str(tmp_path / f"{table.name}.parquet"))
+    # A made-up damaged file in an early day, which only a scan of that day would trip over.
+    earliest = min((tmp_path / f"{table.name}.parquet").glob("modified_day=*"))
+    (earliest / "damaged.parquet").write_text("not Parquet")
+    changed = ParquetSource(spark, str(tmp_path)).changed_since(table, FIRST_RUN)
+    assert_same(changed, flat.changed_since(table, FIRST_RUN).toArrow())
