@@ -5,16 +5,19 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from starmart.plans import analysis, monthly_sales, quality, repairs, verification, warehouse
-from starmart.plans.load import run_load, run_schedule
+from starmart.plans.load import load_dimensions, run_load, run_schedule
 from starmart.plans.model import CALENDAR_RANGE, RUN_LOG
 from starmart.plans.products import DEFAULT_LANGUAGE
 from starmart.plans.star import Star
 from starmart.session import build_session
+from starmart.sources import order_tables as src
 from starmart.sources.jdbc import JdbcSource
 from starmart.sources.source import ParquetSource, Source
 from starmart.sources.store import TableStore
+from starmart.streaming import dimensions, orders
 
 # Settings under this prefix become JDBC options, which keeps passwords out of the command line.
 JDBC_SETTINGS = "spark.starmart.jdbc."
@@ -39,6 +42,13 @@ SOURCE_CHECKS: dict[str, Callable[[Source], DataFrame]] = {
     "lookups": quality.ambiguous_lookups,
     "totals": quality.unbalanced_orders,
 }
+STREAMS = ("staging", "facts", "customers", "prices", "orders", "monthly")
+STREAMED_TABLES = (
+    dimensions.LIVE_CUSTOMERS,
+    dimensions.PRICE_HISTORY,
+    orders.ORDER_STATES,
+    orders.CATEGORY_MONTHS,
+)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -72,6 +82,10 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
         case "catch-up":
             run_schedule(source, store, options.job_times, options.language)
             return store.read(RUN_LOG).orderBy("job_time", ascending=False)
+        case "load-dimensions":
+            load_dimensions(source, store, options.language)
+        case "stream":
+            _start_stream(options.name, source, store, options.every).awaitTermination()
         case "reset":
             warehouse.reset(store, options.scope)
         case "backfill":
@@ -94,11 +108,34 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
         case "check":
             return SOURCE_CHECKS[options.name](source)
         case "sql":
-            warehouse.register_views(store.snapshot())
+            store.snapshot().register_views(*warehouse.TABLES, *STREAMED_TABLES)
             return spark.sql(options.statement)
     return None
 
 
+def _start_stream(
+    name: str, source: Source, store: TableStore, every: str | None
+) -> StreamingQuery:
+    if not isinstance(source, ParquetSource):
+        raise SystemExit("Streams read files, so --source must be a folder")
+    stream = source.stream
+    match name:
+        case "staging":
+            watermark = warehouse.read_watermark(store.snapshot())
+            return orders.stage_lines(stream(src.ORDER_LINE), store, watermark, every)
+        case "facts":
+            return orders.load_facts(stream(src.ORDER_LINE), source, store, every=every)
+        case "customers":
+            return dimensions.upsert_customers(stream(src.CUSTOMER_EDITS), source, store, every)
+        case "prices":
+            return dimensions.version_prices(stream(src.PRODUCT_EDITS), source, store, every)
+        case "orders":
+            headers, lines = stream(src.ORDER_HEADER), stream(src.ORDER_LINE)
+            return orders.match_orders(headers, lines, store, every)
+        case _:
+            return orders.sum_monthly_sales(stream(src.ORDER_LINE), source, store, every)
+
+
 def _open_source(spark: SparkSession, location: str) -> Source:
     if not location.startswith("jdbc:"):
         return ParquetSource(spark, location)
@@ -136,6 +173,11 @@ def _parser() -> argparse.ArgumentParser:
     catch_up = command("catch-up", "run loads as of past times", source, store, language, result)
     catch_up.add_argument("job_times", nargs="+", type=datetime.fromisoformat)
 
+    command("load-dimensions", "merge customers and products only", source, store, language)
+    stream = command("stream", "run a continuous job on arriving files", source, store)
+    stream.add_argument("name", choices=STREAMS)
+    stream.add_argument("--every", help='such as "5 minutes"; default: stop once caught up')
+
     reset = command("reset", "empty staging, the star or the whole warehouse", store)
     reset.add_argument("scope", choices=[scope.value for scope in warehouse.ResetScope])
 

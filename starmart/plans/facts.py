@@ -133,13 +133,13 @@ def append_facts(
     headers: DataFrame,
     lines: DataFrame,
     window: LoadWindow,
-    log: Callable[[FactBatch], object] = lambda batch: None,
+    record: Callable[[FactBatch], object] = lambda batch: None,
 ) -> FactBatch:
     """Add the lines of orders dated in the window to the facts, or else to the rejects.
 
     The lines are joined and written once. The keys are then checked on the written files, against
-    each other and the earlier facts; a violation raises, so nothing gets committed. ``log`` is
-    given the batch while the checks run.
+    each other and the earlier facts; a violation raises, so nothing gets committed. ``record`` is
+    given the batch while the checks run, to store anything else about it.
     """
     keys = KeyTables.of(change)
     earlier = change.read(FACT_SALES)
@@ -162,6 +162,6 @@ def append_facts(
         change.spark,
         lambda: require_valid(facts, earlier, keys.fact_constraints()),
         lambda: change.append(REJECTS, batch.rejects),
-        lambda: log(batch),
+        lambda: record(batch),
     )
     return batch

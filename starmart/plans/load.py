@@ -12,7 +12,7 @@ from starmart.plans.customers import flatten_customers, merge_customers
 from starmart.plans.facts import FactBatch, append_facts
 from starmart.plans.model import DIM_CUSTOMER, DIM_PRODUCT, RUN_LOG
 from starmart.plans.products import DEFAULT_LANGUAGE, flatten_products, merge_products
-from starmart.plans.staging import CUSTOMER_FEEDS, ORDER_FEEDS, PRODUCT_FEEDS, Feed, stage
+from starmart.plans.staging import CUSTOMER_FEEDS, ORDER_FEEDS, PRODUCT_FEEDS, Feed, extract, stage
 from starmart.plans.warehouse import STAR_TABLES, ensure_calendar, read_watermark, store_watermark
 from starmart.scratch import scratch_scope
 from starmart.session import side_by_side
@@ -63,6 +63,29 @@ def run_schedule(
             run_load(as_of, store, initial=first, language=language, job_time=job_time)
 
 
+@scratch_scope()
+def load_dimensions(
+    source: Source,
+    store: TableStore,
+    language: str = DEFAULT_LANGUAGE,
+    job_time: datetime | None = None,
+) -> None:
+    """Merge all customers and products as they stand, leaving the facts and the watermark alone.
+
+    This is the load for a warehouse whose facts come from a stream.
+    """
+    job_time = job_time or datetime.now()
+    customers = flatten_customers(*extract(source, CUSTOMER_FEEDS))
+    products = flatten_products(*extract(source, PRODUCT_FEEDS), language)
+    with store.transaction() as change:
+        side_by_side(
+            source.spark,
+            lambda: merge_customers(change, customers),
+            lambda: merge_products(change, products, job_time),
+            lambda: ensure_calendar(change),
+        )
+
+
 @scratch_scope()
 def write_load(
     change: Transaction,

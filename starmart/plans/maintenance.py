@@ -18,7 +18,7 @@ from starmart.operators.constraints import Constraints, Violations, count_violat
 from starmart.operators.joins import lookup, not_yet_stored, union_all
 from starmart.operators.updates import first_route, update_where
 from starmart.plans.customers import office_links
-from starmart.plans.orders import distinct_orders
+from starmart.plans.orders import distinct_orders, order_lines
 from starmart.sources import order_tables as src
 from starmart.sources.source import Source, stamped_after
 from starmart.sources.store import TableStore
@@ -80,9 +80,8 @@ def retire_unsold(source: Source, store: TableStore, cutoff: datetime) -> DataFr
     """End, at the cutoff, the sale of older products that nobody has ordered since."""
     end = moment(cutoff)
     recent = distinct_orders(source.read(src.ORDER_HEADER).where(F.col("order_date") >= end))
-    lines = source.read(src.ORDER_LINE)
     selling = (
-        lookup(lines, recent, "order_id", "left_semi", spread_by="line_id")
+        order_lines(source.read(src.ORDER_LINE), orders=recent)
         .select("product_id", F.lit(True).alias("sells"))
         .distinct()
     )

@@ -17,6 +17,7 @@ from starmart.plans.facts import (
     settled_line_ids,
 )
 from starmart.plans.model import FACT_SALES, REJECTS
+from starmart.plans.orders import distinct_lines
 from starmart.plans.warehouse import read_watermark
 from starmart.scratch import materialize
 from starmart.sources import order_tables as src
@@ -34,7 +35,7 @@ def backfill(source: Source, store: TableStore) -> FactBatch:
         lines, settled = source.read(src.ORDER_LINE), settled_line_ids(change)
         # Only ids are compared over all history. Whole rows are fetched for the missed few.
         missed_ids = materialize(not_yet_stored(lines.select("line_id"), settled, "line_id"))
-        missed = materialize(lines.join(missed_ids, "line_id", "left_semi"))
+        missed = _fetch(lines, missed_ids)
         headers = narrow_to_batch(source.read(src.ORDER_HEADER), missed, "order_id")
         return append_facts(change, headers, missed, _loaded_so_far(change))
 
@@ -48,10 +49,8 @@ def replay_rejects(source: Source, store: TableStore) -> DataFrame:
     with store.transaction() as change:
         keys = KeyTables.of(change)
         facts, rejects = change.read(FACT_SALES), change.read(REJECTS)
-        headers = source.read(src.ORDER_HEADER).join(
-            rejects.select("order_id").distinct(), "order_id", "left_semi"
-        )
-        lines = source.read(src.ORDER_LINE).join(rejects.select("line_id"), "line_id", "left_semi")
+        headers = narrow_to_batch(source.read(src.ORDER_HEADER), rejects, "order_id")
+        lines = _fetch(source.read(src.ORDER_LINE), rejects)
         window = _loaded_so_far(change)
         retried = materialize(resolve_lines(headers, lines, keys, window, any_time=True))
         recovered = retried.where(is_fact())
@@ -102,5 +101,10 @@ def compare_years(before: Snapshot, after: Snapshot) -> DataFrame:
     )
 
 
+def _fetch(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """One copy of each wanted line. If few are wanted, Spark filters before it shuffles."""
+    return materialize(distinct_lines(lines).join(wanted.select("line_id"), "line_id", "left_semi"))
+
+
 def _loaded_so_far(tables: Snapshot) -> LoadWindow:
     return LoadWindow(BEGINNING, read_watermark(tables))

@@ -25,6 +25,8 @@ from starmart.sources.store import Snapshot, TableStore, Transaction
 from starmart.tables import TIME, TOTAL
 
 STAR_TABLES = (FACT_SALES, DIM_CUSTOMER, DIM_PRODUCT, MONTHLY_SUMMARY)
+STAGING_TABLES = tuple(feed.table for feed in staging.ALL_FEEDS)
+TABLES = (*STAGING_TABLES, *STAR_TABLES, DIM_DATE, REJECTS, RUN_LOG)
 
 
 class ResetScope(StrEnum):
@@ -62,13 +64,6 @@ def create(store: TableStore, days: tuple[date, date] = CALENDAR_RANGE) -> None:
         write_calendar(change, (min(ends), max(ends)))
 
 
-def register_views(tables: Snapshot) -> None:
-    """Make every table of the warehouse available to ``spark.sql`` under its name."""
-    staged = (feed.table for feed in staging.ALL_FEEDS)
-    for table in (*STAR_TABLES, DIM_DATE, REJECTS, RUN_LOG, *staged):
-        tables.read(table).createOrReplaceTempView(table.name)
-
-
 def reset(store: TableStore, scope: ResetScope) -> None:
     """Empty a part of the warehouse. Rejects and the run log survive every reset.
 
@@ -79,7 +74,7 @@ def reset(store: TableStore, scope: ResetScope) -> None:
     scope = ResetScope(scope)
     with store.transaction() as change:
         if scope is ResetScope.STAGING:
-            change.truncate(*(feed.table for feed in staging.ALL_FEEDS))
+            change.truncate(*STAGING_TABLES)
         else:
             change.truncate(*STAR_TABLES)
         if scope is ResetScope.WAREHOUSE:

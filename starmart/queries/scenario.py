@@ -6,14 +6,9 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from starmart.functions.dates import BEGINNING, LoadWindow
-from starmart.plans.customers import flatten_customers, merge_customers
-from starmart.plans.load import run_schedule
-from starmart.plans.products import flatten_products, merge_products
-from starmart.plans.staging import CUSTOMER_FEEDS, PRODUCT_FEEDS, extract
+from starmart.plans.load import load_dimensions, run_schedule
 from starmart.plans.star import Star
-from starmart.plans.warehouse import ensure_calendar
 from starmart.scratch import scratch_folder
-from starmart.session import side_by_side
 from starmart.sources.source import ParquetSource, Source
 from starmart.sources.store import TableStore
 
@@ -43,14 +38,7 @@ def loaded_store(source: Source, job_times: Sequence[datetime] = TWO_RUNS) -> Ta
 def store_with_dimensions(source: Source) -> TableStore:
     """A new warehouse that has its calendar and the source's members, but no facts yet."""
     store = new_store(source.spark)
-    with store.transaction() as change:
-        customers, products = extract(source, CUSTOMER_FEEDS), extract(source, PRODUCT_FEEDS)
-        side_by_side(
-            source.spark,
-            lambda: merge_customers(change, flatten_customers(*customers)),
-            lambda: merge_products(change, flatten_products(*products), LAST_RUN),
-            lambda: ensure_calendar(change),
-        )
+    load_dimensions(source, store, job_time=LAST_RUN)
     return store
 
 

@@ -6,7 +6,7 @@ from starmart.plans import staging
 from starmart.plans.star import Star
 from starmart.queries.dimensions import DATED_PRODUCT_STATES
 from starmart.queries.loads import LOAD_FACT_SALES_SQL
-from starmart.queries.scenario import ALL_HISTORY, FIRST_RUN, new_store, store_with_dimensions
+from starmart.queries.scenario import FIRST_RUN, LAST_RUN, new_store, store_with_dimensions
 from starmart.queries.shared_sql import SOURCE_VIEWS
 from starmart.sources import order_tables as src
 from starmart.sources.source import ParquetSource
@@ -27,7 +27,7 @@ def stream_fact_load(spark: SparkSession, folder: str) -> DataFrame:
     """The facts loaded from a stream of lines. They equal those of the batch load."""
     source = ParquetSource(spark, folder)
     store = store_with_dimensions(source)
-    orders.load_facts(source.stream(src.ORDER_LINE), source, store, ALL_HISTORY).awaitTermination()
+    orders.load_facts(source.stream(src.ORDER_LINE), source, store, LAST_RUN).awaitTermination()
     return Star.stored(store.snapshot()).facts_with_ids()
 
 

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.folders import Folder
 from starmart.functions.dates import LoadWindow, moment
 from starmart.operators.changes import newest_per_key
 from starmart.operators.conform import conform
@@ -61,10 +62,12 @@ class ParquetSource(Source):
 
     def stream(self, table: Table, batch_bytes: int = 2**38) -> DataFrame:
         """The table as a stream of its files. A backlog is taken ``batch_bytes`` at a time."""
+        # A stream accepts a single file only as a pattern, and would not mind it matching nothing.
+        pattern = f"{{{table.name}.parquet}}"
+        if not Folder(self.spark, self.folder).names(pattern):
+            raise FileNotFoundError(f"{self.folder} has no table {table.name}")
         reader = self.spark.readStream.schema(table.schema)
-        # A stream accepts a single file only when it is named by a pattern.
-        pattern = f"{self.folder}/{{{table.name}.parquet}}"
-        return reader.option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+        return reader.option("maxBytesPerTrigger", batch_bytes).parquet(f"{self.folder}/{pattern}")
 
     def _files(self, table: Table) -> DataFrame:
         return self.spark.read.schema(table.schema).parquet(f"{self.folder}/{table.name}.parquet")

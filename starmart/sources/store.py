@@ -47,6 +47,11 @@ class Snapshot:
         """The table's rows. A table that was emptied or never written has its schema and none."""
         return self._scan(table, self.folders(table))
 
+    def register_views(self, *tables: Table) -> None:
+        """Make tables available to ``spark.sql`` under their names."""
+        for table in tables:
+            self.read(table).createOrReplaceTempView(table.name)
+
     def appended_since(self, table: Table, earlier: "Snapshot") -> DataFrame | None:
         """The rows added since an earlier snapshot; None if rows were also replaced or removed."""
         before, now = set(earlier.folders(table)), set(self.folders(table))
@@ -163,6 +168,11 @@ class TableStore:
     def read(self, table: Table) -> DataFrame:
         return self.snapshot().read(table)
 
+    def compact(self, table: Table) -> None:
+        """Rewrite a table that many small appends have scattered into files of a good size."""
+        with self.transaction() as change:
+            change.overwrite(table, change.read(table).hint("rebalance", *table.partition_by))
+
     def obsolete_folders(self, keep_versions: int = 1) -> list[str]:
         """Folders that none of the newest versions reads, for a retention policy to remove.
 

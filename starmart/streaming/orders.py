@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.functions.aggregates import total, whole_total
-from starmart.functions.dates import LoadWindow
+from starmart.functions.dates import BEGINNING, LoadWindow
 from starmart.operators.joins import narrow_to_batch, not_yet_stored, union_all
 from starmart.operators.updates import first_route
 from starmart.plans import staging
-from starmart.plans.facts import append_facts, settled_line_ids
+from starmart.plans.facts import FactBatch, append_facts, settled_line_ids
 from starmart.plans.orders import dated_orders, order_lines
 from starmart.plans.products import product_categories
 from starmart.scratch import materialize
@@ -21,6 +21,19 @@ from starmart.sources.store import TableStore, Transaction
 from starmart.streaming.batches import bucketed, rewrite_buckets, start_stream
 from starmart.tables import AMOUNT, BIGINT, INT, TEXT, TOTAL, Table, schema
 
+WAITING_LINES = Table(
+    "waiting_lines",
+    schema(
+        line_id=BIGINT,
+        order_id=BIGINT,
+        product_id=BIGINT,
+        order_qty=AMOUNT,
+        unit_price=AMOUNT,
+        unit_price_discount=AMOUNT,
+        line_total=AMOUNT,
+    ),
+)
+
 _LINE_AMOUNT = schema(line_id=BIGINT, order_id=BIGINT, line_total=AMOUNT)
 
 MATCHED_LINES = Table("matched_lines", _LINE_AMOUNT)
@@ -71,22 +84,33 @@ def load_facts(
     lines: DataFrame,
     source: Source,
     store: TableStore,
-    window: LoadWindow,
+    job_time: datetime | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
     """Turn each new line into one fact or one reject, by the rules of the batch load.
 
-    Every micro-batch sees the source's headers and the stored dimensions as they are then. A line
-    that arrives before its header is skipped, as in a batch load, until a backfill takes it.
+    Every micro-batch sees the source's headers and the stored dimensions as they are then, and
+    takes orders dated up to ``job_time``, by default its own time. A line that comes before its
+    header or its order date waits in a table and is offered again with every later batch.
     """
 
     def apply_batch(change: Transaction, batch: DataFrame) -> None:
         settled = narrow_to_batch(settled_line_ids(change), batch, "line_id")
         unseen = batch.join(settled, "line_id", "left_anti")
-        headers = staging.ORDER_HEADER.extract(source, window.after)
-        append_facts(change, narrow_to_batch(headers, batch, "order_id"), unseen, window)
+        waiting = change.read(WAITING_LINES)
+        headers = narrow_to_batch(
+            staging.ORDER_HEADER.extract(source), union_all([batch, waiting]), "order_id"
+        )
+        window = LoadWindow(BEGINNING, job_time or datetime.now())
+
+        def keep_waiting(loaded: FactBatch) -> None:
+            skipped = loaded.without_header.union(loaded.outside_window).dropna(subset="order_id")
+            as_lines = {"quantity": "order_qty", "discount": "unit_price_discount"}
+            change.overwrite(WAITING_LINES, skipped.withColumnsRenamed(as_lines))
+
+        append_facts(change, headers, union_all([unseen, waiting]), window, keep_waiting)
 
-    changed = lines.where(stamped_after(window.after))
+    changed = lines.where(stamped_after(BEGINNING))
     return start_stream(changed, store, "load_facts", apply_batch, every)
 
 

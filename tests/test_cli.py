@@ -3,6 +3,7 @@
 import pytest
 
 from starmart import cli
+from starmart.plans import staging
 from starmart.plans.load import run_load
 from starmart.plans.model import FACT_SALES
 from starmart.queries.scenario import LAST_RUN, previewed_star
@@ -58,3 +59,13 @@ def test_a_warehouse_from_creation_to_reset(shop, store, capsys):
     assert "facts_since_2020" in run("audit", "--since-year", "2020", *warehouse)
     run("reset", "star", *warehouse)
     assert store.read(FACT_SALES).isEmpty()
+
+
+def test_all_streams_can_feed_one_warehouse(shop, store):
+    shop.sale(1)
+    places = ["--source", shop.source().folder, "--warehouse", store.root.path]
+    cli.main(["load-dimensions", *places])
+    for name in cli.STREAMS:
+        cli.main(["stream", name, *places])
+    for table in (FACT_SALES, staging.ORDER_LINE.table, *cli.STREAMED_TABLES):
+        assert store.read(table).count() == 1

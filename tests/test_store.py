@@ -82,6 +82,16 @@ def test_append_where_hands_back_the_other_rows_whole(spark, store):
     assert rows_of(others) == [(1, 2, False), (2, 3, None)]
 
 
+def test_compaction_keeps_the_rows_in_fewer_files(spark, store):
+    with store.transaction() as change:
+        for _ in range(2):
+            change.append(YEARLY, spark.range(40).selectExpr("id % 2 AS year", "id"))
+    scattered = rows_of(store.read(YEARLY))
+    store.compact(YEARLY)
+    assert rows_of(store.read(YEARLY)) == scattered
+    assert len(store.read(YEARLY).inputFiles()) == 2
+
+
 def test_obsolete_folders_spare_kept_versions_and_running_work(spark, store):
     for _ in range(3):
         with store.transaction() as change:

@@ -7,17 +7,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from starmart.plans import staging
-from starmart.plans.model import REJECTS
+from starmart.plans.model import FACT_SALES, REJECTS
 from starmart.plans.star import Star
 from starmart.queries import loads, streams
-from starmart.queries.scenario import ALL_HISTORY, FIRST_RUN, store_with_dimensions
+from starmart.queries.scenario import FIRST_RUN, LAST_RUN, store_with_dimensions
 from starmart.sources import order_tables as src
 from starmart.sources.source import ParquetSource
 from starmart.sources.store import Transaction
 from starmart.streaming import dimensions, orders
 from tests import awkward
 from tests.compare import assert_same, rows_of, run_sql
-from tests.shop import Shop
+from tests.shop import IN_2, RUN_1, RUN_2, Shop, write_rows
 
 
 @pytest.fixture(scope="module")
@@ -69,7 +69,7 @@ def test_lines_are_staged_once(source, store, deliver):
 
 def test_streamed_facts_and_rejects_equal_those_of_a_batch_load(source, deliver):
     store = store_with_dimensions(source)
-    list(deliver(lambda rows: orders.load_facts(rows, source, store, ALL_HISTORY), src.ORDER_LINE))
+    list(deliver(lambda rows: orders.load_facts(rows, source, store, LAST_RUN), src.ORDER_LINE))
     facts = Star.stored(store.snapshot()).facts_with_ids()
     assert_same(facts, run_sql(source.folder, loads.LOAD_FACT_SALES_SQL))
     assert_same(store.read(REJECTS), run_sql(source.folder, loads.QUARANTINE_FACT_ROWS_SQL))
@@ -113,3 +113,27 @@ def test_the_customer_stream_query_ends_at_the_newest_values(spark, data_dir):
     customers = streams.stream_customer_upsert(spark, folder)
     assert_same(customers.drop("customer_key"), run_sql(folder, streams.NEWEST_CUSTOMER_VALUES))
     assert rows_of(customers, "customer_key") == [(n + 1,) for n in range(customers.count())]
+
+
+def test_a_stream_of_a_missing_table_is_refused(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match=src.ORDER_LINE.name):
+        ParquetSource(spark, str(tmp_path)).stream(src.ORDER_LINE)
+
+
+def test_a_line_that_comes_too_early_waits_for_its_header_and_its_order_date(spark, shop, tmp_path):
+    store, inbox = store_with_dimensions(shop.source()), tmp_path / "inbox"
+
+    def facts_after(line_id, order_id, job_time):
+        shop.line(line_id, order_id, order_qty="2.5", unit_price_discount="0.25")
+        newest = shop.rows[src.ORDER_LINE.name][-1:]
+        write_rows(inbox / f"{src.ORDER_LINE.name}.parquet/{line_id}", src.ORDER_LINE, newest)
+        lines = ParquetSource(spark, str(inbox)).stream(src.ORDER_LINE)
+        orders.load_facts(lines, shop.source(), store, job_time).awaitTermination()
+        return rows_of(store.read(FACT_SALES), "line_id", "quantity", "discount")
+
+    shop.order(2, IN_2)
+    assert facts_after(1, order_id=1, job_time=RUN_1) == []
+    shop.order(1)
+    assert facts_after(2, order_id=2, job_time=RUN_1) == [(1, 2, 0.25)]
+    assert facts_after(3, order_id=None, job_time=RUN_2) == [(1, 2, 0.25), (2, 2, 0.25)]
+    assert store.read(orders.WAITING_LINES).isEmpty()
