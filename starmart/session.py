@@ -13,8 +13,6 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join partition even if the step after it must then shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Write each booking year's file as its rows come instead of sorting the facts by year first.
-    "spark.sql.maxConcurrentOutputFileWriters": "32",
     # One load compiles more classes than the default cache keeps for the next.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression slows down building plans.
@@ -37,6 +35,7 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     group, so they are cancelled together. A failure is raised once all steps have ended.
     """
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
-        inherited = map(inheritable_thread_target(spark), steps)
+        # Each step needs its own wrapper, which holds its own copy of the job properties.
+        inherited = [inheritable_thread_target(spark)(step) for step in steps]
         running = [pool.submit(copy_context().run, step) for step in inherited]
     return [step.result() for step in running]
