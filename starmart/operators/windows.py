@@ -72,26 +72,23 @@ def deal_round_robin(rows: DataFrame, order: str, pool: DataFrame, member: str)
 
 
 def with_group_totals(
-    rows: DataFrame,
-    group: str,
-    totals: Mapping[str, Column],
-    *,
-    spread_by: str,
-    sample_from: DataFrame | None = None,
+    rows: DataFrame, group: str, totals: Mapping[str, Column], sample_from: DataFrame | None = None
 ) -> DataFrame:
     """Add aggregates of each non-null ``group`` to all of its rows.
 
-    Small groups take a plain window. If any group is hot, the rows are stored, aggregated in
-    parts, and joined back to the result with the hot groups spread out.
+    Ordinary groups take a plain window. Hot groups are never brought together: their rows are
+    aggregated where they lie, and the few results are sent back to them.
     """
-    sample_from = rows if sample_from is None else sample_from
-    if not hot_values(sample_from, group):
-        members = Window.partitionBy(group)
-        return rows.withColumns({name: value.over(members) for name, value in totals.items()})
+    windowed = {name: value.over(Window.partitionBy(group)) for name, value in totals.items()}
+    hot = hot_values(rows if sample_from is None else sample_from, group)
+    if not hot:
+        return rows.withColumns(windowed)
 
-    rows = materialize(rows)
-    sums = rows.groupBy(group).agg(*(value.alias(name) for name, value in totals.items()))
-    return lookup(rows, sums, group, "inner", spread_by=spread_by).select(*rows.columns, *totals)
+    crowded = materialize(rows.where(is_among(group, hot)))
+    sums = crowded.groupBy(group).agg(*(value.alias(name) for name, value in totals.items()))
+    ordinary = rows.where(~is_among(group, hot)).withColumns(windowed)
+    # One row per hot group, of which ``hot_values`` names a bounded number.
+    return ordinary.unionByName(crowded.join(F.broadcast(sums), group))
 
 
 def with_neighbour(

@@ -77,7 +77,7 @@ def buying_groups(source: Source) -> DataFrame:
         sample_from=raw,
     )
     anchor = {"anchor": F.min("customer_id")}
-    ties = with_group_totals(links, "address_id", anchor, spread_by="customer_id", sample_from=raw)
+    ties = with_group_totals(links, "address_id", anchor, sample_from=raw)
     components = connected_components(ties.selectExpr("customer_id AS a", "anchor AS b"))
 
     spending = (
@@ -95,7 +95,7 @@ def buying_groups(source: Source) -> DataFrame:
         "group_size": F.count("*"),
         "group_sales": F.sum(F.coalesce("sales", F.lit(0))),
     }
-    grouped = with_group_totals(members, "component", totals, spread_by="customer_id")
+    grouped = with_group_totals(members, "component", totals)
     return grouped.select("customer_id", *totals)
 
 

@@ -52,15 +52,18 @@ def order_lines(
             return rows
         return lookup(rows, reference, key, how, spread_by="line_id", sample_from=lines)
 
+    # Copies agree in all ids. Naming them all lets later filters on any of them reach the scan.
+    ids = ["order_id", "line_id", "product_id"]
     if hot_values(lines, "order_id"):
-        return joined(joined(distinct_lines(lines), products, "product_id"), orders, "order_id")
+        return joined(joined(lines.dropDuplicates(ids), products, "product_id"), orders, "order_id")
 
     # Copies are neighbours once sorted, and the join with the orders needs that sort anyway.
-    before = F.lag("line_id").over(Window.partitionBy("order_id").orderBy("line_id"))
+    copy_before = F.lag("line_id").over(Window.partitionBy(*ids).orderBy("line_id"))
     rows = (
         joined(lines, products, "product_id")
-        .withColumn("_is_copy", before.eqNullSafe(F.col("line_id")))
-        .where(~F.col("_is_copy"))
-        .drop("_is_copy")
+        .repartition("order_id")
+        .withColumn("_copy_before", copy_before)
+        .where(F.col("_copy_before").isNull())
+        .drop("_copy_before")
     )
     return rows if orders is None else rows.join(orders, "order_id", how)

@@ -61,7 +61,7 @@ def allocated_amounts(source: Source) -> DataFrame:
     ).withColumn("weight", F.greatest("line_total", F.lit(0)))
 
     def with_order_totals(rows: DataFrame, **totals: Column) -> DataFrame:
-        return with_group_totals(rows, "order_id", totals, spread_by="line_id", sample_from=raw)
+        return with_group_totals(rows, "order_id", totals, sample_from=raw)
 
     weighed = with_order_totals(
         lines, order_weight=F.sum("weight"), heaviest=F.max("weight"), line_count=F.count("*")

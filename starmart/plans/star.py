@@ -1,6 +1,6 @@
 """The star that reports read: a fact table, two business dimensions and the calendar."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field, replace
 from typing import Self
 
@@ -122,13 +122,13 @@ class Star:
         """The same dimensions around some of the facts."""
         return replace(self, facts=facts)
 
-    def with_customer(self, rows: DataFrame, *columns: Column | str) -> DataFrame:
-        """Add columns of the customer to rows with a ``customer_key``."""
-        return self._joined(rows, self.customers, "customer_key", columns)
+    def with_customer(self, rows: DataFrame, *columns: str, **renamed: str) -> DataFrame:
+        """Add columns of the customer, some under new names, to rows with a ``customer_key``."""
+        return self._joined(rows, self.customers, "customer_key", columns, renamed)
 
-    def with_product(self, rows: DataFrame, *columns: Column | str) -> DataFrame:
+    def with_product(self, rows: DataFrame, *columns: str, **renamed: str) -> DataFrame:
         """Add columns of the product version, open or not, that the ``product_key`` points at."""
-        return self._joined(rows, self.products, "product_key", columns)
+        return self._joined(rows, self.products, "product_key", columns, renamed)
 
     def with_day(self, rows: DataFrame, key: str, **columns: Column | str) -> DataFrame:
         """Add calendar columns, under the given names, for the date key ``key``."""
@@ -140,37 +140,40 @@ class Star:
         period = {part: part for part in ("year", "quarter", "month")}
         return self.with_day(self.with_customer(parts, "country"), "order_date_key", **period)
 
-    def facts_with_ids(self, *product_columns: Column) -> DataFrame:
+    def facts_with_ids(self, **of_product: str) -> DataFrame:
         """The facts with the source ids that their surrogate keys lead back to."""
         ids = {"customer_key": "customer_id", "product_key": "product_id"}
         columns = [ids.get(c, c) for c in FACT_SALES.columns if c != "loaded_at"]
         rows = self.with_customer(self.facts, "customer_id")
-        rows = self.with_product(rows, "product_id", *product_columns)
-        return rows.select(*columns, *self.products.select(*product_columns).columns)
+        return self.with_product(rows, "product_id", **of_product).select(*columns, *of_product)
 
     def line_details(self) -> DataFrame:
         """Each fact with both its days and the main attributes of its customer and product."""
-        rows = self.with_day(self.facts, "order_date_key", order_date="full_date")
-        rows = self.with_day(rows, "ship_date_key", ship_date="full_date")
-        customer_name = F.col("name").alias("customer_name")
-        rows = self.with_customer(rows, "customer_id", customer_name, "company_name", "country")
-        version_start = F.col("effective_start").alias("version_start")
-        return self.with_product(
-            rows, "product_id", "product_name", "category", "sub_category", "price", version_start
+        rows = self.with_customer(
+            self.facts, "customer_id", "company_name", "country", customer_name="name"
         )
+        of_product = ("product_id", "product_name", "category", "sub_category", "price")
+        rows = self.with_product(rows, *of_product, version_start="effective_start")
+        rows = self.with_day(rows, "order_date_key", order_date="full_date")
+        return self.with_day(rows, "ship_date_key", ship_date="full_date")
 
     def _joined(
-        self, rows: DataFrame, dimension: DataFrame, key: str, columns: tuple[Column | str, ...]
+        self,
+        rows: DataFrame,
+        dimension: DataFrame,
+        key: str,
+        columns: Collection[str],
+        renamed: Mapping[str, str],
     ) -> DataFrame:
-        carried = rows.columns
-        missing = [c for c in columns if not (isinstance(c, str) and c in carried)]
+        present = rows.columns
+        missing = {name: name for name in columns if name not in present} | dict(renamed)
         if not missing:
             return rows
         return lookup(
             rows,
-            dimension.select(key, *missing),
+            dimension.select(key, *(F.col(column).alias(name) for name, column in missing.items())),
             key,
             "inner",
-            spread_by="line_id" if "line_id" in carried else "order_id",
+            spread_by="line_id" if "line_id" in present else "order_id",
             sample_from=self.key_samples.get(key, self.facts),
         )

@@ -1,7 +1,6 @@
 """Repairs of a warehouse that has had an initial and an incremental load."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starmart.plans import repairs
 from starmart.plans.star import Star
@@ -23,7 +22,7 @@ def backfill_late_orders(spark: SparkSession, folder: str) -> DataFrame:
     store = loaded_store(source)
     added = repairs.backfill(source, store).facts
     star = Star.stored(store.snapshot()).narrowed_to(added)
-    return star.facts_with_ids(F.col("effective_start").alias("version_start"))
+    return star.facts_with_ids(version_start="effective_start")
 
 
 BACKFILL_LATE_ORDERS_SQL = f"""{_LOADABLE_NOW}

@@ -76,12 +76,8 @@ def test_numbering_and_totals_within_groups(skewed):
     members = defaultdict(list)
     for key, row_id in rows_of(keyed, "key", "id"):
         members[key].append(row_id)
-    result = windows.with_group_totals(
-        windows.number_within_group(keyed, "key", ["id"]),
-        "key",
-        {"id_sum": F.sum("id")},
-        spread_by="id",
-    )
+    numbered = windows.number_within_group(keyed, "key", ["id"])
+    result = windows.with_group_totals(numbered, "key", {"id_sum": F.sum("id")})
     assert rows_of(result, "key", "id", "position", "group_size", "id_sum") == [
         (key, row_id, place, len(ids), sum(ids))
         for key, ids in members.items()

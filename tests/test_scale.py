@@ -77,7 +77,7 @@ def members(lines, key):
         lambda rows: order_lines(rows, orders=members(rows, "order_id")),
         lambda rows: with_neighbour(rows, "product_id", ["line_id"], F.col("order_id"), "before"),
         lambda rows: number_within_group(rows, "product_id", ["line_id"]),
-        lambda rows: with_group_totals(rows, "order_id", {"n": F.count("*")}, spread_by="line_id"),
+        lambda rows: with_group_totals(rows, "order_id", {"n": F.count("*")}),
     ],
     ids=["lookup", "order_lines", "with_neighbour", "number_within_group", "with_group_totals"],
 )
