@@ -4,21 +4,25 @@ Only the plan depends on these answers. Results are the same whichever keys are
 """
 
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# An input up to this size fits one task whole, so none of its keys can be too large for one.
-ONE_TASK_BYTES = "spark.starmart.skew.oneTaskBytes"
-SAMPLE_FRACTION = "spark.starmart.skew.sampleFraction"
-DEFAULTS = {ONE_TASK_BYTES: str(16 * 2**20), SAMPLE_FRACTION: "0.005"}
-
+# A key with no more input bytes than this is never hot, so smaller inputs are not even sampled.
+HOT_KEY_BYTES = "spark.starmart.hotKeyBytes"
+DEFAULT_HOT_KEY_BYTES = 2**20
 # Keys beyond this many each hold under 1/256 of the rows and are left to adaptive execution.
 MOST_HOT_KEYS = 256
+# The sample is this share of the rows, but no less than these bytes' worth of them.
+SAMPLE_FRACTION = 0.002
+SAMPLE_BYTES = 2**17
 LEAST_SAMPLED_ROWS = 20
 # Inputs are measured with all their columns, of which a lookup carries only a few.
 UNUSED_COLUMNS_ALLOWANCE = 4
 
+_hot_values: WeakKeyDictionary[DataFrame, dict[str, list]] = WeakKeyDictionary()
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
@@ -45,20 +49,18 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def hot_values(rows: DataFrame, column: str) -> list:
     """The values of a column, null included, that would each fill half a shuffle partition.
 
-    Large inputs pay for one sampled scan of that column; small ones are not read at all.
+    This costs one sampled scan of that column, once per frame.
     """
-    spark = rows.sparkSession
-    if input_bytes(rows) <= int(_setting(spark, ONE_TASK_BYTES)):
-        return []
-    sample = rows.select(column).sample(float(_setting(spark, SAMPLE_FRACTION)), seed=0)
-    is_total = F.grouping("value").alias("is_total")
-    counts = sample.toDF("value").rollup("value").agg(F.count("*").alias("n"), is_total)
-    top = counts.orderBy(F.desc("is_total"), F.desc("n")).take(MOST_HOT_KEYS + 1)
-    if not top:
-        return []
-    sampled, *values = top
-    threshold = max(sampled.n / (2 * shuffle_partitions(spark)), LEAST_SAMPLED_ROWS)
-    return [row.value for row in values if row.n >= threshold]
+    known = _hot_values.setdefault(rows, {})
+    if column not in known:
+        known[column] = _find_hot_values(rows, column)
+    return known[column]
+
+
+def may_be_skewed(rows: DataFrame, column: str) -> bool:
+    """Whether to prefer a plan that tolerates hot keys. On small inputs that beats sampling."""
+    is_small = input_bytes(rows) <= 8 * _harmless_bytes(rows.sparkSession)
+    return is_small or bool(hot_values(rows, column))
 
 
 def is_among(column: str, values: Sequence) -> Column:
@@ -67,5 +69,27 @@ def is_among(column: str, values: Sequence) -> Column:
     return F.when(F.col(column).isNull(), None in values).otherwise(F.col(column).isin(known))
 
 
-def _setting(spark: SparkSession, name: str) -> str:
-    return spark.conf.get(name, DEFAULTS[name])
+def _harmless_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(HOT_KEY_BYTES, str(DEFAULT_HOT_KEY_BYTES)))
+
+
+def _find_hot_values(rows: DataFrame, column: str) -> list:
+    spark, size = rows.sparkSession, input_bytes(rows)
+    harmless_bytes = _harmless_bytes(spark)
+    if size <= harmless_bytes:
+        return []
+    fraction = min(max(SAMPLE_FRACTION, SAMPLE_BYTES / size), 1.0)
+    top = (
+        rows.select(F.col(column).alias("value"))
+        .sample(fraction, seed=0)
+        .rollup("value")
+        .agg(F.count("*").alias("n"), F.grouping("value").alias("is_total"))
+        .orderBy(F.desc("is_total"), F.desc("n"))
+        .take(MOST_HOT_KEYS + 1)
+    )
+    if not top:
+        return []
+    sampled, *values = top
+    hot_share = max(1 / (2 * shuffle_partitions(spark)), harmless_bytes / size)
+    threshold = max(hot_share * sampled.n, LEAST_SAMPLED_ROWS)
+    return [row.value for row in values if row.n >= threshold]

@@ -4,6 +4,8 @@ Each report passes over the facts once. Windows run only over aggregates, where
 at most one row per day of the calendar or the few rows of a ranking.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,14 @@ from starmart.functions.aggregates import or_zero, ratio, ratio_of_sums, total,
 from starmart.operators.updates import first_route
 from starmart.plans.star import DATE_KEYS, HEADER_AMOUNTS, Star, line_sums, per_order
 
+# Each level of the rollup, and the parts of the order date that identify a period at that level.
+ROLLUP_LEVELS = {
+    "month": ("year", "quarter", "month"),
+    "quarter": ("year", "quarter"),
+    "year": ("year",),
+    "all": (),
+}
+
 
 def order_headers(star: Star) -> DataFrame:
     """One row per order, with one copy of its header amounts and the sums of its facts."""
@@ -34,40 +44,42 @@ def rollup(star: Star) -> DataFrame:
     Customers do not add up over months, but each has exactly one *first* month in a quarter, in a
     year and ever. Counting those makes every level a plain sum of the monthly rows.
     """
-    period, market = ("year", "quarter", "month"), ("country", "category")
-    sums = [F.sum(c).alias(c) for c in ("line_count", "order_count", "quantity", "gross", "net")]
-    entries = star.entries().withColumn("order_count", F.lit(1))
-    customer_months = entries.groupBy("customer_key", *market, *period).agg(*sums)
-
+    period, market = ROLLUP_LEVELS["month"], ("country", "category")
+    additive = ("line_count", "order_count", "quantity", "gross", "net")
     timeline = Window.partitionBy("customer_key", "category").orderBy(*period)
-    opens = {
-        "month": F.lit(True),
-        "quarter": ~F.lag(F.struct(*period[:2])).over(timeline).eqNullSafe(F.struct(*period[:2])),
-        "year": ~F.lag("year").over(timeline).eqNullSafe(F.col("year")),
-        "all": F.lag("year").over(timeline).isNull(),
-    }
+
+    def is_first_month(parts: Sequence[str]) -> Column:
+        span = F.struct("customer_key", *parts)
+        return (~F.lag(span).over(timeline).eqNullSafe(span)).cast("int")
+
+    def sums(*columns: str) -> list[Column]:
+        return [F.sum(column).alias(column) for column in columns]
+
+    firsts = {f"first_in_{name}": is_first_month(parts) for name, parts in ROLLUP_LEVELS.items()}
     months = (
-        customer_months.withColumns({f"new_in_{level}": first for level, first in opens.items()})
-        .groupBy(*market, *period)
-        .agg(*sums, *(F.count_if(f"new_in_{level}").alias(f"new_in_{level}") for level in opens))
+        star.entries()
+        .withColumn("order_count", F.lit(1))
+        .groupBy("customer_key", *period, *market)
+        .agg(*sums(*additive))
+        .withColumns(firsts)
+        .groupBy(*period, *market)
+        .agg(*sums(*additive, *firsts))
     )
-    levels = [[*market, *period[:depth]] for depth in range(len(period) + 1)]
-    customers = [part for level in opens for part in (F.lit(level), F.sum(f"new_in_{level}"))]
+    grains = [[*parts, *market] for parts in ROLLUP_LEVELS.values()]
+    levels = months.groupingSets(grains, *period, *market).agg(*sums(*additive, *firsts))
+
     level = first_route({part: F.col(part).isNotNull() for part in reversed(period)}, "all")
-    return (
-        months.groupingSets(levels, *period, *market)
-        .agg(*sums, F.create_map(*customers).alias("customers"))
-        .select(
-            level.alias("level"),
-            *period,
-            *market,
-            "line_count",
-            "order_count",
-            F.col("customers")[level].alias("customer_count"),
-            F.coalesce("quantity", F.lit(0)).alias("quantity"),
-            or_zero("gross").alias("gross_sales"),
-            or_zero("net").alias("net_sales"),
-        )
+    customers = (F.when(level == name, F.col(f"first_in_{name}")) for name in ROLLUP_LEVELS)
+    return levels.select(
+        level.alias("level"),
+        *period,
+        *market,
+        "line_count",
+        "order_count",
+        F.coalesce(*customers).alias("customer_count"),
+        F.coalesce("quantity", F.lit(0)).alias("quantity"),
+        or_zero("gross").alias("gross_sales"),
+        or_zero("net").alias("net_sales"),
     )
 
 

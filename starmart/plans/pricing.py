@@ -55,10 +55,10 @@ def allocated_amounts(source: Source) -> DataFrame:
     ties going to the lowest id, takes the remainder, so they add up to the header exactly.
     """
     raw = source.read(src.ORDER_LINE)
-    lines = order_lines(
-        raw.select("line_id", "order_id", "product_id", "line_total"),
-        orders=distinct_orders(source.read(src.ORDER_HEADER), *SHARES),
-    ).withColumn("weight", F.greatest("line_total", F.lit(0)))
+    kept = ("line_id", "order_id", "product_id", *SHARES)
+    orders = distinct_orders(source.read(src.ORDER_HEADER), *SHARES)
+    lines = order_lines(raw, orders=orders).select(*kept, "line_total")
+    lines = lines.withColumn("weight", F.greatest("line_total", F.lit(0)))
 
     def with_order_totals(rows: DataFrame, **totals: Column) -> DataFrame:
         return with_group_totals(rows, "order_id", totals, sample_from=raw)
@@ -70,10 +70,7 @@ def allocated_amounts(source: Source) -> DataFrame:
     weight = F.when(evenly, 1).otherwise(F.col("weight"))
     order_weight = F.when(evenly, F.col("line_count")).otherwise(F.col("order_weight"))
     shared = weighed.select(
-        "line_id",
-        "order_id",
-        "product_id",
-        *SHARES,
+        *kept,
         F.when(F.col("weight") == F.col("heaviest"), F.col("line_id")).alias("heavy_line"),
         *(share_of(F.col(amount), weight, order_weight).alias(s) for amount, s in SHARES.items()),
     )

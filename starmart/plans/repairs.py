@@ -19,12 +19,13 @@ from starmart.plans.facts import (
 from starmart.plans.model import FACT_SALES, REJECTS
 from starmart.plans.orders import distinct_lines
 from starmart.plans.warehouse import read_watermark
-from starmart.scratch import materialize
+from starmart.scratch import materialize, scratch_scope
 from starmart.sources import order_tables as src
 from starmart.sources.source import Source
 from starmart.sources.store import Snapshot, TableStore
 
 
+@scratch_scope()
 def backfill(source: Source, store: TableStore) -> FactBatch:
     """Load the source lines that are due but are neither facts nor rejects.
 
@@ -32,12 +33,10 @@ def backfill(source: Source, store: TableStore) -> FactBatch:
     fall in the same window. Back-dated, future-dated and separately edited orders slip through.
     """
     with store.transaction() as change:
-        lines, settled = source.read(src.ORDER_LINE), settled_line_ids(change)
         # Only ids are compared over all history. Whole rows are fetched for the missed few.
-        missed_ids = materialize(not_yet_stored(lines.select("line_id"), settled, "line_id"))
-        missed = _fetch(lines, missed_ids)
-        headers = narrow_to_batch(source.read(src.ORDER_HEADER), missed, "order_id")
-        return append_facts(change, headers, missed, _loaded_so_far(change))
+        line_ids = source.read(src.ORDER_LINE).select("line_id")
+        missed = materialize(not_yet_stored(line_ids, settled_line_ids(change), "line_id"))
+        return append_facts(change, *_fetch(source, missed), _loaded_so_far(change))
 
 
 def replay_rejects(source: Source, store: TableStore) -> DataFrame:
@@ -49,8 +48,7 @@ def replay_rejects(source: Source, store: TableStore) -> DataFrame:
     with store.transaction() as change:
         keys = KeyTables.of(change)
         facts, rejects = change.read(FACT_SALES), change.read(REJECTS)
-        headers = narrow_to_batch(source.read(src.ORDER_HEADER), rejects, "order_id")
-        lines = _fetch(source.read(src.ORDER_LINE), rejects)
+        headers, lines = _fetch(source, rejects)
         window = _loaded_so_far(change)
         retried = materialize(resolve_lines(headers, lines, keys, window, any_time=True))
         recovered = retried.where(is_fact())
@@ -101,9 +99,11 @@ def compare_years(before: Snapshot, after: Snapshot) -> DataFrame:
     )
 
 
-def _fetch(lines: DataFrame, wanted: DataFrame) -> DataFrame:
-    """One copy of each wanted line. If few are wanted, Spark filters before it shuffles."""
-    return materialize(distinct_lines(lines).join(wanted.select("line_id"), "line_id", "left_semi"))
+def _fetch(source: Source, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The headers and lines for the wanted line ids. If these are few, Spark filters first."""
+    lines = distinct_lines(source.read(src.ORDER_LINE))
+    lines = materialize(lines.join(wanted.select("line_id"), "line_id", "left_semi"))
+    return narrow_to_batch(source.read(src.ORDER_HEADER), lines, "order_id"), lines
 
 
 def _loaded_so_far(tables: Snapshot) -> LoadWindow:

@@ -8,11 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starmart.functions.aggregates import total, whole_total
 from starmart.functions.dates import BEGINNING, LoadWindow
-from starmart.operators.joins import narrow_to_batch, not_yet_stored, union_all
+from starmart.operators.joins import lookup, narrow_to_batch, not_yet_stored, union_all
 from starmart.operators.updates import first_route
 from starmart.plans import staging
 from starmart.plans.facts import FactBatch, append_facts, settled_line_ids
-from starmart.plans.orders import dated_orders, order_lines
+from starmart.plans.orders import dated_orders
 from starmart.plans.products import product_categories
 from starmart.scratch import materialize
 from starmart.sources import order_tables as src
@@ -147,7 +147,8 @@ def sum_monthly_sales(
     """Keep sales per month and category current by adding what each batch brings.
 
     An order's total is added only with the first of its lines in a category, which is why the
-    pairs of order and category that were already counted are kept beside the lines.
+    pairs of order and category that were already counted are kept beside the lines. A line counts
+    only if the source has its header and product when it arrives.
     """
     key = ["year", "month", "category"]
 
@@ -155,9 +156,10 @@ def sum_monthly_sales(
         new_lines = _append_unseen(change, COUNTED_LINES, batch)
         headers = narrow_to_batch(source.read(src.ORDER_HEADER), new_lines, "order_id")
         counted = narrow_to_batch(change.read(COUNTED_ENTRIES), new_lines, "order_id")
+        categories = product_categories(source)
         entry = F.struct(*COUNTED_ENTRIES.columns)
         entries = materialize(
-            order_lines(new_lines, products=product_categories(source))
+            lookup(new_lines, categories, "product_id", "inner", spread_by="line_id")
             .groupBy("order_id", "category")
             .agg(F.count("*").alias("line_count"), F.sum("line_total").alias("net_sales"))
             .join(dated_orders(headers, "total_due"), "order_id")

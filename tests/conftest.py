@@ -36,8 +36,7 @@ def large_spark(spark):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "3")
-    session.conf.set(skew.ONE_TASK_BYTES, "0")
-    session.conf.set(skew.SAMPLE_FRACTION, "1.0")
+    session.conf.set(skew.HOT_KEY_BYTES, "0")
     return session
 
 

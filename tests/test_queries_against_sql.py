@@ -22,30 +22,46 @@ STATED = {
     if callable(query) and hasattr(module, f"{name.upper()}_SQL")
 }
 SORTED = {"monthly_sales_star", "monthly_sales_source", "top_orders"}
+# These join lines to orders, which has a plan of its own for large inputs without a hot order.
+ON_LINES = [
+    "incremental_load",
+    "reconcile_monthly_sales",
+    "sales_rollup",
+    "account_for_order_lines",
+    "audit_order_totals",
+    "allocate_header_amounts",
+    "margin_at_historic_cost",
+    "stream_fact_load",
+]
+CASES = [
+    *((name, "sample", "small") for name in STATED),
+    *((name, "sample", "large") for name in ON_LINES),
+    *((name, "awkward", "large") for name in STATED),
+]
+
+
+@pytest.fixture(scope="module")
+def folders(spark, data_dir, tmp_path_factory):
+    shop = awkward.fill(Shop(spark, tmp_path_factory.mktemp("awkward")), seed=1)
+    return {"sample": f"{data_dir}/sf0.01", "awkward": shop.source().folder}
 
 
-@pytest.fixture(scope="module", params=["sample_data", "awkward_data_planned_as_large"])
-def results(request, spark, large_spark, data_dir, tmp_path_factory):
-    """A data folder and the pending results on it of the selected queries, run several at once."""
-    if request.param == "sample_data":
-        session, folder = spark, f"{data_dir}/sf0.01"
-    else:
-        shop = Shop(large_spark, tmp_path_factory.mktemp("awkward"))
-        session, folder = large_spark, awkward.fill(shop, seed=1).source().folder
+@pytest.fixture(scope="module")
+def results(request, spark, large_spark, folders):
+    """The pending results of the selected cases, which run several at once."""
 
-    def run(name):
+    def run(name, data, plans):
         query, _ = STATED[name]
-        return query(session, folder).toArrow()
+        return query(large_spark if plans == "large" else spark, folders[data]).toArrow()
 
     tests = [item for item in request.session.items if item.module is request.module]
-    selected = dict.fromkeys(item.callspec.params["name"] for item in tests)
     pool = ThreadPoolExecutor(6)
-    yield folder, {name: pool.submit(run, name) for name in selected}
+    yield {case: pool.submit(run, *case) for case in (t.callspec.params["case"] for t in tests)}
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(results, name):
-    folder, pending = results
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_query_matches_its_statement(results, folders, case):
+    name, data, _ = case
     _, statement = STATED[name]
-    assert_same(pending[name].result(), run_sql(folder, statement), ordered=name in SORTED)
+    assert_same(results[case].result(), run_sql(folders[data], statement), name in SORTED)

@@ -94,11 +94,12 @@ def test_plans_have_no_python_and_no_join_without_keys(spark, data_dir, plan_of,
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas", plan)
 
 
-def test_the_monthly_report_scans_and_shuffles_the_lines_once(spark, data_dir, plan_of):
-    plan = plan_of(monthly_sales.from_star(previewed_star(spark, f"{data_dir}/sf0.001")))
+def test_large_lines_are_scanned_once_and_shuffled_twice(large_spark, data_dir, plan_of):
+    star = previewed_star(large_spark, f"{data_dir}/sf0.01", "country", "category")
+    plan = plan_of(monthly_sales.from_star(star))
     assert plan.count("src_order_line.parquet") == 1
-    # One shuffle by order for the lines and one for the headers.
-    assert len(re.findall(r"hashpartitioning\((order|line)_id", plan)) == 2
+    shuffles = re.findall(r"\) Exchange\nInput (.*)\nArguments: hashpartitioning\((\w+)", plan)
+    assert [key for columns, key in shuffles if "line_id" in columns] == ["product_id", "order_id"]
 
 
 def test_only_the_calendar_is_broadcast_whatever_its_size(large_spark, data_dir, plan_of):
