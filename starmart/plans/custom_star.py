@@ -19,11 +19,15 @@ from starmart.tables import BIGINT, Table
 
 @dataclass(frozen=True)
 class DimensionFeed:
-    """The members offered to the dimension ``name``: one row per business key."""
+    """The members offered to the dimension ``name``: one row per business key.
+
+    ``sample_from`` may be a frame in which hot members are cheaper to find than in the candidates.
+    """
 
     name: str
     keys: Dimension
     members: DataFrame
+    sample_from: DataFrame | None = None
 
 
 def load_star(
@@ -53,7 +57,7 @@ def load_star(
         for feed, stored in zip(dimensions, members, strict=True):
             key = feed.keys.business_key
             keys = stored.select(key, feed.keys.surrogate_key)
-            rows = lookup(rows, keys, key, spread_by=spread_by, sample_from=candidates)
+            rows = lookup(rows, keys, key, spread_by=spread_by, sample_from=feed.sample_from)
 
         lookups = {feed.name: feed.keys.surrogate_key for feed in dimensions}
         lookups |= {key: key for key in date_roles}

@@ -36,6 +36,9 @@ CUSTOMER = Table("customer", schema(c_custkey=BIGINT, c_name=TEXT, c_nationkey=I
 NATION = Table("nation", schema(n_nationkey=INT, n_name=TEXT))
 PART = Table("part", schema(p_partkey=BIGINT, p_name=TEXT, p_type=TEXT))
 
+CUSTOMERS = Dimension(business_key="customer_id", surrogate_key="customer_key")
+PRODUCTS = Dimension(business_key="product_id", surrogate_key="product_key")
+
 
 def load_star_from_other_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Load that schema into a star of its own and report monthly sales from it."""
@@ -98,8 +101,8 @@ def _load(source: Source) -> Star:
         new_store(source.spark),
         lookup(lines, orders, "order_id", "inner", spread_by="line_id"),
         [
-            DimensionFeed("dim_customer", Dimension("customer_id", "customer_key"), customers),
-            DimensionFeed("dim_product", Dimension("product_id", "product_key"), products),
+            DimensionFeed("dim_customer", CUSTOMERS, customers, sample_from=orders),
+            DimensionFeed("dim_product", PRODUCTS, products, sample_from=lines),
         ],
         {
             "order_date_key": F.col("order_date"),
