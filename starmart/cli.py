@@ -12,6 +12,7 @@ from starmart.plans.load import load_dimensions, run_load, run_schedule
 from starmart.plans.model import CALENDAR_RANGE, RUN_LOG
 from starmart.plans.products import DEFAULT_LANGUAGE
 from starmart.plans.star import Star
+from starmart.queries import catalog
 from starmart.session import build_session
 from starmart.sources import order_tables as src
 from starmart.sources.jdbc import JdbcSource
@@ -107,6 +108,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
             return monthly_sales.compare(monthly_sales.from_source(source), star_report)
         case "check":
             return SOURCE_CHECKS[options.name](source)
+        case "query":
+            return catalog.QUERIES[options.name](spark, options.folder)
         case "sql":
             store.snapshot().register_views(*warehouse.TABLES, *STREAMED_TABLES)
             return spark.sql(options.statement)
@@ -199,4 +202,11 @@ def _parser() -> argparse.ArgumentParser:
     check.add_argument("name", choices=list(SOURCE_CHECKS))
     sql = command("sql", "run Spark SQL on the warehouse's tables", store, result)
     sql.add_argument("statement")
+
+    query = command("query", "run a ready-made query in a scratch warehouse", result)
+    query.add_argument("name", choices=list(catalog.QUERIES), metavar="name", help="see below")
+    query.add_argument("folder", help="folder of Parquet tables")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    summaries = (f"{name}\n    {catalog.summary(name)}" for name in catalog.QUERIES)
+    query.epilog = "\n".join(summaries)
     return parser

@@ -69,3 +69,11 @@ def test_all_streams_can_feed_one_warehouse(shop, store):
         cli.main(["stream", name, *places])
     for table in (FACT_SALES, staging.ORDER_LINE.table, *cli.STREAMED_TABLES):
         assert store.read(table).count() == 1
+
+
+def test_ready_made_queries_are_listed_and_run_by_name(shop, capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["query", "--help"])
+    assert "top_orders\n    The 100 largest orders" in capsys.readouterr().out
+    cli.main(["query", "format_customer_names", shop.source().folder])
+    assert "Ann Lee" in capsys.readouterr().out

@@ -1,25 +1,19 @@
 """Every query that has a SQL statement returns exactly what the statement says."""
 
-import importlib
-import pkgutil
+import inspect
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-import starmart.queries
+from starmart.queries.catalog import QUERIES
 from tests import awkward
 from tests.compare import assert_same, run_sql
 from tests.shop import Shop
 
-MODULES = [
-    importlib.import_module(f"starmart.queries.{module.name}")
-    for module in pkgutil.iter_modules(starmart.queries.__path__)
-]
 STATED = {
-    name: (query, getattr(module, f"{name.upper()}_SQL"))
-    for module in MODULES
-    for name, query in vars(module).items()
-    if callable(query) and hasattr(module, f"{name.upper()}_SQL")
+    name: (query, statement)
+    for name, query in QUERIES.items()
+    if (statement := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
 }
 SORTED = {"monthly_sales_star", "monthly_sales_source", "top_orders"}
 # These join lines to orders, which has a plan of its own for large inputs without a hot order.
