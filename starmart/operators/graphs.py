@@ -30,7 +30,9 @@ def ancestor_paths(nodes: DataFrame, key: str, parent: str) -> DataFrame:
             F.col(key).alias("_next"), path.alias("_onward"), F.col("status").alias("_ending")
         )
         pending = walks.withColumn("_next", F.when(walking, upcoming))
-        longer = F.coalesce(F.array_distinct(F.concat(path, "_onward")), path)
+        # Once a walk repeats a node it only repeats, so the distinct nodes are its first ones.
+        distinct_nodes = F.array_size(F.array_union(path[key], F.col("_onward")[key]))
+        longer = F.coalesce(F.slice(F.concat(path, "_onward"), 1, distinct_nodes), path)
         dead_end = F.when(F.col("_onward").isNull(), BROKEN)
         walks = materialize(
             lookup(pending, onward, "_next", spread_by=key)
@@ -55,7 +57,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         nearby = both_ways.select(F.col("a").alias("node"), F.explode(F.array("a", "b")).alias("n"))
         lowest = F.min_by("n", F.xxhash64(F.lit(seed), "n")).alias("component")
         merges.append(materialize(nearby.groupBy("node").agg(lowest)))
-        links = materialize(_proper_edges(_contract(links, merges[-1])))
+        links = materialize(_proper_edges(_merge_ends(links, merges[-1])))
         if links.isEmpty():
             break
 
@@ -73,7 +75,7 @@ def _proper_edges(edges: DataFrame) -> DataFrame:
     return ordered.where(F.col("a") != F.col("b")).distinct()
 
 
-def _contract(links: DataFrame, merged: DataFrame) -> DataFrame:
+def _merge_ends(links: DataFrame, merged: DataFrame) -> DataFrame:
     moved = links
     for end, other in (("a", "b"), ("b", "a")):
         into = merged.toDF(end, f"_{end}")

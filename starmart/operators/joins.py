@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 
 from starmart.operators.skew import fits_broadcast, hot_values, is_among, shuffle_partitions
 
+# More salts than partitions even out the collisions of their hashes.
 SALTS_PER_PARTITION = 4
+# Bounds the broadcast of touched id blocks to a few megabytes.
+MOST_BLOCKS = 2**18
 
 
 def lookup(
@@ -54,18 +57,24 @@ def link_candidates(links: DataFrame, owner: list[str], target: str) -> DataFram
 
 
 def narrow_to_batch(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """Narrow a large table to a superset of the rows whose key occurs in a batch.
+    """Narrow a large table, without a shuffle, to a superset of the rows whose key is in a batch.
 
-    The batch's key range lets the scan skip files, and a small batch also filters the rest before
-    any shuffle, so the cost follows the batch more than the table.
+    The batch's key range lets the scan skip files. One stray old id can stretch that range over
+    the whole table, so integer ranges are also cut into a bounded number of blocks, and only rows
+    in blocks that the batch touches are kept.
     """
     if fits_broadcast(stored):
         return stored
     lowest, highest = batch.agg(F.min(key), F.max(key)).first()
     in_range = stored.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
     if fits_broadcast(batch):
-        return in_range.join(F.broadcast(batch.select(key)), key, "left_semi")
-    return in_range
+        block = F.col(key)
+    elif isinstance(lowest, int):
+        block = F.shiftright(key, ((highest - lowest) // MOST_BLOCKS).bit_length())
+    else:
+        return in_range
+    touched = batch.select(block.alias("_block")).distinct()
+    return in_range.join(F.broadcast(touched), block == F.col("_block"), "left_semi")
 
 
 def not_yet_stored(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The tables of the sales warehouse."""
+"""The tables of the sales warehouse. ``max_lengths`` are column widths in characters."""
 
 from datetime import date
 
@@ -8,6 +8,7 @@ from starmart.functions.dates import BEGINNING
 from starmart.operators.dimensions import Dimension
 from starmart.tables import AMOUNT, BIGINT, FLAG, INT, RATIO, TEXT, TIME, TOTAL, Table, schema
 
+# The first and last day of a new warehouse's calendar.
 CALENDAR_RANGE = (date(2000, 1, 1), date(2030, 12, 31))
 
 # One row per customer, overwritten when the customer changes.

@@ -18,6 +18,7 @@ from starmart.sources.source import ParquetSource, Source
 from starmart.sources.store import TableStore
 from starmart.tables import Table
 
+# The factor of the price rise, and the time with which each bulk change stamps its rows.
 PRICE_RISE = Decimal("1.10")
 REPRICED_AT = datetime(2023, 3, 1)
 TOUCHED_AT = datetime(2023, 4, 10)

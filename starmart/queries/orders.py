@@ -11,6 +11,7 @@ from starmart.queries.shared_sql import BATCH_MONTH_END, SOURCE_VIEWS, week_of
 from starmart.sources import order_tables as src
 from starmart.sources.source import ParquetSource
 
+# The sales tax, as a share of an order's subtotal.
 TAX_RATE = Decimal("0.075")
 
 _PRICED_LINES = f"""{SOURCE_VIEWS},

@@ -1,4 +1,7 @@
-"""The tables of the order system: ten normalized tables and two feeds of edits."""
+"""The tables of the order system: ten normalized tables and two feeds of edits.
+
+``max_lengths`` are the widths, in characters, that staging allows for each text.
+"""
 
 from pyspark.sql.types import DecimalType
 

@@ -64,6 +64,15 @@ def test_only_unseen_rows_pass_and_only_once(any_spark):
     assert rows_of(joins.not_yet_stored(batch.where("value < 0"), stored, "value")) == []
 
 
+def test_a_stray_old_id_does_not_keep_the_whole_table(large_spark):
+    stored = materialize(large_spark.range(-(2**62), 2**62, 2**52))
+    batch = frame(large_spark, [(-(2**62),), (2**61,), (2**61 + 1,), (None,)], "id bigint")
+    assert rows_of(joins.narrow_to_batch(stored, batch, "id")) == [(-(2**62),), (2**61,)]
+    letters = frame(large_spark, list("abcde"), "string")
+    some = letters.where("value IN ('b', 'd')")
+    assert rows_of(joins.narrow_to_batch(letters, some, "value")) == [("b",), ("c",), ("d",)]
+
+
 @pytest.mark.parametrize("partitions", [1, 11])
 def test_row_numbers_do_not_depend_on_partitioning(skewed, partitions):
     numbered = windows.number_rows(skewed.repartition(partitions), ["key", "id"], "n")
