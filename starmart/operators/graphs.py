@@ -1,8 +1,10 @@
 """Hierarchies and connected groups, in a number of passes logarithmic in their depth."""
 
+from collections.abc import Callable
+from functools import partial
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import lookup
@@ -46,17 +48,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` on an edge (``a``, ``b``) between two nodes, its ``component``.
 
     The component is named after one of its nodes. Each pass merges every node into the
-    neighbour, or itself, with the lowest hash, which shrinks any graph by a constant factor in
-    expectation, long chains included (Boegeholz, Brand and Todor, "In-database connected
-    component analysis", 2020). The merges are then undone in reverse to hand the names down.
+    neighbour, or itself, of the lowest rank. The first pass ranks by id, which at once collapses
+    hubs built around their lowest node. Later passes rank by a fresh hash, which shrinks any graph
+    by a constant factor in expectation, long chains included (Boegeholz, Brand and Todor,
+    "In-database connected component analysis", 2020). The names are then handed back down.
     """
     merges = []
     links = materialize(_proper_edges(edges))
     for seed in count():
-        both_ways = links.union(links.select("b", "a"))
-        nearby = both_ways.select(F.col("a").alias("node"), F.explode(F.array("a", "b")).alias("n"))
-        lowest = F.min_by("n", F.xxhash64(F.lit(seed), "n")).alias("component")
-        merges.append(materialize(nearby.groupBy("node").agg(lowest)))
+        merges.append(_lowest_nearby(links, partial(F.xxhash64, F.lit(seed)) if seed else F.col))
         links = materialize(_proper_edges(_merge_ends(links, merges[-1])))
         if links.isEmpty():
             break
@@ -75,6 +75,12 @@ def _proper_edges(edges: DataFrame) -> DataFrame:
     return ordered.where(F.col("a") != F.col("b")).distinct()
 
 
+def _lowest_nearby(links: DataFrame, rank: Callable[[str], Column]) -> DataFrame:
+    lower_end = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))
+    offers = links.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("lower"))
+    return offers.groupBy("node").agg(F.min_by("lower", rank("lower")).alias("component"))
+
+
 def _merge_ends(links: DataFrame, merged: DataFrame) -> DataFrame:
     moved = links
     for end, other in (("a", "b"), ("b", "a")):
