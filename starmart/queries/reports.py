@@ -81,8 +81,8 @@ MONTHLY_SALES_SOURCE_SQL = f"""{SOURCE_VIEWS}, {_source_lines("src_customer", "p
 
 def reconcile_monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Where the source's report and the star's agree and disagree, row by row."""
-    reports = monthly_sales_source(spark, folder), monthly_sales_star(spark, folder)
-    return monthly_sales.compare(*reports)
+    star = previewed_star(spark, folder, "country", "category")
+    return monthly_sales.compare(monthly_sales_source(spark, folder), monthly_sales.from_star(star))
 
 
 RECONCILE_MONTHLY_SALES_SQL = f"""{AFTER_ONE_LOAD}, {_source_lines("src_customer", "products")},
