@@ -62,10 +62,11 @@ def dangling_references(rows: DataFrame, references: Mapping[str, DataFrame]) ->
     """Each non-null id that its column's targets lack, with the number of rows pointing at it.
 
     All columns are checked in one scan and one shuffle, in which a task sends each id only once,
-    however hot it is. An id dangles if it was used and no target row vouched for it.
+    however hot it is. An id dangles if it was used and no target row vouched for it. The columns
+    must be of one kind, such as all integers or all text.
     """
     columns = list(references)
-    ids = F.array(*(F.col(column).cast("bigint") for column in columns))
+    ids = F.array(*columns)
     uses = rows.select(F.posexplode(ids).alias("place", "missing_id"), F.lit(False).alias("exists"))
     targets = (
         known.toDF("id").selectExpr(f"{place} AS place", "id AS missing_id", "true AS exists")

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 # A key with no more input bytes than this is never hot, so smaller inputs are not even sampled.
 HOT_KEY_BYTES = "spark.starmart.hotKeyBytes"
 DEFAULT_HOT_KEY_BYTES = 2**20
+# Up to this many times those bytes, a plan that tolerates hot keys costs less than a sample.
+WORTH_SAMPLING = 8
 # Keys beyond this many each hold under 1/256 of the rows and are left to adaptive execution.
 MOST_HOT_KEYS = 256
 # The sample is this share of the rows, but no less than these bytes' worth of them.
@@ -58,8 +60,8 @@ def hot_values(rows: DataFrame, column: str) -> list:
 
 
 def may_be_skewed(rows: DataFrame, column: str) -> bool:
-    """Whether to prefer a plan that tolerates hot keys. On small inputs that beats sampling."""
-    is_small = input_bytes(rows) <= 8 * _harmless_bytes(rows.sparkSession)
+    """Whether to prefer a plan that tolerates hot keys: there are some, or nobody has looked."""
+    is_small = input_bytes(rows) <= WORTH_SAMPLING * _harmless_bytes(rows.sparkSession)
     return is_small or bool(hot_values(rows, column))
 
 

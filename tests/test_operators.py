@@ -9,7 +9,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from starmart.operators import conform, graphs, history, joins, skew, updates, windows
-from starmart.operators.constraints import Constraints, Violations, count_violations
+from starmart.operators.constraints import (
+    Constraints,
+    Violations,
+    count_violations,
+    dangling_references,
+)
 from starmart.operators.dimensions import Dimension, merge_versions
 from starmart.operators.reconcile import reconcile
 from starmart.scratch import materialize
@@ -170,6 +175,11 @@ def test_each_offered_row_counts_once_per_kind_of_violation(any_spark):
     assert not count_violations(batch.where("id = 5"), stored, rules)
 
 
+def test_references_may_be_texts(spark):
+    rows, known = frame(spark, ["a", "b", "b", None], "string"), frame(spark, ["a", "z"], "string")
+    assert rows_of(dangling_references(rows, {"value": known})) == [("value", "b", 2)]
+
+
 def test_strict_nulls_make_a_version_of_a_blank_that_became_null(spark):
     start, later = datetime(2020, 1, 1), datetime(2021, 1, 1)
     columns = "k bigint, id int, color string, effective_start timestamp_ntz"
