@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.skew import fits_broadcast, hot_values, is_among, shuffle_partitions
+from starmart.operators.skew import hot_values, is_among, is_planned_as_small, shuffle_partitions
 
 # More salts than partitions even out the collisions of their hashes.
 SALTS_PER_PARTITION = 4
@@ -25,15 +25,16 @@ def lookup(
 ) -> DataFrame:
     """Join many rows to a reference that has one row per key.
 
-    A reference within the broadcast limit is broadcast. Otherwise the rows of each hot key are
-    dealt over all tasks by a hash of ``spread_by``, and only the reference rows of those keys
-    are copied to them. A retried task hashes to the same places, so no row is lost or doubled.
+    Whether to broadcast the reference is left to Spark. Where it plans a shuffle, the rows of each
+    hot key are dealt over all tasks by a hash of ``spread_by``, and only the reference rows of
+    those keys are copied to them. A retried task hashes to the same places, so no row is lost or
+    doubled.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti`` (the rows without a match).
     ``sample_from`` is a cheaper frame than ``rows`` in which the same keys are hot.
     """
-    if fits_broadcast(reference):
-        return rows.join(F.broadcast(reference), key, how)
+    if is_planned_as_small(reference):
+        return rows.join(reference, key, how)
     hot = hot_values(rows if sample_from is None else sample_from, key)
     if not hot:
         return rows.join(reference, key, how)
@@ -61,18 +62,16 @@ def narrow_to_batch(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
 
     The batch's key range lets the scan skip files. One stray old id can stretch that range over
     the whole table, so integer ranges are also cut into a bounded number of blocks, and only rows
-    in blocks that the batch touches are kept.
+    in blocks that the batch touches are kept. A null key matches nothing and is never kept.
     """
-    if fits_broadcast(stored):
-        return stored
-    lowest, highest = batch.agg(F.min(key), F.max(key)).first()
+    if is_planned_as_small(stored):
+        return stored.where(F.col(key).isNotNull())
+    lowest, highest, keys = batch.agg(F.min(key), F.max(key), F.count(key)).first()
     in_range = stored.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
-    if fits_broadcast(batch):
-        block = F.col(key)
-    elif isinstance(lowest, int):
-        block = F.shiftright(key, ((highest - lowest) // MOST_BLOCKS).bit_length())
-    else:
+    if not isinstance(lowest, int):
         return in_range
+    block_bits = 0 if keys <= MOST_BLOCKS else ((highest - lowest) // MOST_BLOCKS).bit_length()
+    block = F.shiftright(key, block_bits)
     touched = batch.select(block.alias("_block")).distinct()
     return in_range.join(F.broadcast(touched), block == F.col("_block"), "left_semi")
 

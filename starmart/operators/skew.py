@@ -12,16 +12,10 @@ from pyspark.sql import functions as F
 # A key with no more input bytes than this is never hot, so smaller inputs are not even sampled.
 HOT_KEY_BYTES = "spark.starmart.hotKeyBytes"
 DEFAULT_HOT_KEY_BYTES = 2**20
-# Up to this many times those bytes, a plan that tolerates hot keys costs less than a sample.
-WORTH_SAMPLING = 8
-# Keys beyond this many each hold under 1/256 of the rows and are left to adaptive execution.
-MOST_HOT_KEYS = 256
 # The sample is this share of the rows, but no less than these bytes' worth of them.
 SAMPLE_FRACTION = 0.002
 SAMPLE_BYTES = 2**17
 LEAST_SAMPLED_ROWS = 20
-# Inputs are measured with all their columns, of which a lookup carries only a few.
-UNUSED_COLUMNS_ALLOWANCE = 4
 
 _hot_values: WeakKeyDictionary[DataFrame, dict[str, list]] = WeakKeyDictionary()
 
@@ -37,21 +31,21 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether rows that do not multiply their inputs are small enough to send to every executor.
+def is_planned_as_small(rows: DataFrame) -> bool:
+    """Whether Spark, by its own estimate, would broadcast these rows in a join.
 
-    Spark's own estimate of a join is the product of its sides, which makes even a small flattened
-    dimension look too large, and shuffles the facts before the mistake is seen. This adds up the
-    inputs instead. The limit follows ``spark.sql.autoBroadcastJoinThreshold``.
+    The estimate rests on compressed file sizes. It may spare a sample, but must never be turned
+    into a broadcast hint, which adaptive execution could not take back.
     """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return input_bytes(rows) <= UNUSED_COLUMNS_ALLOWANCE * limit
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
 def hot_values(rows: DataFrame, column: str) -> list:
     """The values of a column, null included, that would each fill half a shuffle partition.
 
-    This costs one sampled scan of that column, once per frame.
+    All of them are returned; there cannot be more than twice as many as partitions. This costs
+    one sampled scan of that column, once per frame.
     """
     known = _hot_values.setdefault(rows, {})
     if column not in known:
@@ -59,12 +53,6 @@ def hot_values(rows: DataFrame, column: str) -> list:
     return known[column]
 
 
-def may_be_skewed(rows: DataFrame, column: str) -> bool:
-    """Whether to prefer a plan that tolerates hot keys: there are some, or nobody has looked."""
-    is_small = input_bytes(rows) <= WORTH_SAMPLING * _harmless_bytes(rows.sparkSession)
-    return is_small or bool(hot_values(rows, column))
-
-
 def is_among(column: str, values: Sequence) -> Column:
     """Like ``isin``, but never null, and true for a null if None is among the values."""
     known = [value for value in values if value is not None]
@@ -81,17 +69,18 @@ def _find_hot_values(rows: DataFrame, column: str) -> list:
     if size <= harmless_bytes:
         return []
     fraction = min(max(SAMPLE_FRACTION, SAMPLE_BYTES / size), 1.0)
+    half_partitions = 2 * shuffle_partitions(spark)
     top = (
         rows.select(F.col(column).alias("value"))
         .sample(fraction, seed=0)
         .rollup("value")
         .agg(F.count("*").alias("n"), F.grouping("value").alias("is_total"))
         .orderBy(F.desc("is_total"), F.desc("n"))
-        .take(MOST_HOT_KEYS + 1)
+        .take(half_partitions + 1)
     )
     if not top:
         return []
     sampled, *values = top
-    hot_share = max(1 / (2 * shuffle_partitions(spark)), harmless_bytes / size)
+    hot_share = max(1 / half_partitions, harmless_bytes / size)
     threshold = max(hot_share * sampled.n, LEAST_SAMPLED_ROWS)
     return [row.value for row in values if row.n >= threshold]

@@ -12,6 +12,8 @@ from starmart.scratch import materialize
 
 # ``monotonically_increasing_id`` keeps the partition above this many bits of row number.
 ROW_BITS = 33
+# Numbered rows are joined to their group in blocks of this many bits of position.
+BLOCK_BITS = 8
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
@@ -34,7 +36,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
 def number_within_group(
     rows: DataFrame, group: str, order: Sequence[str], sample_from: DataFrame | None = None
 ) -> DataFrame:
-    """Add ``position`` (from 1 within the non-null ``group``) and ``group_size``.
+    """Add ``position`` (from 1 within its ``group``) and ``group_size``. Null is a group too.
 
     Small groups take a plain window. If any group is hot, the rows are instead numbered as one
     sequence, from which each group's first number is then subtracted.
@@ -45,11 +47,17 @@ def number_within_group(
         position = F.row_number().over(members.orderBy(*order)).cast("bigint")
         return rows.withColumns({"position": position, "group_size": F.count("*").over(members)})
 
-    numbered = number_rows(rows, [group, *order], "position")
-    groups = numbered.groupBy(group).agg(
+    # The group is wrapped in a struct so that null joins like any other value.
+    numbered = number_rows(rows, [group, *order], "position").withColumn("_group", F.struct(group))
+    groups = numbered.groupBy("_group").agg(
         F.min("position").alias("_first"), F.count("*").alias("group_size")
     )
-    placed = lookup(numbered, materialize(groups), group, "inner", spread_by="position")
+    # Each group's row goes to every block of positions that the group reaches into.
+    last = F.col("_first") + F.col("group_size") - 1
+    reached = F.sequence(F.shiftright("_first", BLOCK_BITS), F.shiftright(last, BLOCK_BITS))
+    placed = numbered.withColumn("_block", F.shiftright("position", BLOCK_BITS)).join(
+        groups.withColumn("_block", F.explode(reached)), ["_group", "_block"]
+    )
     position = (F.col("position") - F.col("_first") + 1).alias("position")
     return placed.select(*rows.columns, position, "group_size")
 
@@ -74,7 +82,7 @@ def deal_round_robin(rows: DataFrame, order: str, pool: DataFrame, member: str)
 def with_group_totals(
     rows: DataFrame, group: str, totals: Mapping[str, Column], sample_from: DataFrame | None = None
 ) -> DataFrame:
-    """Add aggregates of each non-null ``group`` to all of its rows.
+    """Add aggregates of each ``group`` to all of its rows. Null is a group too.
 
     Ordinary groups take a plain window. Hot groups are never brought together: their rows are
     aggregated where they lie, and the few results are sent back to them.
@@ -84,11 +92,11 @@ def with_group_totals(
     if not hot:
         return rows.withColumns(windowed)
 
-    crowded = materialize(rows.where(is_among(group, hot)))
-    sums = crowded.groupBy(group).agg(*(value.alias(name) for name, value in totals.items()))
+    crowded = materialize(rows.where(is_among(group, hot))).withColumn("_group", F.struct(group))
+    sums = crowded.groupBy("_group").agg(*(value.alias(name) for name, value in totals.items()))
     ordinary = rows.where(~is_among(group, hot)).withColumns(windowed)
-    # One row per hot group, of which ``hot_values`` names a bounded number.
-    return ordinary.unionByName(crowded.join(F.broadcast(sums), group))
+    # One row per hot group, of which there are at most two per shuffle partition.
+    return ordinary.unionByName(crowded.join(F.broadcast(sums), "_group").drop("_group"))
 
 
 def with_neighbour(

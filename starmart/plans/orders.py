@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import lookup
-from starmart.operators.skew import may_be_skewed
+from starmart.operators.skew import hot_values
 
 
 def distinct_orders(headers: DataFrame, *columns: str) -> DataFrame:
@@ -42,9 +42,9 @@ def order_lines(
 ) -> DataFrame:
     """Each line once, joined to ``products`` and ``orders``, which have one row per id.
 
-    If an order, or the copies of a line in it, may crowd a task, each task drops its own copies
-    first and the lines of hot orders are spread out. If a sample rules that out, one shuffle by
-    order serves to drop the copies, to join the orders and for any later grouping by order.
+    If an order, or the copies of a line in it, would crowd a task, each task drops its own copies
+    first and the lines of hot orders are spread out. Otherwise one shuffle by order serves to drop
+    the copies, to join the orders and for any later grouping by order.
     """
 
     def joined(rows: DataFrame, reference: DataFrame | None, key: str) -> DataFrame:
@@ -54,7 +54,7 @@ def order_lines(
 
     # Copies agree in all ids. Naming them all lets later filters on any of them reach the scan.
     ids = ["order_id", "line_id", "product_id"]
-    if may_be_skewed(lines, "order_id"):
+    if hot_values(lines, "order_id"):
         return joined(joined(lines.dropDuplicates(ids), products, "product_id"), orders, "order_id")
 
     # Copies are neighbours once sorted, and the join with the orders needs that sort anyway.

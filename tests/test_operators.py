@@ -52,6 +52,14 @@ def test_hot_values_are_sought_in_large_inputs_only(spark, large_spark):
     assert skew.hot_values(large.where("id IS NULL"), "key") == []
 
 
+def test_every_one_of_hundreds_of_hot_values_is_found(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2000")
+    session.conf.set(skew.HOT_KEY_BYTES, "0")
+    rows = session.range(12_000_000).selectExpr("id % 300 AS key")
+    assert sorted(skew.hot_values(rows, "key")) == list(range(300))
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_lookup_equals_a_plain_join(skewed, how):
     names = [(key, f"name {key}") for key in [None, *range(1, 50, 2)]]
@@ -69,6 +77,11 @@ def test_only_unseen_rows_pass_and_only_once(any_spark):
     assert rows_of(joins.not_yet_stored(batch.where("value < 0"), stored, "value")) == []
 
 
+def test_narrowing_never_keeps_a_null_key(any_spark):
+    stored = frame(any_spark, [(None,), (1,)], "id bigint")
+    assert rows_of(joins.narrow_to_batch(stored, stored, "id")) == [(1,)]
+
+
 def test_a_stray_old_id_does_not_keep_the_whole_table(large_spark):
     stored = materialize(large_spark.range(-(2**62), 2**62, 2**52))
     batch = frame(large_spark, [(-(2**62),), (2**61,), (2**61 + 1,), (None,)], "id bigint")
@@ -85,12 +98,11 @@ def test_row_numbers_do_not_depend_on_partitioning(skewed, partitions):
     assert rows_of(numbered, "key", "id", "n") == expected
 
 
-def test_numbering_and_totals_within_groups(skewed):
-    keyed = skewed.dropna(subset="key")
+def test_numbering_and_totals_within_groups_keep_the_null_group(skewed):
     members = defaultdict(list)
-    for key, row_id in rows_of(keyed, "key", "id"):
+    for key, row_id in rows_of(skewed, "key", "id"):
         members[key].append(row_id)
-    numbered = windows.number_within_group(keyed, "key", ["id"])
+    numbered = windows.number_within_group(skewed, "key", ["id"])
     result = windows.with_group_totals(numbered, "key", {"id_sum": F.sum("id")})
     assert rows_of(result, "key", "id", "position", "group_size", "id_sum") == [
         (key, row_id, place, len(ids), sum(ids))

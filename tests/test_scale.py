@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import lookup
+from starmart.operators.skew import input_bytes
 from starmart.operators.windows import number_within_group, with_group_totals, with_neighbour
 from starmart.plans import monthly_sales, staging
 from starmart.plans.orders import order_lines
@@ -88,6 +89,15 @@ def test_no_task_ends_up_with_a_hot_key(lines, step):
     assert max(row[1] for row in sizes) < 2 * ROWS / PARTITIONS
 
 
+def test_a_small_file_that_decodes_to_a_large_table_is_not_broadcast(spark, plan_of):
+    session = spark.newSession()
+    texts = materialize(session.range(50_000).selectExpr("id", "repeat('text ', 80) AS text"))
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", input_bytes(texts) // 2)
+    found = lookup(session.range(ROWS), texts, "id", spread_by="id")
+    assert found.toArrow().num_rows == ROWS
+    assert "Broadcast" not in plan_of(found)
+
+
 @pytest.mark.parametrize("query", UNSTORED_QUERIES, ids=lambda query: query.__name__)
 def test_plans_have_no_python_and_no_join_without_keys(spark, data_dir, plan_of, query):
     plan = plan_of(query(spark, f"{data_dir}/sf0.001"))
