@@ -14,6 +14,11 @@ class Folder:
         self._location = self._hadoop_path(self.path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The full address, which means the same to readers that lack Spark's default storage."""
+        return self._files.makeQualified(self._location).toUri().toASCIIString()
+
     def names(self, pattern: str) -> list[str]:
         """The names that match a glob pattern, in alphabetical order."""
         return [self._relative(found, pattern) for found in self._glob(pattern)]
@@ -30,14 +35,23 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
-        """Create a file that appears whole or not at all. Fails if the name is taken."""
-        draft = self._child(f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Create a file. Fails if the name is taken."""
+        stream = self._files.create(self._child(name), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Create a file that appears whole or not at all. Fails if the name is taken.
+
+        Two writers that race for one name are told apart only where a rename is atomic and refuses
+        to replace a file, as on HDFS.
+        """
+        draft_name = f"{name}.{uuid.uuid4().hex}.draft"
+        self.write_bytes(draft_name, text.encode())
+        draft = self._child(draft_name)
         target = self._child(name)
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name}")

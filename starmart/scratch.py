@@ -1,7 +1,6 @@
 """Working folders under ``spark.checkpoint.dir``, the storage that all executors share."""
 
 import tempfile
-import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -12,13 +11,12 @@ from starmart.folders import TemporaryFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-_choosing_root = threading.Lock()
 _made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_scope")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Create a new folder that lasts until its ``scratch_scope``, or else the application, ends."""
-    folder = TemporaryFolder(spark, _shared_root(spark), purpose)
+    folder = TemporaryFolder(spark, _shared_root(spark), f"starmart-{purpose}")
     _made_in_scope.get([]).append(folder)
     return folder.path
 
@@ -52,11 +50,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def _shared_root(spark: SparkSession) -> str:
-    with _choosing_root:
-        root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
-        if root:
-            return root
-        if spark.sparkContext.master.partition("[")[0] != "local":
-            raise ValueError(f"Set {CHECKPOINT_DIR} to a folder that all executors can reach")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="starmart-"))
-        return spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise ValueError(f"Set {CHECKPOINT_DIR} to a folder that all executors can reach")
+    # On a local master every task runs on this machine.
+    return f"file:{tempfile.gettempdir()}"
