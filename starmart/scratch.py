@@ -3,7 +3,7 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import Context, ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +21,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder.path
 
 
+def application_folder(spark: SparkSession, purpose: str) -> str:
+    """Create a new folder that lasts until the application ends, even inside a scope."""
+    return Context().run(scratch_folder, spark, purpose)
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch folders made inside the block when it ends.
