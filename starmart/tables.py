@@ -5,6 +5,7 @@ from dataclasses import dataclass, field, replace
 from typing import Any, Self
 
 from pyspark.sql.types import (
+    BinaryType,
     BooleanType,
     DataType,
     DateType,
@@ -21,6 +22,7 @@ from pyspark.sql.types import (
 BIGINT = LongType()
 INT = IntegerType()
 TEXT = StringType()
+BINARY = BinaryType()
 FLAG = BooleanType()
 DAY = DateType()
 TIME = TimestampNTZType()
