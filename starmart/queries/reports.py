@@ -64,7 +64,7 @@ comparison AS (
 
 def monthly_sales_star(spark: SparkSession, folder: str) -> DataFrame:
     """The main report, from the star: seven sales measures per month, country and category."""
-    return monthly_sales.from_star(previewed_star(spark, folder))
+    return monthly_sales.from_star(previewed_star(spark, folder, "country", "category"))
 
 
 MONTHLY_SALES_STAR_SQL = AFTER_ONE_LOAD + monthly_report("facts")

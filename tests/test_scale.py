@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from starmart.operators.joins import lookup
 from starmart.operators.skew import input_bytes
 from starmart.operators.windows import number_within_group, with_group_totals, with_neighbour
-from starmart.plans import monthly_sales, staging
+from starmart.plans import staging
 from starmart.plans.orders import order_lines
 from starmart.queries import dimensions, estimates, loads, orders, quality, reports
-from starmart.queries.scenario import FIRST_RUN, previewed_star
+from starmart.queries.scenario import FIRST_RUN
 from starmart.scratch import materialize
 from starmart.sources.source import ParquetSource
 from tests.compare import assert_same, run_sql
@@ -105,8 +105,7 @@ def test_plans_have_no_python_and_no_join_without_keys(spark, data_dir, plan_of,
 
 
 def test_large_lines_are_scanned_once_and_shuffled_twice(large_spark, data_dir, plan_of):
-    star = previewed_star(large_spark, f"{data_dir}/sf0.01", "country", "category")
-    plan = plan_of(monthly_sales.from_star(star))
+    plan = plan_of(reports.monthly_sales_star(large_spark, f"{data_dir}/sf0.01"))
     assert plan.count("src_order_line.parquet") == 1
     shuffles = re.findall(r"\) Exchange\nInput (.*)\nArguments: hashpartitioning\((\w+)", plan)
     assert [key for columns, key in shuffles if "line_id" in columns] == ["product_id", "order_id"]
