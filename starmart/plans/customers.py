@@ -59,7 +59,7 @@ def with_known_office(source: Source) -> DataFrame:
     """The contact details of the customers that have a main office at an existing address."""
     return (
         source.read(src.CUSTOMER)
-        .join(known_offices(source), "customer_id", "left_semi")
+        .join(known_offices(source).select("customer_id").distinct(), "customer_id", "left_semi")
         .select("customer_id", "company_name", "email_address", "phone")
     )
 

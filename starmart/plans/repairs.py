@@ -7,7 +7,7 @@ from starmart.functions.aggregates import total
 from starmart.functions.dates import BEGINNING, LoadWindow
 from starmart.operators.changes import newest_per_key
 from starmart.operators.constraints import require_valid
-from starmart.operators.joins import narrow_to_batch, not_yet_stored, union_all
+from starmart.operators.joins import lookup, narrow_to_batch, not_yet_stored, union_all
 from starmart.plans.facts import (
     FactBatch,
     KeyTables,
@@ -99,10 +99,18 @@ def compare_years(before: Snapshot, after: Snapshot) -> DataFrame:
     )
 
 
+def lines_with_ids(source: Source, wanted: DataFrame) -> DataFrame:
+    """One copy of each source line with a wanted ``line_id``. Other lines are dropped first."""
+    near = narrow_to_batch(source.read(src.ORDER_LINE), wanted, "line_id")
+    # Copies are equal in every column, so only the place they were read from can spread them.
+    placed = near.withColumn("_origin", F.spark_partition_id())
+    found = lookup(placed, wanted.select("line_id"), "line_id", "left_semi", spread_by="_origin")
+    return distinct_lines(found.drop("_origin"))
+
+
 def _fetch(source: Source, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The headers and lines for the wanted line ids. If these are few, Spark filters first."""
-    lines = distinct_lines(source.read(src.ORDER_LINE))
-    lines = materialize(lines.join(wanted.select("line_id"), "line_id", "left_semi"))
+    """The headers and lines for the wanted line ids."""
+    lines = materialize(lines_with_ids(source, wanted))
     return narrow_to_batch(source.read(src.ORDER_HEADER), lines, "order_id"), lines
 
 

@@ -126,11 +126,14 @@ def difference_causes(source: Source, star: Star) -> DataFrame:
 
 def _source_lines(source: Source) -> DataFrame:
     """Lines whose order, customer and product exist, with the values a load would give them."""
+    offices = known_offices(source).groupBy("customer_id").agg(
+        F.count("*").alias("offices"), F.min("country").alias("country")
+    )
     customers = (
         source.read(src.CUSTOMER)
-        .join(known_offices(source), "customer_id", "left")
-        .groupBy("customer_id")
-        .agg(F.count("address_id").alias("offices"), F.min("country").alias("country"))
+        .select("customer_id")
+        .join(offices, "customer_id", "left")
+        .fillna({"offices": 0})
     )
     headers = source.read(src.ORDER_HEADER)
     orders = lookup(

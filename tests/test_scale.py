@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starmart.operators.joins import lookup
 from starmart.operators.skew import input_bytes
 from starmart.operators.windows import number_within_group, with_group_totals, with_neighbour
-from starmart.plans import staging
+from starmart.plans import repairs, staging
 from starmart.plans.orders import order_lines
 from starmart.queries import dimensions, estimates, loads, orders, quality, reports
 from starmart.queries.scenario import FIRST_RUN
@@ -118,6 +118,19 @@ def test_only_the_calendar_is_broadcast_whatever_its_size(large_spark, data_dir,
     assert all("date" in key for key in keys)
 
 
+def test_repairs_filter_the_lines_before_they_drop_copies(large_spark, data_dir, plan_of):
+    source = ParquetSource(large_spark, f"{data_dir}/sf0.001")
+    wanted = materialize(staging.ORDER_LINE.extract(source).select("line_id").limit(5))
+    tree = plan_of(repairs.lines_with_ids(source, wanted)).partition("\n\n")[0]
+    from_the_top = re.findall(r"Aggregate|\w+Join LeftSemi|Scan parquet", tree)
+    assert from_the_top[: from_the_top.index("Scan parquet")] == [
+        "Aggregate",
+        "Aggregate",
+        "SortMergeJoin LeftSemi",
+        "BroadcastHashJoin LeftSemi",
+    ]
+
+
 def test_extraction_pushes_the_watermark_and_the_columns_to_the_scan(spark, data_dir, plan_of):
     source = ParquetSource(spark, f"{data_dir}/sf0.001")
     plan = plan_of(staging.ORDER_HEADER.extract(source, FIRST_RUN))
