@@ -116,7 +116,7 @@ def _opened(uri: str) -> Iterator[pa.NativeFile]:
     with files.open_file(uri) as file:
         try:
             yield file
-        except (DamagedArchive, zlib.error, json.JSONDecodeError) as error:
+        except (ValueError, KeyError, EOFError, gzip.BadGzipFile, zlib.error) as error:
             raise DamagedArchive(f"{uri}: {error}") from error
 
 
