@@ -2,13 +2,22 @@
 
 import argparse
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart.plans import analysis, monthly_sales, quality, repairs, verification, warehouse
-from starmart.plans.load import load_dimensions, run_load, run_schedule
+from starmart.plans import (
+    analysis,
+    monthly_sales,
+    order_changes,
+    quality,
+    repairs,
+    verification,
+    warehouse,
+)
+from starmart.plans.load import LoadRules, load_dimensions, run_load, run_schedule
 from starmart.plans.model import CALENDAR_RANGE, RUN_LOG
 from starmart.plans.products import DEFAULT_LANGUAGE
 from starmart.plans.star import Star
@@ -16,9 +25,10 @@ from starmart.queries import catalog
 from starmart.session import build_session
 from starmart.sources import order_tables as src
 from starmart.sources.jdbc import JdbcSource
-from starmart.sources.source import ParquetSource, Source
+from starmart.sources.source import EditedSource, ParquetSource, Source
 from starmart.sources.store import TableStore
-from starmart.streaming import dimensions, orders
+from starmart.sources.upkeep import obsolete_files
+from starmart.streaming import corrections, dimensions, orders
 
 # Settings under this prefix become JDBC options, which keeps passwords out of the command line.
 JDBC_SETTINGS = "spark.starmart.jdbc."
@@ -43,13 +53,24 @@ SOURCE_CHECKS: dict[str, Callable[[Source], DataFrame]] = {
     "lookups": quality.ambiguous_lookups,
     "totals": quality.unbalanced_orders,
 }
-STREAMS = ("staging", "facts", "customers", "prices", "orders", "monthly")
+STREAMS = ("staging", "facts", "customers", "prices", "orders", "monthly", "corrections")
 STREAMED_TABLES = (
-    dimensions.LIVE_CUSTOMERS,
     dimensions.PRICE_HISTORY,
     orders.ORDER_STATES,
     orders.CATEGORY_MONTHS,
+    corrections.CUSTOMER_YEARS,
+)
+STREAM_STATE = (
+    dimensions.PRICE_POINTS,
+    orders.WAITING_LINES,
+    orders.MATCHED_LINES,
+    orders.COUNTED_LINES,
+    orders.UNCOUNTED_LINES,
+    orders.COUNTED_ENTRIES,
+    corrections.CURRENT_LINES,
+    corrections.CURRENT_ORDERS,
 )
+ALL_TABLES = (*warehouse.TABLES, *STREAMED_TABLES, *STREAM_STATE)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -67,24 +88,19 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
     source = _open_source(spark, options.source) if "source" in options else None
     store = TableStore(spark, options.warehouse) if "warehouse" in options else None
+    chosen = (rule.name for rule in fields(LoadRules) if rule.name in options)
+    rules = LoadRules(**{name: getattr(options, name) for name in chosen})
     match options.command:
         case "create":
             warehouse.create(store, (options.first_day, options.last_day))
         case "load":
-            run_load(
-                source,
-                store,
-                initial=options.initial,
-                language=options.language,
-                job_time=options.job_time,
-                strict=options.strict,
-            )
+            run_load(source, store, rules, initial=options.initial, job_time=options.job_time)
             return store.read(RUN_LOG).orderBy("job_time", ascending=False)
         case "catch-up":
-            run_schedule(source, store, options.job_times, options.language)
+            run_schedule(source, store, options.job_times, rules)
             return store.read(RUN_LOG).orderBy("job_time", ascending=False)
         case "load-dimensions":
-            load_dimensions(source, store, options.language)
+            load_dimensions(source, store, rules)
         case "stream":
             _start_stream(options.name, source, store, options.every).awaitTermination()
         case "reset":
@@ -95,27 +111,41 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
             return repairs.replay_rejects(source, store)
         case "reload-year":
             repairs.reload_year(source, store, options.year)
+        case "stale-facts":
+            return order_changes.stale_facts(source, Star.stored(store.snapshot()))
+        case "apply-edits":
+            return order_changes.apply_order_edits(source, store)
+        case "roll-forward":
+            return order_changes.roll_forward(source, options.closes)
+        case "compact":
+            warehouse.compact(store, ALL_TABLES)
+        case "obsolete":
+            return obsolete_files(store, options.keep_versions)
         case "refresh-summary":
             monthly_sales.refresh_summary(store, options.full)
         case "report":
             return REPORTS[options.name](Star.stored(store.snapshot()))
         case "audit":
             return warehouse.audit(store.snapshot(), options.since_year)
-        case "reconcile" if options.explain:
-            return verification.difference_causes(source, Star.stored(store.snapshot()))
         case "reconcile":
-            star_report = monthly_sales.from_star(Star.stored(store.snapshot()))
-            return monthly_sales.compare(monthly_sales.from_source(source), star_report)
+            current = EditedSource(source) if options.edits else source
+            return _reconcile(current, Star.stored(store.snapshot()), options.explain)
         case "check":
             return SOURCE_CHECKS[options.name](source)
         case "query":
             return catalog.QUERIES[options.name](spark, options.folder)
         case "sql":
-            store.snapshot().register_views(*warehouse.TABLES, *STREAMED_TABLES)
+            store.snapshot().register_views(*ALL_TABLES)
             return spark.sql(options.statement)
     return None
 
 
+def _reconcile(source: Source, star: Star, explain: bool) -> DataFrame:
+    if explain:
+        return verification.difference_causes(source, star)
+    return monthly_sales.compare(monthly_sales.from_source(source), monthly_sales.from_star(star))
+
+
 def _start_stream(
     name: str, source: Source, store: TableStore, every: str | None
 ) -> StreamingQuery:
@@ -135,6 +165,9 @@ def _start_stream(
         case "orders":
             headers, lines = stream(src.ORDER_HEADER), stream(src.ORDER_LINE)
             return orders.match_orders(headers, lines, store, every)
+        case "corrections":
+            edits = stream(src.ORDER_HEADER_EDITS), stream(src.ORDER_LINE_EDITS)
+            return corrections.correct_customer_sales(*edits, source, store, every)
         case _:
             return orders.sum_monthly_sales(stream(src.ORDER_LINE), source, store, every)
 
@@ -151,12 +184,18 @@ def _open_source(spark: SparkSession, location: str) -> Source:
 
 
 def _parser() -> argparse.ArgumentParser:
-    source, store, result, language = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    source, store, result, edits, merging, loading = (
+        argparse.ArgumentParser(add_help=False) for _ in range(6)
+    )
     source.add_argument("--source", required=True, help="folder of Parquet tables, or JDBC URL")
     store.add_argument("--warehouse", required=True, help="root folder of the warehouse")
     result.add_argument("--output", help="write the whole result to this new folder as Parquet")
     result.add_argument("--show", type=int, default=50, help="rows to print without --output")
-    language.add_argument("--language", default=DEFAULT_LANGUAGE, help="of product descriptions")
+    edits.add_argument("--edits", action="store_true", help="apply customer and product edits")
+    merging.add_argument("--language", default=DEFAULT_LANGUAGE, help="of product descriptions")
+    merging.add_argument("--strict-nulls", action="store_true", help="tell null from '' and 0")
+    loading.add_argument("--any-time", action="store_true", help="accept dates with a time of day")
+    loading.add_argument("--strict", action="store_true", help="fail on values that do not fit")
 
     parser = argparse.ArgumentParser(prog="starmart", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -168,15 +207,16 @@ def _parser() -> argparse.ArgumentParser:
     create.add_argument("--first-day", type=date.fromisoformat, default=CALENDAR_RANGE[0])
     create.add_argument("--last-day", type=date.fromisoformat, default=CALENDAR_RANGE[1])
 
-    load = command("load", "load changes since the watermark", source, store, language, result)
+    of_loads = (source, store, merging, loading, result)
+    load = command("load", "load changes since the watermark", *of_loads, edits)
     load.add_argument("--initial", action="store_true", help="start from an empty star")
     load.add_argument("--job-time", type=datetime.fromisoformat, help="default: now")
-    load.add_argument("--strict", action="store_true", help="fail on values that do not fit")
 
-    catch_up = command("catch-up", "run loads as of past times", source, store, language, result)
+    catch_up = command("catch-up", "run loads as of past times, edits included", *of_loads)
+    catch_up.set_defaults(edits=True)
     catch_up.add_argument("job_times", nargs="+", type=datetime.fromisoformat)
 
-    command("load-dimensions", "merge customers and products only", source, store, language)
+    command("load-dimensions", "merge customers and products only", source, store, merging, edits)
     stream = command("stream", "run a continuous job on arriving files", source, store)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--every", help='such as "5 minutes"; default: stop once caught up')
@@ -189,6 +229,15 @@ def _parser() -> argparse.ArgumentParser:
     reload_year = command("reload-year", "replace one booking year of facts", source, store)
     reload_year.add_argument("year", type=int)
 
+    command("stale-facts", "list facts whose order was edited or deleted", source, store, result)
+    command("apply-edits", "correct the facts of edited and deleted orders", source, store, result)
+    roll_forward = command("roll-forward", "booked sales from close to close", source, result)
+    roll_forward.add_argument("closes", nargs="+", type=datetime.fromisoformat)
+
+    command("compact", "merge the small files of all tables", store)
+    obsolete = command("obsolete", "list the data files that may be deleted", store, result)
+    obsolete.add_argument("--keep-versions", type=int, default=1, help="commits to keep readable")
+
     refresh = command("refresh-summary", "update the stored monthly report", store)
     refresh.add_argument("--full", action="store_true", help="recompute every month")
 

@@ -23,6 +23,10 @@ class Folder:
         """The names that match a glob pattern, in alphabetical order."""
         return [self._relative(found, pattern) for found in self._glob(pattern)]
 
+    def sizes(self, pattern: str) -> list[int]:
+        """The sizes in bytes of the files that match a glob pattern."""
+        return [found.getLen() for found in self._glob(pattern)]
+
     def last_name(self, pattern: str) -> str | None:
         """The last name in alphabetical order that matches a glob pattern."""
         found = self._glob(pattern)

@@ -31,6 +31,12 @@ def date_key(day: Column | str) -> Column:
     return F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
 
 
+def midnight_key(time: Column) -> Column:
+    """The ``date_key`` of a time that is a midnight; null for any other time."""
+    day = time.cast("date")
+    return F.when(day.cast("timestamp_ntz") == time, date_key(day))
+
+
 def week_of_year(day: Column | str) -> Column:
     """Week 1 holds 1 January and each later Sunday starts a week, so weeks run from 1 to 54."""
     days_before_new_year = F.dayofweek(F.trunc(day, "year")) - 1

@@ -29,19 +29,6 @@ def conform(rows: DataFrame, table: Table) -> DataFrame:
     return rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in wanted))
 
 
-def enforce_limits(rows: DataFrame, table: Table) -> DataFrame:
-    """The same rows, but computing them fails on over-long text or a missing required value."""
-    problems = [
-        F.when(F.length(column) > limit, f"{table.name}.{column} is longer than {limit}")
-        for column, limit in table.max_lengths.items()
-    ] + [
-        F.when(F.col(column).isNull(), f"{table.name}.{column} is required")
-        for column in table.required
-    ]
-    problem = F.coalesce(*problems, F.lit(None).cast("string"))
-    return rows.where(F.when(problem.isNull(), True).otherwise(F.raise_error(problem)))
-
-
 def find_misfits(
     rows: DataFrame, row_id: str, max_lengths: Mapping[str, int], integers: Sequence[str] = ()
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Slowly changing dimensions as joins: each merge returns the dimension's next state."""
+"""Slowly changing dimensions as joins: each merge returns just the rows to upsert."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import moment
 from starmart.operators.changes import differs
+from starmart.operators.joins import narrow_to_batch
 from starmart.operators.windows import number_rows
+from starmart.scratch import materialize
 
 INSERT, NEW_VERSION, OVERWRITE, UNCHANGED = "insert", "new_version", "overwrite", "unchanged"
 
@@ -38,40 +40,44 @@ def open_versions(versions: DataFrame) -> DataFrame:
     return versions.where(F.col("effective_end").isNull())
 
 
-def assign_keys(rows: DataFrame, dimension: Dimension, highest_key: Column) -> DataFrame:
-    """Give the rows whose surrogate key is null consecutive keys after ``highest_key``.
+def assign_keys(rows: DataFrame, members: DataFrame, dimension: Dimension) -> DataFrame:
+    """Give rows, one per business key, consecutive surrogate keys after the highest of ``members``.
 
     Keys follow the order of the business key, so they do not depend on how the rows are
-    partitioned. The rows are computed once, however often the result is used.
+    partitioned. Only the ids are sorted. The rows are read more than once.
     """
-    key = F.col(dimension.surrogate_key)
-    numbered = number_rows(rows, [key.isNotNull(), dimension.business_key], "_position")
-    next_key = F.coalesce(key, highest_key + F.col("_position"))
-    return numbered.withColumn(dimension.surrogate_key, next_key).drop("_position")
+    business_key, surrogate_key = dimension.business_key, dimension.surrogate_key
+    numbered = number_rows(rows.select(business_key), [business_key], "_position")
+    key = (highest(members, surrogate_key) + F.col("_position")).alias(surrogate_key)
+    return rows.drop(surrogate_key).join(numbered.select(business_key, key), business_key)
 
 
 def key_new_members(members: DataFrame, offered: DataFrame, dimension: Dimension) -> DataFrame:
     """The offered rows, one per business key, that are not members yet, with their new keys."""
-    new = offered.join(members, dimension.business_key, "left_anti")
-    keyless = new.withColumn(dimension.surrogate_key, F.lit(None).cast("bigint"))
-    return assign_keys(keyless, dimension, highest(members, dimension.surrogate_key))
+    new = materialize(offered.join(members, dimension.business_key, "left_anti"))
+    return assign_keys(new, members, dimension)
 
 
-def upsert_members(
-    members: DataFrame, changes: DataFrame, dimension: Dimension, highest_key: Column | None = None
+def changed_members(
+    members: DataFrame, changes: DataFrame, dimension: Dimension, wins: Column | None = None
 ) -> DataFrame:
-    """Type 1 merge: known members are overwritten, even with nulls, and new ones are inserted.
+    """Type 1 merge: the members that ``changes``, one row per business key, add or alter.
 
-    ``changes`` has one row per business key. Surrogate keys never change. Pass ``highest_key``
-    when ``members`` is only a part of the dimension.
+    Known members are overwritten, even with nulls, and keep their surrogate keys. ``wins`` may
+    restrict that by a condition on the change and on the member's row, the struct ``stored``.
     """
     business_key, surrogate_key = dimension.business_key, dimension.surrogate_key
-    if highest_key is None:
-        highest_key = highest(members, surrogate_key)
-    matched = changes.join(members.select(business_key, surrogate_key), business_key, "left")
-    keyed = assign_keys(matched, dimension, highest_key)
-    untouched = members.join(keyed.select(business_key), business_key, "left_anti")
-    return keyed.select(members.columns).unionByName(untouched)
+    attributes = [column for column in members.columns if column != surrogate_key]
+    changes = materialize(changes.select(attributes))
+    near = narrow_to_batch(members, changes, business_key)
+    alters = differs(changes.schema, attributes, "stored", strict=True)
+    altered = (
+        changes.join(near.select(business_key, F.struct("*").alias("stored")), business_key)
+        .where(alters if wins is None else alters & wins)
+        .withColumn(surrogate_key, F.col("stored")[surrogate_key])
+    )
+    added = assign_keys(changes.join(near, business_key, "left_anti"), members, dimension)
+    return added.select(members.columns).unionByName(altered.select(members.columns))
 
 
 def classify_changes(
@@ -99,42 +105,40 @@ def classify_changes(
     return paired.withColumns({"action": action(False), "strict_action": action(True)}).drop("_old")
 
 
-def merge_versions(
+def changed_versions(
     versions: DataFrame,
     changes: DataFrame,
     dimension: Dimension,
     time: datetime,
     strict_nulls: bool = False,
 ) -> DataFrame:
-    """Type 2 merge of ``changes``, one row per business key, as of ``time``.
+    """Type 2 merge: the versions that ``changes``, one per member, open or alter at ``time``.
 
     A new member opens a version. A tracked change ends the open version and opens the next one at
     the same instant, so versions meet without gap or overlap. A change in only the overwritten
     columns reaches all versions of the member. Any other change is ignored.
     """
-    business_key, surrogate_key = dimension.business_key, dimension.surrogate_key
+    business_key = dimension.business_key
     action = F.col("strict_action" if strict_nulls else "action")
-    classified = classify_changes(changes, open_versions(versions), dimension)
-    # Rows that open a version sort first, so that their positions have no gaps.
-    effective = number_rows(
-        classified.where(action != UNCHANGED), [action == OVERWRITE, business_key], "_position"
-    )
-    opened = effective.where(action != OVERWRITE).withColumns(
-        {
-            surrogate_key: highest(versions, surrogate_key) + F.col("_position"),
-            "effective_start": moment(time),
-            "effective_end": F.lit(None).cast("timestamp_ntz"),
-        }
+    changes = materialize(changes)
+    near = narrow_to_batch(versions, changes, business_key)
+    classified = classify_changes(changes, open_versions(near), dimension)
+    opening = classified.where(action.isin(INSERT, NEW_VERSION))
+    opened = assign_keys(opening, versions, dimension).withColumns(
+        {"effective_start": moment(time), "effective_end": F.lit(None).cast("timestamp_ntz")}
     )
 
     new_values = F.struct(business_key, *dimension.overwritten).alias("_new")
-    edits = effective.where(action != INSERT).select(business_key, action, new_values)
-    ending = F.when(action == NEW_VERSION, moment(time))
+    edits = classified.select(business_key, action, new_values)
+    ends = (action == NEW_VERSION) & F.col("effective_end").isNull()
     overwrites = {
         column: F.when(action == OVERWRITE, F.col("_new")[column]).otherwise(F.col(column))
         for column in dimension.overwritten
     }
-    existing = versions.join(edits, business_key, "left").withColumns(
-        {"effective_end": F.coalesce("effective_end", ending), **overwrites}
+    ending = F.when(ends, moment(time)).otherwise(F.col("effective_end"))
+    altered = (
+        near.join(edits, business_key)
+        .where(ends | (action == OVERWRITE))
+        .withColumns({"effective_end": ending, **overwrites})
     )
-    return existing.select(versions.columns).unionByName(opened.select(versions.columns))
+    return opened.select(versions.columns).unionByName(altered.select(versions.columns))

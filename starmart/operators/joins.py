@@ -2,8 +2,9 @@
 
 from collections.abc import Iterable
 from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.skew import hot_values, is_among, is_planned_as_small, shuffle_partitions
@@ -76,6 +77,16 @@ def narrow_to_batch(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return in_range.join(F.broadcast(touched), block == F.col("_block"), "left_semi")
 
 
+def rows_of_batch(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The stored rows, at most one per key, whose key occurs in the batch."""
+    return narrow_to_batch(stored, batch, key).join(batch.select(key), key, "left_semi")
+
+
+def same_key(left: DataFrame, right: DataFrame, key: Iterable[str]) -> Column:
+    """A join condition under which null equals null."""
+    return reduce(and_, (left[column].eqNullSafe(right[column]) for column in key))
+
+
 def not_yet_stored(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """One copy of each row of the batch whose key the stored table lacks."""
     known = narrow_to_batch(stored.select(key), batch, key)

@@ -1,26 +1,36 @@
-"""Loading a star of any shape with the same merges, lookups and quarantine as the sales star."""
+"""Loading a star of any shape with the same merges, checks and quarantine as the sales star."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.calendar import DIM_DATE, date_dimension, lookup_date_keys
-from starmart.operators.dimensions import Dimension, upsert_members
+from starmart.functions.dates import LoadWindow, moment
+from starmart.operators.calendar import DIM_DATE, lookup_date_keys
+from starmart.operators.constraints import Constraints, require_valid
+from starmart.operators.dimensions import (
+    Dimension,
+    changed_members,
+    changed_versions,
+    open_versions,
+)
 from starmart.operators.joins import lookup
 from starmart.operators.updates import first_route
+from starmart.plans.warehouse import read_watermark, store_watermark, widen_calendar
+from starmart.scratch import scratch_scope
 from starmart.session import side_by_side
 from starmart.sources.store import TableStore, Transaction
-from starmart.tables import BIGINT, Table
+from starmart.tables import BIGINT, INT, TEXT, TIME, Table
 
 
 @dataclass(frozen=True)
 class DimensionFeed:
     """The members offered to the dimension ``name``: one row per business key.
 
+    The dimension keeps versions if its ``keys`` name tracked columns, and is overwritten if not.
     ``sample_from`` may be a frame in which hot members are cheaper to find than in the candidates.
     """
 
@@ -29,51 +39,98 @@ class DimensionFeed:
     members: DataFrame
     sample_from: DataFrame | None = None
 
+    @property
+    def table(self) -> Table:
+        member, surrogate = self.keys.business_key, self.keys.surrogate_key
+        validity = {"effective_start": TIME, "effective_end": TIME} if self.keys.tracked else {}
+        key = (member, surrogate) if validity else (member,)
+        bare = Table(self.name, self.members.schema, key=key)
+        return bare.with_columns(**{surrogate: BIGINT}, **validity)
 
+
+@dataclass(frozen=True)
+class FactFeed:
+    """The ``candidates`` for facts, which carry each dimension's business key.
+
+    ``key`` identifies a fact; its first column should be the one with the most distinct values.
+    ``date_roles`` maps the name of each date key to the time it stands for. With a
+    ``window_column``, a run takes only candidates dated after the watermark and up to its job time.
+    """
+
+    candidates: DataFrame
+    key: Sequence[str]
+    date_roles: Mapping[str, Column]
+    window_column: str | None = None
+
+
+@scratch_scope()
 def load_star(
     store: TableStore,
-    candidates: DataFrame,
+    facts: FactFeed,
     dimensions: Sequence[DimensionFeed],
-    date_roles: Mapping[str, Column],
     calendar_range: tuple[date, date],
-    *,
-    spread_by: str,
+    job_time: datetime | None = None,
 ) -> dict[str, DataFrame]:
-    """Upsert the dimensions, write the calendar and append the candidates, in one commit.
+    """Merge the dimensions, widen the calendar, append facts and move the watermark, in one commit.
 
-    Candidates carry each dimension's business key. ``date_roles`` maps the name of each date key
-    to the time it stands for. A candidate that fails a lookup goes to the rejects, with the first
-    failure in ``error_description``. Returns the stored tables by name: each dimension,
-    ``dim_date``, ``facts`` and ``rejects``.
+    A candidate that fails a lookup goes to the rejects, with the first failure in
+    ``error_description``. A fact whose key is taken refuses the whole run. Repeating a run with the
+    same ``job_time``, by default now, changes nothing. Returns the stored tables by name: each
+    dimension, ``dim_date``, ``facts`` and ``rejects``.
     """
-    days = date_dimension(store.spark, *calendar_range)
-    with store.transaction() as change:
-        calendar, *members = side_by_side(
-            store.spark,
-            lambda: change.overwrite(DIM_DATE, days),
-            *(partial(_upsert, change, feed) for feed in dimensions),
-        )
-        rows = lookup_date_keys(candidates, calendar, date_roles)
-        for feed, stored in zip(dimensions, members, strict=True):
-            key = feed.keys.business_key
-            keys = stored.select(key, feed.keys.surrogate_key)
-            rows = lookup(rows, keys, key, spread_by=spread_by, sample_from=feed.sample_from)
-
-        lookups = {feed.name: feed.keys.surrogate_key for feed in dimensions}
-        lookups |= {key: key for key in date_roles}
-        failure = first_route({name: F.col(key).isNull() for name, key in lookups.items()})
-        rows = rows.withColumn("error_description", failure)
-
-        source_keys = [feed.keys.business_key for feed in dimensions]
-        facts = Table("facts", rows.drop(*source_keys, "error_description").schema)
-        rejects = Table("rejects", rows.drop(*lookups.values()).schema)
-        _, failed = change.append_where(facts, rows, F.col("error_description").isNull())
-        change.append(rejects, failed)
-
-    tables = {feed.name: stored for feed, stored in zip(dimensions, members, strict=True)}
-    return tables | {table.name: change.read(table) for table in (DIM_DATE, facts, rejects)}
-
-
-def _upsert(change: Transaction, feed: DimensionFeed) -> DataFrame:
-    table = Table(feed.name, feed.members.schema).with_columns(**{feed.keys.surrogate_key: BIGINT})
-    return change.overwrite(table, upsert_members(change.read(table), feed.members, feed.keys))
+    change = store.transaction()
+    window = LoadWindow(read_watermark(change), job_time or datetime.now())
+    if window.until < window.after:
+        raise ValueError(f"The job time {window.until} is before the watermark {window.after}")
+    if window.until > window.after:
+        merges = (partial(_merge, change, feed, window.until) for feed in dimensions)
+        side_by_side(store.spark, partial(widen_calendar, change, calendar_range), *merges)
+        _append(change, facts, dimensions, window)
+        store_watermark(change, window.until)
+        change.commit()
+    tables = [*(feed.table for feed in dimensions), DIM_DATE, *_fact_tables(facts, dimensions)]
+    return {table.name: change.read(table) for table in tables}
+
+
+def _merge(change: Transaction, feed: DimensionFeed, job_time: datetime) -> None:
+    stored = change.read(feed.table)
+    if feed.keys.tracked:
+        change.upsert(feed.table, changed_versions(stored, feed.members, feed.keys, job_time))
+    else:
+        change.upsert(feed.table, changed_members(stored, feed.members, feed.keys))
+
+
+def _append(
+    change: Transaction, facts: FactFeed, dimensions: Sequence[DimensionFeed], window: LoadWindow
+) -> None:
+    rows, calendar = facts.candidates, change.read(DIM_DATE)
+    if facts.window_column:
+        rows = rows.where(window.contains(facts.window_column))
+    rows = lookup_date_keys(rows, calendar, facts.date_roles)
+    for feed in dimensions:
+        stored, member = change.read(feed.table), feed.keys.business_key
+        current = open_versions(stored) if feed.keys.tracked else stored
+        keys = current.select(member, feed.keys.surrogate_key)
+        rows = lookup(rows, keys, member, spread_by=facts.key[0], sample_from=feed.sample_from)
+
+    lookups = {feed.name: feed.keys.surrogate_key for feed in dimensions}
+    lookups |= {key: key for key in facts.date_roles}
+    failure = first_route({name: F.col(key).isNull() for name, key in lookups.items()})
+    rows = rows.withColumns({"loaded_at": moment(window.until), "error_description": failure})
+
+    fact_table, reject_table = _fact_tables(facts, dimensions)
+    earlier = change.read(fact_table)
+    added, failed = change.append_where(fact_table, rows, F.col("error_description").isNull())
+    require_valid(added, earlier, Constraints(key=facts.key, required=facts.key))
+    change.append(reject_table, failed)
+
+
+def _fact_tables(facts: FactFeed, dimensions: Sequence[DimensionFeed]) -> tuple[Table, Table]:
+    measures = facts.candidates.drop(*(feed.keys.business_key for feed in dimensions))
+    keys = {feed.keys.surrogate_key: BIGINT for feed in dimensions}
+    keys |= dict.fromkeys(facts.date_roles, INT)
+    rejects = Table("rejects", facts.candidates.schema)
+    return (
+        Table("facts", measures.schema).with_columns(**keys, loaded_at=TIME),
+        rejects.with_columns(loaded_at=TIME, error_description=TEXT),
+    )

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.text import display_name, full_name, has_label, last_digits
-from starmart.operators.conform import enforce_limits
-from starmart.operators.dimensions import upsert_members
+from starmart.operators.conform import conform
+from starmart.operators.dimensions import changed_members
 from starmart.operators.history import field_changes
-from starmart.operators.joins import lookup, lowest_link
+from starmart.operators.joins import lookup, lowest_link, narrow_to_batch
 from starmart.plans.model import CUSTOMERS, DIM_CUSTOMER
 from starmart.sources import order_tables as src
 from starmart.sources.source import Source
@@ -38,13 +38,28 @@ def flatten_customers(customers: DataFrame, links: DataFrame, addresses: DataFra
     )
 
 
-def merge_customers(change: Transaction, changed: DataFrame, strict: bool = False) -> DataFrame:
-    """Upsert flattened customers into the stored dimension and return the new dimension."""
-    if strict:
-        changed = enforce_limits(changed, DIM_CUSTOMER)
-    attributes = changed.select([c for c in DIM_CUSTOMER.columns if c != CUSTOMERS.surrogate_key])
-    merged = upsert_members(change.read(DIM_CUSTOMER), attributes, CUSTOMERS)
-    return change.overwrite(DIM_CUSTOMER, merged)
+def flatten_changed_customers(
+    customers: DataFrame, links: DataFrame, addresses: DataFrame
+) -> DataFrame:
+    """``flatten_customers`` for a batch. The links and addresses of others are not shuffled."""
+    links = narrow_to_batch(office_links(links), customers, "customer_id")
+    return flatten_customers(customers, links, narrow_to_batch(addresses, links, "address_id"))
+
+
+def merge_customers(change: Transaction, changed: DataFrame, only_newer: bool = False) -> DataFrame:
+    """Upsert flattened customers into the stored dimension and return the new dimension.
+
+    A row overwrites its customer whatever its stamp, unless the stream of edits has stored a newer
+    state. With ``only_newer``, it must be newer in any case.
+    """
+    ranked = changed if "edit_id" in changed.columns else changed.selectExpr("*", "NULL AS edit_id")
+    rows = conform(ranked, DIM_CUSTOMER.only(*DIM_CUSTOMER.columns[1:]))
+    held = F.struct(*(F.col("stored")[column].alias(column) for column in src.EDIT_ORDER))
+    wins = F.struct(*src.EDIT_ORDER) > held
+    if not only_newer:
+        wins |= held["edit_id"].isNull()
+    change.upsert(DIM_CUSTOMER, changed_members(change.read(DIM_CUSTOMER), rows, CUSTOMERS, wins))
+    return change.read(DIM_CUSTOMER)
 
 
 def known_offices(source: Source) -> DataFrame:

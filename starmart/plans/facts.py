@@ -134,6 +134,7 @@ def append_facts(
     lines: DataFrame,
     window: LoadWindow,
     record: Callable[[FactBatch], object] = lambda batch: None,
+    any_time: bool = False,
 ) -> FactBatch:
     """Add the lines of orders dated in the window to the facts, or else to the rejects.
 
@@ -143,7 +144,7 @@ def append_facts(
     """
     keys = KeyTables.of(change)
     earlier = change.read(FACT_SALES)
-    resolved, accepted = resolve_lines(headers, lines, keys, window), is_fact()
+    resolved, accepted = resolve_lines(headers, lines, keys, window, any_time), is_fact()
     # Facts do not need the raw values, and the other lines do not need a file per booking year.
     lean = resolved.withColumns(
         {name: F.when(~accepted, F.col(name)) for name in RAW_VALUES}

@@ -1,6 +1,7 @@
 """The warehouse load: stage, merge both dimensions, append facts, log, move the watermark."""
 
 from collections.abc import Iterable
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -8,10 +9,16 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import BEGINNING, LoadWindow, moment
 from starmart.operators.reconcile import count_rows
-from starmart.plans.customers import flatten_customers, merge_customers
+from starmart.plans.customers import flatten_changed_customers, flatten_customers, merge_customers
 from starmart.plans.facts import FactBatch, append_facts
+from starmart.plans.misfits import require_fit
 from starmart.plans.model import DIM_CUSTOMER, DIM_PRODUCT, RUN_LOG
-from starmart.plans.products import DEFAULT_LANGUAGE, flatten_products, merge_products
+from starmart.plans.products import (
+    DEFAULT_LANGUAGE,
+    flatten_changed_products,
+    flatten_products,
+    merge_products,
+)
 from starmart.plans.staging import CUSTOMER_FEEDS, ORDER_FEEDS, PRODUCT_FEEDS, Feed, extract, stage
 from starmart.plans.warehouse import STAR_TABLES, ensure_calendar, read_watermark, store_watermark
 from starmart.scratch import scratch_scope
@@ -20,21 +27,44 @@ from starmart.sources.source import Source, SourceAsOf
 from starmart.sources.store import TableStore, Transaction
 
 
+@dataclass(frozen=True)
+class LoadRules:
+    """The choices that a warehouse should make alike in all its loads.
+
+    ``language`` selects the product descriptions. With ``edits``, the feeds of customer and product
+    edits are applied, and the source is seen as it was at the job time. ``any_time`` accepts order
+    and ship dates that are not midnights. With ``strict_nulls``, a product's null differs from '',
+    0 and 1900-01-01. A ``strict`` load raises ``MisfitError`` instead of storing over-long text, a
+    version without a sell start date, or a quantity beyond 32 bits.
+    """
+
+    language: str = DEFAULT_LANGUAGE
+    edits: bool = False
+    any_time: bool = False
+    strict_nulls: bool = False
+    strict: bool = False
+
+    def view_of(self, source: Source, job_time: datetime) -> Source:
+        return SourceAsOf(source, job_time) if self.edits else source
+
+
+USUAL_RULES = LoadRules()
+WITH_EDITS = LoadRules(edits=True)
+
+
 def run_load(
     source: Source,
     store: TableStore,
+    rules: LoadRules = USUAL_RULES,
     *,
     initial: bool = False,
-    language: str = DEFAULT_LANGUAGE,
     job_time: datetime | None = None,
-    strict: bool = False,
 ) -> None:
     """Load what changed since the watermark, all or nothing, and move it to ``job_time``.
 
     An ``initial`` load ignores the watermark and starts from an empty star; rejects are kept.
-    ``language`` selects the product descriptions. ``job_time``, by default now, bounds the order
-    dates and dates the product versions. A ``strict`` load fails on over-long text and missing
-    required values instead of storing them.
+    ``job_time``, by default now, bounds the order dates and dates the product versions. The
+    watermark also passes any edits that the ``rules`` leave out; no later load takes them.
 
     A load that fails leaves the warehouse as it was and can simply be started again. Repeating a
     finished incremental load with the same job time does nothing.
@@ -43,60 +73,60 @@ def run_load(
     change = store.transaction()
     if not initial and job_time == read_watermark(change):
         return
-    write_load(change, source, job_time, initial=initial, language=language, strict=strict)
+    write_load(change, source, job_time, rules, initial=initial)
     store_watermark(change, job_time)
     change.commit()
 
 
 def run_schedule(
-    source: Source,
-    store: TableStore,
-    job_times: Iterable[datetime],
-    language: str = DEFAULT_LANGUAGE,
+    source: Source, store: TableStore, job_times: Iterable[datetime], rules: LoadRules = WITH_EDITS
 ) -> None:
-    """Run the loads that are still due, each seeing the source as it was at its job time."""
+    """Run the loads that are still due, by default each seeing the source as it was at its time."""
     for job_time in sorted(job_times):
         watermark = read_watermark(store.snapshot())
         if job_time > watermark:
-            as_of = SourceAsOf(source, job_time)
-            first = watermark == BEGINNING
-            run_load(as_of, store, initial=first, language=language, job_time=job_time)
+            run_load(source, store, rules, initial=watermark == BEGINNING, job_time=job_time)
 
 
 @scratch_scope()
 def load_dimensions(
     source: Source,
     store: TableStore,
-    language: str = DEFAULT_LANGUAGE,
+    rules: LoadRules = USUAL_RULES,
     job_time: datetime | None = None,
 ) -> None:
     """Merge all customers and products as they stand, leaving the facts and the watermark alone.
 
-    This is the load for a warehouse whose facts come from a stream.
+    This is the load for a warehouse whose facts come from a stream, and it may run beside it. The
+    rules ``any_time`` and ``strict`` play no part.
     """
     job_time = job_time or datetime.now()
+    source = rules.view_of(source, job_time)
     customers = flatten_customers(*extract(source, CUSTOMER_FEEDS))
-    products = flatten_products(*extract(source, PRODUCT_FEEDS), language)
-    with store.transaction() as change:
+    products = flatten_products(*extract(source, PRODUCT_FEEDS), rules.language)
+
+    def merge(change: Transaction) -> None:
         side_by_side(
             source.spark,
             lambda: merge_customers(change, customers),
-            lambda: merge_products(change, products, job_time),
+            lambda: merge_products(change, products, job_time, rules.strict_nulls),
             lambda: ensure_calendar(change),
         )
 
+    store.transact(merge)
+
 
 @scratch_scope()
 def write_load(
     change: Transaction,
     source: Source,
     job_time: datetime,
+    rules: LoadRules = USUAL_RULES,
     *,
     initial: bool = False,
-    language: str = DEFAULT_LANGUAGE,
-    strict: bool = False,
 ) -> None:
     """Write all tables of one load: everything but the watermark and the commit."""
+    source = rules.view_of(source, job_time)
     window = LoadWindow(BEGINNING if initial else read_watermark(change), job_time)
     if job_time <= window.after:
         raise ValueError(f"The job time {job_time} is not after the watermark {window.after}")
@@ -105,13 +135,14 @@ def write_load(
     earlier_customers = change.read(DIM_CUSTOMER)
 
     def staged(feeds: tuple[Feed, ...]) -> list[DataFrame]:
-        return stage(change, source, feeds, window.after, strict)
+        return stage(change, source, feeds, window.after)
 
     def load_customers() -> None:
-        merge_customers(change, flatten_customers(*staged(CUSTOMER_FEEDS)), strict)
+        merge_customers(change, flatten_changed_customers(*staged(CUSTOMER_FEEDS)))
 
     def load_products() -> None:
-        merge_products(change, flatten_products(*staged(PRODUCT_FEEDS), language), job_time, strict)
+        changed = flatten_changed_products(*staged(PRODUCT_FEEDS), rules.language)
+        merge_products(change, changed, job_time, rules.strict_nulls)
 
     def log(batch: FactBatch) -> None:
         entry = _log_entry(change, batch, earlier_customers, window)
@@ -124,7 +155,9 @@ def write_load(
         load_products,
         lambda: ensure_calendar(change),
     )
-    append_facts(change, headers, lines, window, log)
+    loaded = append_facts(change, headers, lines, window, log, rules.any_time)
+    if rules.strict:
+        require_fit(change, loaded.facts, job_time)
 
 
 def _log_entry(

@@ -11,7 +11,8 @@ from starmart.tables import AMOUNT, BIGINT, FLAG, INT, RATIO, TEXT, TIME, TOTAL,
 # The first and last day of a new warehouse's calendar.
 CALENDAR_RANGE = (date(2000, 1, 1), date(2030, 12, 31))
 
-# One row per customer, overwritten when the customer changes.
+# One row per customer, overwritten when the customer changes. The last two columns rank the state
+# that the row holds; edit_id is set only by the stream of edits.
 CUSTOMERS = Dimension(business_key="customer_id", surrogate_key="customer_key")
 DIM_CUSTOMER = Table(
     "dim_customer",
@@ -27,19 +28,11 @@ DIM_CUSTOMER = Table(
         city=TEXT,
         state=TEXT,
         country=TEXT,
+        modified_date=TIME,
+        edit_id=BIGINT,
     ),
-    max_lengths={
-        "company_name": 128,
-        "name": 50,
-        "title": 8,
-        "phone": 25,
-        "email": 50,
-        "office_address": 60,
-        "city": 50,
-        "state": 50,
-        "country": 50,
-    },
-    required=("customer_id",),
+    key=("customer_id",),
+    max_lengths={"name": 50},
 )
 
 # One row per product version. The open version has no effective_end.
@@ -73,9 +66,8 @@ DIM_PRODUCT = Table(
         effective_start=TIME,
         effective_end=TIME,
     ),
+    key=("product_id", "product_key"),
     defaults={"effective_start": BEGINNING},
-    max_lengths={name: 400 for name, kind in PRODUCT_ATTRIBUTES.items() if kind == TEXT},
-    required=("product_id", "sell_start_date"),
 )
 
 # One row per order line. The header amounts sub_total, freight, tax and total_amount repeat on

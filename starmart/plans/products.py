@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.text import has_label, label
-from starmart.operators.conform import enforce_limits
-from starmart.operators.dimensions import merge_versions
-from starmart.operators.joins import link_candidates, lookup, lowest_link
+from starmart.operators.dimensions import changed_versions
+from starmart.operators.joins import link_candidates, lookup, lowest_link, narrow_to_batch
 from starmart.operators.windows import number_within_group
 from starmart.plans.model import DIM_PRODUCT, PRODUCT_ATTRIBUTES, PRODUCTS
 from starmart.sources import order_tables as src
@@ -62,14 +61,27 @@ def flatten_products(
     return typed.select("product_id", *PRODUCT_ATTRIBUTES, "modified_date")
 
 
+def flatten_changed_products(
+    products: DataFrame,
+    categories: DataFrame,
+    models: DataFrame,
+    links: DataFrame,
+    descriptions: DataFrame,
+    language: str = DEFAULT_LANGUAGE,
+) -> DataFrame:
+    """``flatten_products`` for a batch. The models and texts of others are not shuffled."""
+    models, links = (narrow_to_batch(rows, products, "model_id") for rows in (models, links))
+    descriptions = narrow_to_batch(descriptions, links, "description_id")
+    return flatten_products(products, categories, models, links, descriptions, language)
+
+
 def merge_products(
-    change: Transaction, changed: DataFrame, job_time: datetime, strict: bool = False
+    change: Transaction, changed: DataFrame, job_time: datetime, strict_nulls: bool = False
 ) -> DataFrame:
     """Merge flattened products into the stored versions and return the new dimension."""
-    if strict:
-        changed = enforce_limits(changed, DIM_PRODUCT)
-    merged = merge_versions(change.read(DIM_PRODUCT), changed, PRODUCTS, job_time)
-    return change.overwrite(DIM_PRODUCT, merged)
+    versions = changed_versions(change.read(DIM_PRODUCT), changed, PRODUCTS, job_time, strict_nulls)
+    change.upsert(DIM_PRODUCT, versions)
+    return change.read(DIM_PRODUCT)
 
 
 def descriptions_by_language(source: Source) -> DataFrame:

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.aggregates import total
-from starmart.functions.dates import BEGINNING, LoadWindow
 from starmart.operators.changes import newest_per_key
 from starmart.operators.constraints import require_valid
 from starmart.operators.joins import lookup, narrow_to_batch, not_yet_stored, union_all
@@ -18,7 +17,7 @@ from starmart.plans.facts import (
 )
 from starmart.plans.model import FACT_SALES, REJECTS
 from starmart.plans.orders import distinct_lines
-from starmart.plans.warehouse import read_watermark
+from starmart.plans.warehouse import loaded_so_far
 from starmart.scratch import materialize, scratch_scope
 from starmart.sources import order_tables as src
 from starmart.sources.source import Source
@@ -36,7 +35,7 @@ def backfill(source: Source, store: TableStore) -> FactBatch:
         # Only ids are compared over all history. Whole rows are fetched for the missed few.
         line_ids = source.read(src.ORDER_LINE).select("line_id")
         missed = materialize(not_yet_stored(line_ids, settled_line_ids(change), "line_id"))
-        return append_facts(change, *_fetch(source, missed), _loaded_so_far(change))
+        return append_facts(change, *_fetch(source, missed), loaded_so_far(change))
 
 
 def replay_rejects(source: Source, store: TableStore) -> DataFrame:
@@ -49,7 +48,7 @@ def replay_rejects(source: Source, store: TableStore) -> DataFrame:
         keys = KeyTables.of(change)
         facts, rejects = change.read(FACT_SALES), change.read(REJECTS)
         headers, lines = _fetch(source, rejects)
-        window = _loaded_so_far(change)
+        window = loaded_so_far(change)
         retried = materialize(resolve_lines(headers, lines, keys, window, any_time=True))
         recovered = retried.where(is_fact())
         # Rejects outlive resets, so a reload may already have taken some of these lines.
@@ -81,7 +80,7 @@ def reload_year(source: Source, store: TableStore, batch_year: int) -> None:
         other_years = change.read(FACT_SALES).where(~F.col("batch_year").eqNullSafe(batch_year))
         headers = source.read(src.ORDER_HEADER).where(F.col("batch_year") == batch_year)
         lines = narrow_to_batch(source.read(src.ORDER_LINE), headers, "order_id")
-        resolved = resolve_lines(headers, lines, keys, _loaded_so_far(change))
+        resolved = resolve_lines(headers, lines, keys, loaded_so_far(change))
         facts = change.replace_partitions(FACT_SALES, resolved.where(is_fact()), [(batch_year,)])
         require_valid(facts, other_years, keys.fact_constraints())
 
@@ -112,7 +111,3 @@ def _fetch(source: Source, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The headers and lines for the wanted line ids."""
     lines = materialize(lines_with_ids(source, wanted))
     return narrow_to_batch(source.read(src.ORDER_HEADER), lines, "order_id"), lines
-
-
-def _loaded_so_far(tables: Snapshot) -> LoadWindow:
-    return LoadWindow(BEGINNING, read_watermark(tables))

@@ -12,7 +12,6 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from starmart.functions.dates import BEGINNING
-from starmart.operators.conform import enforce_limits
 from starmart.session import side_by_side
 from starmart.sources import order_tables as src
 from starmart.sources.source import Source
@@ -34,12 +33,8 @@ class Feed:
 
     @property
     def table(self) -> Table:
-        types, limits = self.origin.schema, self.origin.max_lengths
-        return Table(
-            self.origin.name.replace("src_", "stg_"),
-            schema(**{name: types[c].dataType for name, c in self.columns.items()}),
-            max_lengths={name: limits[c] for name, c in self.columns.items() if c in limits},
-        )
+        types = {name: self.origin.schema[c].dataType for name, c in self.columns.items()}
+        return Table(self.origin.name.replace("src_", "stg_"), schema(**types))
 
     def extract(self, source: Source, watermark: datetime = BEGINNING) -> DataFrame:
         """The rows to stage. Repeated rows stay repeated and values stay unchanged."""
@@ -98,16 +93,11 @@ def extract(
 
 
 def stage(
-    change: Transaction,
-    source: Source,
-    feeds: Sequence[Feed],
-    watermark: datetime,
-    strict: bool = False,
+    change: Transaction, source: Source, feeds: Sequence[Feed], watermark: datetime
 ) -> list[DataFrame]:
     """Overwrite the staging table of each feed, all at once, and return the staged rows."""
 
     def stage_one(feed: Feed) -> DataFrame:
-        rows = feed.extract(source, watermark)
-        return change.overwrite(feed.table, enforce_limits(rows, feed.table) if strict else rows)
+        return change.overwrite(feed.table, feed.extract(source, watermark))
 
     return side_by_side(source.spark, *(partial(stage_one, feed) for feed in feeds))

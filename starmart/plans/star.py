@@ -140,12 +140,13 @@ class Star:
         period = {part: part for part in ("year", "quarter", "month")}
         return self.with_day(self.with_customer(parts, "country"), "order_date_key", **period)
 
-    def facts_with_ids(self, **of_product: str) -> DataFrame:
+    def facts_with_ids(self, *extra: str, **of_product: str) -> DataFrame:
         """The facts with the source ids that their surrogate keys lead back to."""
         ids = {"customer_key": "customer_id", "product_key": "product_id"}
         columns = [ids.get(c, c) for c in FACT_SALES.columns if c != "loaded_at"]
         rows = self.with_customer(self.facts, "customer_id")
-        return self.with_product(rows, "product_id", **of_product).select(*columns, *of_product)
+        rows = self.with_product(rows, "product_id", **of_product)
+        return rows.select(*columns, *of_product, *extra)
 
     def line_details(self) -> DataFrame:
         """Each fact with both its days and the main attributes of its customer and product."""

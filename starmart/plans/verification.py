@@ -53,7 +53,10 @@ def integrity(star: Star) -> DataFrame:
     unknown = dangling.agg(F.struct(*per_key)).scalar()
 
     def repeats(*key: str) -> Column:
-        return F.count("*") - F.count_distinct(*key)
+        return F.count("*") - F.count_distinct(F.struct(*key))
+
+    def required(*columns: str) -> dict[str, Column]:
+        return {f"required_{column}": F.count_if(F.col(column).isNull()) for column in columns}
 
     def checked(name: str, rows: DataFrame, **rules: Column) -> DataFrame:
         results = F.create_map(*(part for rule, n in rules.items() for part in (F.lit(rule), n)))
@@ -71,18 +74,23 @@ def integrity(star: Star) -> DataFrame:
                 star.customers,
                 unique_key=repeats("customer_key"),
                 unique_id=repeats("customer_id"),
+                **required("customer_key", "customer_id"),
             ),
             checked(
                 DIM_PRODUCT.name,
                 products,
                 unique_key=repeats("product_key"),
                 unbroken_versions=breaks,
+                **required("product_key", "product_id"),
+            ),
+            checked(
+                DIM_DATE.name, star.calendar, unique_key=repeats("date_key"), **required("date_key")
             ),
-            checked(DIM_DATE.name, star.calendar, unique_key=repeats("date_key")),
             checked(
                 FACT_SALES.name,
                 star.facts,
                 unique_key=repeats(*keys.key),
+                **required(*keys.required),
                 **{f"known_{key}": unknown[key] for key in keys.references},
             ),
         ]

@@ -1,12 +1,14 @@
 """The stored sales warehouse: its watermark, calendar, resets and state."""
 
+from collections.abc import Iterable
 from datetime import date, datetime
 from enum import StrEnum
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import BEGINNING, moment
+from starmart.functions.dates import BEGINNING, LoadWindow, moment
 from starmart.operators.calendar import DIM_DATE, date_dimension
 from starmart.operators.dimensions import open_versions
 from starmart.operators.joins import union_all
@@ -21,8 +23,10 @@ from starmart.plans.model import (
     REJECTS,
     RUN_LOG,
 )
+from starmart.session import side_by_side
 from starmart.sources.store import Snapshot, TableStore, Transaction
-from starmart.tables import TIME, TOTAL
+from starmart.sources.upkeep import compact_table, file_sizes, obsolete_files
+from starmart.tables import TIME, TOTAL, Table
 
 STAR_TABLES = (FACT_SALES, DIM_CUSTOMER, DIM_PRODUCT, MONTHLY_SUMMARY)
 STAGING_TABLES = tuple(feed.table for feed in staging.ALL_FEEDS)
@@ -41,6 +45,11 @@ def read_watermark(tables: Snapshot) -> datetime:
     return datetime.fromisoformat(stored) if stored else BEGINNING
 
 
+def loaded_so_far(tables: Snapshot) -> LoadWindow:
+    """The time that all loads together have covered."""
+    return LoadWindow(BEGINNING, read_watermark(tables))
+
+
 def store_watermark(change: Transaction, time: datetime) -> None:
     """Move the watermark. It is part of the commit, so it can never run ahead of the data."""
     change.properties["watermark"] = time.isoformat()
@@ -56,12 +65,24 @@ def ensure_calendar(change: Transaction) -> None:
         write_calendar(change)
 
 
+def widen_calendar(change: Transaction, days: tuple[date, date]) -> None:
+    """Make the calendar cover ``days`` as well. It never loses a day."""
+    known = tuple(change.read(DIM_DATE).agg(F.min("full_date"), F.max("full_date")).first())
+    ends = [*days, *filter(None, known)]
+    if (min(ends), max(ends)) != known:
+        write_calendar(change, (min(ends), max(ends)))
+
+
 def create(store: TableStore, days: tuple[date, date] = CALENDAR_RANGE) -> None:
     """Set up an empty warehouse, or widen the calendar of an existing one to cover ``days``."""
     with store.transaction() as change:
-        known = change.read(DIM_DATE).agg(F.min("full_date"), F.max("full_date")).first()
-        ends = [*days, *filter(None, known)]
-        write_calendar(change, (min(ends), max(ends)))
+        widen_calendar(change, days)
+
+
+def compact(store: TableStore, tables: Iterable[Table] = TABLES) -> None:
+    """Merge the small files of the tables, in one commit. No row, key or watermark changes."""
+    with store.transaction() as change:
+        side_by_side(store.spark, *(partial(compact_table, change, table) for table in tables))
 
 
 def reset(store: TableStore, scope: ResetScope) -> None:
@@ -128,6 +149,30 @@ def control_totals(tables: Snapshot) -> DataFrame:
     )
 
 
+def compaction_report(before: Snapshot, after: Snapshot) -> DataFrame:
+    """The control totals and the numbers of files of the main tables around a compaction."""
+
+    def files(tables: Snapshot) -> Column:
+        counts = ((t.name, sum(map(len, file_sizes(tables, t).values()))) for t in TABLES)
+        by_name = F.create_map(*(F.lit(part) for entry in counts for part in entry))
+        return by_name[F.col("table_name")].cast("bigint")
+
+    earlier = control_totals(before).select("table_name", F.col("row_count").alias("rows_before"))
+    obsolete = obsolete_files(after.store).groupBy("table_name").count()
+    totals = control_totals(after).join(earlier, "table_name").join(obsolete, "table_name", "left")
+    return totals.select(
+        "table_name",
+        "rows_before",
+        F.col("row_count").alias("rows_after"),
+        "distinct_ids",
+        "amount",
+        moment(read_watermark(after)).alias("watermark"),
+        files(before).alias("files_before"),
+        files(after).alias("files_after"),
+        F.coalesce("count", F.lit(0)).alias("obsolete_files"),
+    )
+
+
 def staging_summary(tables: Snapshot) -> DataFrame:
     """One row per staging table with its size and, for incremental feeds, its range of stamps."""
 

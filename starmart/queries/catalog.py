@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.queries import (
+    corrections,
     dimensions,
     estimates,
     groupings,
@@ -24,6 +25,7 @@ _MODULES = (
     dimensions,
     reports,
     repairs,
+    corrections,
     quality,
     maintenance,
     orders,

@@ -11,6 +11,7 @@ from starmart.plans import customers, product_history, products, staging
 from starmart.plans.model import CUSTOMERS, DIM_CUSTOMER, DIM_PRODUCT, PRODUCT_ATTRIBUTES
 from starmart.queries.scenario import FIRST_RUN, LAST_RUN, THREE_RUNS, TWO_RUNS, new_store
 from starmart.queries.shared_sql import AFTER_TWO_LOADS, SOURCE_VIEWS, after_loads
+from starmart.scratch import scratch_scope
 from starmart.sources import order_tables as src
 from starmart.sources.source import ParquetSource, SourceAsOf
 
@@ -24,9 +25,9 @@ def load_dim_customer(spark: SparkSession, folder: str) -> DataFrame:
     source, store = ParquetSource(spark, folder), new_store(spark)
     for watermark, job_time in pairwise([BEGINNING, *TWO_RUNS]):
         changed = staging.extract(SourceAsOf(source, job_time), staging.CUSTOMER_FEEDS, watermark)
-        with store.transaction() as change:
-            customers.merge_customers(change, customers.flatten_customers(*changed))
-    return store.read(DIM_CUSTOMER)
+        with scratch_scope(), store.transaction() as change:
+            customers.merge_customers(change, customers.flatten_changed_customers(*changed))
+    return store.read(DIM_CUSTOMER).drop(*src.EDIT_ORDER)
 
 
 LOAD_DIM_CUSTOMER_SQL = f"""{AFTER_TWO_LOADS}
@@ -40,8 +41,8 @@ def load_dim_product(spark: SparkSession, folder: str) -> DataFrame:
     source, store = ParquetSource(spark, folder), new_store(spark)
     for watermark, job_time in pairwise([BEGINNING, *THREE_RUNS]):
         changed = staging.extract(SourceAsOf(source, job_time), staging.PRODUCT_FEEDS, watermark)
-        with store.transaction() as change:
-            products.merge_products(change, products.flatten_products(*changed), job_time)
+        with scratch_scope(), store.transaction() as change:
+            products.merge_products(change, products.flatten_changed_products(*changed), job_time)
     return store.read(DIM_PRODUCT)
 
 

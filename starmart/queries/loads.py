@@ -1,5 +1,7 @@
 """Whole loads of the warehouse, and their stages one at a time."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,20 +9,28 @@ from starmart.functions.dates import BEGINNING, moment
 from starmart.operators.joins import union_all
 from starmart.plans import staging, verification, warehouse
 from starmart.plans.facts import append_facts
-from starmart.plans.load import run_load, write_load
+from starmart.plans.load import WITH_EDITS, LoadRules, run_load, write_load
+from starmart.plans.misfits import MisfitError, Misfits
 from starmart.plans.model import REJECTS, RUN_LOG
 from starmart.plans.star import Star
 from starmart.queries.scenario import (
     ALL_HISTORY,
     FIRST_RUN,
     LAST_RUN,
+    TWO_RUNS,
     YEARLY_RUNS,
     loaded_store,
     new_store,
     store_with_dimensions,
 )
-from starmart.queries.shared_sql import AFTER_ONE_LOAD, AFTER_TWO_LOADS, FACT_COLUMNS, after_loads
-from starmart.sources.source import ParquetSource, SourceAsOf
+from starmart.queries.shared_sql import (
+    AFTER_ONE_LOAD,
+    AFTER_TWO_LOADS,
+    FACT_COLUMNS,
+    after_loads,
+    source_views,
+)
+from starmart.sources.source import ParquetSource
 from starmart.sources.store import Snapshot
 
 
@@ -92,12 +102,11 @@ def restart_interrupted_load(spark: SparkSession, folder: str) -> DataFrame:
     """
     source = ParquetSource(spark, folder)
     store = loaded_store(source, [FIRST_RUN])
-    changed = SourceAsOf(source, LAST_RUN)
     # Dimensions, facts and rejects are written, but the run ends before its watermark is stored.
-    write_load(store.transaction(), changed, LAST_RUN)
+    write_load(store.transaction(), source, LAST_RUN, WITH_EDITS)
     at_stop = warehouse.read_watermark(store.snapshot())
-    run_load(changed, store, job_time=LAST_RUN)
-    run_load(changed, store, job_time=LAST_RUN)
+    run_load(source, store, WITH_EDITS, job_time=LAST_RUN)
+    run_load(source, store, WITH_EDITS, job_time=LAST_RUN)
     final = store.snapshot()
     return warehouse.control_totals(final).withColumns(
         {"watermark_at_stop": moment(at_stop), "watermark": moment(warehouse.read_watermark(final))}
@@ -133,6 +142,75 @@ SELECT job_time, run = 1 AS is_initial, last_job_time,
 FROM runs r"""
 
 
+def guarded_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The warehouse after a first load, a strict second one, and that one again without strictness.
+
+    All three accept dates at any time of day and tell null from blank in products.
+    """
+    source, store = ParquetSource(spark, folder), new_store(spark)
+    relaxed = LoadRules(edits=True, any_time=True, strict_nulls=True)
+    runs = [(FIRST_RUN, relaxed), (LAST_RUN, replace(relaxed, strict=True)), (LAST_RUN, relaxed)]
+    outcomes = []
+    for attempt, (job_time, rules) in enumerate(runs, start=1):
+        try:
+            run_load(source, store, rules, initial=attempt == 1, job_time=job_time)
+            found = Misfits({}, 0, 0)
+        except MisfitError as refusal:
+            found = refusal.misfits
+        counts = found.totals() if rules.strict else dict.fromkeys(found.totals())
+        sizes = warehouse.table_sizes(store.snapshot()).select(
+            F.lit(attempt).alias("attempt"),
+            F.lit(not found.by_rule()).alias("accepted"),
+            *(F.lit(count).cast("bigint").alias(name) for name, count in counts.items()),
+            *("facts", "rejects", "customers", "product_versions", "watermark"),
+        )
+        outcomes.append(sizes)
+    return union_all(outcomes)
+
+
+def _too_long(rows: str, **limits: int) -> str:
+    counts = (f"count(*) FILTER (length({column}) > {limit})" for column, limit in limits.items())
+    return f"(SELECT {' + '.join(counts)} FROM {rows})"
+
+
+_LONG_TEXTS = [
+    _too_long("src_address", address_line1=60, city=30, state_province=50, country_region=50),
+    _too_long("src_description", description=400),
+    _too_long("taken_customers", title=8, suffix=10, phone=25, company_name=128, email_address=50),
+    _too_long("taken_customers", first_name=50, middle_name=50, last_name=50, name=50),
+    _too_long("staged_products WHERE run = 2", name=50, product_number=25, color=15, size=5),
+]
+GUARDED_LOAD_SQL = f"""{after_loads(TWO_RUNS, source_views(any_time=True, strict_nulls=True))},
+taken_customers AS (
+    FROM staged_customers WHERE run = 2
+    QUALIFY age_rank = max(age_rank) OVER (PARTITION BY customer_id)),
+misfits AS (
+    SELECT 2 AS attempt, {" + ".join(_LONG_TEXTS)} AS long_texts,
+        (SELECT count(*) FROM dim_product WHERE run = 2 AND sell_start_date IS NULL)
+            AS missing_sell_starts,
+        (SELECT count(*) FROM facts WHERE run = 2 AND quantity NOT BETWEEN -(2 ^ 31) AND 2 ^ 31 - 1)
+            AS oversized_quantities),
+attempts AS (
+    SELECT *, coalesce(long_texts + missing_sell_starts + oversized_quantities, 0) = 0 AS accepted,
+           if(attempt > 1 AND accepted, 2, 1) AS runs_done
+    FROM (VALUES (1), (2), (3)) AS numbers(attempt) LEFT JOIN misfits USING (attempt))
+SELECT attempt, accepted, long_texts, missing_sell_starts, oversized_quantities,
+       (SELECT count(*) FROM facts WHERE run <= runs_done) AS facts,
+       (SELECT count(*) FROM rejects WHERE run <= runs_done) AS rejects,
+       (SELECT count(*) FROM dim_customer WHERE first_run <= runs_done) AS customers,
+       (SELECT count(*) FROM dim_product WHERE run <= runs_done) AS product_versions,
+       (SELECT job_time FROM runs WHERE run = runs_done) AS watermark
+FROM attempts"""
+
+
+def compact_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and files of the main tables, before and after merging what five loads left behind."""
+    store = loaded_store(ParquetSource(spark, folder), YEARLY_RUNS)
+    before = store.snapshot()
+    warehouse.compact(store)
+    return warehouse.compaction_report(before, store.snapshot())
+
+
 def stage_source_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Stage everything, then stage again from a later watermark, and describe what remains."""
     source, store = ParquetSource(spark, folder), new_store(spark)
@@ -238,13 +316,17 @@ def check_warehouse_integrity(spark: SparkSession, folder: str) -> DataFrame:
 
 CHECK_WAREHOUSE_INTEGRITY_SQL = f"""{AFTER_TWO_LOADS}
 SELECT table_name, unnest(rules) AS rule, rows_checked, 0::BIGINT AS violations
-FROM (SELECT 'dim_customer', ['unique_key', 'unique_id'], count(*) FROM dim_customer
+FROM (SELECT 'dim_customer', ['unique_key', 'unique_id', 'required_customer_key',
+                              'required_customer_id'], count(*) FROM dim_customer
       UNION ALL
-      SELECT 'dim_product', ['unique_key', 'unbroken_versions'], count(*) FROM dim_product
-      UNION ALL SELECT 'dim_date', ['unique_key'], count(*) FROM calendar
+      SELECT 'dim_product', ['unique_key', 'unbroken_versions', 'required_product_key',
+                             'required_product_id'], count(*) FROM dim_product
+      UNION ALL SELECT 'dim_date', ['unique_key', 'required_date_key'], count(*) FROM calendar
       UNION ALL
-      SELECT 'fact_sales', ['unique_key', 'known_customer_key', 'known_product_key',
-                            'known_order_date_key', 'known_ship_date_key'], count(*) FROM facts)
+      SELECT 'fact_sales', ['unique_key', 'required_order_id', 'required_line_id',
+                            'required_customer_key', 'required_product_key', 'known_customer_key',
+                            'known_product_key', 'known_order_date_key', 'known_ship_date_key'],
+             count(*) FROM facts)
     AS checks(table_name, rules, rows_checked)"""
 
 

@@ -1,25 +1,38 @@
 """A star over a different order schema: orders, lineitem, customer, nation and part."""
 
-from datetime import date
+from dataclasses import replace
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from starmart.functions.aggregates import ratio_of_sums
+from starmart.functions.dates import moment
+from starmart.operators.changes import newest_per_key
 from starmart.operators.dimensions import Dimension
 from starmart.operators.joins import lookup
-from starmart.plans.custom_star import DimensionFeed, load_star
+from starmart.plans.custom_star import DimensionFeed, FactFeed, load_star
 from starmart.plans.star import Star
 from starmart.queries.scenario import new_store
 from starmart.sources.source import ParquetSource, Source
+from starmart.sources.store import TableStore
 from starmart.tables import BIGINT, INT, TEXT, TIME, Table, schema
 
 CALENDAR_RANGE = (date(1995, 1, 1), date(2002, 12, 31))
+LATER_YEARS = (date(2000, 1, 1), date(2002, 12, 31))
+FIRST_RUN, LAST_RUN = datetime(1999, 12, 31, 12), datetime(2002, 12, 31, 12)
 
 DOUBLE = DoubleType()
 ORDERS = Table(
-    "orders", schema(o_orderkey=BIGINT, o_custkey=BIGINT, o_totalprice=DOUBLE, o_orderdate=TIME)
+    "orders",
+    schema(
+        o_orderkey=BIGINT,
+        o_custkey=BIGINT,
+        o_totalprice=DOUBLE,
+        o_orderdate=TIME,
+        o_orderpriority=TEXT,
+    ),
 )
 LINEITEM = Table(
     "lineitem",
@@ -30,6 +43,7 @@ LINEITEM = Table(
         l_extendedprice=DOUBLE,
         l_discount=DOUBLE,
         l_shipdate=TIME,
+        l_linenumber=INT,
     ),
 )
 CUSTOMER = Table("customer", schema(c_custkey=BIGINT, c_name=TEXT, c_nationkey=INT))
@@ -42,7 +56,8 @@ PRODUCTS = Dimension(business_key="product_id", surrogate_key="product_key")
 
 def load_star_from_other_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Load that schema into a star of its own and report monthly sales from it."""
-    star = _load(ParquetSource(spark, folder))
+    source = ParquetSource(spark, folder)
+    star = _load(new_store(spark), _facts(source), _dimensions(source), CALENDAR_RANGE, LAST_RUN)
     entries = (
         star.with_product(star.facts, "category")
         .groupBy("order_id", "category", "customer_key", "order_date_key")
@@ -68,7 +83,7 @@ def load_star_from_other_schema(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-LOAD_STAR_FROM_OTHER_SCHEMA_SQL = """
+_FACTS = """
 WITH calendar AS (
     FROM generate_series(TIMESTAMP '1995-01-01', TIMESTAMP '2002-12-31', INTERVAL 1 DAY)),
 facts AS (
@@ -79,6 +94,8 @@ facts AS (
     JOIN part ON p_partkey = l_partkey
     LEFT JOIN nation ON n_nationkey = c_nationkey
     WHERE o_orderdate IN (FROM calendar) AND coalesce(l_shipdate, o_orderdate) IN (FROM calendar))
+"""
+LOAD_STAR_FROM_OTHER_SCHEMA_SQL = f"""{_FACTS}
 SELECT year(o_orderdate)::INT AS year, month(o_orderdate)::INT AS month, n_name AS country,
        p_type AS category, count(DISTINCT o_orderkey) AS order_count, count(*) AS line_count,
        sum(o_totalprice) FILTER (opens_entry) AS total_sales, sum(l_extendedprice) AS gross_sales,
@@ -86,29 +103,95 @@ SELECT year(o_orderdate)::INT AS year, month(o_orderdate)::INT AS month, n_name
 FROM facts GROUP BY ALL"""
 
 
-def _load(source: Source) -> Star:
+def incremental_load_other_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """That star's facts after two runs and a repeat, each with its customer's version.
+
+    Customers are versioned on the priority of their latest order.
+    """
+    source, store = ParquetSource(spark, folder), new_store(spark)
+    facts = replace(_facts(source), window_column="order_date")
+    customers, products = _dimensions(source)
+    for job_time, days in [(FIRST_RUN, CALENDAR_RANGE), *[(LAST_RUN, LATER_YEARS)] * 2]:
+        placed = _orders(source).where(F.col("order_date") <= moment(job_time))
+        latest = newest_per_key(placed, ["customer_id"], ["order_date", "order_id"])
+        priorities = latest.select("customer_id", "priority")
+        versioned = replace(
+            customers,
+            keys=replace(CUSTOMERS, tracked=["priority"]),
+            members=customers.members.join(priorities, "customer_id", "left"),
+        )
+        star = _load(store, facts, [versioned, products], days, job_time)
+
+    version = {"version_start": "effective_start", "version_end": "effective_end"}
+    rows = star.with_customer(star.facts, "customer_id", "priority", **version)
+    return star.with_product(rows, "product_id").select(
+        *("order_id", "line_number", "customer_id", "product_id", *facts.date_roles),
+        *("amount", "loaded_at", "priority", *version),
+    )
+
+
+INCREMENTAL_LOAD_OTHER_SCHEMA_SQL = f"""{_FACTS},
+priorities AS (
+    SELECT o_custkey, coalesce(early, '') <> coalesce(late, '') AS changed, early, late
+    FROM (SELECT o_custkey,
+                 last(o_orderpriority ORDER BY o_orderdate, o_orderkey)
+                     FILTER (o_orderdate <= '{FIRST_RUN}') AS early,
+                 last(o_orderpriority ORDER BY o_orderdate, o_orderkey)
+                     FILTER (o_orderdate <= '{LAST_RUN}') AS late
+          FROM orders GROUP BY ALL))
+SELECT l_orderkey AS order_id, l_linenumber AS line_number, o_custkey AS customer_id,
+       l_partkey AS product_id, strftime(o_orderdate, '%Y%m%d')::INT AS order_date_key,
+       strftime(coalesce(l_shipdate, o_orderdate), '%Y%m%d')::INT AS ship_date_key,
+       l_extendedprice AS amount,
+       if(o_orderdate > '{FIRST_RUN}', '{LAST_RUN}', '{FIRST_RUN}')::TIMESTAMP AS loaded_at,
+       if(changed AND loaded_at = '{LAST_RUN}', late, early) AS priority,
+       if(changed, loaded_at, '{FIRST_RUN}') AS version_start,
+       if(changed AND loaded_at = '{FIRST_RUN}', TIMESTAMP '{LAST_RUN}', NULL) AS version_end
+FROM facts JOIN priorities USING (o_custkey)"""
+
+
+def _orders(source: Source) -> DataFrame:
+    names = ("order_id", "customer_id", "order_total", "order_date", "priority")
+    return source.read(ORDERS).toDF(*names)
+
+
+def _lines(source: Source) -> DataFrame:
+    lines = source.read(LINEITEM).toDF(
+        "order_id", "product_id", "quantity", "amount", "discount", "ship_date", "line_number"
+    )
+    # These lines have no id and may repeat. Their place in the files tells them apart stably.
+    return lines.withColumn("line_id", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+
+
+def _dimensions(source: Source) -> list[DimensionFeed]:
     nations = source.read(NATION).toDF("nation_id", "country")
     customers = source.read(CUSTOMER).toDF("customer_id", "name", "nation_id")
     customers = lookup(customers, nations, "nation_id", spread_by="customer_id").drop("nation_id")
     products = source.read(PART).toDF("product_id", "product_name", "category")
-    orders = source.read(ORDERS).toDF("order_id", "customer_id", "order_total", "order_date")
-    lines = source.read(LINEITEM).toDF(
-        "order_id", "product_id", "quantity", "amount", "discount", "ship_date"
-    )
-    # These lines have no id and may repeat. Their place in the files tells them apart stably.
-    lines = lines.withColumn("line_id", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
-    tables = load_star(
-        new_store(source.spark),
-        lookup(lines, orders, "order_id", "inner", spread_by="line_id"),
-        [
-            DimensionFeed("dim_customer", CUSTOMERS, customers, sample_from=orders),
-            DimensionFeed("dim_product", PRODUCTS, products, sample_from=lines),
-        ],
-        {
+    return [
+        DimensionFeed("dim_customer", CUSTOMERS, customers, sample_from=_orders(source)),
+        DimensionFeed("dim_product", PRODUCTS, products, sample_from=_lines(source)),
+    ]
+
+
+def _facts(source: Source) -> FactFeed:
+    orders = _orders(source).drop("priority")
+    return FactFeed(
+        lookup(_lines(source), orders, "order_id", "inner", spread_by="line_id"),
+        key=("line_id", "order_id"),
+        date_roles={
             "order_date_key": F.col("order_date"),
             "ship_date_key": F.coalesce("ship_date", "order_date"),
         },
-        CALENDAR_RANGE,
-        spread_by="line_id",
     )
+
+
+def _load(
+    store: TableStore,
+    facts: FactFeed,
+    dimensions: list[DimensionFeed],
+    days: tuple[date, date],
+    job_time: datetime,
+) -> Star:
+    tables = load_star(store, facts, dimensions, days, job_time)
     return Star(*(tables[name] for name in ("facts", "dim_customer", "dim_product", "dim_date")))

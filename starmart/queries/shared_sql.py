@@ -10,7 +10,18 @@ from itertools import pairwise
 from starmart.functions.dates import BEGINNING
 from starmart.queries.scenario import LAST_RUN, TWO_RUNS
 
-SOURCE_VIEWS = """
+
+def source_views(any_time: bool = False, strict_nulls: bool = False) -> str:
+    """The source tables, prepared as a load under these rules reads them."""
+
+    def day_of(time: str) -> str:
+        return f"({time})::DATE" if any_time else time
+
+    def compared(column: str, blank: str = "''") -> str:
+        value = column if strict_nulls else f"coalesce({column}, {blank})"
+        return f"{value}::VARCHAR"
+
+    return f"""
 WITH headers AS (SELECT DISTINCT * FROM src_order_header),
 lines AS (SELECT DISTINCT * FROM src_order_line),
 office_links AS (
@@ -34,10 +45,10 @@ product_states AS (
            description, standard_cost AS cost, list_price AS price,
            row_number() OVER (PARTITION BY product_id
                               ORDER BY modified_date NULLS FIRST, edit_id NULLS FIRST) AS age_rank,
-           [coalesce(p.name, ''), coalesce(list_price, 0)::VARCHAR,
-            coalesce(standard_cost, 0)::VARCHAR, coalesce(color, ''), coalesce(size, ''),
-            coalesce(category, ''), coalesce(sub_category, '')] AS tracked,
-           coalesce(sell_end_date, TIMESTAMP '1900-01-01') AS sale_end
+           [{compared("p.name")}, {compared("list_price", "0")}, {compared("standard_cost", "0")},
+            {compared("color")}, {compared("size")}, {compared("category")},
+            {compared("sub_category")}] AS tracked,
+           {compared("sell_end_date", "TIMESTAMP '1900-01-01'")} AS sale_end
     FROM (FROM (SELECT DISTINCT * FROM product_edits) UNION ALL BY NAME FROM src_product) p
     LEFT JOIN levels USING (category_id)
     LEFT JOIN src_model m USING (model_id)
@@ -60,9 +71,25 @@ sales AS (
            l.modified_date AS line_stamp, h.modified_date AS header_stamp
     FROM lines l
     LEFT JOIN headers h ON h.order_id = l.order_id
-    LEFT JOIN calendar ordered ON ordered.midnight = order_date
-    LEFT JOIN calendar shipped ON shipped.midnight = coalesce(ship_date, order_date))
+    LEFT JOIN calendar ordered ON ordered.midnight = {day_of("order_date")}
+    LEFT JOIN calendar shipped ON shipped.midnight = {day_of("coalesce(ship_date, order_date)")})
+"""
+
+
+SOURCE_VIEWS = source_views()
+
+# Entries of a ``WITH`` list: all states of each header and line, and the newest ones.
+ORDER_STATES = ", ".join(
+    f"""
+{kind}_states AS (
+    SELECT *, is_deleted IS NOT true AS live,
+           row_number() OVER (PARTITION BY {key}
+                              ORDER BY modified_date NULLS FIRST, edit_id NULLS FIRST) AS age_rank
+    FROM (FROM order_{kind}_edits UNION BY NAME FROM src_order_{kind})),
+current_{kind}s AS (FROM {kind}_states QUALIFY age_rank = max(age_rank) OVER (PARTITION BY {key}))
 """
+    for kind, key in (("header", "order_id"), ("line", "line_id"))
+)
 
 FACT_COLUMNS = """order_id, line_id, batch_year, batch_month, order_date_key, ship_date_key,
     sub_total, freight, tax, total_amount, customer_id, product_id, unit_price, quantity, discount,
@@ -92,11 +119,11 @@ candidates AS (
 {_FACTS_AND_REJECTS}"""
 
 
-def after_loads(job_times: Sequence[datetime]) -> str:
+def after_loads(job_times: Sequence[datetime], views: str = SOURCE_VIEWS) -> str:
     """The warehouse after loads at these times, each seeing the source as it was then."""
     windows = enumerate(pairwise([BEGINNING, *job_times]), start=1)
     runs = ", ".join(f"({n}, TIMESTAMP '{a}', TIMESTAMP '{b}')" for n, (a, b) in windows)
-    return f"""{SOURCE_VIEWS},
+    return f"""{views},
 runs(run, last_job_time, job_time) AS (VALUES {runs}),
 staged_customers AS (
     SELECT * FROM customer_states
@@ -107,7 +134,7 @@ dim_customer AS (
           QUALIFY age_rank = max(age_rank) OVER (PARTITION BY customer_id))),
 staged_products AS (
     SELECT *, tracked IS DISTINCT FROM lag(tracked) OVER earlier AS starts,
-           sale_end <> lag(sale_end) OVER earlier AS sale_end_moves
+           sale_end IS DISTINCT FROM lag(sale_end) OVER earlier AS sale_end_moves
     FROM (SELECT * FROM product_states
           JOIN runs ON modified_date > last_job_time AND modified_date <= job_time
           QUALIFY age_rank = max(age_rank) OVER (PARTITION BY product_id, run))

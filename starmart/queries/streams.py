@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.plans import staging
+from starmart.plans.model import DIM_CUSTOMER
 from starmart.plans.star import Star
 from starmart.queries.dimensions import DATED_PRODUCT_STATES
 from starmart.queries.loads import LOAD_FACT_SALES_SQL
 from starmart.queries.scenario import FIRST_RUN, LAST_RUN, new_store, store_with_dimensions
-from starmart.queries.shared_sql import SOURCE_VIEWS
+from starmart.queries.shared_sql import ORDER_STATES, SOURCE_VIEWS
 from starmart.sources import order_tables as src
 from starmart.sources.source import ParquetSource
-from starmart.streaming import dimensions, orders
+from starmart.streaming import corrections, dimensions, orders
 
 
 def stream_stage_order_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,7 +39,7 @@ def stream_customer_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The customer dimension kept current from edits that arrive late and out of order."""
     source, store = ParquetSource(spark, folder), new_store(spark)
     dimensions.upsert_customers(source.stream(src.CUSTOMER_EDITS), source, store).awaitTermination()
-    return store.read(dimensions.LIVE_CUSTOMERS).drop("edit_id", "bucket")
+    return store.read(DIM_CUSTOMER).drop("edit_id")
 
 
 # Without customer_key, which depends on the batch in which a new customer first arrives.
@@ -53,7 +54,7 @@ def stream_price_history(spark: SparkSession, folder: str) -> DataFrame:
     """Versions of product prices and costs from a stream of edits, repaired for late ones."""
     source, store = ParquetSource(spark, folder), new_store(spark)
     dimensions.version_prices(source.stream(src.PRODUCT_EDITS), source, store).awaitTermination()
-    return store.read(dimensions.PRICE_HISTORY).drop("bucket")
+    return store.read(dimensions.PRICE_HISTORY)
 
 
 STREAM_PRICE_HISTORY_SQL = f"""{DATED_PRODUCT_STATES}
@@ -70,7 +71,7 @@ def stream_match_orders(spark: SparkSession, folder: str) -> DataFrame:
     source, store = ParquetSource(spark, folder), new_store(spark)
     headers, lines = source.stream(src.ORDER_HEADER), source.stream(src.ORDER_LINE)
     orders.match_orders(headers, lines, store).awaitTermination()
-    return store.read(orders.ORDER_STATES).drop("bucket")
+    return store.read(orders.ORDER_STATES)
 
 
 STREAM_MATCH_ORDERS_SQL = f"""{SOURCE_VIEWS}
@@ -96,3 +97,19 @@ FROM (SELECT order_id, year, month, category, total_amount, count(*) AS size,
              sum(line_total) AS net
       FROM sales JOIN products USING (product_id) WHERE order_date IS NOT NULL GROUP BY ALL)
 GROUP BY ALL"""
+
+
+def stream_order_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's yearly sales, corrected from streams of order edits and deletions."""
+    source, store = ParquetSource(spark, folder), new_store(spark)
+    edits = source.stream(src.ORDER_HEADER_EDITS), source.stream(src.ORDER_LINE_EDITS)
+    corrections.correct_customer_sales(*edits, source, store).awaitTermination()
+    return store.read(corrections.CUSTOMER_YEARS)
+
+
+STREAM_ORDER_CORRECTIONS_SQL = f"""WITH {ORDER_STATES}
+SELECT customer_id, batch_year, sum(size)::BIGINT AS line_count, count(*) AS order_count,
+       coalesce(sum(total_due), 0) AS total_sales, coalesce(sum(net), 0) AS net_sales
+FROM (SELECT order_id, count(*) AS size, sum(line_total) AS net
+      FROM current_lines WHERE live GROUP BY ALL)
+JOIN current_headers USING (order_id) WHERE live GROUP BY ALL"""

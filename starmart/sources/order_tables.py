@@ -1,4 +1,4 @@
-"""The tables of the order system: ten normalized tables and two feeds of edits.
+"""The tables of the order system: ten normalized tables and four feeds of edits.
 
 ``max_lengths`` are the widths, in characters, that staging allows for each text.
 """
@@ -65,19 +65,14 @@ ADDRESS = Table(
 CUSTOMER_ADDRESS = Table(
     "src_customer_address",
     schema(customer_id=BIGINT, address_id=BIGINT, address_type=TEXT, modified_date=TIME),
-    max_lengths={"address_type": 50},
 )
 PRODUCT = Table(
     "src_product",
     schema(**_PRODUCT),
     max_lengths={"name": 50, "product_number": 25, "color": 15, "size": 5},
 )
-CATEGORY = Table(
-    "src_category",
-    schema(category_id=BIGINT, parent_category_id=BIGINT, name=TEXT),
-    max_lengths={"name": 50},
-)
-MODEL = Table("src_model", schema(model_id=BIGINT, name=TEXT), max_lengths={"name": 50})
+CATEGORY = Table("src_category", schema(category_id=BIGINT, parent_category_id=BIGINT, name=TEXT))
+MODEL = Table("src_model", schema(model_id=BIGINT, name=TEXT))
 DESCRIPTION = Table(
     "src_description",
     schema(description_id=BIGINT, description=TEXT),
@@ -86,7 +81,6 @@ DESCRIPTION = Table(
 MODEL_DESCRIPTION = Table(
     "src_model_description",
     schema(model_id=BIGINT, description_id=BIGINT, culture=TEXT),
-    max_lengths={"culture": 6},
 )
 ORDER_HEADER = Table(
     "src_order_header",
@@ -127,6 +121,12 @@ CUSTOMER_EDITS = Table("customer_edits", schema(edit_id=BIGINT, **_CUSTOMER, mod
 PRODUCT_EDITS = Table("product_edits", schema(edit_id=BIGINT, **_PRODUCT))
 EDIT_FEEDS = {CUSTOMER.name: CUSTOMER_EDITS, PRODUCT.name: PRODUCT_EDITS}
 
-# Sorts the states of one customer or product from oldest to newest. Nulls come first, so a row
-# without a stamp is the oldest and the table's own row, which has no edit id, loses every tie.
+# Edits of orders may also be deletions. Loads do not read them.
+_ORDER_EDIT = {"edit_id": BIGINT, "is_deleted": FLAG}
+ORDER_HEADER_EDITS = Table("order_header_edits", ORDER_HEADER.with_columns(**_ORDER_EDIT).schema)
+ORDER_LINE_EDITS = Table("order_line_edits", ORDER_LINE.with_columns(**_ORDER_EDIT).schema)
+ORDER_EDIT_FEEDS = {ORDER_HEADER.name: ORDER_HEADER_EDITS, ORDER_LINE.name: ORDER_LINE_EDITS}
+
+# Sorts the states of one record from oldest to newest. Nulls come first, so a row without a
+# stamp is the oldest and the table's own row, which has no edit id, loses every tie.
 EDIT_ORDER = ("modified_date", "edit_id")

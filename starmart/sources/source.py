@@ -11,7 +11,7 @@ from starmart.folders import Folder
 from starmart.functions.dates import LoadWindow, moment
 from starmart.operators.changes import newest_per_key
 from starmart.operators.conform import conform
-from starmart.sources.order_tables import EDIT_FEEDS, EDIT_ORDER
+from starmart.sources.order_tables import EDIT_FEEDS, EDIT_ORDER, ORDER_EDIT_FEEDS
 from starmart.tables import Table
 
 
@@ -34,9 +34,14 @@ class Source(ABC):
         return self.read(table).where(stamped_after(watermark))
 
     def states(self, table: Table) -> DataFrame:
-        """Every known state of each customer or product: the table's own rows and all edits."""
-        edits = self.read(EDIT_FEEDS[table.name])
-        return edits.unionByName(self.read(table), allowMissingColumns=True).select(edits.columns)
+        """Every known state of each of the table's records: its own rows and all edits."""
+        return self.read(_edit_feed(table)).unionByName(self.before_edits(table))
+
+    def before_edits(self, table: Table) -> DataFrame:
+        """The table's own rows with the columns of its edits. They have no edit id."""
+        feed = _edit_feed(table)
+        missing = {column: F.lit(None) for column in feed.columns if column not in table.columns}
+        return conform(self.read(table).withColumns(missing), feed)
 
 
 class ParquetSource(Source):
@@ -108,5 +113,9 @@ class SourceAsOf(Source):
         return _newest(self.source.states(table).where(in_window), table)
 
 
+def _edit_feed(table: Table) -> Table:
+    return (EDIT_FEEDS | ORDER_EDIT_FEEDS)[table.name]
+
+
 def _newest(states: DataFrame, table: Table) -> DataFrame:
     return newest_per_key(states, [table.id_column], EDIT_ORDER).drop("edit_id")

@@ -3,26 +3,32 @@
 Parquet cannot be updated in place, and a load must never show facts without their dimensions. So
 every write goes to a new folder, and one small commit record, written last, names the folders
 that make up each table. Work that is not committed stays invisible and a retry simply starts
-over. Nothing is ever deleted here; ``TableStore.obsolete_folders`` says what may go.
+over. Nothing is ever deleted here; ``upkeep.obsolete_files`` says what may go.
 
     <root>/_commits/0000000007.json
     <root>/<table>/write=v7-<id>/accepted=true/[<partition column>=<value>/]*.parquet
 
-A store takes one writer at a time and any number of readers.
+In a table with a key, every folder after the first holds only the rows that one upsert changed, and
+readers take each key's newest row. Of two writers at the same time, the second fails to commit.
 """
 
 import json
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from starmart.folders import Folder
 from starmart.operators.conform import conform
-from starmart.tables import Table
+from starmart.operators.joins import same_key, union_all
+from starmart.tables import FLAG, INT, Table
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# The folders of more upserts than this are merged into one. The first folder is left alone.
+MOST_UPSERTS = 32
+COMMIT_ATTEMPTS = 20
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -43,9 +49,19 @@ class Snapshot:
     def folders(self, table: Table) -> list[str]:
         return self._folders.get(table.name, [])
 
+    def paths(self) -> list[str]:
+        """The folders of all tables, relative to the store's root."""
+        return [f"{name}/{folder}" for name, own in self._folders.items() for folder in own]
+
     def read(self, table: Table) -> DataFrame:
         """The table's rows. A table that was emptied or never written has its schema and none."""
-        return self._scan(table, self.folders(table))
+        folders = self.folders(table)
+        if not table.key or len(folders) < 2:
+            return self.read_folders(table, folders)
+        first, later = (self.read_folders(table, part) for part in (folders[:1], folders[1:]))
+        untouched = first.join(later, same_key(first, later, table.key), "left_anti")
+        changed = self._newest_changes(table).where(~F.col("_removed"))
+        return untouched.unionByName(changed.select(table.columns))
 
     def register_views(self, *tables: Table) -> None:
         """Make tables available to ``spark.sql`` under their names."""
@@ -55,10 +71,10 @@ class Snapshot:
     def appended_since(self, table: Table, earlier: "Snapshot") -> DataFrame | None:
         """The rows added since an earlier snapshot; None if rows were also replaced or removed."""
         before, now = set(earlier.folders(table)), set(self.folders(table))
-        return self._scan(table, sorted(now - before)) if before <= now else None
+        return self.read_folders(table, sorted(now - before)) if before <= now else None
 
-    def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
-        """Written folders never change, so their files are listed only once per snapshot."""
+    def read_folders(self, table: Table, folders: Sequence[str]) -> DataFrame:
+        """The rows in some folders. These never change, so they are listed once per snapshot."""
         identity = (table.name, table.schema.simpleString(), *folders)
         if identity not in self._scans:
             base = f"{self.store.root.path}/{table.name}"
@@ -73,6 +89,15 @@ class Snapshot:
             self._scans[identity] = rows
         return self._scans[identity]
 
+    def _newest_changes(self, table: Table) -> DataFrame:
+        """The last row that any upsert wrote for each key. A key has at most one per folder."""
+        folders = self.folders(table)[1:]
+        changes = self.read_folders(_with_change_marks(table), folders)
+        if len(folders) == 1:
+            return changes
+        age = F.row_number().over(Window.partitionBy(*table.key).orderBy(F.desc("_upsert")))
+        return changes.withColumn("_age", age).where(F.col("_age") == 1)
+
 
 class Transaction(Snapshot):
     """Changes to several tables that become visible together on ``commit``.
@@ -96,6 +121,28 @@ class Transaction(Snapshot):
         """Add ``rows`` to the table. Returns them as stored."""
         return self._store(table, rows, kept=self.folders(table))
 
+    def upsert(self, table: Table, rows: DataFrame, removed: DataFrame | None = None) -> DataFrame:
+        """Add or replace ``rows``, one per key, and remove the keys of ``removed``.
+
+        Only these rows are written, and no data file if there are none. Returns ``rows`` as stored.
+        """
+        marked = _with_change_marks(table)
+        if len(self.folders(table)) > MOST_UPSERTS:
+            merged = self._newest_changes(table).withColumn("_upsert", F.lit(1))
+            self._store(marked, merged, kept=self.folders(table)[:1])
+        earlier = len(self.folders(table))
+        changes = conform(rows, table).withColumn("_removed", F.lit(False))
+        if removed is not None and earlier:
+            keys = removed.select(*table.key, F.lit(True).alias("_removed"))
+            changes = union_all([changes, keys])
+        numbered = changes.withColumn("_upsert", F.lit(earlier))
+        written, _ = self.append_where(marked, numbered, F.lit(True))
+        return written.where(~F.col("_removed")).select(table.columns)
+
+    def replace_folders(self, table: Table, rows: DataFrame, folders: Collection[str]) -> DataFrame:
+        """Replace some of the table's folders by ``rows``. Other files are not touched."""
+        return self._store(table, rows, [old for old in self.folders(table) if old not in folders])
+
     def replace_partitions(
         self, table: Table, rows: DataFrame, partitions: Iterable[Sequence[int | None]]
     ) -> DataFrame:
@@ -119,7 +166,7 @@ class Transaction(Snapshot):
         accepted = self._leaves(table, f"{folder}/accepted=true")
         others = self._leaves(table, f"{folder}/accepted=false")
         self._folders[table.name] = self.folders(table) + accepted
-        return self._scan(table, accepted), self._scan(wide, others)
+        return self.read_folders(table, accepted), self.read_folders(wide, others)
 
     def truncate(self, *tables: Table) -> None:
         for table in tables:
@@ -138,7 +185,7 @@ class Transaction(Snapshot):
         self._write(table, conform(rows, table), folder, table.partition_by)
         written = self._leaves(table, folder)
         self._folders[table.name] = kept + written
-        return self._scan(table, written)
+        return self.read_folders(table, written)
 
     def _new_folder(self) -> str:
         return f"write=v{self.version + 1}-{uuid.uuid4().hex[:12]}"
@@ -165,30 +212,20 @@ class TableStore:
     def transaction(self) -> Transaction:
         return Transaction(self, self._record())
 
+    def transact(self, work: Callable[[Transaction], object]) -> None:
+        """Do work in a transaction and commit it, starting over if another writer got in first."""
+        for attempts_left in reversed(range(COMMIT_ATTEMPTS)):
+            try:
+                with self.transaction() as change:
+                    work(change)
+                return
+            except ConcurrentWriteError:
+                if not attempts_left:
+                    raise
+
     def read(self, table: Table) -> DataFrame:
         return self.snapshot().read(table)
 
-    def compact(self, table: Table) -> None:
-        """Rewrite a table that many small appends have scattered into files of a good size."""
-        with self.transaction() as change:
-            change.overwrite(table, change.read(table).hint("rebalance", *table.partition_by))
-
-    def obsolete_folders(self, keep_versions: int = 1) -> list[str]:
-        """Folders that none of the newest versions reads, for a retention policy to remove.
-
-        Folders of a transaction that may still be running are never listed.
-        """
-        latest = self.snapshot().version
-        in_use = {
-            f"{table}/{folder.partition('/')[0]}"
-            for version in range(latest, max(latest - max(keep_versions, 1), 0), -1)
-            for table, folders in self._record(version)["tables"].items()
-            for folder in folders
-        }
-        pending = set(self.root.names(f"*/write=v{latest + 1}-*"))
-        unused = set(self.root.names("*/write=v*")) - in_use - pending
-        return [f"{self.root.path}/{name}" for name in sorted(unused)]
-
     def _record(self, version: int | None = None) -> dict:
         if version == 0:
             return {}
@@ -196,6 +233,10 @@ class TableStore:
         return json.loads(self.root.read_text(name)) if name else {}
 
 
+def _with_change_marks(table: Table) -> Table:
+    return table.with_columns(_removed=FLAG, _upsert=INT)
+
+
 def _commit_name(version: int) -> str:
     return f"_commits/{version:010d}.json"
 

@@ -1,18 +1,12 @@
-"""Running a stream as a series of transactions, and rewriting only the state a batch touches."""
+"""Running a stream as a series of transactions."""
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.scratch import scratch_scope
 from starmart.sources.store import TableStore, Transaction
-from starmart.tables import INT, Table
-
-# Neighbouring ids share a bucket, so a batch of recent ids touches only a few of the buckets.
-BUCKETS = 256
-IDS_PER_BLOCK_BITS = 16
 
 
 def start_stream(
@@ -21,17 +15,27 @@ def start_stream(
     name: str,
     apply_batch: Callable[[Transaction, DataFrame], None],
     every: str | None = None,
+    starting_rows: DataFrame | None = None,
 ) -> StreamingQuery:
     """Apply each micro-batch in a transaction. Progress is kept in the store under ``name``.
 
     With ``every``, such as ``"5 minutes"``, the query runs until it is stopped. Without, it ends
-    once it has caught up with its input.
+    once it has caught up with its input. ``starting_rows`` are applied as a batch of their own when
+    the job first runs on the store. A batch during which another job commits is applied again.
     """
+    started = f"{name}_started"
+
+    @scratch_scope()
+    def apply_start(change: Transaction) -> None:
+        apply_batch(change, starting_rows)
+        change.properties[started] = "true"
 
+    @scratch_scope()
     def commit_batch(batch: DataFrame, _: int) -> None:
-        with scratch_scope(), store.transaction() as change:
-            apply_batch(change, batch)
+        store.transact(lambda change: apply_batch(change, batch))
 
+    if starting_rows is not None and started not in store.snapshot().properties:
+        store.transact(apply_start)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         rows.writeStream.foreachBatch(commit_batch)
@@ -39,27 +43,3 @@ def start_stream(
         .trigger(**trigger)
         .start()
     )
-
-
-def bucketed(table: Table) -> Table:
-    """The table laid out for ``rewrite_buckets``."""
-    return Table(table.name, table.with_columns(bucket=INT).schema, partition_by=("bucket",))
-
-
-def rewrite_buckets(
-    change: Transaction,
-    table: Table,
-    key: str,
-    touched: DataFrame,
-    merge: Callable[[DataFrame], DataFrame],
-) -> None:
-    """Pass only the buckets that hold the keys of ``touched`` through ``merge``."""
-    buckets = touched.select(_bucket(key)).distinct().collect()
-    if buckets:
-        stored = change.read(table).where(F.col("bucket").isin([row[0] for row in buckets]))
-        merged = merge(stored.drop("bucket")).withColumn("bucket", _bucket(key))
-        change.replace_partitions(table, merged.hint("rebalance", "bucket"), buckets)
-
-
-def _bucket(key: str) -> Column:
-    return F.pmod(F.shiftright(key, IDS_PER_BLOCK_BITS), F.lit(BUCKETS)).cast("int")

@@ -1,69 +1,50 @@
 """Jobs on streams of customer and product edits, which may arrive late and out of order."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.operators.changes import newest_per_key
-from starmart.operators.dimensions import highest, upsert_members
 from starmart.operators.history import versions_from_states
-from starmart.operators.joins import lookup, not_yet_stored
+from starmart.operators.joins import lookup, narrow_to_batch, same_key
 from starmart.plans import staging
-from starmart.plans.customers import flatten_customers
-from starmart.plans.model import CUSTOMERS, DIM_CUSTOMER
+from starmart.plans.customers import flatten_changed_customers, merge_customers
 from starmart.plans.product_history import dated_states
 from starmart.plans.products import DIMENSION_NAMES
+from starmart.scratch import materialize
 from starmart.sources import order_tables as src
 from starmart.sources.source import Source
 from starmart.sources.store import TableStore, Transaction
-from starmart.streaming.batches import bucketed, rewrite_buckets, start_stream
+from starmart.streaming.batches import start_stream
 from starmart.tables import AMOUNT, BIGINT, TIME, Table, schema
 
-# The customer dimension with the rank of each row's edit, against which later arrivals compete.
-LIVE_CUSTOMERS = bucketed(
-    Table("live_customers", DIM_CUSTOMER.schema).with_columns(modified_date=TIME, edit_id=BIGINT)
-)
-
 # Every price seen, also those that changed nothing: a late edit can make them matter.
 PRICE_POINTS = Table(
     "price_points",
     schema(product_id=BIGINT, modified_date=TIME, edit_id=BIGINT, price=AMOUNT, cost=AMOUNT),
 )
-PRICE_HISTORY = bucketed(
-    Table(
-        "price_history",
-        schema(
-            product_id=BIGINT, effective_start=TIME, effective_end=TIME, price=AMOUNT, cost=AMOUNT
-        ),
-    )
+PRICE_HISTORY = Table(
+    "price_history",
+    schema(product_id=BIGINT, effective_start=TIME, effective_end=TIME, price=AMOUNT, cost=AMOUNT),
+    key=("product_id", "effective_start"),
 )
 
 
 def upsert_customers(
     edits: DataFrame, source: Source, store: TableStore, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each customer at its newest row, starting from the source's customer table."""
+    """Keep the warehouse's customer dimension at each customer's newest row.
+
+    The job starts from the source's customer table. It shares the dimension and its keys with the
+    batch loads, so a streamed customer's orders can become facts at once.
+    """
 
     def apply_batch(change: Transaction, batch: DataFrame) -> None:
-        rank = F.struct(*src.EDIT_ORDER)
-        highest_key = highest(change.read(LIVE_CUSTOMERS), CUSTOMERS.surrogate_key)
+        newest = materialize(newest_per_key(batch, ["customer_id"], src.EDIT_ORDER))
         offices = staging.extract(source, [staging.CUSTOMER_ADDRESS, staging.ADDRESS])
+        merge_customers(change, flatten_changed_customers(newest, *offices), only_newer=True)
 
-        def merge(stored: DataFrame) -> DataFrame:
-            newer = (
-                newest_per_key(batch, ["customer_id"], src.EDIT_ORDER)
-                .join(stored.select("customer_id", rank.alias("held")), "customer_id", "left")
-                .where(F.col("held").isNull() | (rank > F.col("held")))
-            )
-            changes = flatten_customers(newer, *offices).select(stored.columns[1:])
-            return upsert_members(stored, changes, CUSTOMERS, highest_key)
-
-        rewrite_buckets(change, LIVE_CUSTOMERS, "customer_id", batch, merge)
-
-    if not store.snapshot().folders(LIVE_CUSTOMERS):
-        with store.transaction() as change:
-            apply_batch(change, _before_edits(source.read(src.CUSTOMER)))
-    return start_stream(edits, store, "upsert_customers", apply_batch, every)
+    customers = source.before_edits(src.CUSTOMER)
+    return start_stream(edits, store, "upsert_customers", apply_batch, every, customers)
 
 
 def version_prices(
@@ -72,34 +53,31 @@ def version_prices(
     """Keep versions of each product's price and cost, starting from the source's product table.
 
     The history of every product in a batch is rebuilt from all its price points, so a late edit
-    takes its place by stamp even if that splits a version or makes one unnecessary.
+    takes its place by stamp even if that splits a version or makes one unnecessary. Only the
+    versions that come out differently are written.
     """
 
-    def add_points(change: Transaction, points: DataFrame) -> None:
-        touched = change.append(PRICE_POINTS, points).select("product_id").distinct()
-        known = change.read(PRICE_POINTS)
-        own = lookup(known, touched, "product_id", "left_semi", spread_by="edit_id")
-        rebuilt = versions_from_states(
-            dated_states(own), "product_id", "modified_date", ["price", "cost"], sample_from=known
-        )
-
-        def merge(stored: DataFrame) -> DataFrame:
-            kept = lookup(stored, touched, "product_id", "left_anti", spread_by="effective_start")
-            return kept.unionByName(rebuilt)
-
-        rewrite_buckets(change, PRICE_HISTORY, "product_id", touched, merge)
-
     def apply_batch(change: Transaction, batch: DataFrame) -> None:
-        add_points(change, not_yet_stored(batch, change.read(PRICE_POINTS), "edit_id"))
-
-    if not store.snapshot().folders(PRICE_POINTS):
-        with store.transaction() as change:
-            add_points(change, _price_points(_before_edits(source.read(src.PRODUCT))))
-    return start_stream(_price_points(edits), store, "version_prices", apply_batch, every)
-
+        seen = narrow_to_batch(change.read(PRICE_POINTS), batch, "product_id")
+        repeated = same_key(batch, seen, ["product_id", "edit_id"])
+        added = change.append(PRICE_POINTS, batch.distinct().join(seen, repeated, "left_anti"))
+        touched = added.select("product_id").distinct()
+
+        def of_touched(table: Table, spread_by: str) -> DataFrame:
+            near = narrow_to_batch(change.read(table), added, "product_id")
+            own = lookup(near, touched, "product_id", "left_semi", spread_by=spread_by)
+            return materialize(own)
+
+        points = of_touched(PRICE_POINTS, "edit_id")
+        versions = versions_from_states(
+            dated_states(points), "product_id", "modified_date", ["price", "cost"], points
+        )
+        before, after = of_touched(PRICE_HISTORY, "effective_start"), materialize(versions)
+        gone = before.join(after, list(PRICE_HISTORY.key), "left_anti")
+        change.upsert(PRICE_HISTORY, after.subtract(before), removed=gone)
 
-def _before_edits(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("edit_id", F.lit(None).cast(BIGINT))
+    products = _price_points(source.before_edits(src.PRODUCT))
+    return start_stream(_price_points(edits), store, "version_prices", apply_batch, every, products)
 
 
 def _price_points(states: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Jobs on streams of order lines and headers."""
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -8,17 +9,23 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starmart.functions.aggregates import total, whole_total
 from starmart.functions.dates import BEGINNING, LoadWindow
-from starmart.operators.joins import lookup, narrow_to_batch, not_yet_stored, union_all
+from starmart.operators.joins import (
+    lookup,
+    narrow_to_batch,
+    not_yet_stored,
+    rows_of_batch,
+    union_all,
+)
 from starmart.operators.updates import first_route
 from starmart.plans import staging
-from starmart.plans.facts import FactBatch, append_facts, settled_line_ids
+from starmart.plans.facts import append_facts, settled_line_ids
 from starmart.plans.orders import dated_orders
 from starmart.plans.products import product_categories
 from starmart.scratch import materialize
 from starmart.sources import order_tables as src
 from starmart.sources.source import Source, stamped_after
 from starmart.sources.store import TableStore, Transaction
-from starmart.streaming.batches import bucketed, rewrite_buckets, start_stream
+from starmart.streaming.batches import start_stream
 from starmart.tables import AMOUNT, BIGINT, INT, TEXT, TOTAL, Table, schema
 
 WAITING_LINES = Table(
@@ -32,26 +39,27 @@ WAITING_LINES = Table(
         unit_price_discount=AMOUNT,
         line_total=AMOUNT,
     ),
+    key=("line_id",),
 )
 
 _LINE_AMOUNT = schema(line_id=BIGINT, order_id=BIGINT, line_total=AMOUNT)
 
 MATCHED_LINES = Table("matched_lines", _LINE_AMOUNT)
-ORDER_STATES = bucketed(
-    Table(
-        "order_states",
-        schema(
-            order_id=BIGINT,
-            customer_id=BIGINT,
-            sub_total=AMOUNT,
-            line_count=BIGINT,
-            lines_total=TOTAL,
-            status=TEXT,
-        ),
-    )
+ORDER_STATES = Table(
+    "order_states",
+    schema(
+        order_id=BIGINT,
+        customer_id=BIGINT,
+        sub_total=AMOUNT,
+        line_count=BIGINT,
+        lines_total=TOTAL,
+        status=TEXT,
+    ),
+    key=("order_id",),
 )
 
 COUNTED_LINES = Table("counted_lines", _LINE_AMOUNT).with_columns(product_id=BIGINT)
+UNCOUNTED_LINES = Table("uncounted_lines", COUNTED_LINES.schema, key=("line_id",))
 COUNTED_ENTRIES = Table("counted_entries", schema(order_id=BIGINT, category=TEXT))
 CATEGORY_MONTHS = Table(
     "category_months",
@@ -91,24 +99,14 @@ def load_facts(
 
     Every micro-batch sees the source's headers and the stored dimensions as they are then, and
     takes orders dated up to ``job_time``, by default its own time. A line that comes before its
-    header or its order date waits in a table and is offered again with every later batch.
+    header or its order date waits in a table, for as long as it takes.
     """
 
     def apply_batch(change: Transaction, batch: DataFrame) -> None:
-        settled = narrow_to_batch(settled_line_ids(change), batch, "line_id")
-        unseen = batch.join(settled, "line_id", "left_anti")
-        waiting = change.read(WAITING_LINES)
-        headers = narrow_to_batch(
-            staging.ORDER_HEADER.extract(source), union_all([batch, waiting]), "order_id"
-        )
         window = LoadWindow(BEGINNING, job_time or datetime.now())
-
-        def keep_waiting(loaded: FactBatch) -> None:
-            skipped = loaded.without_header.union(loaded.outside_window).dropna(subset="order_id")
-            as_lines = {"quantity": "order_qty", "discount": "unit_price_discount"}
-            change.overwrite(WAITING_LINES, skipped.withColumnsRenamed(as_lines))
-
-        append_facts(change, headers, union_all([unseen, waiting]), window, keep_waiting)
+        due = staging.ORDER_HEADER.extract(source).where(window.contains("order_date"))
+        ready = _release(change, WAITING_LINES, batch, settled_line_ids(change), {"order_id": due})
+        append_facts(change, narrow_to_batch(due, ready, "order_id"), ready, window)
 
     changed = lines.where(stamped_after(BEGINNING))
     return start_stream(changed, store, "load_facts", apply_batch, every)
@@ -127,12 +125,10 @@ def match_orders(
                 new_lines.selectExpr("order_id", "1 AS line_count", "line_total AS lines_total"),
             ]
         )
-
-        def merge(stored: DataFrame) -> DataFrame:
-            known = stored.withColumn("has_header", F.col("status") != "no_header")
-            return _order_states(union_all([known, news]))
-
-        rewrite_buckets(change, ORDER_STATES, "order_id", news, merge)
+        touched = materialize(news.select("order_id").distinct())
+        stored = rows_of_batch(change.read(ORDER_STATES), touched, "order_id")
+        known = stored.withColumn("has_header", F.col("status") != "no_header")
+        change.upsert(ORDER_STATES, _order_states(union_all([known, news])))
 
     arrivals = [
         headers.selectExpr("order_id", "customer_id", "sub_total", "true AS has_header"),
@@ -147,14 +143,17 @@ def sum_monthly_sales(
     """Keep sales per month and category current by adding what each batch brings.
 
     An order's total is added only with the first of its lines in a category, which is why the
-    pairs of order and category that were already counted are kept beside the lines. A line counts
-    only if the source has its header and product when it arrives.
+    pairs of order and category that were already counted are kept beside the lines. A line that
+    comes before its dated header or its product waits in a table, and counts once both exist.
     """
     key = ["year", "month", "category"]
 
     def apply_batch(change: Transaction, batch: DataFrame) -> None:
-        new_lines = _append_unseen(change, COUNTED_LINES, batch)
-        headers = narrow_to_batch(source.read(src.ORDER_HEADER), new_lines, "order_id")
+        dated = source.read(src.ORDER_HEADER).dropna(subset="order_date")
+        needs = {"order_id": dated, "product_id": source.read(src.PRODUCT)}
+        ready = _release(change, UNCOUNTED_LINES, batch, change.read(COUNTED_LINES), needs)
+        new_lines = change.append(COUNTED_LINES, ready)
+        headers = narrow_to_batch(dated, new_lines, "order_id")
         counted = narrow_to_batch(change.read(COUNTED_ENTRIES), new_lines, "order_id")
         categories = product_categories(source)
         entry = F.struct(*COUNTED_ENTRIES.columns)
@@ -178,6 +177,33 @@ def sum_monthly_sales(
     return start_stream(lines.select(COUNTED_LINES.columns), store, "monthly", apply_batch, every)
 
 
+def _release(
+    change: Transaction,
+    waiting_room: Table,
+    batch: DataFrame,
+    settled: DataFrame,
+    needs: Mapping[str, DataFrame],
+) -> DataFrame:
+    """The lines, new or waiting, for which everything they need exists by now.
+
+    ``needs`` maps id columns to the rows that must have those ids. Lines among ``settled`` are
+    ignored, as are lines that lack an id and so could never be ready. The waiting room is written
+    only for the lines that enter or leave it.
+    """
+    waiting = change.read(waiting_room)
+    seen = union_all(rows.select("line_id") for rows in (settled, waiting))
+    offered = batch.select(waiting_room.columns).dropna(subset=list(needs))
+    arrivals = materialize(not_yet_stored(offered, seen, "line_id"))
+    ready = candidates = union_all([arrivals, waiting.withColumn("waited", F.lit(True))])
+    for key, rows in needs.items():
+        ids = narrow_to_batch(rows, candidates, key).select(key).distinct()
+        ready = lookup(ready, ids, key, "left_semi", spread_by="line_id", sample_from=candidates)
+    ready = materialize(ready)
+    entering = arrivals.join(ready, "line_id", "left_anti")
+    change.upsert(waiting_room, entering, removed=ready.where("waited"))
+    return ready.drop("waited")
+
+
 def _append_unseen(change: Transaction, table: Table, lines: DataFrame) -> DataFrame:
     return change.append(table, not_yet_stored(lines, change.read(table), "line_id"))
 

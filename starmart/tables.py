@@ -40,16 +40,17 @@ def schema(**columns: DataType) -> StructType:
 class Table:
     """A table's name, columns and layout.
 
-    ``defaults`` fill missing and null values on every write. ``max_lengths`` and ``required``
-    are the widths and mandatory columns that strict loads enforce.
+    Rows of a table with a ``key`` are changed by upserts; such a table is not partitioned.
+    ``defaults`` fill missing and null values on every write. ``max_lengths`` are the widths that
+    strict loads enforce.
     """
 
     name: str
     schema: StructType
     partition_by: tuple[str, ...] = ()
+    key: tuple[str, ...] = ()
     defaults: Mapping[str, Any] = field(default_factory=dict)
     max_lengths: Mapping[str, int] = field(default_factory=dict)
-    required: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:

@@ -151,6 +151,15 @@ def fill(shop: Shop, seed: int) -> Shop:
             modified_date=time(placed.get(order_id)),
         )
 
+    for table in (src.ORDER_HEADER, src.ORDER_LINE):
+        rows, key = list(shop.rows[table.name]), table.id_column
+        for edit_id in ids(len(rows) // 4):
+            row = pick(rows) | ({key: pick([-7, -8, -9])} if rng.random() < 0.05 else {})
+            column, deletes = pick([c for c in row if c != key]), rng.random() < 0.2
+            edited = {key: row[key]} if deletes else row | {column: pick(rows)[column]}
+            rank = {"edit_id": edit_id, "modified_date": pick([row["modified_date"], time()])}
+            add_copies(src.ORDER_EDIT_FEEDS[table.name], **edited | rank, is_deleted=deletes)
+
     old_days = [None, datetime(1994, 12, 31), datetime(1995, 1, 1, 0, 1), datetime(2003, 1, 1)]
     old_days += [datetime(1995, 1, 1), datetime(1999, 5, 5), datetime(2002, 12, 31)] * 4
     numbers = [None, 0.0, -1.0, 1.0, 0.25, 1024.5]
@@ -161,11 +170,11 @@ def fill(shop: Shop, seed: int) -> Shop:
     for key in products:
         shop.add(other_schema.PART, p_partkey=key, p_type=pick(TEXTS[:4]))
     for key in orders:
-        values = [key, reference(customers), pick(numbers), pick(old_days)]
+        values = [key, reference(customers), pick(numbers), pick(old_days), pick(TEXTS[:5])]
         shop.add(other_schema.ORDERS, **dict(zip(other_schema.ORDERS.columns, values, strict=True)))
     for _ in range(400):
         keys = [reference(orders, False), reference(products)]
-        values = [*keys, *rng.choices(numbers, k=3), pick(old_days)]
+        values = [*keys, *rng.choices(numbers, k=3), pick(old_days), pick([None, 1, 2])]
         columns = other_schema.LINEITEM.columns
         add_copies(other_schema.LINEITEM, **dict(zip(columns, values, strict=True)))
     return shop

@@ -7,6 +7,7 @@ import pytest
 from starmart.operators import skew
 from starmart.session import build_session
 from starmart.sources.store import TableStore
+from tests.compare import rows_of
 from tests.shop import Shop
 
 
@@ -63,3 +64,13 @@ def store(spark, tmp_path):
 def shop(spark, tmp_path):
     """A source with customer 1, product 1 and their lookups, but no orders."""
     return Shop.with_basics(spark, tmp_path / "source")
+
+
+@pytest.fixture
+def ask(spark, shop):
+    """Run a ready-made query on the shop as it stands, and return its sorted rows."""
+
+    def rows_of_query(query, *columns):
+        return rows_of(query(spark, shop.source().folder), *columns)
+
+    return rows_of_query

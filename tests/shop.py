@@ -58,6 +58,13 @@ class Shop:
             if row[table.id_column] == row_id:
                 row.update(values)
 
+    def log_edit(self, table: Table, row_id: int, stamp: datetime | None, **values) -> None:
+        """Add to the table's feed of edits its own row with other values. The table stays."""
+        feed = (src.EDIT_FEEDS | src.ORDER_EDIT_FEEDS)[table.name]
+        row = next(row for row in self.rows[table.name] if row[table.id_column] == row_id)
+        rank = {"edit_id": len(self.rows[feed.name]) + 1, "modified_date": stamp}
+        self.add(feed, **row | rank | {"is_deleted": False} | values)
+
     def remove(self, table: Table, row_id: int) -> None:
         self.rows[table.name] = [r for r in self.rows[table.name] if r[table.id_column] != row_id]
 

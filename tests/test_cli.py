@@ -5,11 +5,13 @@ import pytest
 from starmart import cli
 from starmart.plans import staging
 from starmart.plans.load import run_load
-from starmart.plans.model import FACT_SALES
+from starmart.plans.model import DIM_CUSTOMER, DIM_PRODUCT, FACT_SALES, RUN_LOG
 from starmart.queries.scenario import LAST_RUN, previewed_star
+from starmart.sources import order_tables as src
 from starmart.sources.source import ParquetSource
 from starmart.sources.store import TableStore
-from tests.compare import assert_same
+from tests.compare import assert_same, rows_of
+from tests.shop import IN_1, IN_2
 
 
 @pytest.fixture(autouse=True)
@@ -57,17 +59,41 @@ def test_a_warehouse_from_creation_to_reset(shop, store, capsys):
     run("refresh-summary", *warehouse)
     assert "200.0000" in run("sql", "SELECT total_sales FROM monthly_summary", *warehouse)
     assert "facts_since_2020" in run("audit", "--since-year", "2020", *warehouse)
+    run("compact", *warehouse)
+    assert "stg_order_line" in run("obsolete", *warehouse)
+    assert len(store.read(RUN_LOG).inputFiles()) == 1
     run("reset", "star", *warehouse)
     assert store.read(FACT_SALES).isEmpty()
 
 
+def test_load_rules_and_order_edits_are_within_reach(shop, store, capsys):
+    shop.sale(1, order_date=IN_1.replace(hour=9))
+    [product], [line] = shop.rows[src.PRODUCT.name], shop.rows[src.ORDER_LINE.name]
+    edit = {"edit_id": 1, "modified_date": IN_2}
+    shop.add(src.PRODUCT_EDITS, **product | edit, color="")
+    shop.add(src.ORDER_LINE_EDITS, **line | edit, is_deleted=True)
+    places = ["--source", shop.source().folder, "--warehouse", store.root.path]
+
+    def run(*arguments):
+        cli.main([*arguments, *places])
+        return capsys.readouterr().out
+
+    for job_time in ("2021-01-01", "2022-01-01"):
+        run("load", "--job-time", job_time, "--edits", "--any-time", "--strict-nulls", "--strict")
+    assert rows_of(store.read(DIM_PRODUCT), "color") == [(None,), ("",)]
+    assert "|equal" in run("reconcile", "--edits")
+    assert "line_deleted" in run("stale-facts")
+    assert "deleted" in run("apply-edits")
+    assert store.read(FACT_SALES).isEmpty()
+
+
 def test_all_streams_can_feed_one_warehouse(shop, store):
     shop.sale(1)
     places = ["--source", shop.source().folder, "--warehouse", store.root.path]
     cli.main(["load-dimensions", *places])
     for name in cli.STREAMS:
         cli.main(["stream", name, *places])
-    for table in (FACT_SALES, staging.ORDER_LINE.table, *cli.STREAMED_TABLES):
+    for table in (FACT_SALES, DIM_CUSTOMER, staging.ORDER_LINE.table, *cli.STREAMED_TABLES):
         assert store.read(table).count() == 1
 
 

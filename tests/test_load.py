@@ -1,7 +1,9 @@
 """The rules of the warehouse load, on hand-written rows."""
 
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from starmart.functions.dates import BEGINNING, LoadWindow
@@ -10,9 +12,12 @@ from starmart.operators.constraints import ConstraintError
 from starmart.plans import staging, warehouse
 from starmart.plans.customers import flatten_customers, merge_customers
 from starmart.plans.facts import append_facts
-from starmart.plans.load import run_load, write_load
+from starmart.plans.load import LoadRules, run_load, write_load
+from starmart.plans.misfits import MisfitError
 from starmart.plans.model import DIM_CUSTOMER, DIM_PRODUCT, FACT_SALES, REJECTS, RUN_LOG
 from starmart.plans.products import flatten_products, merge_products
+from starmart.queries import loads
+from starmart.queries.scenario import FIRST_RUN, LAST_RUN
 from starmart.sources import order_tables as src
 from tests.compare import rows_of
 from tests.shop import IN_1, IN_2, IN_3, IN_4, RUN_1, RUN_2, RUN_3, RUN_4
@@ -53,6 +58,30 @@ def test_customers_are_overwritten_only_when_their_own_row_changes(shop, store):
     ]
 
 
+def test_a_merge_writes_only_the_members_that_changed(shop, store):
+    def rows_written_by(run):
+        before = set(Path(store.root.path).rglob("*.parquet"))
+        load_customers(shop, store, run)
+        load_products(shop, store, run)
+        new = set(Path(store.root.path).rglob("*.parquet")) - before
+        return [pq.read_metadata(file).num_rows for file in new]
+
+    for member in range(2, 51):
+        shop.customer(member)
+        shop.product(member)
+    assert sum(rows_written_by(run=1)) == 100
+    first_files = set(store.read(DIM_CUSTOMER).inputFiles())
+    assert rows_written_by(run=2) == []
+
+    shop.edit(src.CUSTOMER, 7, phone="555-0199", modified_date=IN_3)
+    shop.customer(-1, modified_date=IN_3)
+    shop.edit(src.PRODUCT, 7, list_price=11, modified_date=IN_3)
+    assert sum(rows_written_by(run=3)) == 4
+    assert first_files < set(store.read(DIM_CUSTOMER).inputFiles())
+    for table in (DIM_CUSTOMER, DIM_PRODUCT):
+        assert rows_of(store.read(table), table.id_column) == [(n,) for n in range(1, 52)]
+
+
 def test_each_tracked_column_alone_starts_a_version_and_no_other_does(shop, store):
     tracked = [
         {"name": "saw"},
@@ -191,19 +220,23 @@ def test_an_initial_load_starts_over_but_keeps_the_rejects(shop, store):
         (src.CUSTOMER, {"first_name": "x" * 47}, "dim_customer.name is longer than 50"),
         (src.PRODUCT, {"size": "x" * 6}, "stg_product.size is longer than 5"),
         (src.PRODUCT, {"sell_start_date": None}, "dim_product.sell_start_date is required"),
+        (src.ORDER_LINE, {"order_qty": 2**31}, "fact_sales.quantity exceeds 32 bits"),
     ],
 )
 def test_a_strict_load_fails_on_values_that_do_not_fit(shop, store, table, values, message):
+    shop.sale(1)
     shop.edit(table, 1, **values)
-    with pytest.raises(Exception, match=message):
-        run_load(shop.source(), store, job_time=RUN_1, strict=True)
+    with pytest.raises(MisfitError, match=message):
+        run_load(shop.source(), store, LoadRules(strict=True), job_time=RUN_1)
     assert store.snapshot().version == 0
 
 
 def test_a_strict_load_accepts_text_at_its_limit_and_stages_no_passwords(spark, shop, store):
     # The password is made up for the test.
     shop.edit(src.CUSTOMER, 1, first_name="x" * 46, password_hash="not-a-real-hash")
-    run_load(shop.source(), store, job_time=RUN_1, strict=True)
+    shop.order(1)
+    shop.line(1, 1, order_qty=f"{2**31 - 1}.5")
+    run_load(shop.source(), store, LoadRules(strict=True), job_time=RUN_1)
     files = store.read(staging.CUSTOMER.table).inputFiles()
     assert not [name for name in spark.read.parquet(*files).columns if "password" in name]
     assert rows_of(store.read(staging.ADDRESS.table), "region", "country") == [("Norland",) * 2]
@@ -213,3 +246,34 @@ def test_the_calendar_can_be_widened_but_never_narrowed(store):
     warehouse.create(store, (date(2020, 1, 1), date(2020, 1, 10)))
     warehouse.create(store, (date(2020, 1, 5), date(2020, 1, 31)))
     assert rows_of(store.read(DIM_DATE), "date_key") == [(20200101 + n,) for n in range(31)]
+
+
+def test_a_refused_load_reports_all_its_misfits_and_a_relaxed_one_follows(shop, ask):
+    shop.sale(1, order_date=IN_1 + timedelta(hours=9))
+    shop.edit(src.ADDRESS, 10, country_region="x" * 51)
+    shop.log_edit(src.CUSTOMER, 1, IN_4, last_name="x" * 51)
+    shop.log_edit(src.PRODUCT, 1, IN_4, color="", sell_start_date=None)
+    shop.order(2, IN_4)
+    shop.line(2, 2, IN_4, order_qty=2**31)
+    shop.line(3, 2, IN_4, order_qty=2**31, product_id=404)
+    assert ask(loads.guarded_load) == [
+        (1, True, None, None, None, 1, 0, 1, 1, FIRST_RUN),
+        (2, False, 3, 1, 1, 1, 0, 1, 1, FIRST_RUN),
+        (3, True, None, None, None, 2, 1, 1, 2, LAST_RUN),
+    ]
+
+
+def test_compaction_changes_files_but_no_rows(shop, ask):
+    shop.sale(1)
+    shop.sale(2, IN_4, batch_year=IN_1.year)
+    shop.log_edit(src.CUSTOMER, 1, IN_4, phone=None)
+    shop.log_edit(src.PRODUCT, 1, IN_4, list_price=11)
+    report = ask(loads.compact_warehouse)
+    assert [row[:6] for row in report] == [
+        ("dim_customer", 1, 1, 1, None, LAST_RUN),
+        ("dim_product", 2, 2, 1, 21, LAST_RUN),
+        ("fact_sales", 2, 2, 2, 20, LAST_RUN),
+        ("rejects", 0, 0, 0, None, LAST_RUN),
+    ]
+    for *_, before, after, obsolete in report:
+        assert 1 == after < before == obsolete

@@ -15,7 +15,7 @@ from starmart.operators.constraints import (
     count_violations,
     dangling_references,
 )
-from starmart.operators.dimensions import Dimension, merge_versions
+from starmart.operators.dimensions import Dimension, changed_versions
 from starmart.operators.reconcile import reconcile
 from starmart.scratch import materialize
 from starmart.tables import INT, TEXT, TIME, Table, schema
@@ -198,8 +198,8 @@ def test_strict_nulls_make_a_version_of_a_blank_that_became_null(spark):
     versions = frame(spark, [(1, 5, "", start, None)], f"{columns}, effective_end timestamp_ntz")
     changes = frame(spark, [(5, None)], "id int, color string")
     dimension = Dimension("id", "k", tracked=["color"])
-    assert rows_of(merge_versions(versions, changes, dimension, later)) == rows_of(versions)
-    assert rows_of(merge_versions(versions, changes, dimension, later, strict_nulls=True)) == [
+    assert changed_versions(versions, changes, dimension, later).isEmpty()
+    assert rows_of(changed_versions(versions, changes, dimension, later, strict_nulls=True)) == [
         (1, 5, "", start, later),
         (2, 5, None, later, None),
     ]

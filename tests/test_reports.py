@@ -120,7 +120,7 @@ def test_integrity_counts_the_rows_of_a_damaged_star(shop):
     shop.sale(1)
     shop.sale(2)
     sound = Star.preview(shop.source(), LoadWindow(BEGINNING, RUN_1))
-    stray = sound.facts.limit(1).withColumn("customer_key", F.lit(404))
+    stray = sound.facts.limit(1).withColumn("customer_key", F.explode(F.lit([404, None])))
     damaged = Star(
         sound.facts.union(stray),
         sound.customers,
@@ -130,8 +130,9 @@ def test_integrity_counts_the_rows_of_a_damaged_star(shop):
     assert rows_of(verification.integrity(damaged).where("violations > 0")) == [
         ("dim_product", "unbroken_versions", 2, 1),
         ("dim_product", "unique_key", 2, 1),
-        ("fact_sales", "known_customer_key", 3, 1),
-        ("fact_sales", "unique_key", 3, 1),
+        ("fact_sales", "known_customer_key", 4, 1),
+        ("fact_sales", "required_customer_key", 4, 1),
+        ("fact_sales", "unique_key", 4, 2),
     ]
 
 

@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 
 from starmart.scratch import CHECKPOINT_DIR, scratch_folder, scratch_scope
 from starmart.session import side_by_side
+from starmart.sources import store as store_module
 from starmart.sources.store import ConcurrentWriteError, TableStore
+from starmart.sources.upkeep import compact_table, obsolete_files
 from starmart.tables import BIGINT, INT, Table, schema
 from tests.compare import rows_of
 
 PLAIN = Table("plain", schema(id=BIGINT))
 YEARLY = Table("yearly", schema(year=INT, id=BIGINT), partition_by=("year",))
+KEYED = Table("keyed", schema(id=BIGINT, value=INT), key=("id",))
 
 
 def test_unwritten_and_emptied_tables_keep_their_schema(spark, store):
@@ -87,22 +90,50 @@ def test_compaction_keeps_the_rows_in_fewer_files(spark, store):
         for _ in range(2):
             change.append(YEARLY, spark.range(40).selectExpr("id % 2 AS year", "id"))
     scattered = rows_of(store.read(YEARLY))
-    store.compact(YEARLY)
-    assert rows_of(store.read(YEARLY)) == scattered
-    assert len(store.read(YEARLY).inputFiles()) == 2
+    for _ in range(2):
+        store.transact(lambda change: compact_table(change, YEARLY))
+        assert rows_of(store.read(YEARLY)) == scattered
+        assert len(store.read(YEARLY).inputFiles()) == 2
+    assert store.snapshot().folders(YEARLY) == store.snapshot(2).folders(YEARLY)
 
 
-def test_obsolete_folders_spare_kept_versions_and_running_work(spark, store):
+def test_compaction_leaves_large_files_alone(spark, store):
+    with store.transaction() as change:
+        large = change.append(PLAIN, spark.range(50_000, numPartitions=1)).inputFiles()
+        change.append(PLAIN, spark.range(8, numPartitions=4))
+        compact_table(change, PLAIN, file_bytes=100_000)
+    assert len(set(store.read(PLAIN).inputFiles()) - set(large)) == 1
+    assert store.read(PLAIN).count() == 50_008
+
+
+def test_upserts_replace_remove_and_revive_keys_across_merges(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MOST_UPSERTS", 2)
+    first = dict.fromkeys([1, 2, 3, None], 0)
+    steps = [(first, []), ({1: 1}, [2]), ({None: 2, 4: 2}, [3]), ({2: 3}, [4])]
+    for values, removed in steps:
+        rows = spark.createDataFrame(list(values.items()), KEYED.schema)
+        with store.transaction() as change:
+            change.upsert(KEYED, rows, spark.range(5).where(F.col("id").isin(removed)))
+    assert rows_of(store.read(KEYED)) == [(None, 2), (1, 1), (2, 3)]
+    assert len(store.snapshot().folders(KEYED)) == 3
+    store.transact(lambda change: compact_table(change, KEYED))
+    assert rows_of(store.read(KEYED)) == [(None, 2), (1, 1), (2, 3)]
+    assert len(store.read(KEYED).inputFiles()) == 1
+
+
+def test_obsolete_files_spare_kept_versions_and_running_work(spark, store):
+    one_row = spark.range(1, numPartitions=1)
     for _ in range(3):
         with store.transaction() as change:
-            change.overwrite(PLAIN, spark.range(1))
-    store.transaction().append(PLAIN, spark.range(1))
+            change.overwrite(PLAIN, one_row)
+            change.append(YEARLY, one_row.withColumn("year", F.lit(None)))
+    store.transaction().append(PLAIN, one_row)
 
-    def versions(folders):
-        return [Path(folder).name.partition("-")[0] for folder in folders]
+    def versions(files):
+        return [Path(path).parts[-3].partition("-")[0] for (path,) in rows_of(files, "path")]
 
-    assert versions(store.obsolete_folders()) == ["write=v1", "write=v2"]
-    assert versions(store.obsolete_folders(keep_versions=2)) == ["write=v1"]
+    assert versions(obsolete_files(store)) == ["write=v1", "write=v2"]
+    assert versions(obsolete_files(store, keep_versions=2)) == ["write=v1"]
 
 
 def test_a_scope_removes_only_the_scratch_folders_made_in_it(spark):

@@ -1,23 +1,28 @@
 """Streams give the same result whatever the arrival order, batch boundaries and restarts."""
 
 import random
+from collections import Counter
+from itertools import count
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from starmart.functions.dates import BEGINNING
 from starmart.plans import staging
-from starmart.plans.model import FACT_SALES, REJECTS
+from starmart.plans.load import load_dimensions
+from starmart.plans.model import DIM_CUSTOMER, FACT_SALES, REJECTS
 from starmart.plans.star import Star
 from starmart.queries import loads, streams
 from starmart.queries.scenario import FIRST_RUN, LAST_RUN, store_with_dimensions
 from starmart.sources import order_tables as src
 from starmart.sources.source import ParquetSource
 from starmart.sources.store import Transaction
-from starmart.streaming import dimensions, orders
+from starmart.streaming import corrections, dimensions, orders
 from tests import awkward
 from tests.compare import assert_same, rows_of, run_sql
-from tests.shop import IN_2, RUN_1, RUN_2, Shop, write_rows
+from tests.shop import IN_1, IN_2, RUN_1, RUN_2, Shop, write_rows
 
 
 @pytest.fixture(scope="module")
@@ -61,6 +66,31 @@ def deliver(spark, source, tmp_path, monkeypatch):
     return run
 
 
+@pytest.fixture
+def send(spark, tmp_path):
+    """Add a file of rows to a table in an inbox, and return the stream of that table."""
+    numbers = count()
+
+    def add_file(table, *rows):
+        write_rows(tmp_path / f"inbox/{table.name}.parquet/{next(numbers)}", table, list(rows))
+        return ParquetSource(spark, str(tmp_path / "inbox")).stream(table)
+
+    return add_file
+
+
+def line(line_id, order_id, **values):
+    usual = {"product_id": 1, "line_total": 10, "modified_date": IN_1}
+    return {"line_id": line_id, "order_id": order_id} | usual | values
+
+
+def rows_on_disk(store):
+    """The rows ever written, by table."""
+    root, written = Path(store.root.path), Counter()
+    for file in root.glob("*/write=*/**/*.parquet"):
+        written[file.relative_to(root).parts[0]] += pq.read_metadata(file).num_rows
+    return written
+
+
 def test_lines_are_staged_once(source, store, deliver):
     list(deliver(lambda lines: orders.stage_lines(lines, store, FIRST_RUN), src.ORDER_LINE))
     expected = run_sql(source.folder, streams.STREAM_STAGE_ORDER_LINES_SQL)
@@ -79,7 +109,7 @@ def test_headers_and_lines_match_whichever_comes_first(source, store, deliver):
     tables = (src.ORDER_HEADER, src.ORDER_LINE)
     list(deliver(lambda headers, lines: orders.match_orders(headers, lines, store), *tables))
     expected = run_sql(source.folder, streams.STREAM_MATCH_ORDERS_SQL)
-    assert_same(store.read(orders.ORDER_STATES).drop("bucket"), expected)
+    assert_same(store.read(orders.ORDER_STATES), expected)
 
 
 def test_an_order_split_over_batches_is_counted_once(source, store, deliver):
@@ -94,18 +124,27 @@ def test_late_customer_edits_lose_and_keys_never_change(source, store, deliver):
 
     keys = set()
     for _ in deliver(start, src.CUSTOMER_EDITS):
-        customers = store.read(dimensions.LIVE_CUSTOMERS)
+        customers = store.read(DIM_CUSTOMER)
         earlier, keys = keys, set(rows_of(customers, "customer_key", "customer_id"))
         assert earlier <= keys
         assert sorted(key for key, _ in keys) == list(range(1, len(keys) + 1))
-    values = customers.drop("customer_key", "edit_id", "bucket")
+    values = customers.drop("customer_key", "edit_id")
     assert_same(values, run_sql(source.folder, streams.NEWEST_CUSTOMER_VALUES))
 
 
 def test_late_price_edits_repair_the_history(source, store, deliver):
     list(deliver(lambda edits: dimensions.version_prices(edits, source, store), src.PRODUCT_EDITS))
     expected = run_sql(source.folder, streams.STREAM_PRICE_HISTORY_SQL)
-    assert_same(store.read(dimensions.PRICE_HISTORY).drop("bucket"), expected)
+    assert_same(store.read(dimensions.PRICE_HISTORY), expected)
+
+
+def test_order_edits_take_back_what_was_counted(source, store, deliver):
+    def start(header_edits, line_edits):
+        return corrections.correct_customer_sales(header_edits, line_edits, source, store)
+
+    list(deliver(start, src.ORDER_HEADER_EDITS, src.ORDER_LINE_EDITS))
+    expected = run_sql(source.folder, streams.STREAM_ORDER_CORRECTIONS_SQL)
+    assert_same(store.read(corrections.CUSTOMER_YEARS), expected)
 
 
 def test_the_customer_stream_query_ends_at_the_newest_values(spark, data_dir):
@@ -137,3 +176,70 @@ def test_a_line_that_comes_too_early_waits_for_its_header_and_its_order_date(spa
     assert facts_after(2, order_id=2, job_time=RUN_1) == [(1, 2, 0.25)]
     assert facts_after(3, order_id=None, job_time=RUN_2) == [(1, 2, 0.25), (2, 2, 0.25)]
     assert store.read(orders.WAITING_LINES).isEmpty()
+
+
+def test_a_streamed_customer_can_order_and_outlasts_a_batch_merge(shop, send):
+    shop.order(1, customer_id=2)
+    source = shop.source()
+    store = store_with_dimensions(source)
+    edit = {"phone": "new", "modified_date": IN_2}
+    edits = [{"edit_id": n, "customer_id": n} | edit for n in (1, 2)]
+    dimensions.upsert_customers(send(src.CUSTOMER_EDITS, *edits), source, store).awaitTermination()
+    load_dimensions(source, store)
+    orders.load_facts(send(src.ORDER_LINE, line(1, 1)), source, store, RUN_1).awaitTermination()
+    assert rows_of(store.read(DIM_CUSTOMER), "customer_key", "phone") == [(1, "new"), (2, "new")]
+    assert rows_of(store.read(FACT_SALES), "line_id", "customer_key") == [(1, 2)]
+
+
+def test_a_line_sent_before_its_header_or_product_counts_once(shop, store, send):
+    def counted_after(*lines):
+        stream = send(src.ORDER_LINE, *lines)
+        orders.sum_monthly_sales(stream, shop.source(), store).awaitTermination()
+        return rows_of(store.read(orders.CATEGORY_MONTHS), "line_count", "order_count")
+
+    shop.order(1)
+    assert counted_after(line(1, 1), line(2, 2), line(3, 1, product_id=2)) == [(1, 1)]
+    shop.order(2)
+    shop.product(2)
+    assert counted_after(line(2, 2)) == [(3, 2)]
+    assert store.read(orders.UNCOUNTED_LINES).isEmpty()
+
+
+def test_a_stream_survives_a_commit_by_another_job(shop, store, send, monkeypatch):
+    source, commit = shop.source(), Transaction.commit
+
+    def commit_after_another_job(change):
+        monkeypatch.setattr(Transaction, "commit", commit)
+        load_dimensions(source, store)
+        commit(change)
+
+    monkeypatch.setattr(Transaction, "commit", commit_after_another_job)
+    orders.stage_lines(send(src.ORDER_LINE, line(1, 1)), store, BEGINNING).awaitTermination()
+    assert store.read(staging.ORDER_LINE.table).count() == store.read(DIM_CUSTOMER).count() == 1
+
+
+def test_the_rows_written_follow_the_batch_however_scattered_its_ids(shop, send):
+    ids = random.Random(0).sample(range(2, 2**40), 300)
+    for member in ids:
+        shop.customer(member)
+        shop.product(member)
+    source = shop.source()
+    store = store_with_dimensions(source)
+
+    def run_all(members, edit_id):
+        edit = {"edit_id": edit_id, "phone": str(edit_id), "list_price": edit_id}
+        edits = [{"customer_id": n, "product_id": n, "modified_date": IN_2} | edit for n in members]
+        lines = send(src.ORDER_LINE, *(line(n + edit_id, n) for n in members))
+        for start in (
+            lambda: dimensions.upsert_customers(send(src.CUSTOMER_EDITS, *edits), source, store),
+            lambda: dimensions.version_prices(send(src.PRODUCT_EDITS, *edits), source, store),
+            lambda: orders.match_orders(send(src.ORDER_HEADER), lines, store),
+            lambda: orders.load_facts(lines, source, store, RUN_1),
+        ):
+            start().awaitTermination()
+        return rows_on_disk(store)
+
+    before = run_all(ids, edit_id=1)
+    written = run_all(ids[:20], edit_id=2) - before
+    assert {"dim_customer", "price_history", "order_states", "waiting_lines"} < written.keys()
+    assert set(written.values()) == {20}
