@@ -20,6 +20,7 @@ SEQUENCE_TOKENS = 2048
 PER_SOURCE = 2
 # One task packs this many pieces at a time. More would save hardly any padding.
 GROUP_PIECES = 4096
+TOKEN_BYTES = 4
 
 PLACEMENT = (
     "bin_id long, bin_offset long, doc_id long, piece long, token_start long, n_tokens long, "
@@ -91,6 +92,30 @@ def pack_lengths(
     return grouped.groupBy("group").applyInArrow(pack_group, PLACEMENT)
 
 
+def assemble_sequences(pieces: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Fill the bins with the ``ids`` of ``token_store.read_tokens``. Needs unique ``doc_id``s.
+
+    Returns one row per bin: its ``ids``, unpadded and in the same encoding, and the ``doc_ids`` and
+    ``offsets`` of its pieces, from which a trainer builds the attention mask.
+    """
+    cuts = F.collect_list(F.struct("bin_id", "bin_offset", "token_start", "n_tokens"))
+    start, length = (TOKEN_BYTES * F.col(name) for name in ("token_start", "n_tokens"))
+    piece = F.struct("bin_offset", "doc_id", F.substring("ids", start + 1, length).alias("ids"))
+    return (
+        tokens.select("doc_id", "ids")
+        .join(pieces.groupBy("doc_id").agg(cuts.alias("cuts")), "doc_id")
+        .select("doc_id", "ids", F.inline("cuts"))
+        .groupBy("bin_id")
+        .agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
+        .select(
+            "bin_id",
+            F.aggregate("pieces.ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"),
+            F.col("pieces.doc_id").alias("doc_ids"),
+            F.col("pieces.bin_offset").alias("offsets"),
+        )
+    )
+
+
 def _cut(lengths: DataFrame, capacity: int) -> DataFrame:
     total, start = F.col("n_tokens").cast("long"), F.col("token_start")
     starts = F.sequence(F.lit(0), total - 1, F.lit(capacity))

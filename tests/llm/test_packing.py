@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,10 +12,12 @@ from tokenizers import Tokenizer
 
 from starmart.llm import queries
 from starmart.llm.best_fit import best_fit
-from starmart.llm.packing import pack_documents, pack_lengths
+from starmart.llm.packing import assemble_sequences, pack_documents, pack_lengths
+from starmart.llm.token_store import read_tokens, write_tokens
 from starmart.llm.tokens import Vocabulary
+from starmart.scratch import materialize
 from tests.compare import rows_of
-from tests.llm.samples import ODD_ROWS, frame
+from tests.llm.samples import ODD_ROWS, frame, prose
 
 LENGTHS = "doc_id long, source string, cluster long, n_tokens long"
 LABELS = st.sampled_from([None, "a", "b", "c"])
@@ -94,6 +97,22 @@ def test_clusters_may_come_from_a_column(spark):
     assert [len(content) for content in bins_of(pieces, 2048, 2).values()] == [2, 2, 2]
 
 
+def test_the_documents_can_be_decoded_from_the_assembled_sequences(spark, tmp_path):
+    vocabulary, texts = Vocabulary.from_file(), {n: prose(n, 3 * n) for n in range(20)}
+    documents = frame(spark, texts.items())
+    write_tokens(documents, str(tmp_path), vocabulary, end_id=50256)
+    pieces = materialize(pack_documents(documents, vocabulary, capacity=64))
+    parts = {}
+    for row in assemble_sequences(pieces, read_tokens(spark, str(tmp_path))).collect():
+        split = np.split(np.frombuffer(row.ids, "<u4"), row.offsets[1:])
+        parts |= {(row.bin_id, doc_id): ids for doc_id, ids in zip(row.doc_ids, split, strict=True)}
+    found = defaultdict(list)
+    for _, bin_id, doc_id in rows_of(pieces, "piece", "bin_id", "doc_id"):
+        found[doc_id] += parts[bin_id, doc_id].tolist()
+    decode = Tokenizer.from_str(vocabulary.definition).decode
+    assert {doc_id: decode(ids) for doc_id, ids in found.items()} == texts
+
+
 def test_the_query_places_every_document_with_little_padding(spark, corpus):
     pieces = queries.packed_sequences(spark, corpus).collect()
     assert len({piece.doc_id for piece in pieces}) == 1000
