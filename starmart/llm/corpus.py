@@ -28,7 +28,9 @@ def utf8(column: str = "text") -> Column:
 
 def document_key() -> Column:
     """A narrow join key that tells documents apart even if their ids repeat or are null."""
-    return F.struct(F.col("doc_id").cast("bigint").alias("id"), F.xxhash64("text").alias("hash"))
+    # The hash is nullable, as it is once stored. Otherwise a join would cast it and shuffle again.
+    text_hash = F.when(F.col("text").isNotNull(), F.xxhash64("text"))
+    return F.struct(F.col("doc_id").cast("bigint").alias("id"), text_hash.alias("hash"))
 
 
 def uniform(*columns: Column | str) -> Column:
