@@ -21,7 +21,7 @@ from starmart.llm.bloom import BloomFilter
 from starmart.llm.corpus import document_key, unused_name, utf8
 from starmart.llm.templates import NAME, PLAIN, UNIT, Tokens
 from starmart.llm.words import Words, segment_batches
-from starmart.llm.workers import bounded_slices, decoded, ship_library
+from starmart.llm.workers import bounded_slices, decoded, prepare_workers
 from starmart.scratch import materialize
 
 WINDOW_TOKENS = 10
@@ -90,7 +90,7 @@ def drop_contaminated(
 def _leaks(documents: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
     if window < LEAST_PLAIN_WORDS:
         raise ValueError(f"A window needs at least {LEAST_PLAIN_WORDS} tokens")
-    ship_library(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     known = _benchmark_windows(benchmark, window)
     slots = F.filter(
         F.arrays_zip("kinds", "item_values", "values"), lambda token: token["kinds"] != PLAIN

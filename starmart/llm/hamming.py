@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.workers import ship_library
+from starmart.llm.workers import prepare_workers
 from starmart.operators.joins import lookup, union_all
 from starmart.scratch import materialize
 
@@ -37,7 +37,7 @@ def link_fingerprints(
     times. Each bucket passes on a spanning forest of its pairs, so a dense cluster costs edges in
     proportion to its size and not to the square of it.
     """
-    ship_library(fingerprints.sparkSession)
+    prepare_workers(fingerprints.sparkSession)
 
     def collide(key: tuple, parcels: pa.Table) -> pa.Table:
         free_bits, bucket = (part.as_py() for part in key)

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from starmart.llm.best_fit import best_fit
 from starmart.llm.corpus import utf8, with_position
-from starmart.llm.tokens import ENCODE_BYTES, Vocabulary
-from starmart.llm.workers import per_text, ship_library
+from starmart.llm.tokens import Vocabulary
+from starmart.llm.workers import per_text, prepare_workers
 from starmart.scratch import materialize
 
 SEQUENCE_TOKENS = 2048
@@ -45,7 +45,7 @@ def pack_documents(
     def count_tokens(texts: list[bytes]) -> pa.Array:
         return pa.array([len(ids) + 1 for ids in vocabulary.encoder.encode(texts)], pa.int64())
 
-    tokens = per_text(documents.sparkSession, count_tokens, "long", ENCODE_BYTES)
+    tokens = per_text(documents.sparkSession, count_tokens, "long")
     cluster = F.xxhash64(utf8()) if cluster is None else cluster
     lengths = documents.select(
         "doc_id", "source", cluster.alias("cluster"), tokens.alias("n_tokens")
@@ -73,7 +73,7 @@ def pack_lengths(
     """
     if min(capacity, per_source, group_pieces) < 1:
         raise ValueError("The capacity and both limits must be positive")
-    ship_library(lengths.sparkSession)
+    prepare_workers(lengths.sparkSession)
 
     def pack_group(pieces: pa.Table) -> pa.Table:
         pieces = pieces.sort_by([("n_tokens", "descending"), ("position", "ascending")])

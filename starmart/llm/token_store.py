@@ -13,8 +13,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from starmart.llm import files
 from starmart.llm.corpus import utf8
 from starmart.llm.token_file import TokenFile, TokenFileWriter
-from starmart.llm.tokens import ENCODE_BYTES, Vocabulary
-from starmart.llm.workers import bounded_slices, rows_of, ship_library
+from starmart.llm.tokens import Vocabulary
+from starmart.llm.workers import bounded_slices, prepare_workers, rows_of
 from starmart.operators.skew import shuffle_partitions
 from starmart.tables import BIGINT, INT, TEXT, schema
 
@@ -52,13 +52,13 @@ def write_tokens(
     """
     if not 0 <= end_id < 2**32:
         raise ValueError("The end id must be an unsigned 32-bit number")
-    ship_library(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     base = files.folder_uri(documents.sparkSession, folder)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, np.ndarray]]:
         end = np.array([end_id], np.uint32)
         for batch in batches:
-            for rows in bounded_slices(batch["text"], ENCODE_BYTES):
+            for rows in bounded_slices(batch["text"]):
                 found = vocabulary.encoder.encode(batch["text"][rows].to_pylist())
                 ended = (np.concatenate([ids, end]) for ids in found)
                 yield from zip(batch["doc_id"][rows].to_pylist(), ended, strict=True)
@@ -96,7 +96,7 @@ def read_tokens(
     as bytes of little-endian unsigned 32-bit numbers. With ``doc_ids``, only the indexes of the
     files that may hold them, and the ids of those documents, are read.
     """
-    ship_library(spark)
+    prepare_workers(spark)
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in rows_of(batches):

@@ -26,12 +26,10 @@ from starmart.llm.words import SpanHasher
 from starmart.llm.workers import decoded
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
-# The amount of text per call at which encoding is fastest.
-ENCODE_BYTES = 2**21
 TEXTS_PER_CALL = 64
 # The cache starts afresh once its pieces and their ids take more than this.
-CACHE_BYTES = 48 * 2**20
-CACHE_SLOT_BITS = 22
+CACHE_BYTES = 24 * 2**20
+CACHE_SLOT_BITS = 21
 
 # The kinds of byte that decide where a text may be cut. The first three are visible.
 OTHER, ALPHANUMERIC, PUNCTUATION, SPACE, LINE_FEED, MAYBE_BLANK = range(6)

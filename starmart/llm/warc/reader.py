@@ -18,7 +18,7 @@ from starmart.llm import files
 from starmart.llm.warc import zip_directory as zips
 from starmart.llm.warc.records import BLANK_LINE, PAGE_ID_FIELD, REVISIT, Header
 from starmart.llm.warc.zip_directory import DamagedArchive, Member
-from starmart.llm.workers import rows_of, ship_library
+from starmart.llm.workers import prepare_workers, rows_of
 from starmart.operators.joins import lookup, union_all
 from starmart.operators.skew import shuffle_partitions
 from starmart.tables import BIGINT, BINARY, TEXT, schema
@@ -62,7 +62,7 @@ def read_index(packages: DataFrame) -> DataFrame:
     package that is named twice, is listed twice here but read once. Null addresses are skipped.
     """
     spark = packages.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
 
     def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for package in rows_of(batches):
@@ -82,7 +82,7 @@ def read_records(entries: DataFrame) -> DataFrame:
     that has it. Fields that a record does not state are null. A damaged package or record fails the
     job and is named in the error, so that nothing is lost unnoticed.
     """
-    ship_library(entries.sparkSession)
+    prepare_workers(entries.sparkSession)
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (package, _), span in groupby(rows_of(batches), itemgetter("package", "span")):

@@ -19,7 +19,7 @@ from starmart.llm import files
 from starmart.llm.corpus import utf8
 from starmart.llm.warc import records
 from starmart.llm.warc.zip_directory import GZIP
-from starmart.llm.workers import rows_of, ship_library
+from starmart.llm.workers import prepare_workers, rows_of
 from starmart.operators.joins import lookup
 from starmart.scratch import materialize
 
@@ -49,7 +49,7 @@ def write_packages(
     ``folder`` must be reachable by all executors and hold no manifest yet. Returns the manifest:
     the ``uri`` and the number of ``records`` of each package, and no row for an empty table.
     """
-    ship_library(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     base = files.folder_uri(pages.sparkSession, folder)
     time = (captured_at or datetime.now(UTC)).astimezone(UTC)
 

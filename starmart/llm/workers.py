@@ -22,6 +22,8 @@ from starmart.folders import Folder
 from starmart.llm.corpus import utf8
 from starmart.scratch import application_folder
 
+# A batch is held outside the heap, by both the JVM and Python. Spark's default allows 64 MB.
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 3 * 2**20
 SLICE_BYTES = 2**20
 # What a row is counted as beyond its text, so that a slice of empty texts is bounded too.
 ROW_BYTES = 256
@@ -31,20 +33,17 @@ _shipping = threading.Lock()
 _shipped: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable on all executors, present and future. Done once."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Make this library importable on all executors, and keep the batches sent to them small.
+
+    A batch size that the session has set itself is respected.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     with _shipping:
-        if spark.sparkContext in _shipped:
-            return
-        package, content = Path(starmart.__file__).parent, io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
-            for module in package.rglob("*.py"):
-                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        folder = Folder(spark, application_folder(spark, "library"))
-        name = f"starmart-{uuid.uuid4().hex}.zip"
-        folder.write_bytes(name, content.getvalue())
-        spark.sparkContext.addPyFile(f"{folder.uri}/{name}")
-        _shipped.add(spark.sparkContext)
+        if spark.sparkContext not in _shipped:
+            spark.sparkContext.addPyFile(_zipped_library(spark))
+            _shipped.add(spark.sparkContext)
 
 
 def bounded_slices(texts: pa.Array, size: int = SLICE_BYTES) -> list[slice]:
@@ -55,17 +54,14 @@ def bounded_slices(texts: pa.Array, size: int = SLICE_BYTES) -> list[slice]:
 
 
 def per_text(
-    spark: SparkSession,
-    compute: Callable[[list[bytes]], pa.Array],
-    result: DataType | str,
-    slice_bytes: int = SLICE_BYTES,
+    spark: SparkSession, compute: Callable[[list[bytes]], pa.Array], result: DataType | str
 ) -> Column:
     """The column that ``compute`` makes of lists of UTF-8 texts. Only ``text`` leaves the JVM."""
-    ship_library(spark)
+    prepare_workers(spark)
 
     def over_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for rows in bounded_slices(texts, slice_bytes):
+            for rows in bounded_slices(texts):
                 yield compute(texts[rows].to_pylist())
 
     return F.arrow_udf(over_batches, result)(utf8())
@@ -81,3 +77,14 @@ def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for start in range(0, len(batch), ROWS_AT_A_TIME):
             yield from batch.slice(start, ROWS_AT_A_TIME).to_pylist()
+
+
+def _zipped_library(spark: SparkSession) -> str:
+    package, content = Path(starmart.__file__).parent, io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for module in package.rglob("*.py"):
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    folder = Folder(spark, application_folder(spark, "library"))
+    name = f"starmart-{uuid.uuid4().hex}.zip"
+    folder.write_bytes(name, content.getvalue())
+    return f"{folder.uri}/{name}"
