@@ -245,7 +245,7 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("name", choices=list(REPORTS))
     audit = command("audit", "count what the warehouse holds", store, result)
     audit.add_argument("--since-year", type=int, default=date.today().year)
-    reconcile = command("reconcile", "compare the star with the source", source, store, result)
+    reconcile = command("reconcile", "compare star and source", source, store, result, edits)
     reconcile.add_argument("--explain", action="store_true", help="list the lines that differ")
     check = command("check", "find bad rows in the source", source, result)
     check.add_argument("name", choices=list(SOURCE_CHECKS))
