@@ -50,13 +50,13 @@ def flatten_products(
     The description is the model's text with the lowest id in ``language``, without a fallback.
     """
     chosen = lowest_link(links.where(has_label("culture", language)), "model_id", "description_id")
+    texts = lookup(chosen, descriptions, "description_id", spread_by="model_id", sample_from=links)
     # A model that is missing from its own table can still have a description.
     about_models = models.selectExpr("model_id", "name AS product_model").join(
-        chosen, "model_id", "full"
+        texts, "model_id", "full"
     )
     flat = with_categories(products, categories)
     flat = lookup(flat, about_models, "model_id", spread_by="product_id", sample_from=products)
-    flat = lookup(flat, descriptions, "description_id", spread_by="product_id")
     typed = flat.withColumn("weight", F.col("weight").cast(PRODUCT_ATTRIBUTES["weight"]))
     return typed.select("product_id", *PRODUCT_ATTRIBUTES, "modified_date")
 
@@ -89,13 +89,15 @@ def descriptions_by_language(source: Source) -> DataFrame:
     links = source.read(src.MODEL_DESCRIPTION).withColumn("language", label("culture"))
     links = links.dropna(subset="language")
     chosen = link_candidates(links, ["model_id", "language"], "description_id")
+    descriptions = source.read(src.DESCRIPTION)
+    texts = lookup(chosen, descriptions, "description_id", spread_by="model_id", sample_from=links)
     # Both collections hold one entry per language code, however large the catalog is.
     languages = links.agg(F.collect_set("language")).scalar()
-    entry = F.struct("language", F.struct("candidates", "description_id"))
-    by_model = chosen.groupBy("model_id").agg(F.map_from_entries(F.array_agg(entry)).alias("links"))
+    entry = F.struct("language", F.struct("candidates", "description_id", "description"))
+    by_model = texts.groupBy("model_id").agg(F.map_from_entries(F.array_agg(entry)).alias("links"))
 
     products = source.read(src.PRODUCT).select("product_id", "model_id")
-    offered = (
+    return (
         lookup(products, by_model, "model_id", spread_by="product_id")
         .withColumn("languages", languages)
         .withColumn("language", F.explode("languages"))
@@ -103,8 +105,6 @@ def descriptions_by_language(source: Source) -> DataFrame:
         .select("product_id", "language", "link.*")
         .fillna({"candidates": 0})
     )
-    texts = lookup(offered, source.read(src.DESCRIPTION), "description_id", spread_by="product_id")
-    return texts.select(*offered.columns, "description")
 
 
 def numbered_on_sale(source: Source) -> DataFrame:
