@@ -111,20 +111,34 @@ def _given(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def _over_runs(
+    items: Column,
+    ends_run: Callable[[Column, Column], Column],
+    describe: Callable[[Column, Column], Column],
+) -> Column:
+    """Cut an array after each item and index that ``ends_run``; ``describe`` each run and start."""
+
+    def stop_after(item: Column, index: Column) -> Column:
+        return F.when(ends_run(item, index) | (index + 1 == F.size(items)), index + 1)
+
+    def run(start: Column, stop: Column) -> Column:
+        return describe(F.slice(items, start + 1, stop - start), start)
+
+    def between(stops: Column) -> Column:
+        return F.zip_with(F.slice(F.array_prepend(stops, 0), 1, F.size(stops)), stops, run)
+
+    return _given(F.array_compact(F.transform(items, stop_after)), between)
+
+
 def _sections(leaves: Column) -> Column:
-    def stop_after(leaf: Column, index: Column) -> Column:
-        ends_section = (leaf["length"] == 0) | (leaf["hash"] < SECTION_END_BELOW)
-        return F.when(ends_section | (index + 1 == F.size(leaves)), index + 1)
+    def ends_section(leaf: Column, _: Column) -> Column:
+        return (leaf["length"] == 0) | (leaf["hash"] < SECTION_END_BELOW)
 
-    def section(start: Column, stop: Column) -> Column:
-        own = F.slice(leaves, start + 1, stop - start)
+    def section(own: Column, start: Column) -> Column:
         digest = _hash("S", F.array_join(own["hash"], ""))
         return F.struct(digest.alias("hash"), (start + 1).alias("first"), own.alias("paragraphs"))
 
-    def between(stops: Column) -> Column:
-        return F.zip_with(F.slice(F.array_prepend(stops, 0), 1, F.size(stops)), stops, section)
-
-    return _given(F.array_compact(F.transform(leaves, stop_after)), between)
+    return _over_runs(leaves, ends_section, section)
 
 
 def _leaves(tree: Column) -> Column:
@@ -146,12 +160,26 @@ def _numbered(section: Column) -> Column:
 
 
 def _lacking(nodes: Column, others: Column) -> Column:
-    """The nodes whose hash none of the others has."""
+    """The nodes, in their order, whose hash none of the others has.
+
+    All hashes are sorted together, which keeps the work near linear for any number of paragraphs.
+    The others get negative places, so they lead every run of equal hashes that they occur in.
+    """
+
+    def lone_places(ordered: Column) -> Column:
+        runs = _over_runs(
+            ordered,
+            lambda entry, index: entry["hash"] != F.get(ordered, index + 1)["hash"],
+            lambda run, _: run["place"],
+        )
+        return F.sort_array(F.flatten(F.filter(runs, lambda places: places[0] >= 0)))
 
     def among(both: Column) -> Column:
-        return _given(
-            F.array_intersect(both[0]["hash"], both[1]["hash"]),
-            lambda shared: F.filter(both[0], lambda node: ~F.array_contains(shared, node["hash"])),
+        ours, theirs = both[0], both[1]
+        entries = F.transform(
+            F.concat(theirs["hash"], ours["hash"]),
+            lambda digest, n: F.struct(digest.alias("hash"), (n - F.size(theirs)).alias("place")),
         )
+        return F.transform(_given(F.sort_array(entries), lone_places), lambda place: ours[place])
 
     return _given(F.array(nodes, others), among)

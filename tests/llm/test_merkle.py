@@ -78,6 +78,12 @@ def test_differing_branches_locate_the_edits(spark):
     assert edits(spark, [], after) == []
 
 
+def test_an_edit_is_found_among_hundreds_of_thousands_of_paragraphs(spark):
+    lines = list(map(str, range(200_000)))
+    texts = ["\n".join(lines), "\n".join([*lines[:150_000], *lines[150_001:]])]
+    assert edits(spark, [(1, texts[0])], [(1, texts[1])]) == [(1, "removed", 150_001, 6)]
+
+
 def test_the_plan_has_no_python_and_no_shuffle(odd, capsys):
     merkle.fingerprint_documents(odd).explain()
     plan = capsys.readouterr().out
