@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import moment
 from starmart.operators.changes import differs
+from starmart.operators.conform import apply_defaults
 from starmart.operators.joins import narrow_to_batch
 from starmart.operators.windows import number_rows
 from starmart.scratch import materialize
@@ -41,15 +42,17 @@ def open_versions(versions: DataFrame) -> DataFrame:
 
 
 def assign_keys(rows: DataFrame, members: DataFrame, dimension: Dimension) -> DataFrame:
-    """Give rows, one per business key, consecutive surrogate keys after the highest of ``members``.
+    """Give the rows that lack a surrogate key consecutive ones after the highest of ``members``.
 
     Keys follow the order of the business key, so they do not depend on how the rows are
-    partitioned. Only the ids are sorted. The rows are read more than once.
+    partitioned. Only the ids of those rows are sorted. The rows are read more than once.
     """
     business_key, surrogate_key = dimension.business_key, dimension.surrogate_key
-    numbered = number_rows(rows.select(business_key), [business_key], "_position")
-    key = (highest(members, surrogate_key) + F.col("_position")).alias(surrogate_key)
-    return rows.drop(surrogate_key).join(numbered.select(business_key, key), business_key)
+    rows = apply_defaults(rows, {surrogate_key: F.lit(None).cast("bigint")})
+    new_ids = rows.where(F.col(surrogate_key).isNull()).select(business_key)
+    numbered = rows.join(number_rows(new_ids, [business_key], "_position"), business_key, "left")
+    key = F.coalesce(surrogate_key, highest(members, surrogate_key) + F.col("_position"))
+    return numbered.withColumn(surrogate_key, key).drop("_position")
 
 
 def key_new_members(members: DataFrame, offered: DataFrame, dimension: Dimension) -> DataFrame:
@@ -68,16 +71,14 @@ def changed_members(
     """
     business_key, surrogate_key = dimension.business_key, dimension.surrogate_key
     attributes = [column for column in members.columns if column != surrogate_key]
-    changes = materialize(changes.select(attributes))
-    near = narrow_to_batch(members, changes, business_key)
+    held = _near(members, changes, dimension).select(business_key, F.struct("*").alias("stored"))
     alters = differs(changes.schema, attributes, "stored", strict=True)
-    altered = (
-        changes.join(near.select(business_key, F.struct("*").alias("stored")), business_key)
-        .where(alters if wins is None else alters & wins)
+    effective = (
+        changes.join(held, business_key, "left")
+        .where(F.col("stored").isNull() | (alters if wins is None else alters & wins))
         .withColumn(surrogate_key, F.col("stored")[surrogate_key])
     )
-    added = assign_keys(changes.join(near, business_key, "left_anti"), members, dimension)
-    return added.select(members.columns).unionByName(altered.select(members.columns))
+    return assign_keys(materialize(effective.select(members.columns)), members, dimension)
 
 
 def classify_changes(
@@ -120,16 +121,15 @@ def changed_versions(
     """
     business_key = dimension.business_key
     action = F.col("strict_action" if strict_nulls else "action")
-    changes = materialize(changes)
-    near = narrow_to_batch(versions, changes, business_key)
+    near = _near(versions, changes, dimension)
     classified = classify_changes(changes, open_versions(near), dimension)
-    opening = classified.where(action.isin(INSERT, NEW_VERSION))
-    opened = assign_keys(opening, versions, dimension).withColumns(
+    effective = materialize(classified.where(action != UNCHANGED))
+    opened = assign_keys(effective.where(action != OVERWRITE), versions, dimension).withColumns(
         {"effective_start": moment(time), "effective_end": F.lit(None).cast("timestamp_ntz")}
     )
 
     new_values = F.struct(business_key, *dimension.overwritten).alias("_new")
-    edits = classified.select(business_key, action, new_values)
+    edits = effective.where(action != INSERT).select(business_key, action, new_values)
     ends = (action == NEW_VERSION) & F.col("effective_end").isNull()
     overwrites = {
         column: F.when(action == OVERWRITE, F.col("_new")[column]).otherwise(F.col(column))
@@ -142,3 +142,9 @@ def changed_versions(
         .withColumns({"effective_end": ending, **overwrites})
     )
     return opened.select(versions.columns).unionByName(altered.select(versions.columns))
+
+
+def _near(stored: DataFrame, changes: DataFrame, dimension: Dimension) -> DataFrame:
+    # For distinct ids alone, Spark leaves out the lookups that gave the changes their attributes.
+    ids = changes.select(dimension.business_key).distinct()
+    return narrow_to_batch(stored, ids, dimension.business_key)

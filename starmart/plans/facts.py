@@ -123,6 +123,13 @@ def is_fact() -> Column:
     return reduce(and_, (F.col(key).isNotNull() for key in LOOKUPS.values()), F.col("in_window"))
 
 
+def require_valid_facts(tables: Snapshot, facts: DataFrame, earlier: DataFrame) -> None:
+    """Raise ``ConstraintError`` if new facts break their key or name an unknown member."""
+    # Members are never removed and keep their keys, so replaced rows vouch for no wrong one.
+    members = KeyTables(*map(tables.read_unmerged, (DIM_CUSTOMER, DIM_PRODUCT, DIM_DATE)))
+    require_valid(facts, earlier, members.fact_constraints())
+
+
 def settled_line_ids(tables: Snapshot) -> DataFrame:
     """The ids of the lines that have become a fact or a reject."""
     return union_all(tables.read(table).select("line_id") for table in (FACT_SALES, REJECTS))
@@ -161,7 +168,7 @@ def append_facts(
     )
     side_by_side(
         change.spark,
-        lambda: require_valid(facts, earlier, keys.fact_constraints()),
+        lambda: require_valid_facts(change, facts, earlier),
         lambda: change.append(REJECTS, batch.rejects),
         lambda: record(batch),
     )

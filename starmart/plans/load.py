@@ -4,10 +4,11 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import BEGINNING, LoadWindow, moment
+from starmart.operators.dimensions import highest
 from starmart.operators.reconcile import count_rows
 from starmart.plans.customers import flatten_changed_customers, flatten_customers, merge_customers
 from starmart.plans.facts import FactBatch, append_facts
@@ -132,7 +133,7 @@ def write_load(
         raise ValueError(f"The job time {job_time} is not after the watermark {window.after}")
     if initial:
         change.truncate(*STAR_TABLES)
-    earlier_customers = change.read(DIM_CUSTOMER)
+    last_customer = highest(change.read_unmerged(DIM_CUSTOMER), "customer_key")
 
     def staged(feeds: tuple[Feed, ...]) -> list[DataFrame]:
         return stage(change, source, feeds, window.after)
@@ -145,7 +146,7 @@ def write_load(
         merge_products(change, changed, job_time, rules.strict_nulls)
 
     def log(batch: FactBatch) -> None:
-        entry = _log_entry(change, batch, earlier_customers, window)
+        entry = _log_entry(change, batch, last_customer, window)
         change.append(RUN_LOG, entry.withColumn("is_initial", F.lit(initial)))
 
     (headers, lines), *_ = side_by_side(
@@ -161,7 +162,7 @@ def write_load(
 
 
 def _log_entry(
-    change: Transaction, batch: FactBatch, earlier_customers: DataFrame, window: LoadWindow
+    change: Transaction, batch: FactBatch, last_customer: Column, window: LoadWindow
 ) -> DataFrame:
     """Counts what was written, so the figures stay exact even if tasks were run twice."""
     job_time = moment(window.until)
@@ -171,16 +172,15 @@ def _log_entry(
         "facts_added": batch.facts,
         "rejects_added": batch.rejects,
     }
+    customers, versions = map(change.read_unmerged, (DIM_CUSTOMER, DIM_PRODUCT))
     return count_rows(
         **lines,
-        customers_before=earlier_customers,
-        customers_after=change.read(DIM_CUSTOMER),
-        versions_added=change.read(DIM_PRODUCT).where(F.col("effective_start") == job_time),
+        customers_added=customers.where(F.col("customer_key") > last_customer),
+        versions_added=versions.where(F.col("effective_start") == job_time),
     ).withColumns(
         {
             "job_time": job_time,
             "last_job_time": moment(window.after),
             "lines_staged": sum(map(F.col, lines)),
-            "customers_added": F.col("customers_after") - F.col("customers_before"),
         }
     )

@@ -13,11 +13,17 @@ from pyspark.sql import functions as F
 from starmart.functions.aggregates import total, whole_total
 from starmart.functions.dates import midnight_key, moment
 from starmart.operators.changes import differs, newest_per_key
-from starmart.operators.constraints import require_valid
 from starmart.operators.joins import lookup, narrow_to_batch, rows_of_batch, union_all
 from starmart.operators.skew import is_among
 from starmart.operators.updates import first_route
-from starmart.plans.facts import FACT_NAMES, HEADER_COLUMNS, KeyTables, is_fact, resolve_lines
+from starmart.plans.facts import (
+    FACT_NAMES,
+    HEADER_COLUMNS,
+    KeyTables,
+    is_fact,
+    require_valid_facts,
+    resolve_lines,
+)
 from starmart.plans.model import FACT_SALES, REJECTS
 from starmart.plans.orders import effective_ship_date
 from starmart.plans.repairs import lines_with_ids
@@ -187,8 +193,7 @@ def _store_changes(change: Transaction, star: Star, changes: DataFrame) -> None:
         change.replace_partitions(FACT_SALES, of_years.join(leaving, "line_id", "left_anti"), years)
     staying = change.read(FACT_SALES)
     added = change.append(FACT_SALES, changes.where(F.col("action") != DELETED))
-    any_version = KeyTables(star.customers, star.products, star.calendar)
-    require_valid(added, staying, any_version.fact_constraints())
+    require_valid_facts(change, added, staying)
 
 
 def _booked_at_closes(source: Source, closes: Sequence[datetime]) -> DataFrame:

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from starmart.functions.aggregates import total
 from starmart.operators.changes import newest_per_key
-from starmart.operators.constraints import require_valid
 from starmart.operators.joins import lookup, narrow_to_batch, not_yet_stored, union_all
 from starmart.plans.facts import (
     FactBatch,
     KeyTables,
     append_facts,
     is_fact,
+    require_valid_facts,
     resolve_lines,
     settled_line_ids,
 )
@@ -53,7 +53,7 @@ def replay_rejects(source: Source, store: TableStore) -> DataFrame:
         recovered = retried.where(is_fact())
         # Rejects outlive resets, so a reload may already have taken some of these lines.
         added = change.append(FACT_SALES, not_yet_stored(recovered, facts, "line_id"))
-        require_valid(added, facts, keys.fact_constraints())
+        require_valid_facts(change, added, facts)
         change.overwrite(REJECTS, rejects.join(recovered, "line_id", "left_anti"))
 
     rejected = newest_per_key(rejects, ["line_id"], ["error_timestamp"]).select(
@@ -82,7 +82,7 @@ def reload_year(source: Source, store: TableStore, batch_year: int) -> None:
         lines = narrow_to_batch(source.read(src.ORDER_LINE), headers, "order_id")
         resolved = resolve_lines(headers, lines, keys, loaded_so_far(change))
         facts = change.replace_partitions(FACT_SALES, resolved.where(is_fact()), [(batch_year,)])
-        require_valid(facts, other_years, keys.fact_constraints())
+        require_valid_facts(change, facts, other_years)
 
 
 def compare_years(before: Snapshot, after: Snapshot) -> DataFrame:

@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A plan is described anew after each of its stages, whether or not anyone looks.
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -63,6 +63,10 @@ class Snapshot:
         changed = self._newest_changes(table).where(~F.col("_removed"))
         return untouched.unionByName(changed.select(table.columns))
 
+    def read_unmerged(self, table: Table) -> DataFrame:
+        """All rows in the table's files, also those that upserts have replaced. Needs no join."""
+        return self.read_folders(table, self.folders(table))
+
     def register_views(self, *tables: Table) -> None:
         """Make tables available to ``spark.sql`` under their names."""
         for table in tables:
