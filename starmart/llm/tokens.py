@@ -177,14 +177,14 @@ def _byte_kinds() -> bytes:
 def _cuts(content: bytes, borders: np.ndarray) -> np.ndarray:
     """The borders of the texts, and the offsets within them at which a pre-token must begin."""
     kinds = np.frombuffer(content.translate(_byte_kinds()), np.uint8)
-    visible, line_feed = kinds < SPACE, kinds == LINE_FEED
     cut = np.zeros(len(content) + 1, bool)
-    # Letters and digits never share a pre-token with the punctuation that follows them.
-    cut[1:-1] = (kinds[:-1] == ALPHANUMERIC) & (kinds[1:] == PUNCTUATION)
-    # The last white space before something visible begins one, and a line feed also ends it.
-    cut[:-2] |= ((kinds[:-1] == SPACE) | line_feed[:-1]) & visible[1:]
-    cut[1:-1] |= line_feed[:-1] & visible[1:]
     cut[borders] = True
+    line_feed, before_visible = kinds[:-1] == LINE_FEED, (kinds[1:] < SPACE) & ~cut[1:-1]
+    # Letters and digits never share a pre-token with the punctuation that follows them.
+    cut[1:-1] |= (kinds[:-1] == ALPHANUMERIC) & (kinds[1:] == PUNCTUATION)
+    # White space before something visible in the same text begins one; a line feed also ends it.
+    cut[:-2] |= ((kinds[:-1] == SPACE) | line_feed) & before_visible
+    cut[1:-1] |= line_feed & before_visible
     return np.flatnonzero(cut)
 
 

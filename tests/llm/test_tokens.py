@@ -9,7 +9,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
@@ -39,6 +39,7 @@ def plain_ids(vocabulary):
 
 @settings(deadline=None, database=None, max_examples=500)
 @given(texts=st.lists(AWKWARD_TEXTS, max_size=6))
+@example(texts=["\n\n", "0", "a  ", "b", ""])
 def test_cached_pieces_give_the_ids_of_whole_texts(vocabulary, plain_ids, texts):
     found = vocabulary.encoder.encode([text.encode() for text in texts])
     assert [ids.tolist() for ids in found] == list(map(plain_ids, texts))
