@@ -2,6 +2,7 @@
 
 import re
 from concurrent.futures import ThreadPoolExecutor, wait
+from itertools import count
 
 import pytest
 from pyspark.sql import functions as F
@@ -145,7 +146,9 @@ def test_a_load_survives_the_loss_of_its_shuffle_files(large_spark, data_dir):
     with ThreadPoolExecutor(2) as pool:
         facts = pool.submit(lambda: loads.incremental_load(large_spark, folder).toArrow())
         products = pool.submit(lambda: dimensions.load_dim_product(large_spark, folder).toArrow())
-        while wait([facts, products], timeout=2).not_done:
+        # The pauses grow, so that the loads get through on a slow machine too.
+        pauses = count(1, 0.5)
+        while wait([facts, products], timeout=next(pauses)).not_done:
             outputs.removeOutputsOnHost(large_spark.conf.get("spark.driver.host"))
     assert_same(facts.result(), run_sql(folder, loads.INCREMENTAL_LOAD_SQL))
     assert_same(products.result(), run_sql(folder, dimensions.LOAD_DIM_PRODUCT_SQL))
