@@ -4,10 +4,11 @@ A *paragraph* is what lies between two line feeds. A *section* ends at an empty
 after one paragraph in eight, chosen by its hash. Text without blank lines thus has branches too,
 and an edit moves no section boundary far from it. A tree is the value
 
-    root, sections: [hash, first, paragraphs: [hash, length]]
+    root, sections: [hash, first, paragraphs: [hash, length, sentences: [hash, length]]]
 
-where ``first`` numbers the section's first paragraph from 1 and lengths are in code points. Hashes
-are SHA-256 with a prefix per level, so two roots are equal only if the texts are.
+where ``first`` numbers the section's first paragraph from 1 and lengths are in code points. From
+the paragraphs up, hashes are SHA-256 with a prefix per level, so two roots are equal only if the
+texts are. Sentences have 64-bit checksums, which only serve to compare differing paragraphs.
 """
 
 from collections.abc import Callable
@@ -15,7 +16,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-HASH_DIGITS = 64
+# A sentence ends after a closing mark and a space, or after a full-width closing mark.
+SENTENCE_END = "(?<=[.!?] |[。！？])(?!\\z)"
 # Paragraphs whose hex hash sorts below this end their section.
 SECTION_END_BELOW = "2"
 REMOVED, ADDED, REARRANGED = "removed", "added", "rearranged"
@@ -24,11 +26,8 @@ REMOVED, ADDED, REARRANGED = "removed", "added", "rearranged"
 def merkle_tree(text: Column) -> Column:
     """The tree of a whole text. A null text has the tree of the empty one: one empty paragraph."""
     paragraphs = F.split(F.coalesce(text, F.lit("")), "\n")
-    leaves = F.transform(
-        paragraphs, lambda p: F.struct(_hash("P", p).alias("hash"), F.length(p).alias("length"))
-    )
     return _given(
-        _given(leaves, _sections),
+        _given(F.transform(paragraphs, _leaf), _sections),
         lambda sections: F.struct(
             _hash("R", F.array_join(sections["hash"], "")).alias("root"), sections.alias("sections")
         ),
@@ -46,17 +45,18 @@ def fingerprint_documents(documents: DataFrame) -> DataFrame:
 
 
 def likeness(tree: Column, other: Column) -> Column:
-    """The share, from 0 to 1, of two texts' characters that lie in paragraphs which both have.
+    """The share, from 0 to 1, of two texts' characters that lie in sentences which both have.
 
-    Equal roots give 1 without a look at the branches. A paragraph that a text repeats counts once,
-    and the order of paragraphs does not count.
+    Equal roots give 1 without a look at the branches. A sentence that a text repeats counts once,
+    and the order of sentences does not count.
     """
 
     def shared_part(ours: Column, theirs: Column) -> Column:
         in_both = _characters(F.array_intersect(ours, theirs))
         return F.coalesce(F.try_divide(2 * in_both, _characters(F.concat(ours, theirs))), F.lit(0))
 
-    compared = _given(F.array(_leaves(tree), _leaves(other)), lambda of: shared_part(of[0], of[1]))
+    both = F.array(_distinct_sentences(tree), _distinct_sentences(other))
+    compared = _given(both, lambda of: shared_part(of[0], of[1]))
     return F.when(tree["root"] == other["root"], 1.0).otherwise(compared)
 
 
@@ -66,15 +66,21 @@ def differing_paragraphs(tree: Column, other: Column) -> Column:
     Only sections whose hash the other tree does not have are descended into, and their leaves are
     compared only with those of the other tree's differing sections.
     """
+    lacking = _lacking_paragraphs(tree, other)
+    return F.transform(lacking, lambda leaf: leaf.dropFields("hash", "sentences"))
+
 
-    def numbered_leaves(ours: Column, theirs: Column) -> Column:
-        return F.flatten(F.transform(_lacking(ours["sections"], theirs["sections"]), _numbered))
+def differing_sentences(tree: Column, other: Column) -> Column:
+    """Like ``differing_paragraphs``, one level down: ``sentence`` counts from 1 per paragraph."""
 
-    lacking = _lacking(numbered_leaves(tree, other), numbered_leaves(other, tree))
-    return F.transform(lacking, lambda leaf: leaf.dropFields("hash"))
+    def candidates(ours: Column, theirs: Column) -> Column:
+        return F.flatten(F.transform(_lacking_paragraphs(ours, theirs), _numbered_sentences))
 
+    lacking = _lacking(candidates(tree, other), candidates(other, tree))
+    return F.transform(lacking, lambda sentence: sentence.dropFields("hash"))
 
-def locate_edits(before: DataFrame, after: DataFrame) -> DataFrame:
+
+def locate_edits(before: DataFrame, after: DataFrame, by_sentence: bool = False) -> DataFrame:
     """Compare two fingerprinted versions of a corpus by ``doc_id``, without reading a text.
 
     Returns ``doc_id``, ``change``, ``paragraph`` and ``length``: a row for each paragraph that was
@@ -82,7 +88,11 @@ def locate_edits(before: DataFrame, after: DataFrame) -> DataFrame:
     versions are made of the same paragraphs, one row says ``rearranged``. Documents with equal
     roots, with a null id or in one version only give no row. Of several texts under one id, the
     one with the lowest root stands for it.
+
+    With ``by_sentence`` the same holds for sentences, and ``sentence`` follows ``paragraph``.
     """
+    differing = differing_sentences if by_sentence else differing_paragraphs
+    place = ["paragraph", "sentence"] if by_sentence else ["paragraph"]
 
     def trees(documents: DataFrame, name: str) -> DataFrame:
         return documents.groupBy("doc_id").agg(F.min_by("tree", "tree.root").alias(name))
@@ -91,15 +101,15 @@ def locate_edits(before: DataFrame, after: DataFrame) -> DataFrame:
     pairs = trees(before, "old").join(trees(after, "new"), "doc_id")
     edited = pairs.where(old["root"] != new["root"]).select(
         "doc_id",
-        differing_paragraphs(old, new).alias(REMOVED),
-        differing_paragraphs(new, old).alias(ADDED),
+        differing(old, new).alias(REMOVED),
+        differing(new, old).alias(ADDED),
     )
 
     def labelled(change: str) -> Column:
         return F.transform(change, lambda leaf: leaf.withField("change", F.lit(change)))
 
     edits = edited.select("doc_id", F.inline_outer(F.concat(labelled(REMOVED), labelled(ADDED))))
-    return edits.fillna({"change": REARRANGED}).select("doc_id", "change", "paragraph", "length")
+    return edits.fillna({"change": REARRANGED}).select("doc_id", "change", *place, "length")
 
 
 def _hash(level: str, content: Column) -> Column:
@@ -130,6 +140,17 @@ def _over_runs(
     return _given(F.array_compact(F.transform(items, stop_after)), between)
 
 
+def _leaf(paragraph: Column) -> Column:
+    def checksum(sentence: Column) -> Column:
+        return F.struct(F.xxhash64(sentence).alias("hash"), F.length(sentence).alias("length"))
+
+    return F.struct(
+        _hash("P", paragraph).alias("hash"),
+        F.length(paragraph).alias("length"),
+        F.transform(F.split(paragraph, SENTENCE_END), checksum).alias("sentences"),
+    )
+
+
 def _sections(leaves: Column) -> Column:
     def ends_section(leaf: Column, _: Column) -> Column:
         return (leaf["length"] == 0) | (leaf["hash"] < SECTION_END_BELOW)
@@ -141,24 +162,39 @@ def _sections(leaves: Column) -> Column:
     return _over_runs(leaves, ends_section, section)
 
 
-def _leaves(tree: Column) -> Column:
-    """The distinct leaves as strings of hash and length, which Spark compares in linear time."""
-    leaves = F.flatten(tree["sections"]["paragraphs"])
-    strings = F.transform(leaves, lambda leaf: F.concat(leaf["hash"], leaf["length"]))
+def _distinct_sentences(tree: Column) -> Column:
+    """The sentences as strings of length and hash, which Spark compares in linear time."""
+    sentences = F.flatten(F.flatten(tree["sections"]["paragraphs"])["sentences"])
+    strings = F.transform(sentences, lambda one: F.concat_ws(":", one["length"], one["hash"]))
     return F.array_distinct(strings)
 
 
-def _characters(leaves: Column) -> Column:
-    lengths = F.transform(leaves, lambda leaf: F.substr(leaf, F.lit(HASH_DIGITS + 1)).cast("long"))
+def _characters(sentences: Column) -> Column:
+    lengths = F.transform(sentences, lambda one: F.substring_index(one, ":", 1).cast("long"))
     return F.aggregate(lengths, F.lit(0).cast("long"), lambda total, length: total + length)
 
 
-def _numbered(section: Column) -> Column:
+def _numbered_paragraphs(section: Column) -> Column:
     return F.transform(
         section["paragraphs"], lambda leaf, n: leaf.withField("paragraph", section["first"] + n)
     )
 
 
+def _numbered_sentences(leaf: Column) -> Column:
+    def numbered(sentence: Column, index: Column) -> Column:
+        return sentence.withField("paragraph", leaf["paragraph"]).withField("sentence", index + 1)
+
+    return F.transform(leaf["sentences"], numbered)
+
+
+def _lacking_paragraphs(tree: Column, other: Column) -> Column:
+    def candidates(ours: Column, theirs: Column) -> Column:
+        sections = _lacking(ours["sections"], theirs["sections"])
+        return F.flatten(F.transform(sections, _numbered_paragraphs))
+
+    return _lacking(candidates(tree, other), candidates(other, tree))
+
+
 def _lacking(nodes: Column, others: Column) -> Column:
     """The nodes, in their order, whose hash none of the others has.
 

@@ -22,9 +22,9 @@ def plain_root(text):
     return digest("R", [digest("S", leaves) for leaves in sections if leaves])
 
 
-def edits(spark, before, after):
+def edits(spark, before, after, **options):
     trees = (merkle.fingerprint_documents(frame(spark, rows)) for rows in (before, after))
-    return rows_of(merkle.locate_edits(*trees))
+    return rows_of(merkle.locate_edits(*trees, **options))
 
 
 def test_roots_of_odd_rows_equal_the_plain_version(odd, empty):
@@ -49,13 +49,17 @@ def test_an_inserted_paragraph_changes_only_the_sections_around_it(spark):
     assert len(before - after) == 1
 
 
-def test_likeness_is_the_share_of_characters_in_shared_paragraphs(spark):
+def test_likeness_is_the_share_of_characters_in_shared_sentences(spark):
     cases = [
         (None, "", 1),
         ("abc\nd", "d\nabc\nd", 1),
         ("abc\nd", "abc\nxyz", 0.6),
         ("abc", "abd", 0),
         ("", "\n", 0),
+        ("One. Two? ", "One. Six! ", 0.5),
+        ("One. Two.", "Two.\nOne. ", 1),
+        ("Pi is 3.14", "Pi is 3.15", 0),
+        ("你好。再见。", "你好。谢谢。", 0.5),
     ]
     texts = [(n, a, b) for n, (a, b, _) in enumerate(cases)]
     pairs = frame(spark, texts, "n int, a string, b string")
@@ -84,6 +88,27 @@ def test_an_edit_is_found_among_hundreds_of_thousands_of_paragraphs(spark):
     assert edits(spark, [(1, texts[0])], [(1, texts[1])]) == [(1, "removed", 150_001, 6)]
 
 
+def test_edits_are_narrowed_down_to_sentences(spark):
+    before = [(1, "Same.\nOne. Two! 𝄞?"), (2, "A. B. "), (3, None), (3, None), (None, "x")]
+    after = [(1, "New\nSame.\nOne. Three! 𝄞?"), (2, "B. A. "), (3, "好。"), (None, "y")]
+    assert edits(spark, before, after, by_sentence=True) == [
+        (1, "added", 1, 1, 3),
+        (1, "added", 3, 2, 7),
+        (1, "removed", 2, 2, 5),
+        (2, "rearranged", None, None, None),
+        (3, "added", 1, 1, 2),
+        (3, "removed", 1, 1, 0),
+    ]
+    assert edits(spark, [], after, by_sentence=True) == []
+
+
+def test_an_edit_is_found_within_one_very_long_paragraph(spark):
+    text = "".join(f"Item {n}. " for n in range(200_000))
+    edited = text.replace("Item 150000. ", "")
+    found = edits(spark, [(1, text)], [(1, edited)], by_sentence=True)
+    assert found == [(1, "removed", 1, 150_001, 13)]
+
+
 def test_the_plan_has_no_python_and_no_shuffle(odd, capsys):
     merkle.fingerprint_documents(odd).explain()
     plan = capsys.readouterr().out
