@@ -17,7 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A sentence ends after a closing mark and a space, or after a full-width closing mark.
-SENTENCE_END = "(?<=[.!?] |[。！？])(?!\\z)"
+SENTENCE_ENDS = (". ", "! ", "? ", "。", "！", "？")
+# The bits that hold the length of any string.
+LENGTH_MASK = 2**31 - 1
 # Paragraphs whose hex hash sorts below this end their section.
 SECTION_END_BELOW = "2"
 REMOVED, ADDED, REARRANGED = "removed", "added", "rearranged"
@@ -48,7 +50,8 @@ def likeness(tree: Column, other: Column) -> Column:
     """The share, from 0 to 1, of two texts' characters that lie in sentences which both have.
 
     Equal roots give 1 without a look at the branches. A sentence that a text repeats counts once,
-    and the order of sentences does not count.
+    and the order of sentences does not count. Two different sentences of one length pass as equal
+    with a chance of 2**-33.
     """
 
     def shared_part(ours: Column, theirs: Column) -> Column:
@@ -147,10 +150,17 @@ def _leaf(paragraph: Column) -> Column:
     return F.struct(
         _hash("P", paragraph).alias("hash"),
         F.length(paragraph).alias("length"),
-        F.transform(F.split(paragraph, SENTENCE_END), checksum).alias("sentences"),
+        F.transform(_sentences(paragraph), checksum).alias("sentences"),
     )
 
 
+def _sentences(paragraph: Column) -> Column:
+    # Marking the ends with line feeds is several times faster than splitting at a look-behind.
+    for end in SENTENCE_ENDS:
+        paragraph = F.replace(paragraph, F.lit(end), F.lit(end + "\n"))
+    return F.filter(F.split(paragraph, "\n"), lambda part, index: (index == 0) | (part != ""))
+
+
 def _sections(leaves: Column) -> Column:
     def ends_section(leaf: Column, _: Column) -> Column:
         return (leaf["length"] == 0) | (leaf["hash"] < SECTION_END_BELOW)
@@ -163,15 +173,18 @@ def _sections(leaves: Column) -> Column:
 
 
 def _distinct_sentences(tree: Column) -> Column:
-    """The sentences as strings of length and hash, which Spark compares in linear time."""
+    """Each sentence's hash and length in one number. Unlike structs, these compare in sets."""
+
+    def packed(sentence: Column) -> Column:
+        return sentence["hash"].bitwiseAND(~LENGTH_MASK).bitwiseOR(sentence["length"])
+
     sentences = F.flatten(F.flatten(tree["sections"]["paragraphs"])["sentences"])
-    strings = F.transform(sentences, lambda one: F.concat_ws(":", one["length"], one["hash"]))
-    return F.array_distinct(strings)
+    return F.array_distinct(F.transform(sentences, packed))
 
 
 def _characters(sentences: Column) -> Column:
-    lengths = F.transform(sentences, lambda one: F.substring_index(one, ":", 1).cast("long"))
-    return F.aggregate(lengths, F.lit(0).cast("long"), lambda total, length: total + length)
+    none = F.lit(0).cast("long")
+    return F.aggregate(sentences, none, lambda total, one: total + one.bitwiseAND(LENGTH_MASK))
 
 
 def _numbered_paragraphs(section: Column) -> Column:
