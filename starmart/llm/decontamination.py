@@ -6,11 +6,15 @@ same spot of a document form an *alignment*, which counts only if its slots are
 name and each unit of the item has one counterpart throughout, and no two have the same. Numbers may
 change freely, because two quantities of a question are often equal by chance.
 
+Items that read alike from end to end, and repeat their names and units in the same places, have one
+*form*. A document is aligned once with each form that holds any of its windows, and the result
+applies to all items of that form. What is found for an item thus never depends on the other items.
+
 The corpus is scanned once. A Bloom filter of the benchmark's windows stops nearly all others where
 they are hashed, so the shuffle grows with the contamination and not with the corpus.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +24,7 @@ from pyspark.sql import functions as F
 from starmart.llm.bloom import BloomFilter
 from starmart.llm.corpus import document_key, unused_name, utf8
 from starmart.llm.templates import NAME, PLAIN, UNIT, Tokens
-from starmart.llm.words import Words, segment_batches
+from starmart.llm.words import SpanHasher, Words, scramble, segment_batches
 from starmart.llm.workers import bounded_slices, decoded, prepare_workers
 from starmart.scratch import materialize
 
@@ -29,11 +33,15 @@ WINDOW_TOKENS = 10
 LEAST_PLAIN_WORDS = 5
 # Segments of a long text overlap by this many words per token of a window.
 OVERLAP_PER_TOKEN = 32
+# A join key that makes more pairs of rows than this is dealt out to several tasks.
+PAIRS_PER_SALT = 2**13
 
 VERBATIM, TEMPLATE = "verbatim", "template"
 READINGS = {VERBATIM: Tokens.literal, TEMPLATE: Tokens.template}
 
 _WINDOW = "reading string, key long, position long, start long, stop long, values array<long>"
+# The role of a slot that may take any value.
+_FREE = -1
 
 
 def find_leaks(
@@ -45,11 +53,11 @@ def find_leaks(
     the passage's ``start`` and ``stop`` in code points, and its ``windows`` and ``changed_slots``.
 
     An item shorter than the window must appear whole; one of under five words is ignored, as are
-    null and empty texts. A window that several items share is credited to the lowest ``item_id``,
-    so that boilerplate does not pair every item with every document. Repeated rows are reported
-    once. In a text of over 131,072 characters, a passage may be reported in overlapping parts.
+    null and empty texts. A passage that several items share is reported for each of them. Repeated
+    rows are reported once. In a text of over 131,072 characters, a passage may be reported in
+    overlapping parts.
     """
-    leaks = _leaks(documents, benchmark, window)
+    leaks = _leaks(documents, benchmark, window).distinct()
     return leaks.select(F.col("document.id").alias("doc_id"), *leaks.drop("document").columns)
 
 
@@ -82,77 +90,158 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows, unchanged, in whose text ``find_leaks`` finds nothing."""
     key = unused_name(documents, "key")
-    leaking = materialize(_leaks(documents, benchmark, window).select("document").distinct())
+    hits, known = _search(documents, benchmark, window)
+    # One verbatim window settles a document, however many items hold it.
+    verbatim = known.where(F.col("reading") == VERBATIM).select("reading", "key").distinct()
+    copying = materialize(hits.join(verbatim, ["reading", "key"]).select("document").distinct())
+    aligned = _alignments(materialize(hits.join(copying, "document", "left_anti")), known)
+    leaking = materialize(copying.union(aligned.select("document").distinct()))
     keyed = documents.withColumn(key, document_key())
     return keyed.join(leaking.toDF(key), key, "left_anti").drop(key)
 
 
-def _leaks(documents: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
+def _search(documents: DataFrame, benchmark: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
+    """The windows of the documents that may be the benchmark's, and those of the benchmark."""
     if window < LEAST_PLAIN_WORDS:
         raise ValueError(f"A window needs at least {LEAST_PLAIN_WORDS} tokens")
     prepare_workers(documents.sparkSession)
     known = _benchmark_windows(benchmark, window)
-    slots = F.filter(
-        F.arrays_zip("kinds", "item_values", "values"), lambda token: token["kinds"] != PLAIN
+    return materialize(_document_windows(documents, known, window)), known
+
+
+def _leaks(documents: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
+    def both_values(slot: Column) -> Column:
+        ours = F.col("item_values")[slot["place"]]
+        return F.struct(ours.alias("ours"), slot["value"].alias("theirs"))
+
+    alignments = materialize(_alignments(*_search(documents, benchmark, window)))
+    per_item = _salted_join(alignments, _members(benchmark), ["reading", "form"])
+    pairs = F.array_distinct(F.transform("slots", both_values))
+    changed = F.size(F.filter(pairs, lambda pair: pair["ours"] != pair["theirs"]))
+    # A template without a changed slot has been found word for word as well.
+    return per_item.where((F.col("reading") == VERBATIM) | (changed > 0)).select(
+        "document", "item_id", "reading", "start", "stop", "windows", changed.alias("changed_slots")
     )
+
+
+def _alignments(hits: DataFrame, known: DataFrame) -> DataFrame:
+    """Each consistent placing of a form in a document, with the values found in its slots."""
+
+    def filled(role: Column, index: Column) -> Column:
+        place, value = F.col("item_position") + index, F.col("values")[index]
+        return F.struct(place.cast("int").alias("place"), role.alias("role"), value.alias("value"))
+
+    slots = F.filter(F.transform("roles", filled), lambda token: token["role"] != PLAIN)
     shift = F.col("position") - F.col("item_position")
-    alignments = (
-        _document_windows(documents, known, window)
-        .join(known, ["reading", "key"])
-        .groupBy("document", "segment", "item_id", "reading", shift)
+    return (
+        _salted_join(hits, known, ["reading", "key"])
+        .groupBy("document", "segment", "reading", "form", shift.alias("shift"))
         .agg(
             F.min("start").alias("start"),
             F.max("stop").alias("stop"),
             F.size(F.collect_set("position")).alias("windows"),
             F.array_distinct(F.flatten(F.collect_set(slots))).alias("slots"),
         )
-    )
-    changed = F.size(F.filter("slots", lambda slot: slot["item_values"] != slot["values"]))
-    # A template without a changed slot has been found word for word as well.
-    counts = (F.col("reading") == VERBATIM) | ((changed > 0) & _is_consistent(F.col("slots")))
-    return alignments.where(counts).select(
-        "document", "item_id", "reading", "start", "stop", "windows", changed.alias("changed_slots")
+        .where(_is_consistent(F.col("slots")))
     )
 
 
 def _is_consistent(slots: Column) -> Column:
-    """Whether the distinct pairs of values match names and units one to one."""
-    bound = F.filter(slots, lambda slot: slot["kinds"].isin(NAME, UNIT))
-    ours, theirs = (F.size(F.array_distinct(bound[side])) for side in ("item_values", "values"))
-    return F.least(ours, theirs) == F.size(bound)
+    """Whether the roles of the names and units match their values one to one."""
+    bound = F.filter(slots, lambda slot: slot["role"] != _FREE)
+    pairs = F.array_distinct(F.transform(bound, lambda slot: slot.dropFields("place")))
+    ours, theirs = (F.size(F.array_distinct(bound[side])) for side in ("role", "value"))
+    return F.least(ours, theirs) == F.size(pairs)
+
+
+def _salted_join(found: DataFrame, known: DataFrame, keys: list[str]) -> DataFrame:
+    """An inner join in which the documents of a hot key are dealt out and its partners copied."""
+    ours = known.groupBy(keys).agg(F.count("*").alias("ours"))
+    theirs = found.groupBy(keys).agg(F.count("*").alias("theirs"))
+    needed = F.least(F.ceil(F.col("ours") / PAIRS_PER_SALT * F.col("theirs")), "theirs")
+    hot = materialize(ours.join(theirs, keys).withColumn("salts", needed).where("salts > 1"))
+    salts = F.coalesce("salts", F.lit(1))
+    own_salt = F.pmod(F.xxhash64("document", "start"), salts)
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    dealt = found.join(hot, keys, "left").select(*found.columns, own_salt.alias("salt"))
+    copied = known.join(hot, keys, "left").select(*known.columns, every_salt.alias("salt"))
+    return dealt.join(copied, [*keys, "salt"]).drop("salt")
 
 
 def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
-    """One row per distinct window and way in which values repeat within it."""
+    """One row per window of each form."""
+
+    def windows(tokens: Tokens) -> tuple[np.ndarray, dict]:
+        firsts, stops = _telling_windows(tokens, window)
+        owners = tokens.owners[firsts]
+        return owners, {
+            "key": tokens.hash_windows(firsts, stops).view(np.int64),
+            "item_position": firsts - np.searchsorted(tokens.owners, owners),
+            "roles": _runs(_roles(tokens), firsts, stops),
+        }
+
+    found = _read_items(benchmark, windows, "key long, item_position long, roles array<long>")
+    return materialize(found.drop("item_id").distinct())
 
-    def windows_of_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _members(benchmark: DataFrame) -> DataFrame:
+    """One row per item and reading, with its form and the values of all its tokens."""
+
+    def values(tokens: Tokens) -> tuple[np.ndarray, dict]:
+        whole = _runs(tokens.values.view(np.int64), *_whole_texts(tokens))
+        return np.arange(len(whole)), {"item_values": whole}
+
+    return materialize(_read_items(benchmark, values, "item_values array<long>").distinct())
+
+
+def _read_items(
+    benchmark: DataFrame, describe: Callable[[Tokens], tuple[np.ndarray, dict]], columns: str
+) -> DataFrame:
+    """Rows about the items in both readings. ``describe`` gives the rows' owners and columns."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for items in (batch[rows] for batch in batches for rows in bounded_slices(batch["text"])):
             words = Words(decoded(items["text"].to_pylist()))
             for reading, read in READINGS.items():
                 tokens = read(words)
-                firsts, stops = _telling_windows(tokens, window)
-                found = _describe(reading, tokens, firsts, stops, offset=0)
-                item_ids = items["item_id"].take(tokens.owners[firsts])
-                yield pa.record_batch(
-                    found | {"kinds": _runs(tokens.kinds, firsts, stops), "item_id": item_ids}
-                )
+                owners, found = describe(tokens)
+                origin = {
+                    "item_id": items["item_id"].take(owners),
+                    "reading": pa.repeat(reading, len(owners)),
+                    "form": _forms(tokens)[owners],
+                }
+                yield pa.record_batch(origin | found)
 
     items = benchmark.select(F.col("item_id").cast("long"), utf8().alias("text"))
-    windows = items.mapInArrow(windows_of_items, f"{_WINDOW}, kinds array<byte>, item_id long")
-    repeats = F.transform("values", lambda value: F.array_position("values", value))
-    first = F.struct(
-        "item_id",
-        F.col("position").alias("item_position"),
-        F.col("values").alias("item_values"),
-        "kinds",
-    )
-    distinct = windows.groupBy("reading", "key", repeats).agg(F.min(first).alias("first"))
-    return materialize(distinct.select("reading", "key", "first.*"))
+    return items.mapInArrow(scan, f"item_id long, reading string, form long, {columns}")
+
+
+def _whole_texts(tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
+    """The first token and the stop of each text."""
+    lengths = np.bincount(tokens.owners)
+    return np.cumsum(lengths) - lengths, np.cumsum(lengths)
+
+
+def _forms(tokens: Tokens) -> np.ndarray:
+    """Each text's hash of all its tokens and their roles."""
+    hash_roles, whole = SpanHasher(scramble(_roles(tokens).view(np.uint64))), _whole_texts(tokens)
+    return (scramble(tokens.hash_windows(*whole)) ^ hash_roles(*whole)).view(np.int64)
+
+
+def _roles(tokens: Tokens) -> np.ndarray:
+    """For a name or unit, where its text first has it, from 1. Otherwise ``PLAIN`` or ``_FREE``."""
+    roles = np.where(tokens.kinds == PLAIN, PLAIN, _FREE)
+    bound = np.flatnonzero(np.isin(tokens.kinds, (NAME, UNIT)))
+    owners = tokens.owners[bound]
+    mentions = np.column_stack([owners, tokens.values[bound].view(np.int64)])
+    _, firsts, same = np.unique(mentions, axis=0, return_index=True, return_inverse=True)
+    roles[bound] = bound[firsts[same.ravel()]] - np.searchsorted(tokens.owners, owners) + 1
+    return roles
 
 
 def _document_windows(documents: DataFrame, known: DataFrame, window: int) -> DataFrame:
     """The windows of the documents that the filter cannot tell from the known ones."""
-    widths = [width for (width,) in known.select(F.size("kinds")).distinct().collect()]
+    widths = [width for (width,) in known.select(F.size("roles")).distinct().collect()]
     sieve = documents.sparkSession.sparkContext.broadcast(BloomFilter.of(known, "key"))
 
     def candidates(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

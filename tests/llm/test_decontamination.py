@@ -1,10 +1,11 @@
 """Finding benchmark items. The questions are made up for the test."""
 
 import re
+from itertools import product
 
 import pytest
 
-from starmart.llm import queries
+from starmart.llm import decontamination, queries
 from starmart.llm.bloom import BloomFilter
 from starmart.llm.corpus import read_table
 from starmart.llm.decontamination import drop_contaminated, find_leaks, flag_contaminated
@@ -81,11 +82,23 @@ def test_short_items_must_appear_whole_and_bare_slots_match_nothing(spark):
     assert rows_of(leaks, "doc_id") == [(0,)]
 
 
-def test_a_window_shared_by_many_items_is_credited_once(spark):
+def test_a_window_shared_by_many_items_is_credited_to_each(spark):
     items = frame(spark, [(n, f"{prose(1, 12)} {prose(n, 12)}") for n in range(5, 300)], ITEMS)
     documents = frame(spark, [(n, prose(1, 12)) for n in range(100)])
     leaks = find_leaks(documents, items)
-    assert rows_of(leaks, "doc_id", "item_id") == [(n, 5) for n in range(100)]
+    assert rows_of(leaks, "doc_id", "item_id") == list(product(range(100), range(5, 300)))
+
+
+def test_slots_are_checked_against_every_item_of_a_template(any_spark, monkeypatch):
+    # Every shared window is then hot, so the salted join is what is tested.
+    monkeypatch.setattr(decontamination, "PAIRS_PER_SALT", 1)
+    items = [(1, question()), (2, question(c="Ben")), (3, question(b="Jo", c="Jo", n=7))]
+    numbers = {"n": 7, "m": 3}
+    texts = [question(a="Eve", b="Tom", c=name, **numbers) for name in ("Tom", "Eve", "Al")]
+    documents, benchmark = frame(any_spark, enumerate(texts)), frame(any_spark, items, ITEMS)
+    leaks = rows_of(find_leaks(documents, benchmark), "doc_id", "item_id", "changed_slots")
+    assert leaks == [(0, 2, 4), (0, 3, 3), (1, 1, 4)]
+    assert rows_of(drop_contaminated(documents, benchmark), "doc_id") == [(2,)]
 
 
 def test_odd_rows_are_judged_by_their_own_text(spark, odd, empty):
