@@ -29,7 +29,7 @@ from starmart.llm.workers import bounded_slices, decoded, prepare_workers
 from starmart.scratch import materialize
 
 WINDOW_TOKENS = 10
-# A window with fewer words than this outside its slots would match harmless text.
+# A window with fewer words than this outside its slots would match harmless text, so it grows.
 LEAST_PLAIN_WORDS = 5
 # Segments of a long text overlap by this many words per token of a window.
 OVERLAP_PER_TOKEN = 32
@@ -53,9 +53,10 @@ def find_leaks(
     the passage's ``start`` and ``stop`` in code points, and its ``windows`` and ``changed_slots``.
 
     An item shorter than the window must appear whole; one of under five words is ignored, as are
-    null and empty texts. A passage that several items share is reported for each of them. Repeated
-    rows are reported once. In a text of over 131,072 characters, a passage may be reported in
-    overlapping parts.
+    null and empty texts. A window is widened until it holds five words outside its slots, so an
+    item with fewer of those in all is only found word for word. A passage that several items share
+    is reported for each of them. Repeated rows are reported once. In a text of over 131,072
+    characters, a passage may be reported in overlapping parts.
     """
     leaks = _leaks(documents, benchmark, window).distinct()
     return leaks.select(F.col("document.id").alias("doc_id"), *leaks.drop("document").columns)
@@ -242,16 +243,17 @@ def _roles(tokens: Tokens) -> np.ndarray:
 def _document_windows(documents: DataFrame, known: DataFrame, window: int) -> DataFrame:
     """The windows of the documents that the filter cannot tell from the known ones."""
     widths = [width for (width,) in known.select(F.size("roles")).distinct().collect()]
+    overlap = OVERLAP_PER_TOKEN * max([window, *widths])
     sieve = documents.sparkSession.sparkContext.broadcast(BloomFilter.of(known, "key"))
 
     def candidates(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         texts = decoded(rows["text"].to_pylist())
-        for segments in segment_batches(texts, OVERLAP_PER_TOKEN * window):
+        for segments in segment_batches(texts, overlap):
             words = Words([segment.text for segment in segments])
             origins = np.array([(segment.row, segment.offset) for segment in segments])
             for reading, read in READINGS.items():
                 tokens = read(words)
-                firsts, stops = _sifted_windows(tokens, widths, sieve.value)
+                firsts, stops = _sifted_windows(tokens, window, widths, sieve.value)
                 if len(firsts):
                     row, offset = origins[tokens.owners[firsts]].T
                     found = _describe(reading, tokens, firsts, stops, offset)
@@ -269,25 +271,31 @@ def _document_windows(documents: DataFrame, known: DataFrame, window: int) -> Da
 
 
 def _telling_windows(tokens: Tokens, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first token and the stop of each window of the items that has enough plain words."""
-    lengths = np.bincount(tokens.owners)
-    firsts = np.arange(len(tokens.owners))
-    stops = firsts + np.minimum(lengths, window)[tokens.owners]
-    whole = stops <= np.cumsum(lengths)[tokens.owners]
-    firsts, stops = firsts[whole], stops[whole]
-    plain_before = np.append(0, np.cumsum(tokens.kinds == PLAIN))
-    telling = plain_before[stops] - plain_before[firsts] >= LEAST_PLAIN_WORDS
-    return firsts[telling], stops[telling]
-
-
-def _sifted_windows(tokens: Tokens, widths: list[int], sieve: BloomFilter) -> np.ndarray:
+    """The first token and the stop of each window, widened until it has enough plain words."""
+    starts, ends = _whole_texts(tokens)
+    firsts, is_plain = np.arange(len(tokens.owners)), tokens.kinds == PLAIN
+    plain = np.append(np.flatnonzero(is_plain), [len(firsts)] * LEAST_PLAIN_WORDS)
+    last_needed = plain[np.cumsum(is_plain) - is_plain + LEAST_PLAIN_WORDS - 1]
+    stops = np.maximum(firsts + np.minimum(ends - starts, window)[tokens.owners], last_needed + 1)
+    whole = stops <= ends[tokens.owners]
+    return firsts[whole], stops[whole]
+
+
+def _sifted_windows(
+    tokens: Tokens, window: int, widths: list[int], sieve: BloomFilter
+) -> np.ndarray:
     """The first tokens and the stops of the windows, of any of the widths, that pass the sieve."""
     found = [np.zeros((2, 0), np.intp)]
-    for width in widths:
+    for width in (width for width in widths if width <= window):
         count = max(len(tokens.owners) - width + 1, 0)
         firsts = sieve.candidates(tokens.hash_windows(slice(count), slice(width, width + count)))
         firsts = firsts[tokens.owners[firsts] == tokens.owners[firsts + width - 1]]
         found.append([firsts, firsts + width])
+    if max(widths, default=0) > window and tokens.kinds.any():
+        # A copy widens just as its item does, so one pass serves all greater widths.
+        spans = np.array(_telling_windows(tokens, window))
+        widened = spans[:, spans[1] - spans[0] > window]
+        found.append(widened[:, sieve.candidates(tokens.hash_windows(*widened))])
     return np.hstack(found)
 
 

@@ -82,6 +82,16 @@ def test_short_items_must_appear_whole_and_bare_slots_match_nothing(spark):
     assert rows_of(leaks, "doc_id") == [(0,)]
 
 
+def test_windows_full_of_slots_are_widened(spark):
+    race = "{} runs {} km in 30 minutes. Eve runs {} km in 45 minutes. {} runs {} km in 70 minutes."
+    item, changed = race.format("Tom", 5, 8, "Ben", 12), race.format("Al", 6, 9, "Bo", 13)
+    items = [(1, f"{item} Who wins?"), (2, f"{item} {prose(1, 20)}")]
+    texts = [changed, race.format("Al", 6, 9, "Al", 13), changed.replace("runs", "swims")]
+    rows = [(n, f"{prose(2)} {text} {prose(3)}") for n, text in enumerate(texts)]
+    leaks = find_leaks(frame(spark, rows).coalesce(1), frame(spark, items, ITEMS).coalesce(1))
+    assert rows_of(leaks, "doc_id", "item_id", "reading") == [(0, n, "template") for n in (1, 2)]
+
+
 def test_a_window_shared_by_many_items_is_credited_to_each(spark):
     items = frame(spark, [(n, f"{prose(1, 12)} {prose(n, 12)}") for n in range(5, 300)], ITEMS)
     documents = frame(spark, [(n, prose(1, 12)) for n in range(100)])
