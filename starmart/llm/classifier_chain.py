@@ -4,6 +4,9 @@ Each link sees the text and the probabilities of all links before it (Read et al
 chains for multi-label classification", 2011). On its own training texts a link is surer than it
 will ever be in use, so later links are trained on *out-of-fold* probabilities: each comes from a
 model, and a choice of words, that never saw that text.
+
+A word weighs less the longer its text is. A long text is therefore also scored in overlapping
+passages, and each category gets the highest probability of the whole or of any passage.
 """
 
 from collections.abc import Sequence
@@ -20,6 +23,8 @@ FEATURE_BITS = 20
 STEM_CHARS = 5
 # Counts are scaled by the root of the text's length, plus so many words to calm very short texts.
 CALMING_WORDS = 100
+# About the length of a usual training text. Each passage overlaps the next by half.
+PASSAGE_WORDS = 250
 
 FEATURES_PER_LINK = 512
 # In choosing them, every word is taken to occur in this many more negative texts than it does.
@@ -38,26 +43,49 @@ class Features:
     values: np.ndarray
 
     @classmethod
-    def of(cls, texts: Sequence[str], wanted: np.ndarray | None = None) -> Self:
-        """The damped density of each word and stem. ``wanted`` may mark the only ones needed."""
+    def of(cls, texts: Sequence[str]) -> Self:
+        """The damped count of each word and stem, scaled down by the length of its text."""
         lengths = np.zeros(len(texts))
         cells, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.float32)]
         for segments in segment_batches(texts):
             words = Words([segment.text for segment in segments])
             owners = np.array([segment.row for segment in segments])
             np.add.at(lengths, owners, words.counts)
-            found, times = np.unique(_cells(words, owners, wanted), return_counts=True)
+            found, times = np.unique(_cells(words, owners[words.owners]), return_counts=True)
             if segments[0].offset:
                 # The batch continues a long text, whose earlier counts are in the last batch.
                 found, places = np.unique(np.append(cells.pop(), found), return_inverse=True)
                 times = np.bincount(places, np.append(counts.pop(), times))
             cells.append(found)
             counts.append(times.astype(np.float32))
+        return cls._of_counts(cells, counts, lengths)
+
+    @classmethod
+    def of_passages(cls, texts: Sequence[str], wanted: np.ndarray) -> tuple[Self, np.ndarray]:
+        """The ``wanted`` columns of the texts and then of their passages, and each row's text."""
+        lengths, parts, seen = np.zeros(len(texts), np.int64), [np.zeros(0, np.int64)], 0
+        for segments in segment_batches(texts):
+            words = Words([segment.text for segment in segments])
+            np.add.at(lengths, [segment.row for segment in segments], words.counts)
+            parts.append(np.sort(_cells(words, seen + np.arange(len(words.owners)), wanted)))
+            seen += len(words.owners)
+
+        places, columns = np.divmod(np.concatenate(parts), 2**FEATURE_BITS)
+        owners, firsts, sizes = _passages(lengths)
+        starts, stops = np.searchsorted(places, [firsts, firsts + sizes])
+        rows = np.repeat(np.arange(len(owners)), stops - starts)
+        inside = columns[starts[rows] + _ranks(stops - starts)]
+        cells, counts = np.unique(rows << FEATURE_BITS | inside, return_counts=True)
+        return cls._of_counts([cells], [counts.astype(np.float32)], sizes), owners
 
+    @classmethod
+    def _of_counts(
+        cls, cells: list[np.ndarray], counts: list[np.ndarray], lengths: np.ndarray
+    ) -> Self:
         rows = np.concatenate([(part >> FEATURE_BITS).astype(np.int32) for part in cells])
         columns = np.concatenate([(part % 2**FEATURE_BITS).astype(np.int32) for part in cells])
         scales = np.sqrt(2 * CALMING_WORDS / (lengths + CALMING_WORDS), dtype=np.float32)
-        return cls(len(texts), rows, columns, np.log1p(np.concatenate(counts)) * scales[rows])
+        return cls(len(lengths), rows, columns, np.log1p(np.concatenate(counts)) * scales[rows])
 
     def only(self, columns: np.ndarray) -> Self:
         """The given columns, renumbered in the order given."""
@@ -142,13 +170,16 @@ class ClassifierChain:
         return cls(links)
 
     def probabilities(self, texts: Sequence[str]) -> np.ndarray:
-        """One row per text and one column per link."""
+        """One row per text and one column per link: the highest of the text and its passages."""
         wanted = np.zeros(2**FEATURE_BITS, bool)
         wanted[np.concatenate([link.columns for link in self.links])] = True
-        features, found = Features.of(texts, wanted), np.zeros((len(texts), 0))
+        features, owners = Features.of_passages(texts, wanted)
+        found = np.zeros((features.texts, 0))
         for link in self.links:
             found = np.column_stack([found, link.probabilities(features, found)])
-        return found
+        highest = np.zeros((len(texts), len(self.links)))
+        np.maximum.at(highest, owners, found)
+        return highest
 
 
 def out_of_fold(
@@ -163,12 +194,31 @@ def out_of_fold(
     return found
 
 
-def _cells(words: Words, rows: np.ndarray, wanted: np.ndarray | None) -> np.ndarray:
+def _passages(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text, first word and size of all whole texts, and then of the long ones' passages.
+
+    Words are numbered through all texts. A text's last passage is moved back to be of full size.
+    """
+    step, spare = PASSAGE_WORDS // 2, lengths - PASSAGE_WORDS
+    counts = np.where(spare > 0, (spare - 1) // step + 2, 0)
+    texts, starts = np.arange(len(lengths)), np.cumsum(lengths) - lengths
+    owners = texts.repeat(counts)
+    firsts = starts[owners] + np.minimum(step * _ranks(counts), spare[owners])
+    sizes = np.full(len(owners), PASSAGE_WORDS)
+    return np.append(texts, owners), np.append(starts, firsts), np.append(lengths, sizes)
+
+
+def _ranks(counts: np.ndarray) -> np.ndarray:
+    """The numbers from 0 up to each of the counts, laid end to end."""
+    return np.arange(counts.sum()) - (np.cumsum(counts) - counts).repeat(counts)
+
+
+def _cells(words: Words, rows: np.ndarray, wanted: np.ndarray | None = None) -> np.ndarray:
     """The matrix cell of every occurrence of a word or stem, as row and column in one number."""
     long = words.stops - words.starts > STEM_CHARS
     stems = scramble(words.hash_spans(words.starts[long], words.starts[long] + STEM_CHARS))
     columns = (np.append(words.hashes, stems) >> (64 - FEATURE_BITS)).astype(np.int64)
-    cells = rows[np.append(words.owners, words.owners[long])] << FEATURE_BITS | columns
+    cells = np.append(rows, rows[long]) << FEATURE_BITS | columns
     return cells if wanted is None else cells[wanted[columns]]
 
 

@@ -81,7 +81,7 @@ def score_toxicity(
 ) -> DataFrame:
     """Add a probability ``<category>_score`` for each category, and ``is_toxic`` from the last one.
 
-    All words of a text count, by their density, so that a stray word does not condemn a long text.
+    A score is the highest of the whole text and its passages, so clean text cannot hide abuse.
     Null and empty texts get the lowest scores. There is one row per input row and no shuffle;
     columns of those names are replaced.
     """

@@ -41,6 +41,14 @@ def test_the_end_of_a_long_text_counts_but_one_stray_word_does_not(model):
     assert list(model.chain.probabilities(texts)[:, -1] > 0.5) == [False, True]
 
 
+def test_a_toxic_passage_does_not_fade_in_a_long_text(model):
+    passage = " ".join(f"{prose(n)} {ABUSE[0]}" for n in range(3))
+    cuts = (0, 5_000, words.SEGMENT_CHARS - 800, len(LONG_TEXT))
+    texts = [f"{LONG_TEXT[:cut]} {passage} {LONG_TEXT[cut:]}" for cut in cuts]
+    found = model.chain.probabilities([LONG_TEXT, "", passage, *texts]) > 0.5
+    assert found.tolist() == [[False] * 4] * 2 + [[True, False, False, True]] * 5
+
+
 def test_later_links_are_fed_by_earlier_ones(model):
     assert [len(link.chain_weights) for link in model.chain.links] == [0, 1, 2, 3]
     last, harmless = model.chain.links[-1], Features.of([prose(1)] * 2)
