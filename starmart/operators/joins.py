@@ -1,18 +1,28 @@
 """Lookups that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.skew import hot_values, is_among, is_planned_as_small, shuffle_partitions
+from starmart.operators.skew import (
+    HASH_ENTRY_BYTES,
+    broadcast_budget,
+    decoded_bytes,
+    hot_values,
+    is_among,
+    is_planned_as_small,
+    shuffle_partitions,
+)
 
 # More salts than partitions even out the collisions of their hashes.
 SALTS_PER_PARTITION = 4
-# Bounds the broadcast of touched id blocks to a few megabytes.
+# Bounds the broadcast of touched id blocks to a few megabytes, unless there is memory for more.
 MOST_BLOCKS = 2**18
+# Sets of integers are packed as bitmaps, in words of 64 neighbours. A broadcast word takes this.
+WORD_BYTES = 24 + HASH_ENTRY_BYTES
 
 
 def lookup(
@@ -46,6 +56,59 @@ def lookup(
     return dealt.join(copied, [key, "_salt"], how).drop("_salt")
 
 
+def lookup_members(
+    rows: DataFrame,
+    members: DataFrame,
+    key: str,
+    how: str = "left",
+    *,
+    spread_by: str,
+    sample_from: DataFrame | None = None,
+) -> DataFrame:
+    """``lookup`` in a dimension, or another reference that is usually far smaller than the rows.
+
+    Where Spark would shuffle the rows, the members are measured first, and broadcast if their
+    decoded size is within the ``broadcast_budget``.
+    """
+    budget = 0 if is_planned_as_small(members) else broadcast_budget(rows)
+    if budget and decoded_bytes(members, HASH_ENTRY_BYTES) <= budget:
+        return rows.join(F.broadcast(members), key, how)
+    return lookup(rows, members, key, how, spread_by=spread_by, sample_from=sample_from)
+
+
+def with_membership(
+    rows: DataFrame,
+    others: DataFrame,
+    key: str,
+    flags: Mapping[str, Column],
+    *,
+    spread_by: str,
+    sample_from: DataFrame | None = None,
+) -> DataFrame:
+    """Add each flag: whether any of ``others`` has the row's integer key and meets the condition.
+
+    The keys travel as bitmaps, so that many millions of them can be broadcast if they lie close
+    together. Keys too scattered for that are joined by a shuffle. A null key matches nothing.
+    """
+    word, bit = _word_and_bit(F.col(key))
+    bitmaps = (F.bit_or(F.when(condition, bit)).alias(name) for name, condition in flags.items())
+    marked = lookup_members(
+        rows.withColumn("_word", word),
+        others.groupBy(word.alias("_word")).agg(*bitmaps),
+        "_word",
+        spread_by=spread_by,
+        sample_from=(rows if sample_from is None else sample_from).select(word.alias("_word")),
+    )
+    is_set = {name: (F.col(name).bitwiseAND(bit) != 0).eqNullSafe(True) for name in flags}
+    return marked.withColumns(is_set).drop("_word")
+
+
+def without_ids(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The rows whose integer id none of ``others`` has."""
+    marked = with_membership(rows, others, key, {"_found": F.lit(True)}, spread_by=key)
+    return marked.where(~F.col("_found")).drop("_found")
+
+
 def lowest_link(links: DataFrame, owner: str, target: str) -> DataFrame:
     """Reduce a bridge table to one link per owner, so that joining it never multiplies rows."""
     return links.groupBy(owner).agg(F.min(target).alias(target))
@@ -63,7 +126,8 @@ def narrow_to_batch(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
 
     The batch's key range lets the scan skip files. One stray old id can stretch that range over
     the whole table, so integer ranges are also cut into a bounded number of blocks, and only rows
-    in blocks that the batch touches are kept. A null key matches nothing and is never kept.
+    in blocks that the batch touches are kept. The blocks are broadcast as bitmaps, and are single
+    ids if memory allows. A null key matches nothing and is never kept.
     """
     if is_planned_as_small(stored):
         return stored.where(F.col(key).isNotNull())
@@ -71,10 +135,12 @@ def narrow_to_batch(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     in_range = stored.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
     if not isinstance(lowest, int):
         return in_range
-    block_bits = 0 if keys <= MOST_BLOCKS else ((highest - lowest) // MOST_BLOCKS).bit_length()
-    block = F.shiftright(key, block_bits)
-    touched = batch.select(block.alias("_block")).distinct()
-    return in_range.join(F.broadcast(touched), block == F.col("_block"), "left_semi")
+    words = max(MOST_BLOCKS, broadcast_budget(stored) // WORD_BYTES)
+    block_bits = 0 if keys <= words else ((highest - lowest) // (64 * words)).bit_length()
+    word, bit = _word_and_bit(F.shiftright(key, block_bits))
+    touched = batch.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_touched = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return in_range.join(F.broadcast(touched), is_touched, "left_semi")
 
 
 def rows_of_batch(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
@@ -96,3 +162,9 @@ def not_yet_stored(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. Columns that a frame lacks are null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
+def _word_and_bit(number: Column) -> tuple[Column, Column]:
+    """An integer's place in a bitmap: the number of its word, and a word with only its bit set."""
+    place = number.bitwiseAND(63).cast("int")
+    return F.shiftright(number, 6), F.call_function("shiftleft", F.lit(1).cast("bigint"), place)

@@ -8,6 +8,7 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, DecimalType, StringType
 
 # A key with no more input bytes than this is never hot, so smaller inputs are not even sampled.
 HOT_KEY_BYTES = "spark.starmart.hotKeyBytes"
@@ -16,6 +17,9 @@ DEFAULT_HOT_KEY_BYTES = 2**20
 SAMPLE_FRACTION = 0.002
 SAMPLE_BYTES = 2**17
 LEAST_SAMPLED_ROWS = 20
+# A broadcast may take this share of the smallest heap. Building it briefly takes a few times more.
+BROADCAST_HEAP_SHARE = 0.1
+HASH_ENTRY_BYTES = 32
 
 _hot_values: WeakKeyDictionary[DataFrame, dict[str, list]] = WeakKeyDictionary()
 
@@ -37,10 +41,41 @@ def is_planned_as_small(rows: DataFrame) -> bool:
     The estimate rests on compressed file sizes. It may spare a sample, but must never be turned
     into a broadcast hint, which adaptive execution could not take back.
     """
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    limit = _broadcast_threshold(rows.sparkSession)
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
+def decoded_bytes(rows: DataFrame, extra_per_row: int = 0) -> int:
+    """About how much memory the rows take, whatever their files' size. This costs one pass."""
+    size = F.lit(8 + 8 * len(rows.columns) + extra_per_row).cast("bigint")
+    for field in rows.schema:
+        kind, value = field.dataType, rows[field.name]
+        if isinstance(kind, DecimalType) and kind.precision > 18:
+            size += 16
+        elif isinstance(kind, StringType | BinaryType):
+            size += F.coalesce(F.octet_length(value) + 4, F.lit(0))
+        elif not isinstance(kind, AtomicType):
+            size += F.coalesce(4 * F.octet_length(value.cast("string")), F.lit(0))
+    return rows.agg(F.sum(size)).first()[0] or 0
+
+
+def broadcast_budget(rows: DataFrame) -> int:
+    """The most memory, in bytes, worth spending on a broadcast that spares these rows a shuffle.
+
+    This is 0 if the session has broadcasts turned off, or if the rows are few anyway.
+    """
+    spark, size = rows.sparkSession, input_bytes(rows)
+    if not 0 < _broadcast_threshold(spark) < size:
+        return 0
+    context = spark.sparkContext._jsc.sc()
+    heap = spark._jvm.Runtime.getRuntime().maxMemory()
+    if not context.isLocal():
+        heap = min(heap, context.executorMemory() * 2**20)
+    most_collected = context.getConf().getSizeAsBytes("spark.driver.maxResultSize", "1g") or 2**30
+    # Shuffled rows take several times the bytes of their files.
+    return min(int(heap * BROADCAST_HEAP_SHARE), most_collected // 2, 2**30, 4 * size)
+
+
 def hot_values(rows: DataFrame, column: str) -> list:
     """The values of a column, null included, that would each fill half a shuffle partition.
 
@@ -59,6 +94,10 @@ def is_among(column: str, values: Sequence) -> Column:
     return F.when(F.col(column).isNull(), None in values).otherwise(F.col(column).isin(known))
 
 
+def _broadcast_threshold(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def _harmless_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_BYTES, str(DEFAULT_HOT_KEY_BYTES)))
 

@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 from starmart.functions.aggregates import total, whole_total
 from starmart.functions.dates import midnight_key, moment
 from starmart.operators.changes import differs, newest_per_key
-from starmart.operators.joins import lookup, narrow_to_batch, rows_of_batch, union_all
+from starmart.operators.joins import (
+    lookup,
+    narrow_to_batch,
+    rows_of_batch,
+    union_all,
+    with_membership,
+    without_ids,
+)
 from starmart.operators.skew import is_among
 from starmart.operators.updates import first_route
 from starmart.plans.facts import (
@@ -114,6 +121,14 @@ def apply_order_edits(source: Source, store: TableStore) -> DataFrame:
     return changes.drop("old_year")
 
 
+def with_actions(facts: DataFrame, changes: DataFrame) -> DataFrame:
+    """The facts stored after ``apply_order_edits`` and those it deleted, with their ``action``."""
+    flags = {action: F.col("action") == action for action in (INSERTED, UPDATED)}
+    marked = with_membership(facts, changes, "line_id", flags, spread_by="line_id")
+    stored = marked.withColumn("action", first_route({name: F.col(name) for name in flags}, KEPT))
+    return stored.drop(*flags).unionByName(changes.where(F.col("action") == DELETED))
+
+
 def roll_forward(source: Source, closes: Sequence[datetime]) -> DataFrame:
     """Each booking period's sales as known at each close, and how they moved since the one before.
 
@@ -190,7 +205,7 @@ def _store_changes(change: Transaction, star: Star, changes: DataFrame) -> None:
     leaving = changes.where(F.col("action") != INSERTED)
     if years := leaving.select("old_year").distinct().collect():
         of_years = star.facts.where(is_among("batch_year", [year for (year,) in years]))
-        change.replace_partitions(FACT_SALES, of_years.join(leaving, "line_id", "left_anti"), years)
+        change.replace_partitions(FACT_SALES, without_ids(of_years, leaving, "line_id"), years)
     staying = change.read(FACT_SALES)
     added = change.append(FACT_SALES, changes.where(F.col("action") != DELETED))
     require_valid_facts(change, added, staying)

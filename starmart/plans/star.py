@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import LoadWindow, moment
 from starmart.operators.calendar import DIM_DATE, calendar_role, date_dimension
 from starmart.operators.dimensions import Dimension, open_versions
-from starmart.operators.joins import lookup
+from starmart.operators.joins import lookup_members
 from starmart.plans import staging
 from starmart.plans.customers import flatten_customers
 from starmart.plans.facts import KeyTables, is_fact, resolve_lines
@@ -170,7 +170,7 @@ class Star:
         missing = {name: name for name in columns if name not in present} | dict(renamed)
         if not missing:
             return rows
-        return lookup(
+        return lookup_members(
             rows,
             dimension.select(key, *(F.col(column).alias(name) for name, column in missing.items())),
             key,

@@ -1,7 +1,6 @@
 """Edits and deletions of orders, set against a loaded warehouse and against past closes."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starmart.plans import order_changes
 from starmart.plans.star import Star
@@ -54,9 +53,7 @@ def apply_order_changes(spark: SparkSession, folder: str) -> DataFrame:
     store = loaded_store(source)
     changes = order_changes.apply_order_edits(source, store)
     star = Star.stored(store.snapshot())
-    stored = star.facts.join(changes.select("line_id", "action"), "line_id", "left")
-    deleted = changes.where(F.col("action") == order_changes.DELETED)
-    outcome = stored.fillna({"action": order_changes.KEPT}).unionByName(deleted)
+    outcome = order_changes.with_actions(star.facts, changes)
     return star.narrowed_to(outcome).facts_with_ids("action", version_start="effective_start")
 
 
