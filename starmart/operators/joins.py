@@ -148,6 +148,29 @@ def rows_of_batch(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return narrow_to_batch(stored, batch, key).join(batch.select(key), key, "left_semi")
 
 
+def share_out(
+    rows: DataFrame, key: str, tasks: int | None, sample_from: DataFrame | None = None
+) -> DataFrame:
+    """Shuffle rows into ``tasks`` parts ahead of a grouping or join by a nearly unique key.
+
+    Spark would first group each whole file split in memory, and then merge the shuffled parts by
+    their compressed size. Without ``tasks``, or if a key is hot, it is left to do so.
+    """
+    if not tasks or hot_values(rows if sample_from is None else sample_from, key):
+        return rows
+    return rows.repartition(tasks, key)
+
+
+def one_per_key(rows: DataFrame, key: str, tasks: int | None) -> DataFrame:
+    """Any one row of each key. With ``tasks``, only hot keys are reduced before the shuffle."""
+    if not tasks:
+        return rows.dropDuplicates([key])
+    if hot := hot_values(rows, key):
+        is_hot = is_among(key, hot)
+        rows = rows.where(~is_hot).unionByName(rows.where(is_hot).dropDuplicates([key]))
+    return rows.repartition(tasks, key).dropDuplicates([key])
+
+
 def same_key(left: DataFrame, right: DataFrame, key: Iterable[str]) -> Column:
     """A join condition under which null equals null."""
     return reduce(and_, (left[column].eqNullSafe(right[column]) for column in key))

@@ -4,6 +4,7 @@ Only the plan depends on these answers. Results are the same whichever keys are
 """
 
 from collections.abc import Sequence
+from math import ceil
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +21,12 @@ LEAST_SAMPLED_ROWS = 20
 # A broadcast may take this share of the smallest heap. Building it briefly takes a few times more.
 BROADCAST_HEAP_SHARE = 0.1
 HASH_ENTRY_BYTES = 32
+# The input bytes that one task sorts or groups. Parquet decodes to some tens of times its size.
+TASK_BYTES = "spark.starmart.taskBytes"
+DEFAULT_TASK_BYTES = 2**23
+MOST_TASKS = 2**15
+# Spark takes an unknown size as 2**63 bytes, and scales that by the columns that are read.
+UNKNOWN_BYTES = 2**53
 
 _hot_values: WeakKeyDictionary[DataFrame, dict[str, list]] = WeakKeyDictionary()
 
@@ -35,6 +42,19 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
 
 
+def task_count(rows: DataFrame) -> int | None:
+    """How many tasks must share the rows, in full waves, so that each has a bounded part.
+
+    None leaves the choice to Spark: one task per core is enough, or the size is unknown.
+    """
+    spark, size = rows.sparkSession, input_bytes(rows)
+    cores = spark.sparkContext.defaultParallelism
+    waves = ceil(size / cores / int(spark.conf.get(TASK_BYTES, str(DEFAULT_TASK_BYTES))))
+    if waves <= 1 or size >= UNKNOWN_BYTES:
+        return None
+    return min(waves * cores, max(MOST_TASKS, shuffle_partitions(spark)))
+
+
 def is_planned_as_small(rows: DataFrame) -> bool:
     """Whether Spark, by its own estimate, would broadcast these rows in a join.
 

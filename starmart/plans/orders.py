@@ -6,13 +6,16 @@ The source may deliver a header or a line many times, but copies are equal in ev
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import lookup
+from starmart.operators.joins import lookup, one_per_key, union_all
 from starmart.operators.skew import hot_values
 
 
-def distinct_orders(headers: DataFrame, *columns: str) -> DataFrame:
-    """One row per order, with its id and the given columns."""
-    return headers.select("order_id", *columns).dropDuplicates(["order_id"])
+def distinct_orders(headers: DataFrame, *columns: str, tasks: int | None = None) -> DataFrame:
+    """One row per order, with its id and the given columns.
+
+    Orders that are spread over as many ``tasks`` as their lines join them without another shuffle.
+    """
+    return one_per_key(headers.select("order_id", *columns), "order_id", tasks)
 
 
 def dated_orders(headers: DataFrame, *columns: str) -> DataFrame:
@@ -67,3 +70,30 @@ def order_lines(
         .drop("_copy_before")
     )
     return rows if orders is None else rows.join(orders, "order_id", how)
+
+
+def paired_lines(
+    left: DataFrame, right: DataFrame, orders: DataFrame, tasks: int | None, sample_from: DataFrame
+) -> DataFrame:
+    """One row per ``order_id`` and ``line_id`` of either side, with its row of ``orders``, if any.
+
+    The sides share no other column, and a side that lacks the line gives nulls. Unless an order is
+    hot in ``sample_from``, one shuffle by order drops copies, pairs the lines and joins the orders.
+    An order's lines stay together in it, so the values that they repeat take hardly any room.
+    """
+    ids = ["order_id", "line_id"]
+    rows = union_all([left, right])
+    values = [F.first(name, ignorenulls=True).alias(name) for name in rows.drop(*ids).columns]
+    if hot_values(sample_from, "order_id"):
+        pairs = rows.groupBy(*ids).agg(*values)
+        return lookup(pairs, orders, "order_id", spread_by="line_id", sample_from=sample_from)
+    return _with_orders(_by_order(rows, tasks).groupBy(*ids).agg(*values), orders, tasks, "left")
+
+
+def _by_order(rows: DataFrame, tasks: int | None) -> DataFrame:
+    return rows.repartition(tasks, "order_id") if tasks else rows.repartition("order_id")
+
+
+def _with_orders(lines: DataFrame, orders: DataFrame, tasks: int | None, how: str) -> DataFrame:
+    """The orders follow the partitioning of the lines, so that these are not shuffled again."""
+    return lines.join(_by_order(orders, tasks) if tasks else orders, "order_id", how)

@@ -7,12 +7,13 @@ from starmart.functions.aggregates import whole_total
 from starmart.functions.dates import date_key
 from starmart.operators.calendar import DIM_DATE
 from starmart.operators.constraints import dangling_references
-from starmart.operators.joins import lookup, union_all
+from starmart.operators.joins import lookup_members, union_all
+from starmart.operators.skew import task_count
 from starmart.operators.updates import first_route
 from starmart.plans.customers import known_offices
 from starmart.plans.facts import FACT_NAMES, HEADER_COLUMNS, KeyTables
 from starmart.plans.model import DIM_CUSTOMER, DIM_PRODUCT, FACT_SALES
-from starmart.plans.orders import distinct_orders, effective_ship_date, order_lines
+from starmart.plans.orders import distinct_orders, effective_ship_date, paired_lines
 from starmart.plans.products import product_categories
 from starmart.plans.star import Star
 from starmart.sources import order_tables as src
@@ -102,13 +103,7 @@ def difference_causes(source: Source, star: Star) -> DataFrame:
 
     Each line has the first cause that applies. If there are no such lines, the reports are equal.
     """
-    described = F.struct("country", "category", F.struct(*REPORTED_VALUES).alias("values"))
-    facts = star.with_customer(star.with_product(star.facts, "category"), "country")
-    paired = _source_lines(source).withColumn("now", described).join(
-        facts.select("line_id", "order_id", described.alias("loaded")),
-        ["line_id", "order_id"],
-        "full",
-    )
+    paired = _lines_now_and_loaded(source, star)
 
     def other(part: str) -> Column:
         return ~F.col("now")[part].eqNullSafe(F.col("loaded")[part])
@@ -132,8 +127,37 @@ def difference_causes(source: Source, star: Star) -> DataFrame:
     )
 
 
-def _source_lines(source: Source) -> DataFrame:
-    """Lines whose order, customer and product exist, with the values a load would give them."""
+def _lines_now_and_loaded(source: Source, star: Star) -> DataFrame:
+    """Each line as it was ``loaded``, if it was, and with the values a load would give it ``now``.
+
+    Only lines whose order, customer and product exist have the latter.
+    """
+    lines = source.read(src.ORDER_LINE)
+    order_ids = union_all(rows.select("order_id") for rows in (lines, star.facts))
+    tasks = task_count(order_ids)
+    described = F.struct("country", "category", F.struct(*REPORTED_VALUES).alias("values"))
+    facts = star.with_customer(star.with_product(star.facts, "category"), "country")
+    categories = product_categories(source)
+    known = lookup_members(lines, categories, "product_id", "inner", spread_by="line_id")
+    line = F.struct("category", "order_qty", "unit_price", "unit_price_discount")
+    paired = paired_lines(
+        known.select("order_id", "line_id", line.alias("line")),
+        facts.select("order_id", "line_id", described.alias("loaded")),
+        _source_orders(source, tasks),
+        tasks,
+        sample_from=order_ids,
+    )
+    exists = F.col("line").isNotNull() & F.col("offices").isNotNull()
+    return (
+        paired.select("*", "line.*")
+        .withColumnsRenamed(FACT_NAMES)
+        .withColumn("quantity", F.col("order_qty").cast("bigint"))
+        .withColumn("now", F.when(exists, described))
+    )
+
+
+def _source_orders(source: Source, tasks: int | None) -> DataFrame:
+    """The orders whose customer exists, with their date keys and that customer's offices."""
     offices = known_offices(source).groupBy("customer_id").agg(
         F.count("*").alias("offices"), F.min("country").alias("country")
     )
@@ -144,22 +168,14 @@ def _source_lines(source: Source) -> DataFrame:
         .fillna({"offices": 0})
     )
     headers = source.read(src.ORDER_HEADER)
-    orders = lookup(
-        distinct_orders(headers, *HEADER_COLUMNS),
+    orders = lookup_members(
+        distinct_orders(headers, *HEADER_COLUMNS, tasks=tasks),
         customers,
         "customer_id",
         "inner",
         spread_by="order_id",
         sample_from=headers,
     )
-    return (
-        order_lines(source.read(src.ORDER_LINE), products=product_categories(source), orders=orders)
-        .withColumnsRenamed(FACT_NAMES)
-        .withColumns(
-            {
-                "order_date_key": date_key("order_date"),
-                "ship_date_key": date_key(effective_ship_date()),
-                "quantity": F.col("order_qty").cast("bigint"),
-            }
-        )
+    return orders.withColumns(
+        {"order_date_key": date_key("order_date"), "ship_date_key": date_key(effective_ship_date())}
     )

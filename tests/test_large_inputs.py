@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators import joins, skew
 from starmart.plans.model import FACT_SALES
-from starmart.queries import corrections
+from starmart.queries import corrections, reports
 from starmart.scratch import materialize
 from starmart.sources import order_tables as src
 from starmart.sources.store import Transaction
@@ -90,3 +90,11 @@ def test_members_are_broadcast_by_their_decoded_size(tight_spark, shuffles):
         texts = tight_spark.range(1_000).withColumn("text", F.repeat(F.lit("text "), repeats))
         found = joins.lookup_members(rows, materialize(texts), "id", spread_by="id")
         assert len(shuffles(found, "amount")) == expected
+
+
+@pytest.mark.parametrize("task_bytes", [2**23, 2**9])
+def test_lines_meet_their_facts_in_one_shuffle(tight_spark, folder, shuffles, task_bytes):
+    tight_spark.conf.set("spark.starmart.taskBytes", task_bytes)
+    causes = reports.explain_report_differences(tight_spark, folder)
+    assert [key for key, _ in shuffles(causes, "line_id")] == ["order_id"]
+    assert rows_of(causes) == [(9, 1, "fractional_quantity"), (10, 1, "not_loaded")]
