@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starmart.functions.aggregates import integer_average, ratio_of_sums
 from starmart.functions.dates import days_between, month_end
 from starmart.functions.money import from_ticks, to_ticks
-from starmart.operators.joins import lookup
+from starmart.operators.joins import lookup, lookup_members
 from starmart.operators.reconcile import DIFFERENT, EQUAL, reconcile
 from starmart.plans.customers import known_offices
 from starmart.plans.facts import FACT_NAMES, HEADER_COLUMNS
@@ -61,7 +61,7 @@ def from_source(source: Source) -> DataFrame:
     )
     headers = source.read(src.ORDER_HEADER)
     orders = distinct_orders(headers, *HEADER_COLUMNS).withColumnsRenamed(FACT_NAMES)
-    located = lookup(
+    located = lookup_members(
         orders, offices, "customer_id", "inner", spread_by="order_id", sample_from=headers
     )
     entries = line_sums.join(located, "order_id").withColumns(

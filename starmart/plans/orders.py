@@ -6,7 +6,7 @@ The source may deliver a header or a line many times, but copies are equal in ev
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import lookup, one_per_key, union_all
+from starmart.operators.joins import lookup, lookup_members, one_per_key, union_all
 from starmart.operators.skew import hot_values
 
 
@@ -53,7 +53,7 @@ def order_lines(
     def joined(rows: DataFrame, reference: DataFrame | None, key: str) -> DataFrame:
         if reference is None:
             return rows
-        return lookup(rows, reference, key, how, spread_by="line_id", sample_from=lines)
+        return lookup_members(rows, reference, key, how, spread_by="line_id", sample_from=lines)
 
     # Copies agree in all ids. Naming them all lets later filters on any of them reach the scan.
     ids = ["order_id", "line_id", "product_id"]

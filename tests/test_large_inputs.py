@@ -98,3 +98,9 @@ def test_lines_meet_their_facts_in_one_shuffle(tight_spark, folder, shuffles, ta
     causes = reports.explain_report_differences(tight_spark, folder)
     assert [key for key, _ in shuffles(causes, "line_id")] == ["order_id"]
     assert rows_of(causes) == [(9, 1, "fractional_quantity"), (10, 1, "not_loaded")]
+
+
+def test_neither_report_shuffles_its_lines_by_product(tight_spark, folder, shuffles):
+    verdict = reports.verify_incremental_warehouse(tight_spark, folder)
+    assert {key for key, _ in shuffles(verdict, "order_id")} == {"order_id"}
+    assert_same(verdict, run_sql(folder, reports.VERIFY_INCREMENTAL_WAREHOUSE_SQL))
