@@ -15,6 +15,7 @@ from starmart.operators.skew import (
     is_among,
     is_planned_as_small,
     shuffle_partitions,
+    task_count,
 )
 
 # More salts than partitions even out the collisions of their hashes.
@@ -179,7 +180,10 @@ def same_key(left: DataFrame, right: DataFrame, key: Iterable[str]) -> Column:
 def not_yet_stored(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """One copy of each row of the batch whose key the stored table lacks."""
     known = narrow_to_batch(stored.select(key), batch, key)
-    return batch.dropDuplicates([key]).join(known, key, "left_anti")
+    tasks = task_count(batch)
+    if tasks and not is_planned_as_small(known):
+        known = known.repartition(tasks, key)
+    return one_per_key(batch, key, tasks).join(known, key, "left_anti")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

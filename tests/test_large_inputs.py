@@ -104,3 +104,15 @@ def test_neither_report_shuffles_its_lines_by_product(tight_spark, folder, shuff
     verdict = reports.verify_incremental_warehouse(tight_spark, folder)
     assert {key for key, _ in shuffles(verdict, "order_id")} == {"order_id"}
     assert_same(verdict, run_sql(folder, reports.VERIFY_INCREMENTAL_WAREHOUSE_SQL))
+
+
+def test_a_larger_batch_drops_its_copies_in_more_tasks(tight_spark):
+    cores = tight_spark.sparkContext.defaultParallelism
+    tight_spark.conf.set("spark.starmart.taskBytes", 8 * 1_000)
+    tight_spark.conf.set(skew.HOT_KEY_BYTES, 0)
+    for size in (2_000 * cores, 6_000 * cores):
+        batch = tight_spark.range(size).selectExpr("if(id % 2 = 0, -1, id) AS id")
+        new = joins.not_yet_stored(batch, tight_spark.range(10), "id")
+        sizes = [n for _, n in new.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == size // 2 + 1 - 5
+        assert max(sizes) < 1_000
