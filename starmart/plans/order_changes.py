@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.aggregates import total, whole_total
 from starmart.functions.dates import midnight_key, moment
-from starmart.operators.changes import differs, newest_per_key
+from starmart.operators.changes import newest_per_key
 from starmart.operators.joins import (
     lookup,
     narrow_to_batch,
@@ -21,7 +21,7 @@ from starmart.operators.joins import (
     with_membership,
     without_ids,
 )
-from starmart.operators.skew import is_among
+from starmart.operators.skew import is_among, task_count
 from starmart.operators.updates import first_route
 from starmart.plans.facts import (
     FACT_NAMES,
@@ -32,7 +32,7 @@ from starmart.plans.facts import (
     resolve_lines,
 )
 from starmart.plans.model import FACT_SALES, REJECTS
-from starmart.plans.orders import effective_ship_date
+from starmart.plans.orders import effective_ship_date, paired_lines
 from starmart.plans.repairs import lines_with_ids
 from starmart.plans.star import DATE_KEYS, HEADER_AMOUNTS, Star
 from starmart.plans.warehouse import loaded_so_far
@@ -59,37 +59,47 @@ def stale_facts(source: Source, star: Star) -> DataFrame:
 
     Both the fact's ``batch_year`` and its ``current_batch_year`` need correcting. Edits that were
     undone, or that touch nothing a fact holds, do not count.
+
+    Every fact meets its order's header and unedited lines in one shuffle. Only the facts that do
+    not find their line there, because it was edited, moved or removed, are then joined by line.
     """
-    headers = _live_headers(source.states(src.ORDER_HEADER)).withColumn("has_header", F.lit(True))
-    states = source.states(src.ORDER_LINE)
-    lines = newest_per_key(states, ["line_id"], src.EDIT_ORDER).where(is_live())
-    current = (
-        lookup(lines, headers, "order_id", spread_by="line_id", sample_from=states)
-        .withColumnsRenamed(FACT_NAMES)
-        .withColumns(
-            {
-                "order_date_key": midnight_key(F.col("order_date")),
-                "ship_date_key": midnight_key(effective_ship_date()),
-                "quantity": F.col("order_qty").cast("bigint"),
-            }
-        )
-        .select("line_id", F.struct("has_header", *LINE_VALUES, *HEADER_VALUES).alias("now"))
-    )
-    facts, exists = star.facts_with_ids(), F.col("now.has_header")
+    line, header = F.col("line"), F.col("header")
     reasons = {
-        "line_deleted": F.col("now").isNull(),
-        "header_missing": exists.isNull(),
-        "line_changed": differs(facts.schema, LINE_VALUES, "now", strict=True),
-        "header_changed": differs(facts.schema, HEADER_VALUES, "now", strict=True),
+        "line_deleted": line.isNull(),
+        "header_missing": header.isNull(),
+        "line_changed": line != F.col("old_line"),
+        "header_changed": header != F.col("old_header"),
     }
-    judged = facts.join(current, "line_id", "left").select(
-        "line_id",
+    facts = star.facts_with_ids().select(
         "order_id",
+        "line_id",
+        F.struct(*LINE_VALUES).alias("old_line"),
+        F.struct(*HEADER_VALUES).alias("old_header"),
+    )
+    lines, header_states = source.read(src.ORDER_LINE), source.states(src.ORDER_HEADER)
+    unedited = without_ids(lines, source.read(src.ORDER_LINE_EDITS), "line_id")
+    order_ids = union_all(rows.select("order_id") for rows in (lines, star.facts))
+    tasks = task_count(order_ids)
+    headers = _boxed_headers(share_out(header_states, "order_id", tasks))
+    paired = paired_lines(facts, _boxed_lines(unedited), headers, tasks, sample_from=order_ids)
+    is_suspect = F.col("old_line").isNotNull() & first_route(reasons).isNotNull()
+    suspects = materialize(paired.where(is_suspect))
+
+    unpaired = suspects.where(line.isNull()).select("line_id", "old_line", "old_header")
+    states = narrow_to_batch(source.states(src.ORDER_LINE), unpaired, "line_id")
+    newest = newest_per_key(states, ["line_id"], src.EDIT_ORDER)
+    live = materialize(_boxed_lines(newest.where(is_live())))
+    their_headers = _boxed_headers(narrow_to_batch(header_states, live, "order_id"))
+    current = lookup(live, their_headers, "order_id", spread_by="line_id")
+    pairs = union_all([suspects.where(line.isNotNull()), unpaired.join(current, "line_id", "left")])
+    judged = pairs.select(
+        "line_id",
+        "old_line.order_id",
         first_route(reasons).alias("reason"),
-        "batch_year",
-        F.when(exists, F.col("now.batch_year")).alias("current_batch_year"),
-        "line_total",
-        F.when(exists, F.col("now.line_total")).alias("current_line_total"),
+        "old_header.batch_year",
+        header["batch_year"].alias("current_batch_year"),
+        "old_line.line_total",
+        F.when(header.isNotNull(), line["line_total"]).alias("current_line_total"),
     )
     return judged.dropna(subset="reason")
 
@@ -170,6 +180,21 @@ def _live_headers(states: DataFrame) -> DataFrame:
     return newest.where(is_live()).select("order_id", *HEADER_COLUMNS)
 
 
+def _boxed_headers(states: DataFrame) -> DataFrame:
+    """Each live order's id, and as ``header`` the values that it gives its facts."""
+    live = _live_headers(states).withColumnsRenamed(FACT_NAMES)
+    dates = {"order_date_key": F.col("order_date"), "ship_date_key": effective_ship_date()}
+    dated = live.withColumns({key: midnight_key(time) for key, time in dates.items()})
+    return dated.select("order_id", F.struct(*HEADER_VALUES).alias("header"))
+
+
+def _boxed_lines(lines: DataFrame) -> DataFrame:
+    """Each line's ids, and as ``line`` the values that it gives its fact."""
+    counted = lines.withColumn("quantity", F.col("order_qty").cast("bigint"))
+    named = counted.withColumnsRenamed(FACT_NAMES)
+    return named.select("order_id", "line_id", F.struct(*LINE_VALUES).alias("line"))
+
+
 def _affected_lines(source: Source) -> DataFrame:
     """The current row, live or not, of each line that was edited or whose order was."""
     edits, orders = source.read(src.ORDER_LINE_EDITS), source.read(src.ORDER_HEADER_EDITS)

@@ -7,10 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.operators import joins, skew
+from starmart.plans import order_changes
 from starmart.plans.model import FACT_SALES
+from starmart.plans.star import Star
 from starmart.queries import corrections, reports
+from starmart.queries.scenario import loaded_store
 from starmart.scratch import materialize
 from starmart.sources import order_tables as src
+from starmart.sources.source import ParquetSource
 from starmart.sources.store import Transaction
 from tests.compare import assert_same, rows_of, run_sql
 from tests.shop import IN_1, IN_4
@@ -116,3 +120,30 @@ def test_a_larger_batch_drops_its_copies_in_more_tasks(tight_spark):
         sizes = [n for _, n in new.groupBy(F.spark_partition_id()).count().collect()]
         assert sum(sizes) == size // 2 + 1 - 5
         assert max(sizes) < 1_000
+
+
+def test_only_edited_moved_and_removed_lines_are_joined_by_line(
+    tight_spark, shop, folder, monkeypatch
+):
+    star = Star.stored(loaded_store(ParquetSource(tight_spark, folder)).snapshot())
+    shop.edit(src.ORDER_LINE, 6, order_id=8)
+    shop.edit(src.ORDER_LINE, 7, line_total=None)
+    shop.remove(src.ORDER_LINE, 8)
+    ranked, newest_per_key = {}, order_changes.newest_per_key
+
+    def record(states, key, order):
+        ranked[key[0]] = states
+        return newest_per_key(states, key, order)
+
+    monkeypatch.setattr(order_changes, "newest_per_key", record)
+    stale = order_changes.stale_facts(ParquetSource(tight_spark, shop.source().folder), star)
+    assert rows_of(stale, "line_id", "order_id", "reason", "current_batch_year") == [
+        (1, 1, "line_deleted", None),
+        (2, 2, "line_changed", IN_4.year),
+        (4, 4, "header_changed", IN_1.year),
+        (5, 5, "header_missing", None),
+        (6, 6, "line_changed", IN_4.year),
+        (7, 7, "line_changed", IN_4.year),
+        (8, 8, "line_deleted", None),
+    ]
+    assert {line for (line,) in rows_of(ranked["line_id"], "line_id")} == {1, 2, 3, 6}
