@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import BEGINNING, LoadWindow, moment
 from starmart.operators.calendar import DIM_DATE, date_dimension
 from starmart.operators.dimensions import open_versions
-from starmart.operators.joins import union_all
+from starmart.operators.joins import share_out, union_all
 from starmart.operators.reconcile import count_rows
+from starmart.operators.skew import task_count
 from starmart.plans import staging
 from starmart.plans.model import (
     CALENDAR_RANGE,
@@ -138,8 +139,12 @@ def control_totals(tables: Snapshot) -> DataFrame:
         (FACT_SALES, "line_id", F.sum("line_total")),
         (REJECTS, "line_id", F.lit(None)),
     ]
+
+    def by_id(rows: DataFrame, id_column: str) -> DataFrame:
+        return share_out(rows, id_column, task_count(rows))
+
     return union_all(
-        tables.read(table).select(
+        by_id(tables.read(table), id_column).select(
             F.lit(table.name).alias("table_name"),
             F.count("*").alias("row_count"),
             F.count_distinct(id_column).alias("distinct_ids"),

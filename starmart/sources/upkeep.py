@@ -5,10 +5,13 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.skew import decoded_bytes
 from starmart.sources.store import Snapshot, TableStore, Transaction
 from starmart.tables import Table
 
 FILE_BYTES = 2**28
+# One task sorts all rows of a new file, so their decoded size is bounded as well.
+SORT_BYTES = 2**28
 
 
 def file_sizes(tables: Snapshot, table: Table) -> dict[str, list[int]]:
@@ -22,9 +25,15 @@ def compact_table(change: Transaction, table: Table, file_bytes: int = FILE_BYTE
 
     Folders whose files are at least half of ``file_bytes`` on average stay as they are, unless
     upserts have changed their rows. The new files are sorted by the table's first column, so that
-    scans for a range of ids can skip most of them.
+    scans for a range of ids can skip most of them. For a table that compresses well,
+    ``file_bytes`` is lowered to the size of a file whose rows decode to ``SORT_BYTES``.
     """
     sizes = file_sizes(change, table)
+    if sum(map(len, sizes.values())) < 2:
+        return
+    sorts = ceil(decoded_bytes(change.read_unmerged(table)) / SORT_BYTES)
+    if sorts > 1:
+        file_bytes = min(file_bytes, ceil(sum(map(sum, sizes.values())) / sorts))
     has_upserts = bool(table.key) and len(sizes) > 1
     if not has_upserts:
         sizes = {name: own for name, own in sizes.items() if 2 * sum(own) < file_bytes * len(own)}

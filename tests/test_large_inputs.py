@@ -14,8 +14,10 @@ from starmart.queries import corrections, reports
 from starmart.queries.scenario import loaded_store
 from starmart.scratch import materialize
 from starmart.sources import order_tables as src
+from starmart.sources import upkeep
 from starmart.sources.source import ParquetSource
 from starmart.sources.store import Transaction
+from starmart.tables import BIGINT, TEXT, Table, schema
 from tests.compare import assert_same, rows_of, run_sql
 from tests.shop import IN_1, IN_4
 
@@ -147,3 +149,15 @@ def test_only_edited_moved_and_removed_lines_are_joined_by_line(
         (8, 8, "line_deleted", None),
     ]
     assert {line for (line,) in rows_of(ranked["line_id"], "line_id")} == {1, 2, 3, 6}
+
+
+def test_compaction_bounds_the_decoded_rows_of_a_task(spark, store, monkeypatch):
+    monkeypatch.setattr(upkeep, "SORT_BYTES", 2**20, raising=False)
+    table = Table("texts", schema(id=BIGINT, text=TEXT))
+    change = store.transaction()
+    change.append(table, spark.range(4_000, numPartitions=20).withColumn("text", F.lit("x" * 1000)))
+    for _ in range(2):
+        upkeep.compact_table(change, table)
+        sizes = [n for _, n in change.read(table).groupBy(F.input_file_name()).count().collect()]
+        assert (len(sizes), sum(sizes)) == (4, 4_000)
+        assert max(sizes) < 1_300
