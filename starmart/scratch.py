@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.folders import TemporaryFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+# Packs ids and amounts much tighter than Spark's default codec does.
+COMPRESSION = "zstd"
 
 _made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_scope")
 
@@ -50,7 +52,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=COMPRESSION)
     return spark.read.schema(rows.schema).parquet(path)
 
 

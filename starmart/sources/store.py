@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from starmart.folders import Folder
 from starmart.operators.conform import conform
 from starmart.operators.joins import same_key, union_all
+from starmart.scratch import COMPRESSION
 from starmart.tables import FLAG, INT, Table
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -195,7 +196,8 @@ class Transaction(Snapshot):
         return f"write=v{self.version + 1}-{uuid.uuid4().hex[:12]}"
 
     def _write(self, table: Table, rows: DataFrame, folder: str, split_by: Sequence[str]) -> None:
-        rows.write.partitionBy(*split_by).parquet(f"{self.store.root.path}/{table.name}/{folder}")
+        path = f"{self.store.root.path}/{table.name}/{folder}"
+        rows.write.partitionBy(*split_by).parquet(path, compression=COMPRESSION)
 
     def _leaves(self, table: Table, folder: str) -> list[str]:
         pattern = "/".join([table.name, folder, *(f"{c}=*" for c in table.partition_by)])

@@ -3,6 +3,7 @@
 import re
 from collections import defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +11,7 @@ from starmart.operators import joins, skew
 from starmart.plans import order_changes
 from starmart.plans.model import FACT_SALES
 from starmart.plans.star import Star
-from starmart.queries import corrections, reports
+from starmart.queries import corrections, loads, reports
 from starmart.queries.scenario import loaded_store
 from starmart.scratch import materialize
 from starmart.sources import order_tables as src
@@ -161,3 +162,15 @@ def test_compaction_bounds_the_decoded_rows_of_a_task(spark, store, monkeypatch)
         sizes = [n for _, n in change.read(table).groupBy(F.input_file_name()).count().collect()]
         assert (len(sizes), sum(sizes)) == (4, 4_000)
         assert max(sizes) < 1_300
+
+
+def test_loads_shuffle_orders_only_by_order_and_pack_their_files(
+    tight_spark, folder, written, shuffles
+):
+    details = loads.incremental_load(tight_spark, folder)
+    for facts in written[FACT_SALES.name]:
+        assert [key for key, _ in shuffles(facts, "order_id")] == ["order_id"] * 2
+    assert shuffles(details, "line_id") == []
+    footers = [pq.read_metadata(path) for path in details.inputFiles()]
+    assert {footer.row_group(0).column(0).compression for footer in footers} == {"ZSTD"}
+    assert_same(details, run_sql(folder, loads.INCREMENTAL_LOAD_SQL))
