@@ -11,8 +11,8 @@ from starmart.functions.dates import BEGINNING, LoadWindow, moment
 from starmart.operators.dimensions import highest
 from starmart.operators.reconcile import count_rows
 from starmart.plans.customers import flatten_changed_customers, flatten_customers, merge_customers
-from starmart.plans.facts import FactBatch, append_facts
-from starmart.plans.misfits import require_fit
+from starmart.plans.facts import FactBatch, KeyTables, append_facts, is_fact, resolve_lines
+from starmart.plans.misfits import is_oversized, require_fit
 from starmart.plans.model import DIM_CUSTOMER, DIM_PRODUCT, RUN_LOG
 from starmart.plans.products import (
     DEFAULT_LANGUAGE,
@@ -156,9 +156,12 @@ def write_load(
         load_products,
         lambda: ensure_calendar(change),
     )
-    loaded = append_facts(change, headers, lines, window, log, rules.any_time)
     if rules.strict:
-        require_fit(change, loaded.facts, job_time)
+        # Only its quantity can make a fact a misfit, so a refusal need not wait for the others.
+        suspects = lines.where(is_oversized("order_qty"))
+        resolved = resolve_lines(headers, suspects, KeyTables.of(change), window, rules.any_time)
+        require_fit(change, resolved.where(is_fact()), job_time)
+    append_facts(change, headers, lines, window, log, rules.any_time)
 
 
 def _log_entry(

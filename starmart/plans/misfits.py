@@ -4,7 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import moment
@@ -45,14 +45,19 @@ class MisfitError(ValueError):
         self.misfits = misfits
 
 
+def is_oversized(quantity: str) -> Column:
+    """Whether the whole part of a quantity needs more than 32 bits."""
+    return ~F.col(quantity).cast("bigint").between(*INT_RANGE)
+
+
 def require_fit(written: Snapshot, new_facts: DataFrame, job_time: datetime) -> None:
-    """Raise ``MisfitError``, with all counts, if anything that a load has written does not fit."""
+    """Raise ``MisfitError``, with all counts, if a load's tables or new facts do not fit."""
     opened = written.read(DIM_PRODUCT).where(F.col("effective_start") == moment(job_time))
     counts = side_by_side(
         written.spark,
         lambda: dict(_long_texts(written).groupBy("rule").count().collect()),
         opened.where(F.col("sell_start_date").isNull()).count,
-        new_facts.where(~F.col("quantity").between(*INT_RANGE)).count,
+        new_facts.where(is_oversized("quantity")).count,
     )
     if (misfits := Misfits(*counts)).by_rule():
         raise MisfitError(misfits)

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from starmart.operators import joins, skew
 from starmart.plans import order_changes
+from starmart.plans.load import LoadRules, run_load
+from starmart.plans.misfits import MisfitError
 from starmart.plans.model import FACT_SALES
 from starmart.plans.star import Star
 from starmart.queries import corrections, loads, reports
@@ -20,7 +22,7 @@ from starmart.sources.source import ParquetSource
 from starmart.sources.store import Transaction
 from starmart.tables import BIGINT, TEXT, Table, schema
 from tests.compare import assert_same, rows_of, run_sql
-from tests.shop import IN_1, IN_4
+from tests.shop import IN_1, IN_4, RUN_1
 
 
 @pytest.fixture
@@ -174,3 +176,17 @@ def test_loads_shuffle_orders_only_by_order_and_pack_their_files(
     footers = [pq.read_metadata(path) for path in details.inputFiles()]
     assert {footer.row_group(0).column(0).compression for footer in footers} == {"ZSTD"}
     assert_same(details, run_sql(folder, loads.INCREMENTAL_LOAD_SQL))
+
+
+def test_a_strict_load_is_refused_before_it_writes_facts(shop, store, written):
+    shop.sale(1)
+    shop.line(2, 1, order_qty=2**31)
+    shop.line(2, 1, order_qty=2**31)
+    shop.line(3, 1, order_qty=-(2**31) - 1)
+    shop.line(4, 1, order_qty=2**31 - 0.5)
+    shop.line(5, 1, order_qty=2**31, product_id=404)
+    shop.line(6, 404, order_qty=2**31)
+    with pytest.raises(MisfitError) as refusal:
+        run_load(shop.source(), store, LoadRules(strict=True), job_time=RUN_1)
+    assert refusal.value.misfits.oversized_quantities == 2
+    assert FACT_SALES.name not in written
