@@ -14,6 +14,7 @@ from starmart.operators.calendar import DIM_DATE, lookup_date_keys
 from starmart.operators.constraints import Constraints, require_valid
 from starmart.operators.dimensions import open_versions
 from starmart.operators.joins import lookup_members, union_all
+from starmart.operators.skew import task_count
 from starmart.operators.updates import first_route
 from starmart.plans.model import DIM_CUSTOMER, DIM_PRODUCT, FACT_SALES, REJECTS
 from starmart.plans.orders import distinct_orders, effective_ship_date, order_lines
@@ -96,7 +97,7 @@ def resolve_lines(
     without a header. ``error_description`` names the first lookup that failed, if any. Customers
     and dates are looked up once per order, before the much larger lines are joined.
     """
-    orders = distinct_orders(headers, *HEADER_COLUMNS)
+    orders = distinct_orders(headers, *HEADER_COLUMNS, tasks=task_count(lines))
     orders = orders.withColumn("in_window", window.contains("order_date").eqNullSafe(True))
     orders = lookup_members(
         orders, keys.customers, "customer_id", spread_by="order_id", sample_from=headers

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import lookup, lookup_members, one_per_key, union_all
-from starmart.operators.skew import hot_values
+from starmart.operators.skew import hot_values, task_count
 
 
 def distinct_orders(headers: DataFrame, *columns: str, tasks: int | None = None) -> DataFrame:
@@ -47,7 +47,8 @@ def order_lines(
 
     If an order, or the copies of a line in it, would crowd a task, each task drops its own copies
     first and the lines of hot orders are spread out. Otherwise one shuffle by order serves to drop
-    the copies, to join the orders and for any later grouping by order.
+    the copies, to join the orders and for any later grouping by order. Joined to their orders,
+    lines are wide, so the number of tasks then follows the size of the lines.
     """
 
     def joined(rows: DataFrame, reference: DataFrame | None, key: str) -> DataFrame:
@@ -62,14 +63,14 @@ def order_lines(
 
     # Copies are neighbours once sorted, and the join with the orders needs that sort anyway.
     copy_before = F.lag("line_id").over(Window.partitionBy(*ids).orderBy("line_id"))
+    tasks = None if orders is None else task_count(lines)
     rows = (
-        joined(lines, products, "product_id")
-        .repartition("order_id")
+        _by_order(joined(lines, products, "product_id"), tasks)
         .withColumn("_copy_before", copy_before)
         .where(F.col("_copy_before").isNull())
         .drop("_copy_before")
     )
-    return rows if orders is None else rows.join(orders, "order_id", how)
+    return rows if orders is None else _with_orders(rows, orders, tasks, how)
 
 
 def paired_lines(

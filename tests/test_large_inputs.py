@@ -190,3 +190,13 @@ def test_a_strict_load_is_refused_before_it_writes_facts(shop, store, written):
         run_load(shop.source(), store, LoadRules(strict=True), job_time=RUN_1)
     assert refusal.value.misfits.oversized_quantities == 2
     assert FACT_SALES.name not in written
+
+
+def test_the_tasks_of_a_load_follow_the_size_of_its_lines(tight_spark, folder, written, shuffles):
+    cores = tight_spark.sparkContext.defaultParallelism
+    tight_spark.conf.set("spark.starmart.taskBytes", 2**11 // cores)
+    details = loads.initial_load(tight_spark, folder)
+    ((key, tasks),) = shuffles(written[FACT_SALES.name][0], "line_id")
+    assert (key, tasks) == ("order_id", 2 * cores)
+    assert shuffles(written[FACT_SALES.name][0], "freight") == [(key, tasks)]
+    assert_same(details, run_sql(folder, loads.INITIAL_LOAD_SQL))
