@@ -17,7 +17,7 @@ from starmart.operators.dimensions import (
     changed_versions,
     open_versions,
 )
-from starmart.operators.joins import lookup
+from starmart.operators.joins import lookup_members
 from starmart.operators.updates import first_route
 from starmart.plans.warehouse import read_watermark, store_watermark, widen_calendar
 from starmart.scratch import scratch_scope
@@ -111,7 +111,9 @@ def _append(
         stored, member = change.read(feed.table), feed.keys.business_key
         current = open_versions(stored) if feed.keys.tracked else stored
         keys = current.select(member, feed.keys.surrogate_key)
-        rows = lookup(rows, keys, member, spread_by=facts.key[0], sample_from=feed.sample_from)
+        rows = lookup_members(
+            rows, keys, member, spread_by=facts.key[0], sample_from=feed.sample_from
+        )
 
     lookups = {feed.name: feed.keys.surrogate_key for feed in dimensions}
     lookups |= {key: key for key in facts.date_roles}

@@ -13,7 +13,7 @@ from starmart.plans.load import LoadRules, run_load
 from starmart.plans.misfits import MisfitError
 from starmart.plans.model import FACT_SALES
 from starmart.plans.star import Star
-from starmart.queries import corrections, loads, reports
+from starmart.queries import corrections, loads, other_schema, reports
 from starmart.queries.scenario import loaded_store
 from starmart.scratch import materialize
 from starmart.sources import order_tables as src
@@ -200,3 +200,17 @@ def test_the_tasks_of_a_load_follow_the_size_of_its_lines(tight_spark, folder, w
     assert (key, tasks) == ("order_id", 2 * cores)
     assert shuffles(written[FACT_SALES.name][0], "freight") == [(key, tasks)]
     assert_same(details, run_sql(folder, loads.INITIAL_LOAD_SQL))
+
+
+def test_a_star_of_any_shape_shuffles_no_facts_by_member(tight_spark, shop, written, shuffles):
+    shop.add(other_schema.CUSTOMER, c_custkey=1)
+    shop.add(other_schema.PART, p_partkey=1)
+    for year in (1998, 2001):
+        order = {"o_orderdate": IN_1.replace(year=year), "o_orderpriority": str(year)}
+        shop.add(other_schema.ORDERS, o_orderkey=year, o_custkey=1, **order)
+        shop.add(other_schema.LINEITEM, l_orderkey=year, l_partkey=1)
+    folder = shop.source().folder
+    details = other_schema.incremental_load_other_schema(tight_spark, folder)
+    keys = [key for rows in written["facts"] for key, _ in shuffles(rows, "amount")]
+    assert keys == ["order_id"] * 2
+    assert_same(details, run_sql(folder, other_schema.INCREMENTAL_LOAD_OTHER_SCHEMA_SQL))
