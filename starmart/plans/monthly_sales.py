@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starmart.functions.aggregates import integer_average, ratio_of_sums
 from starmart.functions.dates import days_between, month_end
 from starmart.functions.money import from_ticks, to_ticks
-from starmart.operators.joins import lookup, lookup_members
+from starmart.operators.joins import lookup_members
 from starmart.operators.reconcile import DIFFERENT, EQUAL, reconcile
 from starmart.plans.customers import known_offices
 from starmart.plans.facts import FACT_NAMES, HEADER_COLUMNS
@@ -134,9 +134,10 @@ def _stale_months(tables: Snapshot, star: Star) -> list[tuple[int, int]] | None:
         .withColumnRenamed("country", "old_country")
         .join(star.customers, "customer_key")
         .where(~F.col("country").eqNullSafe(F.col("old_country")))
+        .select("customer_key")
     )
     if moved.count():
-        theirs = lookup(star.facts, moved, "customer_key", "left_semi", spread_by="line_id")
+        theirs = lookup_members(star.facts, moved, "customer_key", "left_semi", spread_by="line_id")
         stale = stale.unionByName(theirs)
     dated = star.with_day(stale, "order_date_key", year="year", month="month")
     return dated.select("year", "month").distinct().collect()

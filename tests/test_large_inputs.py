@@ -11,7 +11,7 @@ from starmart.operators import joins, skew
 from starmart.plans import order_changes
 from starmart.plans.load import LoadRules, run_load
 from starmart.plans.misfits import MisfitError
-from starmart.plans.model import FACT_SALES
+from starmart.plans.model import FACT_SALES, MONTHLY_SUMMARY
 from starmart.plans.star import Star
 from starmart.queries import corrections, loads, other_schema, reports
 from starmart.queries.scenario import loaded_store
@@ -214,3 +214,10 @@ def test_a_star_of_any_shape_shuffles_no_facts_by_member(tight_spark, shop, writ
     keys = [key for rows in written["facts"] for key, _ in shuffles(rows, "amount")]
     assert keys == ["order_id"] * 2
     assert_same(details, run_sql(folder, other_schema.INCREMENTAL_LOAD_OTHER_SCHEMA_SQL))
+
+
+def test_a_refresh_shuffles_the_facts_only_by_order(tight_spark, folder, written, shuffles):
+    summary = reports.refresh_monthly_summary(tight_spark, folder)
+    refreshes = written[MONTHLY_SUMMARY.name]
+    assert [key for rows in refreshes for key, _ in shuffles(rows, "order_id")] == ["order_id"] * 2
+    assert_same(summary, run_sql(folder, reports.REFRESH_MONTHLY_SUMMARY_SQL))
