@@ -18,12 +18,12 @@ def distinct_orders(headers: DataFrame, *columns: str, tasks: int | None = None)
     return one_per_key(headers.select("order_id", *columns), "order_id", tasks)
 
 
-def dated_orders(headers: DataFrame, *columns: str) -> DataFrame:
+def dated_orders(headers: DataFrame, *columns: str, tasks: int | None = None) -> DataFrame:
     """One row per order that has an order date, with that date's ``year`` and ``month``."""
     dated = headers.dropna(subset="order_date").withColumns(
         {"year": F.year("order_date"), "month": F.month("order_date")}
     )
-    return distinct_orders(dated, "year", "month", *columns)
+    return distinct_orders(dated, "year", "month", *columns, tasks=tasks)
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:

@@ -10,12 +10,15 @@ from pyspark.sql.streaming import StreamingQuery
 from starmart.functions.aggregates import total, whole_total
 from starmart.functions.dates import BEGINNING, LoadWindow
 from starmart.operators.joins import (
-    lookup,
+    lookup_members,
     narrow_to_batch,
     not_yet_stored,
     rows_of_batch,
+    share_out,
     union_all,
+    with_membership,
 )
+from starmart.operators.skew import task_count
 from starmart.operators.updates import first_route
 from starmart.plans import staging
 from starmart.plans.facts import append_facts, settled_line_ids
@@ -157,11 +160,13 @@ def sum_monthly_sales(
         counted = narrow_to_batch(change.read(COUNTED_ENTRIES), new_lines, "order_id")
         categories = product_categories(source)
         entry = F.struct(*COUNTED_ENTRIES.columns)
+        placed = lookup_members(new_lines, categories, "product_id", "inner", spread_by="line_id")
+        tasks = task_count(new_lines)
         entries = materialize(
-            lookup(new_lines, categories, "product_id", "inner", spread_by="line_id")
+            share_out(placed, "order_id", tasks, sample_from=new_lines)
             .groupBy("order_id", "category")
             .agg(F.count("*").alias("line_count"), F.sum("line_total").alias("net_sales"))
-            .join(dated_orders(headers, "total_due"), "order_id")
+            .join(dated_orders(headers, "total_due", tasks=tasks), "order_id")
             .join(counted.select(entry.alias("counted")), entry == F.col("counted"), "left")
         )
         is_new = F.col("counted").isNull()
@@ -194,12 +199,15 @@ def _release(
     seen = union_all(rows.select("line_id") for rows in (settled, waiting))
     offered = batch.select(waiting_room.columns).dropna(subset=list(needs))
     arrivals = materialize(not_yet_stored(offered, seen, "line_id"))
-    ready = candidates = union_all([arrivals, waiting.withColumn("waited", F.lit(True))])
+    candidates = union_all([arrivals, waiting.withColumn("waited", F.lit(True))])
+    checked, flag = candidates.withColumn("is_ready", F.lit(True)), {"is_met": F.lit(True)}
     for key, rows in needs.items():
-        ids = narrow_to_batch(rows, candidates, key).select(key).distinct()
-        ready = lookup(ready, ids, key, "left_semi", spread_by="line_id", sample_from=candidates)
-    ready = materialize(ready)
-    entering = arrivals.join(ready, "line_id", "left_anti")
+        ids = narrow_to_batch(rows, candidates, key)
+        met = with_membership(checked, ids, key, flag, spread_by="line_id", sample_from=candidates)
+        checked = met.withColumn("is_ready", F.col("is_ready") & F.col("is_met")).drop("is_met")
+    checked = materialize(checked)
+    ready = checked.where("is_ready").drop("is_ready")
+    entering = checked.where(~F.col("is_ready") & F.col("waited").isNull())
     change.upsert(waiting_room, entering, removed=ready.where("waited"))
     return ready.drop("waited")
 

@@ -13,13 +13,14 @@ from starmart.plans.load import LoadRules, run_load
 from starmart.plans.misfits import MisfitError
 from starmart.plans.model import FACT_SALES, MONTHLY_SUMMARY
 from starmart.plans.star import Star
-from starmart.queries import corrections, loads, other_schema, reports
+from starmart.queries import corrections, loads, other_schema, reports, streams
 from starmart.queries.scenario import loaded_store
 from starmart.scratch import materialize
 from starmart.sources import order_tables as src
 from starmart.sources import upkeep
 from starmart.sources.source import ParquetSource
 from starmart.sources.store import Transaction
+from starmart.streaming import orders as streamed_orders
 from starmart.tables import BIGINT, TEXT, Table, schema
 from tests.compare import assert_same, rows_of, run_sql
 from tests.shop import IN_1, IN_4, RUN_1
@@ -221,3 +222,20 @@ def test_a_refresh_shuffles_the_facts_only_by_order(tight_spark, folder, written
     refreshes = written[MONTHLY_SUMMARY.name]
     assert [key for rows in refreshes for key, _ in shuffles(rows, "order_id")] == ["order_id"] * 2
     assert_same(summary, run_sql(folder, reports.REFRESH_MONTHLY_SUMMARY_SQL))
+
+
+def test_streamed_lines_are_shuffled_twice_into_bounded_tasks(
+    tight_spark, folder, shuffles, monkeypatch
+):
+    cores, found = tight_spark.sparkContext.defaultParallelism, []
+    tight_spark.conf.set("spark.starmart.taskBytes", 2**9 // cores)
+
+    def record(rows):
+        found.extend(shuffles(rows, "line_total"))
+        return materialize(rows)
+
+    monkeypatch.setattr(streamed_orders, "materialize", record)
+    totals = streams.stream_monthly_sales(tight_spark, folder)
+    assert [key for key, _ in found] == ["line_id", "order_id"]
+    assert all(tasks > cores for _, tasks in found)
+    assert_same(totals, run_sql(folder, streams.STREAM_MONTHLY_SALES_SQL))
