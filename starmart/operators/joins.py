@@ -34,6 +34,7 @@ def lookup(
     *,
     spread_by: str,
     sample_from: DataFrame | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join many rows to a reference that has one row per key.
 
@@ -43,18 +44,25 @@ def lookup(
     doubled.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti`` (the rows without a match).
-    ``sample_from`` is a cheaper frame than ``rows`` in which the same keys are hot.
+    ``sample_from`` is a cheaper frame than ``rows`` in which the same keys are hot. ``tasks`` fixes
+    the number of parts in which a shuffled join runs.
     """
+
+    def shuffled(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+        if tasks:
+            left, right = left.repartition(tasks, *on), right.repartition(tasks, *on)
+        return left.join(right, on, how)
+
     if is_planned_as_small(reference):
         return rows.join(reference, key, how)
     hot = hot_values(rows if sample_from is None else sample_from, key)
     if not hot:
-        return rows.join(reference, key, how)
+        return shuffled(rows, reference, [key])
     hot_salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     salts = F.when(is_among(key, hot), hot_salts).otherwise(1)
     dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts).cast("int"))
     copied = reference.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copied, [key, "_salt"], how).drop("_salt")
+    return shuffled(dealt, copied, [key, "_salt"]).drop("_salt")
 
 
 def lookup_members(
@@ -162,6 +170,15 @@ def share_out(
     return rows.repartition(tasks, key)
 
 
+def aggregate_by(rows: DataFrame, key: str, tasks: int | None, *values: Column) -> DataFrame:
+    """Aggregate by a nearly unique key. With ``tasks``, only hot keys are reduced in the scan."""
+    if not tasks or not (hot := hot_values(rows, key)):
+        return share_out(rows, key, tasks).groupBy(key).agg(*values)
+    is_hot = is_among(key, hot)
+    parts = rows.where(~is_hot).repartition(tasks, key), rows.where(is_hot)
+    return union_all(part.groupBy(key).agg(*values) for part in parts)
+
+
 def one_per_key(rows: DataFrame, key: str, tasks: int | None) -> DataFrame:
     """Any one row of each key. With ``tasks``, only hot keys are reduced before the shuffle."""
     if not tasks:

@@ -14,9 +14,11 @@ from starmart.functions.aggregates import total, whole_total
 from starmart.functions.dates import midnight_key, moment
 from starmart.operators.changes import newest_per_key
 from starmart.operators.joins import (
+    aggregate_by,
     lookup,
     narrow_to_batch,
     rows_of_batch,
+    share_out,
     union_all,
     with_membership,
     without_ids,
@@ -238,11 +240,14 @@ def _store_changes(change: Transaction, star: Star, changes: DataFrame) -> None:
 
 def _booked_at_closes(source: Source, closes: Sequence[datetime]) -> DataFrame:
     """Per line, a column for each close: its ``period`` and ``amount``, or null if not booked."""
+    states = source.states(src.ORDER_LINE)
+    tasks = task_count(states)
 
     def at_closes(states: DataFrame, key: str, values: Sequence[str], name: str) -> DataFrame:
         live, rank = F.when(is_live(), F.struct(*values)), F.struct(*src.EDIT_ORDER)
         known = (F.when(F.col("modified_date") <= moment(close), rank) for close in closes)
-        return states.groupBy(key).agg(F.array(*(F.max_by(live, at) for at in known)).alias(name))
+        newest = F.array(*(F.max_by(live, at) for at in known))
+        return aggregate_by(states, key, tasks, newest.alias(name))
 
     def booking(close: int) -> Column:
         line, period = F.col("lines")[close], F.col("periods")[close]
@@ -250,14 +255,17 @@ def _booked_at_closes(source: Source, closes: Sequence[datetime]) -> DataFrame:
         is_booked = (line["order_id"] == F.col("order_id")) & period.isNotNull()
         return F.when(is_booked, F.struct(period.alias("period"), amount.alias("amount")))
 
-    states = source.states(src.ORDER_LINE)
     lines = at_closes(states, "line_id", ["order_id", "line_total"], "lines")
     headers = at_closes(source.states(src.ORDER_HEADER), "order_id", PERIOD, "periods")
     orders = (F.col("lines")[close]["order_id"] for close in range(len(closes)))
     named = lines.withColumn("order_id", F.explode(_distinct_values(*orders)))
-    joined = lookup(named, headers, "order_id", "inner", spread_by="line_id", sample_from=states)
+    joined = lookup(
+        named, headers, "order_id", "inner", spread_by="line_id", sample_from=states, tasks=tasks
+    )
+    # By now a line has at most one row per close, however often it was edited.
+    by_line = joined.repartition(tasks, "line_id") if tasks else joined
     bookings = (F.max(booking(close)).alias(f"close_{close}") for close in range(len(closes)))
-    return joined.groupBy("line_id").agg(*bookings)
+    return by_line.groupBy("line_id").agg(*bookings)
 
 
 def _distinct_values(*columns: Column) -> Column:

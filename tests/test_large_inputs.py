@@ -239,3 +239,27 @@ def test_streamed_lines_are_shuffled_twice_into_bounded_tasks(
     assert [key for key, _ in found] == ["line_id", "order_id"]
     assert all(tasks > cores for _, tasks in found)
     assert_same(totals, run_sql(folder, streams.STREAM_MONTHLY_SALES_SQL))
+
+
+def test_the_tasks_of_a_roll_forward_follow_the_size_of_the_lines(tight_spark, folder, shuffles):
+    cores = tight_spark.sparkContext.defaultParallelism
+    size = skew.input_bytes(ParquetSource(tight_spark, folder).states(src.ORDER_LINE))
+    tight_spark.conf.set("spark.starmart.taskBytes", size // (3 * cores) + 1)
+    moves = corrections.roll_forward_booked_sales(tight_spark, folder)
+    assert [tasks for _, tasks in shuffles(moves, "line_id")] == [3 * cores] * 3
+    assert_same(moves, run_sql(folder, corrections.ROLL_FORWARD_BOOKED_SALES_SQL))
+
+
+def test_hot_lines_and_orders_leave_the_others_in_bounded_tasks(
+    tight_spark, shop, folder, shuffles
+):
+    for amount in range(50):
+        shop.log_edit(src.ORDER_LINE, 6, IN_4, line_total=amount)
+        shop.log_edit(src.ORDER_HEADER, 6, IN_4, batch_month=amount)
+    folder, cores = shop.source().folder, tight_spark.sparkContext.defaultParallelism
+    size = skew.input_bytes(ParquetSource(tight_spark, folder).states(src.ORDER_LINE))
+    tight_spark.conf.set("spark.starmart.taskBytes", size // (3 * cores) + 1)
+    tight_spark.conf.set(skew.HOT_KEY_BYTES, 0)
+    moves = corrections.roll_forward_booked_sales(tight_spark, folder)
+    assert [tasks for _, tasks in shuffles(moves, "line_id")].count(3 * cores) == 3
+    assert_same(moves, run_sql(folder, corrections.ROLL_FORWARD_BOOKED_SALES_SQL))
