@@ -7,9 +7,10 @@ from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from starmart.functions.aggregates import whole_total
-from starmart.operators.joins import lookup, narrow_to_batch, union_all
+from starmart.operators.joins import lookup, narrow_to_batch, tally_keys, union_all, word_and_bit
 from starmart.scratch import materialize
 from starmart.session import side_by_side
 
@@ -66,14 +67,8 @@ def dangling_references(rows: DataFrame, references: Mapping[str, DataFrame]) ->
     must be of one kind, such as all integers or all text.
     """
     columns = list(references)
-    ids = F.array(*columns)
-    uses = rows.select(F.posexplode(ids).alias("place", "missing_id"), F.lit(False).alias("exists"))
-    targets = (
-        known.toDF("id").selectExpr(f"{place} AS place", "id AS missing_id", "true AS exists")
-        for place, known in enumerate(references.values())
-    )
     return (
-        union_all([uses, *targets])
+        union_all(_uses_and_targets(rows, references))
         .dropna(subset="missing_id")
         .groupBy("place", "missing_id")
         .agg(F.count("*").alias("row_count"), F.bool_or("exists").alias("exists"))
@@ -98,34 +93,61 @@ def require_valid(batch: DataFrame, stored: DataFrame, constraints: Constraints)
         raise ConstraintError(violations)
 
 
+def _uses_and_targets(rows: DataFrame, references: Mapping[str, DataFrame]) -> list[DataFrame]:
+    """The ids in use and then each column's targets, all with the ``place`` of their column."""
+    ids = F.array(*references)
+    uses = rows.select(F.posexplode(ids).alias("place", "missing_id"), F.lit(False).alias("exists"))
+    targets = (
+        known.toDF("id").selectExpr(f"{place} AS place", "id AS missing_id", "true AS exists")
+        for place, known in enumerate(references.values())
+    )
+    return [uses, *targets]
+
+
+def _is_integer(rows: DataFrame, column: str) -> bool:
+    return isinstance(rows.select(column).schema[0].dataType, IntegralType)
+
+
 def _count_key_violations(
     batch: DataFrame, stored: DataFrame, constraints: Constraints
 ) -> tuple[int, int, int]:
+    """Tallies integer keys first, so that a clean batch is never shuffled row by row."""
     key = list(constraints.key)
     has_null = reduce(or_, (F.col(c).isNull() for c in constraints.required), F.lit(False))
     offered = batch.select(*key, has_null.alias("has_null"))
     taken = narrow_to_batch(stored.select(*key), batch, key[-1])
-    keys = (
-        union_all([offered, taken])
-        .groupBy(*key)
-        .agg(
-            F.count("has_null").alias("offered"),
-            F.count_if("has_null").alias("with_null"),
-            F.count("*").alias("copies"),
-        )
-    )
+    rows = union_all([offered, taken])
+    counts = F.count("has_null").alias("offered"), F.count_if("has_null").alias("with_null")
+    if _is_integer(rows, key[-1]):
+        totals = map(whole_total, ("offered", "with_null", "row_count", "distinct_keys"))
+        *own_counts, size, distinct = tally_keys(rows, key, None, *counts).agg(*totals).first()
+        if size == distinct:
+            return *own_counts, 0
+    keys = rows.groupBy(*key).agg(*counts, F.count("*").alias("copies"))
     repeated = F.when(F.col("copies") > 1, F.col("offered"))
     return tuple(keys.agg(*map(whole_total, ("offered", "with_null", repeated))).first())
 
 
+def _any_dangles(rows: DataFrame, references: Mapping[str, DataFrame]) -> bool:
+    """Whether there are ``dangling_references``. Integer ids are compared as bitmaps."""
+    uses, *targets = _uses_and_targets(rows, references)
+    sides = uses, union_all(targets)
+    if not all(_is_integer(ids, "missing_id") for ids in sides):
+        return bool(dangling_references(rows, references).count())
+    word, bit = word_and_bit(F.col("missing_id"))
+    used, known = (
+        ids.groupBy("place", word.alias("word")).agg(F.bit_or(bit).alias(name))
+        for ids, name in zip(sides, ("used", "known"), strict=True)
+    )
+    unknown = F.col("used").bitwiseAND(F.bitwise_not(F.coalesce("known", F.lit(0))))
+    return bool(used.join(known, ["place", "word"], "left").where(unknown != 0).count())
+
+
 def _count_dangling_rows(batch: DataFrame, constraints: Constraints) -> int:
     """Looks at distinct ids first, so that a clean batch is never joined row by row."""
-    if not constraints.references:
-        return 0
-    missing = dangling_references(batch, constraints.references)
-    if not missing.count():
+    if not constraints.references or not _any_dangles(batch, constraints.references):
         return 0
-    missing = materialize(missing)
+    missing = materialize(dangling_references(batch, constraints.references))
     marked = batch.withColumn("_dangles", F.lit(False))
     for column in constraints.references:
         ids = missing.where(F.col("column_name") == column).select(

@@ -1,6 +1,6 @@
 """Lookups that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import and_
 
@@ -24,6 +24,8 @@ SALTS_PER_PARTITION = 4
 MOST_BLOCKS = 2**18
 # Sets of integers are packed as bitmaps, in words of 64 neighbours. A broadcast word takes this.
 WORD_BYTES = 24 + HASH_ENTRY_BYTES
+# With fewer rows than this to a word, packing them in the scan saves too little.
+LEAST_ROWS_PER_WORD = 4
 
 
 def lookup(
@@ -99,7 +101,7 @@ def with_membership(
     The keys travel as bitmaps, so that many millions of them can be broadcast if they lie close
     together. Keys too scattered for that are joined by a shuffle. A null key matches nothing.
     """
-    word, bit = _word_and_bit(F.col(key))
+    word, bit = word_and_bit(F.col(key))
     bitmaps = (F.bit_or(F.when(condition, bit)).alias(name) for name, condition in flags.items())
     marked = lookup_members(
         rows.withColumn("_word", word),
@@ -146,7 +148,7 @@ def narrow_to_batch(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
         return in_range
     words = max(MOST_BLOCKS, broadcast_budget(stored) // WORD_BYTES)
     block_bits = 0 if keys <= words else ((highest - lowest) // (64 * words)).bit_length()
-    word, bit = _word_and_bit(F.shiftright(key, block_bits))
+    word, bit = word_and_bit(F.shiftright(key, block_bits))
     touched = batch.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     is_touched = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
     return in_range.join(F.broadcast(touched), is_touched, "left_semi")
@@ -179,6 +181,26 @@ def aggregate_by(rows: DataFrame, key: str, tasks: int | None, *values: Column)
     return union_all(part.groupBy(key).agg(*values) for part in parts)
 
 
+def tally_keys(
+    rows: DataFrame, key: Sequence[str], tasks: int | None, *values: Column
+) -> DataFrame:
+    """Subtotals that add up to the exact ``row_count`` and ``distinct_keys``, with ``values``.
+
+    The key's last column is an integer, and a row without it has no key. Keys are packed as
+    bitmaps, so up to 64 neighbours are grouped and shuffled as one row. With ``tasks``, keys that
+    are too scattered for that are shared out first.
+    """
+    word, bit = word_and_bit(F.col(key[-1]))
+    rows = rows.withColumn("_word", word)
+    if tasks:
+        size, words = rows.agg(F.count("*"), F.approx_count_distinct("_word")).first()
+        if size < LEAST_ROWS_PER_WORD * words:
+            rows = share_out(rows, "_word", tasks)
+    return rows.groupBy(*key[:-1], "_word").agg(
+        F.count("*").alias("row_count"), F.bit_count(F.bit_or(bit)).alias("distinct_keys"), *values
+    )
+
+
 def one_per_key(rows: DataFrame, key: str, tasks: int | None) -> DataFrame:
     """Any one row of each key. With ``tasks``, only hot keys are reduced before the shuffle."""
     if not tasks:
@@ -208,7 +230,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-def _word_and_bit(number: Column) -> tuple[Column, Column]:
+def word_and_bit(number: Column) -> tuple[Column, Column]:
     """An integer's place in a bitmap: the number of its word, and a word with only its bit set."""
     place = number.bitwiseAND(63).cast("int")
     return F.shiftright(number, 6), F.call_function("shiftleft", F.lit(1).cast("bigint"), place)

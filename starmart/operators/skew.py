@@ -49,12 +49,17 @@ def task_count(rows: DataFrame) -> int | None:
     """
     spark, size = rows.sparkSession, input_bytes(rows)
     cores = spark.sparkContext.defaultParallelism
-    waves = ceil(size / cores / int(spark.conf.get(TASK_BYTES, str(DEFAULT_TASK_BYTES))))
+    waves = ceil(size / cores / _task_bytes(spark))
     if waves <= 1 or size >= UNKNOWN_BYTES:
         return None
     return min(waves * cores, max(MOST_TASKS, shuffle_partitions(spark)))
 
 
+def exceeds_one_task(rows: DataFrame) -> bool:
+    """Whether the rows are known to come from more input than one task should take."""
+    return _task_bytes(rows.sparkSession) < input_bytes(rows) < UNKNOWN_BYTES
+
+
 def is_planned_as_small(rows: DataFrame) -> bool:
     """Whether Spark, by its own estimate, would broadcast these rows in a join.
 
@@ -118,6 +123,10 @@ def _broadcast_threshold(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def _task_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(TASK_BYTES, str(DEFAULT_TASK_BYTES)))
+
+
 def _harmless_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_BYTES, str(DEFAULT_HOT_KEY_BYTES)))
 

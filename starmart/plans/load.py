@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import BEGINNING, LoadWindow, moment
+from starmart.operators.amounts import shorten_amounts
 from starmart.operators.dimensions import highest
 from starmart.operators.reconcile import count_rows
+from starmart.operators.skew import exceeds_one_task
 from starmart.plans.customers import flatten_changed_customers, flatten_customers, merge_customers
 from starmart.plans.facts import FactBatch, KeyTables, append_facts, is_fact, resolve_lines
 from starmart.plans.misfits import is_oversized, require_fit
@@ -156,6 +158,8 @@ def write_load(
         load_products,
         lambda: ensure_calendar(change),
     )
+    if exceeds_one_task(lines):
+        headers, lines = map(shorten_amounts, (headers, lines))
     if rules.strict:
         # Only its quantity can make a fact a misfit, so a refusal need not wait for the others.
         suspects = lines.where(is_oversized("order_qty"))

@@ -8,10 +8,11 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.aggregates import whole_total
 from starmart.functions.dates import BEGINNING, LoadWindow, moment
 from starmart.operators.calendar import DIM_DATE, date_dimension
 from starmart.operators.dimensions import open_versions
-from starmart.operators.joins import share_out, union_all
+from starmart.operators.joins import tally_keys, union_all
 from starmart.operators.reconcile import count_rows
 from starmart.operators.skew import task_count
 from starmart.plans import staging
@@ -133,22 +134,23 @@ def audit(tables: Snapshot, since_year: int) -> DataFrame:
 
 def control_totals(tables: Snapshot) -> DataFrame:
     """Rows, distinct ids and a checksum amount per table. Lost or doubled rows show in these."""
+    no_amount = F.lit(None).cast(TOTAL)
     totals = [
-        (DIM_CUSTOMER, "customer_id", F.lit(None)),
+        (DIM_CUSTOMER, "customer_id", no_amount),
         (DIM_PRODUCT, "product_id", F.sum("price")),
         (FACT_SALES, "line_id", F.sum("line_total")),
-        (REJECTS, "line_id", F.lit(None)),
+        (REJECTS, "line_id", no_amount),
     ]
 
-    def by_id(rows: DataFrame, id_column: str) -> DataFrame:
-        return share_out(rows, id_column, task_count(rows))
+    def subtotals(rows: DataFrame, id_column: str, amount: Column) -> DataFrame:
+        return tally_keys(rows, [id_column], task_count(rows), amount.alias("amount"))
 
     return union_all(
-        by_id(tables.read(table), id_column).select(
+        subtotals(tables.read(table), id_column, amount).select(
             F.lit(table.name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            F.count_distinct(id_column).alias("distinct_ids"),
-            amount.cast(TOTAL).alias("amount"),
+            whole_total("row_count").alias("row_count"),
+            whole_total("distinct_keys").alias("distinct_ids"),
+            F.sum("amount").cast(TOTAL).alias("amount"),
         )
         for table, id_column, amount in totals
     )

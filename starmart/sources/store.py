@@ -10,6 +10,9 @@ over. Nothing is ever deleted here; ``upkeep.obsolete_files`` says what may go.
 
 In a table with a key, every folder after the first holds only the rows that one upsert changed, and
 readers take each key's newest row. Of two writers at the same time, the second fails to commit.
+
+Amounts that come with 18 digits are stored so, and the id of their folder ends in ``_short``.
+Readers get the declared types from every folder.
 """
 
 import json
@@ -21,15 +24,19 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.folders import Folder
+from starmart.operators.amounts import SHORT_AMOUNT, has_short_amounts, with_short_amounts
 from starmart.operators.conform import conform
 from starmart.operators.joins import same_key, union_all
 from starmart.scratch import COMPRESSION
-from starmart.tables import FLAG, INT, Table
+from starmart.tables import BIGINT, FLAG, INT, Table
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+SHORT_MARK = "_short"
 # The folders of more upserts than this are merged into one. The first folder is left alone.
 MOST_UPSERTS = 32
 COMMIT_ATTEMPTS = 20
+# A row group is read by one task, so small ones let the next step share out a large file evenly.
+ROW_GROUP_BYTES = 2**24
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -82,18 +89,24 @@ class Snapshot:
         """The rows in some folders. These never change, so they are listed once per snapshot."""
         identity = (table.name, table.schema.simpleString(), *folders)
         if identity not in self._scans:
-            base = f"{self.store.root.path}/{table.name}"
-            paths = [f"{base}/{folder}" for folder in folders]
-            reader = self.spark.read.schema(table.schema)
-            if not paths:
-                rows = reader.parquet().limit(0)
-            elif table.partition_by:
-                rows = reader.option("basePath", base).parquet(*paths).select(table.columns)
-            else:
-                rows = reader.parquet(*paths)
-            self._scans[identity] = rows
+            short = [folder for folder in folders if _is_short(folder)]
+            others = [folder for folder in folders if not _is_short(folder)]
+            parts = [self._scan(table, others)] if others or not short else []
+            if short:
+                parts.append(self._scan(with_short_amounts(table), short).to(table.schema))
+            self._scans[identity] = union_all(parts)
         return self._scans[identity]
 
+    def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
+        base = f"{self.store.root.path}/{table.name}"
+        paths = [f"{base}/{folder}" for folder in folders]
+        reader = self.spark.read.schema(table.schema)
+        if not paths:
+            return reader.parquet().limit(0)
+        if table.partition_by:
+            return reader.option("basePath", base).parquet(*paths).select(table.columns)
+        return reader.parquet(*paths)
+
     def _newest_changes(self, table: Table) -> DataFrame:
         """The last row that any upsert wrote for each key. A key has at most one per folder."""
         folders = self.folders(table)[1:]
@@ -165,8 +178,8 @@ class Transaction(Snapshot):
         """
         extra = {field.name: field.dataType for field in rows.schema}
         wide = table.with_columns(**{c: t for c, t in extra.items() if c not in table.columns})
-        routed = conform(rows, wide).withColumn("accepted", accept.eqNullSafe(True))
-        folder = self._new_folder()
+        folder, fitted = self._prepare(wide, rows)
+        routed = fitted.withColumn("accepted", accept.eqNullSafe(True))
         self._write(table, routed, folder, ("accepted", *table.partition_by))
         accepted = self._leaves(table, f"{folder}/accepted=true")
         others = self._leaves(table, f"{folder}/accepted=false")
@@ -186,18 +199,24 @@ class Transaction(Snapshot):
             raise ConcurrentWriteError(f"Version {version} was written by someone else") from error
 
     def _store(self, table: Table, rows: DataFrame, kept: list[str]) -> DataFrame:
-        folder = f"{self._new_folder()}/accepted=true"
-        self._write(table, conform(rows, table), folder, table.partition_by)
+        parent, fitted = self._prepare(table, rows)
+        folder = f"{parent}/accepted=true"
+        self._write(table, fitted, folder, table.partition_by)
         written = self._leaves(table, folder)
         self._folders[table.name] = kept + written
         return self.read_folders(table, written)
 
-    def _new_folder(self) -> str:
-        return f"write=v{self.version + 1}-{uuid.uuid4().hex[:12]}"
+    def _prepare(self, table: Table, rows: DataFrame) -> tuple[str, DataFrame]:
+        """The name of a new folder, and the rows in the types that its files get."""
+        folder = f"write=v{self.version + 1}-{uuid.uuid4().hex[:12]}"
+        if has_short_amounts(rows, table):
+            return folder + SHORT_MARK, conform(rows, with_short_amounts(table))
+        return folder, conform(rows, table)
 
     def _write(self, table: Table, rows: DataFrame, folder: str, split_by: Sequence[str]) -> None:
         path = f"{self.store.root.path}/{table.name}/{folder}"
-        rows.write.partitionBy(*split_by).parquet(path, compression=COMPRESSION)
+        writer = rows.write.options(**_parquet_options(rows))
+        writer.partitionBy(*split_by).parquet(path, compression=COMPRESSION)
 
     def _leaves(self, table: Table, folder: str) -> list[str]:
         pattern = "/".join([table.name, folder, *(f"{c}=*" for c in table.partition_by)])
@@ -239,6 +258,19 @@ class TableStore:
         return json.loads(self.root.read_text(name)) if name else {}
 
 
+def _parquet_options(rows: DataFrame) -> dict[str, int | bool]:
+    """Ids and amounts have too many values for a dictionary, and pack tighter without one."""
+    plain = (field.name for field in rows.schema if field.dataType in (BIGINT, SHORT_AMOUNT))
+    return {f"parquet.enable.dictionary#{name}": False for name in plain} | {
+        "parquet.block.size": ROW_GROUP_BYTES,
+        "parquet.compression.codec.zstd.level": 1,
+    }
+
+
+def _is_short(folder: str) -> bool:
+    return folder.partition("/")[0].endswith(SHORT_MARK)
+
+
 def _with_change_marks(table: Table) -> Table:
     return table.with_columns(_removed=FLAG, _upsert=INT)
 

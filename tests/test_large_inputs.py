@@ -2,17 +2,20 @@
 
 import re
 from collections import defaultdict
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from starmart.operators import joins, skew
+from starmart.operators.constraints import Constraints, Violations, count_violations
 from starmart.plans import order_changes
 from starmart.plans.load import LoadRules, run_load
 from starmart.plans.misfits import MisfitError
 from starmart.plans.model import FACT_SALES, MONTHLY_SUMMARY
 from starmart.plans.star import Star
+from starmart.plans.warehouse import control_totals
 from starmart.queries import corrections, loads, other_schema, reports, streams
 from starmart.queries.scenario import loaded_store
 from starmart.scratch import materialize
@@ -21,7 +24,7 @@ from starmart.sources import upkeep
 from starmart.sources.source import ParquetSource
 from starmart.sources.store import Transaction
 from starmart.streaming import orders as streamed_orders
-from starmart.tables import BIGINT, TEXT, Table, schema
+from starmart.tables import AMOUNT, BIGINT, INT, TEXT, Table, schema
 from tests.compare import assert_same, rows_of, run_sql
 from tests.shop import IN_1, IN_4, RUN_1
 
@@ -263,3 +266,90 @@ def test_hot_lines_and_orders_leave_the_others_in_bounded_tasks(
     moves = corrections.roll_forward_booked_sales(tight_spark, folder)
     assert [tasks for _, tasks in shuffles(moves, "line_id")].count(3 * cores) == 3
     assert_same(moves, run_sql(folder, corrections.ROLL_FORWARD_BOOKED_SALES_SQL))
+
+
+@pytest.mark.parametrize(
+    ("late_amount", "late_digits"),
+    [("99999999999999.9999", 18), ("100000000000000.0000", 19), ("-999999999999999.9999", 19)],
+)
+def test_a_restart_writes_short_amounts_where_all_of_them_fit(
+    tight_spark, shop, folder, written, late_amount, late_digits
+):
+    tight_spark.conf.set(skew.TASK_BYTES, 2**10)
+    shop.line(20, 1, line_total=Decimal("-99999999999999.9999"), order_qty=-2.5)
+    shop.line(21, 1, line_total=None)
+    shop.line(22, 7, IN_4, line_total=Decimal(late_amount))
+    folder = shop.source().folder
+    totals = loads.restart_interrupted_load(tight_spark, folder)
+    assert_same(totals, run_sql(folder, loads.RESTART_INTERRUPTED_LOAD_SQL))
+    for table in ("stg_order_line", FACT_SALES.name):
+        digits = [rows.schema["line_total"].dataType.precision for rows in written[table]]
+        assert digits == [18, late_digits, late_digits]
+    assert rows_of(written[FACT_SALES.name][0].where("line_id = 20"), "quantity") == [(-2,)]
+
+
+def test_control_totals_shuffle_no_line(spark, folder, shuffles):
+    totals = control_totals(loaded_store(ParquetSource(spark, folder), [RUN_1]).snapshot())
+    assert shuffles(totals, "line_id") == []
+    assert rows_of(totals, "row_count", "distinct_ids") == [(0, 0), (1, 1), (1, 1), (7, 7)]
+
+
+def test_a_clean_batch_is_checked_without_shuffling_its_ids(spark, shuffles, monkeypatch):
+    rows = spark.range(2_000).selectExpr("id div 7 AS order_id", "id AS line_id", "id % 9 AS item")
+    stored, batch = (materialize(rows.where(f"line_id % 2 = {half}")) for half in (0, 1))
+    rules = Constraints(key=["order_id", "line_id"], references={"item": spark.range(9)})
+    computed = []
+    for action in ("first", "count"):
+
+        def record(frame, run=getattr(type(rows), action)):
+            computed.append(frame)
+            return run(frame)
+
+        monkeypatch.setattr(type(rows), action, record)
+    assert count_violations(batch, stored, rules) == Violations(1_000, 0, 0, 0)
+    assert computed
+    assert not any(shuffles(frame, c) for frame in computed for c in ("line_id", "missing_id"))
+
+
+def test_a_single_violation_is_found_among_its_neighbours(spark):
+    ids = [-(2**63), -65, -64, -1, 0, 63, 64, 2**63 - 1]
+    columns = "part bigint, id bigint, target bigint"
+    stored = spark.createDataFrame([(1, n, n) for n in ids], columns)
+    rules = Constraints(key=["part", "id"], references={"target": stored.select("target")})
+    for extra, duplicates, dangling in [
+        ([(2, None, None)], 0, 0),
+        ([(2, None, 0), (2, None, 62)], 2, 1),
+        ([(1, 63, 128)], 1, 1),
+        ([(2, -1, -2)], 2, 1),
+    ]:
+        batch = spark.createDataFrame([(2, n, n) for n in ids] + extra, columns)
+        expected = Violations(len(ids) + len(extra), 0, duplicates, dangling)
+        assert count_violations(batch, stored, rules) == expected
+
+
+@pytest.mark.parametrize("step", [1, 1_000])
+def test_keys_are_shared_out_for_a_tally_only_if_scattered(spark, shuffles, step):
+    rows = spark.range(-3_000, 3_000).selectExpr(f"nullif(id div 2, 0) * {step} AS number")
+    subtotals = joins.tally_keys(rows, ["number"], 12)
+    assert rows_of(subtotals.agg(F.sum("row_count"), F.sum("distinct_keys"))) == [(6_000, 2_999)]
+    assert shuffles(subtotals, "number") == ([("_word", 12)] if step > 1 else [])
+
+
+def test_short_and_long_amounts_are_read_as_one_table(spark, store):
+    table = Table("amounts", schema(id=BIGINT, amount=AMOUNT, year=INT), partition_by=("year",))
+    largest = Decimal("999999999999999.9999")
+    batches = {18: [(1, Decimal("-0.0001"), 2020), (2, None, None)], 19: [(3, largest, 2020)]}
+    for digits, rows in batches.items():
+        with store.transaction() as change:
+            columns = f"id bigint, amount decimal({digits},4), year int"
+            added = change.append(table, spark.createDataFrame(rows, columns))
+        files = map(pq.read_schema, added.inputFiles())
+        assert {file.field("amount").type.precision for file in files} == {digits}
+        assert added.schema == table.schema
+    stored = store.read(table)
+    assert (stored.schema, rows_of(stored)) == (table.schema, batches[18] + batches[19])
+    assert rows_of(stored.where(F.col("amount") <= largest), "id") == [(1,), (3,)]
+    assert upkeep.obsolete_files(store).isEmpty()
+    with store.transaction() as change:
+        change.truncate(table)
+    assert upkeep.obsolete_files(store).count() == 3
